@@ -1,0 +1,153 @@
+"""The network in which products are linked by the baskets they share."""
+
+from fractions import Fraction
+from math import ceil, log
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.money import zero_if_missing
+from tillwise.operators.pairs import (
+    PAIR,
+    attach_to_both,
+    basket_counts,
+    both_directions,
+    shared_baskets,
+)
+from tillwise.sources.scratch import materialize
+
+DAMPING = 0.85
+MIN_SHARED_BASKETS = 5
+MIN_OVERLAP = Fraction(1, 10)
+
+_STEPS_PER_WRITE = 6
+
+
+def product_centrality(
+    baskets: DataFrame, catalogue: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9
+) -> DataFrame:
+    """Each catalogue product's `link_count` and weighted PageRank as `centrality`.
+
+    The walk ends when no product's relative error can exceed `tolerance`.
+    """
+    links = both_directions(materialize(shared_baskets(baskets)))
+    linked = materialize(
+        links.groupBy("product_a").agg(
+            F.count("*").alias("link_count"), F.sum("both_count").cast("double").alias("strength")
+        )
+    )
+    linked_count, total_strength = linked.agg(F.count("*"), F.sum("strength")).first()
+    product_count = max(catalogue.count(), 1)
+    # Links run both ways, so only jumps reach an unlinked product. That fixes what a jump brings.
+    jump = (1 - damping) / (product_count - damping * (product_count - linked_count))
+    shares = _walk(links, linked, jump, damping, tolerance, linked_count, total_strength or 1.0)
+    scores = linked.join(shares, "product_a").withColumnRenamed("product_a", "product_id")
+    return catalogue.join(scores, "product_id", "left").select(
+        "product_id",
+        zero_if_missing("link_count").alias("link_count"),
+        F.coalesce("share", F.lit(jump)).alias("centrality"),
+    )
+
+
+def product_families(
+    baskets: DataFrame,
+    catalogue: DataFrame,
+    min_baskets: int = MIN_SHARED_BASKETS,
+    min_overlap: Fraction = MIN_OVERLAP,
+) -> DataFrame:
+    """Each catalogue product's family: those it reaches through strongly overlapping buyers.
+
+    Two products are linked if their shared baskets are at least `min_baskets`, and `min_overlap`
+    of the baskets holding either. `family_id` is the family's lowest product id.
+    """
+    baskets = materialize(baskets)
+    both = F.col("both_count")
+    either = F.col("baskets_a") + F.col("baskets_b") - both
+    common = shared_baskets(baskets).where(both >= min_baskets)
+    links = materialize(
+        attach_to_both(common, basket_counts(baskets), "baskets")
+        .where(both * min_overlap.denominator >= either * min_overlap.numerator)
+        .select(PAIR)
+    )
+    degrees = links.select(F.explode(F.array(*PAIR)).alias("product_id")).groupBy("product_id").count()
+    members = (
+        catalogue.join(connected_components(links), "product_id", "left")
+        .join(degrees, "product_id", "left")
+        .select(
+            "product_id",
+            F.coalesce("family_id", "product_id").alias("family_id"),
+            zero_if_missing("count").alias("link_count"),
+        )
+    )
+    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    return members.join(sizes, "family_id")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`product_id` and `family_id` of every linked product but the lowest of each component.
+
+    `links` holds distinct pairs with `product_a < product_b`. They are rewired into stars in a
+    logarithmic number of steps, however long the chains (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014).
+    """
+    while not _are_stars(links):
+        # Hang each product's higher neighbours, then its lower ones, on its lowest neighbour.
+        lowest = _lowest_neighbours(links).withColumnRenamed("product_b", "product_a")
+        links = links.join(lowest, "product_a", "left").selectExpr(
+            "coalesce(lowest, product_a) AS product_a", "product_b"
+        )
+        links = materialize(
+            links.join(_lowest_neighbours(links), "product_b")
+            .selectExpr("lowest", "if(product_a = lowest, product_b, product_a)")
+            .toDF(*PAIR)
+            .distinct()
+        )
+    return links.selectExpr("product_b AS product_id", "product_a AS family_id")
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("product_b").agg(F.min("product_a").alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every product that has a lower neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array(*PAIR)).alias("is_higher", "product_id"))
+    roles = ends.groupBy("product_id").agg(F.expr("max(is_higher) = 1 AND count(*) > 1 AS loose"))
+    return roles.where("loose").isEmpty()
+
+
+def _walk(
+    links: DataFrame,
+    linked: DataFrame,
+    jump: float,
+    damping: float,
+    tolerance: float,
+    linked_count: int,
+    total_strength: float,
+) -> DataFrame:
+    """The long-run `share` of each linked `product_a`, by power iteration."""
+    moves = materialize(
+        links.join(linked, "product_a").select(
+            *PAIR, (damping * F.col("both_count") / F.col("strength")).alias("chance")
+        )
+    )
+
+    def step(shares: DataFrame) -> DataFrame:
+        arriving = jump + F.sum(F.col("share") * F.col("chance"))
+        moved = moves.join(shares, "product_a").groupBy("product_b").agg(arriving)
+        return moved.toDF("product_a", "share")
+
+    # Without jumps the shares would follow the strengths, which makes those a close first guess.
+    following = linked_count * jump * damping / (1 - damping)
+    first_guess = jump + following * F.col("strength") / total_strength
+    shares = linked.select("product_a", first_guess.alias("share"))
+    sure_steps = log(tolerance * jump / 2) / log(damping)
+    for _ in range(ceil(sure_steps / _STEPS_PER_WRITE)):
+        for _ in range(_STEPS_PER_WRITE):
+            shares = step(shares)
+        shares = materialize(shares)
+        # A next step that moves no share by more than e * jump proves a relative error within e.
+        compared = shares.join(step(shares).withColumnRenamed("share", "next"), "product_a")
+        if compared.where(F.abs(F.col("next") - F.col("share")) > tolerance * jump).isEmpty():
+            break
+    return shares

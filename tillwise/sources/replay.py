@@ -1,0 +1,30 @@
+"""Replaying a stored source table as a stream, to load history through the streaming jobs."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame
+
+from tillwise.sources.schemas import SOURCE_SCHEMAS
+from tillwise.sources.scratch import new_folder
+from tillwise.sources.shop import Shop
+
+MAX_ROWS_PER_FILE = 100_000
+
+
+def replay(shop: Shop, name: str, batches: int = 3) -> DataFrame:
+    """A stream of all rows of a table, unchanged, in about `batches` micro-batches.
+
+    A Parquet table with enough files is streamed where it lies. Any other is first copied into
+    smaller files, because a file is the least that a micro-batch can take.
+    """
+    spark, schema = shop.spark, SOURCE_SCHEMAS[name]
+    rows, inbox = shop.table(name), shop.locate(name)
+    file_count = len(rows.inputFiles())
+    if file_count < max(batches, 2) or shop.file_format.name != "parquet":
+        rows_per_batch = max(1, ceil(rows.count() / batches))
+        rows_per_file = ceil(rows_per_batch / ceil(rows_per_batch / MAX_ROWS_PER_FILE))
+        inbox = new_folder(spark, f"{name}-inbox")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        file_count = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+    files_per_batch = max(1, ceil(file_count / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
