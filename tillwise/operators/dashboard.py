@@ -9,6 +9,7 @@ from tillwise.functions.text import format_amount
 from tillwise.operators.joins import salted_join
 from tillwise.operators.purchases import HISTORY_LENGTH, enrich, latest_lines
 from tillwise.operators.segments import attach_segments, labelled, segment_summary
+from tillwise.sources.scratch import materialize
 
 
 def name_directory(customers: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def segment_context(labels: DataFrame, totals: DataFrame) -> DataFrame:
         F.col("customer_count").alias("segment_size"),
         rounded_ratio(F.col("segment_spend"), F.col("buyer_count")).alias("segment_avg_spend"),
     )
-    return labelled(labels).join(figures, "segment")
+    # With its size known, the one row per segment is what gets broadcast, not the labels.
+    return labelled(labels).join(materialize(figures), "segment")
 
 
 def profile_cards(customers: DataFrame, totals: DataFrame, labels: DataFrame | None) -> DataFrame:

@@ -4,8 +4,6 @@ Centring would fill every empty cell. The vectors therefore stay sparse and unsc
 scaling is folded into whatever they are multiplied with.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,15 +81,6 @@ class Features:
     buyers: int
     scaler: Scaler
 
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Hold the vectors in memory for a series of passes; a lost executor rereads its files."""
-        self.vectors.persist()
-        try:
-            yield
-        finally:
-            self.vectors.unpersist()
-
 
 def buyer_vectors(cells: DataFrame, only: Column | None = None) -> DataFrame:
     """The matrix with one sparse row per buyer, holding the cells that meet `only`."""

@@ -1,22 +1,36 @@
 """Joins for facts that must stay row by row, so that their hot keys cannot be aggregated away."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SHARE = 0.01
+from tillwise.session import shuffle_tasks
+
+MAX_HOT_KEYS = 100
+# Salts land on tasks at random, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 4
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with few rows per key, spreading hot keys over all tasks.
+    """Inner or left join to a table with few rows per key, spreading hot keys over many tasks.
 
-    One pass over the key column finds at most 100 keys, among them all that hold 1% of the facts.
-    Their facts are salted by row content and their lookup rows repeated once per salt. Milder skew
-    is left to adaptive execution.
+    One sketching pass over the key column finds the heaviest keys, null among them. Each gets
+    salts in proportion to its share: its facts draw one, and its lookup rows are repeated for all.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = facts.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
-    hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    salts = _salts_by_key(facts, key)
+    # The salt depends on the row alone, so a retried task sends every row where the lost one did.
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key(facts: DataFrame, key: str) -> Column:
+    heaviest = F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS}) FILTER (WHERE {key} IS NOT NULL)")
+    rows, keyed_rows, hot_keys = facts.agg(F.count("*"), F.count(key), heaviest).first()
+    rows_per_salt = max(1, rows / (_SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)))
+    salts = F.when(F.col(key).isNull(), max(1, ceil((rows - keyed_rows) / rows_per_salt)))
+    for value, count in hot_keys:
+        if count > rows_per_salt:
+            salts = salts.when(F.col(key) == value, ceil(count / rows_per_salt))
+    return salts.otherwise(1)

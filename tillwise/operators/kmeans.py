@@ -6,12 +6,11 @@ each task sums its own under the broadcast centres. Centres are kept as mean qua
 scaling enters as one weight per product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from tillwise.operators.sparse import (
     SparseRows,
     broadcast_model,
     check_model_size,
+    repeated_passes,
     spans,
-    sum_over_batches,
 )
 
 SEGMENT_COUNT = 4
@@ -31,7 +30,7 @@ LARGEST_ELBOW_K = 10
 
 # Distances within this relative error of each other, or of 0, differ by arithmetic alone.
 _NOISE = 1e-12
-_SEEDING_BUYERS = 4096
+SEEDING_BUYERS = 4096
 
 
 @dataclass(frozen=True)
@@ -114,13 +113,13 @@ def converge(
     goes if every buyer sits on one. Otherwise it stays where it is.
     """
     fits = [Fit(centres, centres) for centres in starts]
-    with features.cached():
+    with repeated_passes(features.vectors, features.scaler.products) as one_pass:
         for _ in range(search.max_iterations):
             moving = [fit for fit in fits if not fit.settled]
             if not moving:
                 break
             for together in spans(np.array([fit.means.size for fit in moving]), MAX_MODEL_VALUES):
-                _advance(features, moving[together], search.tolerance, refill)
+                _advance(one_pass, features, moving[together], search.tolerance, refill)
     return fits
 
 
@@ -150,13 +149,14 @@ def elbow_curve(
     return features.vectors.sparkSession.createDataFrame(pa.table(curve))
 
 
-def _advance(features: Features, fits: Sequence[Fit], tolerance: float, refill: bool) -> None:
+def _advance(
+    one_pass: Callable, features: Features, fits: Sequence[Fit], tolerance: float, refill: bool
+) -> None:
     """One pass: assign all buyers under each fit's latest means, then take the new means."""
-    products, weights = features.scaler.products, features.scaler.factors**2
+    weights = features.scaler.factors**2
     centres = np.concatenate([fit.means for fit in fits])
     bounds = np.cumsum([0, *(len(fit.means) for fit in fits)])
-    size = len(centres) * (len(products) + 2)
-    sums = sum_over_batches(features.vectors, _member_sums, size, products, weights, centres, bounds)
+    sums = one_pass(_member_sums, len(centres) * (len(weights) + 2), weights, centres, bounds)
     for fit, own in zip(fits, np.split(sums.reshape(len(centres), -1), bounds[1:-1])):
         members, inertia, totals = own[:, :1], own[:, 1], own[:, 2:]
         fit.centres, fit.inertia = fit.means, float(inertia.sum())
@@ -167,16 +167,12 @@ def _advance(features: Features, fits: Sequence[Fit], tolerance: float, refill:
 
 
 def _member_sums(
-    batch: pa.RecordBatch,
-    products: pd.Index,
-    weights: np.ndarray,
-    centres: np.ndarray,
-    bounds: np.ndarray,
+    buyers: SparseRows, weights: np.ndarray, centres: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
     """Per centre: its members, their summed distance and their summed vector."""
-    width = len(products)
+    width = len(weights)
     sums = np.zeros((len(centres), width + 2))
-    for _, rows in SparseRows.of(batch["entries"], products).parts(len(centres)):
+    for _, rows in buyers.parts(len(centres)):
         distances = squared_distances(rows, weights, centres)
         for first, last in pairwise(bounds):
             own, k = sums[first:last], last - first
@@ -198,7 +194,7 @@ def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
     They are drawn among a fixed number of buyers, chosen by hash so that partitioning is immaterial.
     """
     lottery = [F.xxhash64("customer_id", F.lit(search.seed)), "customer_id"]
-    pool = _gathered(features.vectors.orderBy(*lottery).limit(_SEEDING_BUYERS), features.scaler)
+    pool = _gathered(features.vectors.orderBy(*lottery).limit(SEEDING_BUYERS), features.scaler)
     weights, width = features.scaler.factors**2, len(features.scaler.products)
     random = np.random.default_rng(search.seed)
 

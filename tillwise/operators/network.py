@@ -20,7 +20,8 @@ DAMPING = 0.85
 MIN_SHARED_BASKETS = 5
 MIN_OVERLAP = Fraction(1, 10)
 
-_STEPS_PER_WRITE = 6
+MAX_BROADCAST_PRODUCTS = 1_000_000
+_STEPS_PER_WRITE = 8
 
 
 def product_centrality(
@@ -36,11 +37,10 @@ def product_centrality(
             F.count("*").alias("link_count"), F.sum("both_count").cast("double").alias("strength")
         )
     )
-    linked_count, total_strength = linked.agg(F.count("*"), F.sum("strength")).first()
-    product_count = max(catalogue.count(), 1)
+    linked_count, product_count = linked.count(), max(catalogue.count(), 1)
     # Links run both ways, so only jumps reach an unlinked product. That fixes what a jump brings.
     jump = (1 - damping) / (product_count - damping * (product_count - linked_count))
-    shares = _walk(links, linked, jump, damping, tolerance, linked_count, total_strength or 1.0)
+    shares = _walk(links, linked, jump, damping, tolerance)
     scores = linked.join(shares, "product_a").withColumnRenamed("product_a", "product_id")
     return catalogue.join(scores, "product_id", "left").select(
         "product_id",
@@ -117,15 +117,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _walk(
-    links: DataFrame,
-    linked: DataFrame,
-    jump: float,
-    damping: float,
-    tolerance: float,
-    linked_count: int,
-    total_strength: float,
+    links: DataFrame, linked: DataFrame, jump: float, damping: float, tolerance: float
 ) -> DataFrame:
     """The long-run `share` of each linked `product_a`, by power iteration."""
+    count, total_strength = linked.agg(F.count("*"), F.sum("strength")).first()
+    strategy = "broadcast" if count <= MAX_BROADCAST_PRODUCTS else "shuffle_hash"
     moves = materialize(
         links.join(linked, "product_a").select(
             *PAIR, (damping * F.col("both_count") / F.col("strength")).alias("chance")
@@ -134,11 +130,11 @@ def _walk(
 
     def step(shares: DataFrame) -> DataFrame:
         arriving = jump + F.sum(F.col("share") * F.col("chance"))
-        moved = moves.join(shares, "product_a").groupBy("product_b").agg(arriving)
+        moved = moves.join(shares.hint(strategy), "product_a").groupBy("product_b").agg(arriving)
         return moved.toDF("product_a", "share")
 
     # Without jumps the shares would follow the strengths, which makes those a close first guess.
-    following = linked_count * jump * damping / (1 - damping)
+    following = count * jump * damping / (1 - damping)
     first_guess = jump + following * F.col("strength") / total_strength
     shares = linked.select("product_a", first_guess.alias("share"))
     sure_steps = log(tolerance * jump / 2) / log(damping)

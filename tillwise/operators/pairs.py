@@ -11,36 +11,37 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillwise.operators.purchases import CELL, product_frequency
 from tillwise.operators.ranking import top_k
 from tillwise.operators.sparse import SparseRows, gather_entries
+from tillwise.session import shuffle_tasks
 
 PAIR = ["product_a", "product_b"]
 TILE_PRODUCTS = 2048
 
 
-def pair_sums(cells: DataFrame, value: Column, name: str, sign: Column | None = None) -> DataFrame:
+def pair_sums(cells: DataFrame, value: Column, name: str, settled: Column | None = None) -> DataFrame:
     """For `product_a < product_b`, the sum over customers of one's value times the other's.
 
-    `cells` has one row per customer, product and `sign`. A customer's cells of sign -1 form a
-    basket of their own, which is subtracted. Pairs that sum to 0 are left out. Whole values give
+    `cells` has one row per customer, product and value of `settled`. Two settled cells are not
+    multiplied, as that was counted before. Pairs that sum to 0 are left out. Whole values give
     exact whole sums.
 
     Beyond `TILE_PRODUCTS`, the products are hashed into blocks, baskets are cut by block, and each
     pair of blocks is a tile of its own, so neither a row nor a task grows with the catalogue.
     """
-    sign = F.lit(1) if sign is None else sign
-    cells = cells.select(*CELL, value.alias("value"), sign.alias("sign"))
+    settled = F.lit(False) if settled is None else settled
+    cells = cells.select(*CELL, value.alias("value"), settled.alias("settled"))
     kind = "bigint" if isinstance(cells.schema["value"].dataType, IntegralType) else "double"
     value = F.col("value").cast(kind)
     schema = f"product_a bigint, product_b bigint, partial {kind}"
     blocks = ceil(cells.select("product_id").distinct().count() / TILE_PRODUCTS)
     if blocks <= 1:
-        baskets = gather_entries(cells, value, "sign").drop("customer_id")
+        baskets = gather_entries(cells, value, extra=["settled"]).drop("customer_id")
         partials = baskets.mapInArrow(_multiply_tile, schema)
     else:
         partials = _tiles(cells, value, blocks).applyInArrow(_multiply_tile, schema)
@@ -57,10 +58,8 @@ def pair_weight_changes(before: DataFrame, increments: DataFrame) -> DataFrame:
 
     `before` needs to hold only the cells of the customers who have an increment.
     """
-    after = before.unionByName(increments).groupBy(CELL).agg(F.sum("times_bought").alias("lines"))
-    old = before.select(*CELL, F.col("times_bought").alias("lines"), F.lit(-1).alias("sign"))
-    signed = after.withColumn("sign", F.lit(1)).unionByName(old)
-    return pair_sums(signed, F.col("lines"), "times_together", F.col("sign"))
+    old, new = before.withColumn("old", F.lit(True)), increments.withColumn("old", F.lit(False))
+    return pair_sums(old.unionByName(new), F.col("times_bought"), "times_together", F.col("old"))
 
 
 def strongest_pairs(purchases: DataFrame, k: int) -> DataFrame:
@@ -93,17 +92,17 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*PAIR), swapped)), *others)
 
 
-def _tiles(cells: DataFrame, value: Column, blocks: int):
+def _tiles(cells: DataFrame, value: Column, blocks: int) -> GroupedData:
     """Basket pieces grouped by tile, with each tile's customers split over enough tasks."""
     blocked = cells.withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)))
-    pieces = gather_entries(blocked, value, "sign", "block")
+    pieces = gather_entries(blocked, value, "block", extra=["settled"])
     partners = pieces.withColumnsRenamed({"block": "partner_block", "entries": "partners"})
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(cells.sparkSession)
     # A best seller makes all tiles of its block heavy, so one block's tiles must fill the cluster.
     shard = F.pmod(F.xxhash64("customer_id"), F.lit(ceil(tasks / blocks)))
     off_diagonal = F.when(F.col("block") < F.col("partner_block"), F.col("partners"))
     return (
-        pieces.join(partners, ["customer_id", "sign"])
+        pieces.join(partners, "customer_id")
         .where("block <= partner_block")
         .withColumns({"shard": shard, "partners": off_diagonal})
         .drop("customer_id")
@@ -125,10 +124,16 @@ def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tile = np.zeros((0, 0), left.values.dtype)
         if tile.shape != (len(down), len(across)):
             tile = np.pad(tile, [(0, len(down) - len(tile)), (0, len(across) - tile.shape[1])])
-        left.add_products(tile, None if diagonal else right, batch["sign"].to_numpy())
+        fresh, settled = _split(left, batch["entries"])
+        if diagonal:
+            fresh.add_products(tile)
+            fresh.add_products(tile, settled)
+        else:
+            fresh.add_products(tile, right)
+            settled.add_products(tile, _split(right, batch["partners"])[0])
         # By Cauchy-Schwarz, no sum exceeds the product of its two columns' lengths.
         magnitude += _column_lengths(left)[-1] * _column_lengths(right)[-2 if diagonal else -1]
-        if tile.dtype.kind == "i" and magnitude >= 2.0**63:
+        if tile.dtype.kind == "i" and magnitude >= 2.0**62:
             raise OverflowError("a pair's weight may not fit a bigint")
     if tile is None:
         return
@@ -146,5 +151,10 @@ def _extended(products: pd.Index, entries: pa.ListArray) -> pd.Index:
     return products.append(seen.difference(products))
 
 
+def _split(rows: SparseRows, entries: pa.ListArray) -> tuple[SparseRows, SparseRows]:
+    settled = entries.flatten().field("settled").to_numpy(zero_copy_only=False)
+    return rows.keep(~settled), rows.keep(settled)
+
+
 def _column_lengths(rows: SparseRows) -> np.ndarray:
     return np.sort(np.sqrt(np.bincount(rows.slots, np.square(rows.values, dtype=float), 2)))

@@ -13,6 +13,7 @@ from tillwise.operators.sparse import (
     SparseRows,
     broadcast_model,
     check_model_size,
+    repeated_passes,
     sum_over_batches,
 )
 
@@ -103,24 +104,24 @@ def _iterate(
     shape = len(products), min(len(products), count + _SPARE_AXES)
     check_model_size(shape[0] * shape[1], "the axes")
     image, scale = np.random.default_rng(seed).standard_normal(shape), scale[:, None]
-    for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        sums = sum_over_batches(vectors, _there_and_back, basis.size, products, basis * scale)
-        image = sums.reshape(shape) * scale - np.outer(shift, shift @ basis)
-        variances, turn = np.linalg.eigh(basis.T @ image)
-        errors = (image @ turn - basis @ turn * variances)[:, -count:]
-        if np.linalg.norm(errors, axis=0).max() <= tolerance * variances[-1]:
-            break
-    else:
-        log.warning("The leading axes are nearly tied and unsettled after %d passes", MAX_PASSES)
+    with repeated_passes(vectors, products) as one_pass:
+        for _ in range(MAX_PASSES):
+            basis = np.linalg.qr(image).Q
+            sums = one_pass(_there_and_back, basis.size, basis * scale)
+            image = sums.reshape(shape) * scale - np.outer(shift, shift @ basis)
+            variances, turn = np.linalg.eigh(basis.T @ image)
+            errors = (image @ turn - basis @ turn * variances)[:, -count:]
+            if np.linalg.norm(errors, axis=0).max() <= tolerance * variances[-1]:
+                break
+        else:
+            log.warning("The leading axes are nearly tied and unsettled after %d passes", MAX_PASSES)
     return variances, basis @ turn
 
 
-def _there_and_back(batch: pa.RecordBatch, products: pd.Index, basis: np.ndarray) -> np.ndarray:
-    """X'(X basis) for one batch of X."""
-    rows = SparseRows.of(batch["entries"], products)
+def _there_and_back(rows: SparseRows, basis: np.ndarray) -> np.ndarray:
+    """X'(X basis) for some rows of X."""
     columns = [
-        np.bincount(rows.slots, rows.values * rows.spread(places), len(products))
+        np.bincount(rows.slots, rows.values * rows.spread(places), len(basis))
         for places in rows.dot(basis).T
     ]
     return np.column_stack(columns).ravel()

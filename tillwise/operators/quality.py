@@ -1,14 +1,15 @@
 """Profiling and validating source tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.dashboard import name_directory
 from tillwise.operators.joins import salted_join
 from tillwise.sources.schemas import CUSTOMER_COLUMNS, LINE_COLUMNS
+from tillwise.sources.scratch import materialize
 
 # What the warehouse and the dashboard take for granted: by table, each check's failing condition.
 ROW_CHECKS = {
@@ -69,10 +70,11 @@ def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame
     on_sale = products.selectExpr("id AS product_id", "price", "true AS product_known")
     bearers = name_directory(customers).selectExpr("customer_name", "customer_id AS first_bearer")
     lines = salted_join(purchases, accounts, "customer_id", "left")
+    # Copies agree in all columns, so only ids are shuffled to find them.
+    copies = purchases.groupBy("purchase_id").agg((F.count("*") - 1).alias("occurrences"))
     repeated = (
-        purchases.groupBy(*LINE_COLUMNS)
-        .agg((F.count("*") - 1).alias("occurrences"))
-        .where("occurrences > 0")
+        purchases.join(materialize(copies.where("occurrences > 0")), "purchase_id")
+        .distinct()
         .select(F.lit(REPEATED_ROW).alias("check_name"), _record(LINE_COLUMNS), "occurrences")
     )
     failures = [
@@ -85,11 +87,11 @@ def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame
     return reduce(DataFrame.unionByName, failures, repeated)
 
 
-def _record(columns):
+def _record(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record")
 
 
-def _failures(rows: DataFrame, table: str, columns) -> DataFrame:
+def _failures(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     verdicts = [F.when(F.expr(fails), name) for name, fails in ROW_CHECKS[table].items()]
     return (
         rows.where(F.coalesce(*verdicts).isNotNull())

@@ -4,7 +4,8 @@ Spark partitions the customers. A task sees one Arrow batch of them at a time, a
 size depends on the number of products, never on the customers, are broadcast or gathered.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 from typing import NamedTuple
 
@@ -42,16 +43,22 @@ def check_model_size(values: int, what: str) -> None:
 
 
 def gather_entries(
-    cells: DataFrame, value: Column | str, *keys: str, only: Column | None = None
+    cells: DataFrame,
+    value: Column | str,
+    *keys: str,
+    only: Column | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per customer (and `keys`), with `entries`: at most one value for each product.
+    """One row per customer (and `keys`) with `entries` of product, value and `extra` columns.
 
     The caller bounds the number of products. Cells that fail `only` give a row but no entry.
     """
     value = F.col(value) if isinstance(value, str) else value
-    entry = F.struct("product_id", value.alias("value"))
+    entry = F.struct("product_id", value.alias("value"), *extra)
     entries = F.collect_list(entry if only is None else F.when(only, entry))
-    return cells.groupBy("customer_id", *keys).agg(entries.alias("entries"))
+    # Lists do not shrink by being built before the shuffle, so the cells are shuffled as they are.
+    group = ["customer_id", *keys]
+    return cells.repartition(*group).groupBy(group).agg(entries.alias("entries"))
 
 
 def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -76,12 +83,9 @@ class SparseRows(NamedTuple):
     def of(cls, entries: pa.ListArray, products: pd.Index) -> "SparseRows":
         """Read an `entries` column. A slot is a place in `products`; other products are ignored."""
         flat = entries.flatten()
-        offsets = entries.offsets.to_numpy() if len(entries) else np.zeros(1, int)
+        offsets = np.concatenate([[0], entries.value_lengths().to_numpy().cumsum()])
         slots = products.get_indexer(flat.field("product_id").to_numpy())
-        known = slots >= 0
-        known_before = np.concatenate([[0], np.cumsum(known)])
-        values = flat.field("value").to_numpy()
-        return cls(known_before[offsets - offsets[0]], slots[known], values[known])
+        return cls(offsets, slots, flat.field("value").to_numpy()).keep(slots >= 0)
 
     @property
     def height(self) -> int:
@@ -105,6 +109,11 @@ class SparseRows(NamedTuple):
         """Add up one value per entry within each row."""
         return np.bincount(self.owners(), per_entry, self.height)
 
+    def keep(self, wanted: np.ndarray) -> "SparseRows":
+        """The same rows with only the wanted entries."""
+        kept_before = np.concatenate([[0], wanted.cumsum()])
+        return SparseRows(kept_before[self.offsets], self.slots[wanted], self.values[wanted])
+
     def part(self, rows: slice) -> "SparseRows":
         """A run of consecutive rows."""
         offsets = self.offsets[rows.start : rows.stop + 1]
@@ -135,9 +144,7 @@ class SparseRows(NamedTuple):
                 product[rows] = (self.values[entries][:, None] @ matrix[self.slots[entries]])[:, 0]
         return product
 
-    def add_products(
-        self, tile: np.ndarray, partners: "SparseRows | None" = None, signs: np.ndarray | None = None
-    ) -> None:
+    def add_products(self, tile: np.ndarray, partners: "SparseRows | None" = None) -> None:
         """Add the product of these rows, transposed, and the same customers' `partners` to `tile`.
 
         Without partners, each entry is multiplied with the later entries of its own row, so a
@@ -147,12 +154,11 @@ class SparseRows(NamedTuple):
         later = np.arange(1, len(self.slots) + 1)
         first = later if partners is None else self.spread(right.offsets[:-1])
         counts = self.spread(right.offsets[1:]) - first
-        values = self.values if signs is None else self.values * self.spread(signs)
         for span in spans(counts, STEP_VALUES):
             sizes = counts[span]
             other = np.arange(sizes.sum()) + np.repeat(first[span] - sizes.cumsum() + sizes, sizes)
             places = np.repeat(self.slots[span] * tile.shape[1], sizes) + right.slots[other]
-            terms = np.repeat(values[span], sizes) * right.values[other]
+            terms = np.repeat(self.values[span], sizes) * right.values[other]
             np.add.at(tile.reshape(-1), places, terms)
 
 
@@ -191,6 +197,37 @@ def sum_over_batches(
         shared.destroy()
 
 
+@contextmanager
+def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable[..., np.ndarray]]:
+    """Hold `vectors` in memory as ready-made arrays, and give a function that makes one pass.
+
+    It is called like `sum_over_batches` without the rows, and its summand receives `SparseRows`.
+    A lost executor's share is packed again from `vectors`.
+    """
+    types = {"offsets": np.int64, "slots": np.int32, "values": np.float64}
+    model = broadcast_model(vectors, products)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = SparseRows.of(batch["entries"], *model.value)._asdict()
+            yield pa.record_batch({f: [arrays[f].astype(t).tobytes()] for f, t in types.items()})
+
+    def one_pass(summand: Callable[..., np.ndarray], size: int, *arrays) -> np.ndarray:
+        def over_blocks(batch: pa.RecordBatch, *arrays) -> np.ndarray:
+            return sum(
+                summand(SparseRows(*(np.frombuffer(block[f], t) for f, t in types.items())), *arrays)
+                for block in batch.to_pylist()
+            )
+
+        return sum_over_batches(blocks, over_blocks, size, *arrays)
+
+    blocks = vectors.mapInArrow(pack, "offsets binary, slots binary, values binary").persist()
+    try:
+        yield one_pass
+    finally:
+        blocks.unpersist()
+
+
 def _packed_sum(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     total = None
     for array in arrays:

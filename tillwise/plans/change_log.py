@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.changes import apply_changes, latest_changes, movements, unapplied_changes
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import StoredTable
+from tillwise.sources.versions import Version
 
 
 class ChangeLog:
@@ -23,24 +24,26 @@ class ChangeLog:
     def record(self, feed: DataFrame, version: int | None = None) -> int:
         """Log those changes that beat what is logged already, and return the log's version."""
         version = version or max(self._entries.next_number(), 1)
-        news = unapplied_changes(feed, self._entries.find())
-        self._entries.append(news.withColumn("version", F.lit(version)), version)
+        self._entries.append(unapplied_changes(feed, self._entries.find()), version)
         return version
 
     def lines(self, as_of: int | None = None) -> DataFrame:
         """The purchase lines as of a version, by default the latest."""
-        logged = self._entries.find(as_of)
-        if logged is None:
-            return self.purchases
-        return apply_changes(self.purchases, latest_changes(logged))
+        logged = self._entries.chain(as_of)
+        return apply_changes(self.purchases, self._winners(logged)) if logged else self.purchases
 
     def winners(self, since: int) -> DataFrame:
         """The latest change of every line that changed after a version."""
-        return latest_changes(self._entries.read().where(F.col("version") > since))
+        return self._winners([entry for entry in self._entries.chain() if entry.number > since])
 
     def movements(self, since: int) -> DataFrame:
         """The signed lines that lead from a version to the latest."""
         winners = self.winners(since)
         # Changes mostly concern recent lines, and a bound on the id lets the scan skip older files.
         lowest = winners.agg(F.min("purchase_id")).first()[0] or 0
-        return materialize(movements(self.lines(since).where(F.col("purchase_id") >= lowest), winners))
+        recent = self.lines(since).where(F.col("purchase_id") >= lowest)
+        return materialize(movements(recent, winners))
+
+    def _winners(self, entries: list[Version]) -> DataFrame:
+        changes = self._entries.scan(entries)
+        return changes if len(entries) == 1 else latest_changes(changes)

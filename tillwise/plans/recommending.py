@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 RECOMMENDATION_INPUTS = ("customers", "products", "enriched_purchases")
 
 
+class UnknownCustomerError(LookupError):
+    """No customer bears the name that was looked up."""
+
+
 @dataclass(frozen=True)
 class CustomerPage:
     """Everything that the dashboard shows about one customer."""
@@ -69,7 +73,7 @@ def customer_page(spark: SparkSession, warehouse_folder: str, name: str) -> Cust
     customers, catalogue, lines = (tables[table] for table in RECOMMENDATION_INPUTS)
     match = name_directory(customers.where(F.col("customer_name") == name)).first()
     if match is None:
-        raise LookupError(f"no customer is named {name!r}")
+        raise UnknownCustomerError(f"no customer is named {name!r}")
 
     theirs = F.col("customer_id") == match.customer_id
     totals = tables["customer_spend"].join(tables["customer_purchase_count"], "customer_id")

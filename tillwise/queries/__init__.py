@@ -6,3 +6,34 @@
 Beside most queries stands a `..._SQL` constant. It states the same result in the plainest DuckDB
 SQL, with no regard for cost, and the tests hold the query to it.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "sources",
+    "warehouse",
+    "reports",
+    "dashboard",
+    "recommendations",
+    "segments",
+    "clustering",
+    "affinity",
+    "incremental",
+    "streams",
+    "estimates",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in `AREAS`."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,6 +6,7 @@ from tillwise.operators import dashboard, suggestions
 from tillwise.operators.purchases import customer_totals
 from tillwise.queries.common import TOTALS, rounded_ratio_sql, shaped, suggestions_sql
 from tillwise.queries.warehouse import ENRICHED_PURCHASES_SQL
+from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 
 
@@ -23,9 +24,9 @@ CUSTOMER_BY_NAME_SQL = """
 def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's profile card: contact data, spend, lines and their segment's figures."""
     shop = Shop(spark, data_dir)
-    labels = shop.find("segment_labels")
+    totals = materialize(customer_totals(shop.purchases))
     return shaped(
-        dashboard.profile_cards(shop.customers, customer_totals(shop.purchases), labels),
+        dashboard.profile_cards(shop.customers, totals, shop.find("segment_labels")),
         "customer_id bigint, customer_name string, email string, city string, "
         "purchase_count bigint, total_spend double, segment int, segment_size bigint, "
         "segment_avg_spend double, spend_text string, segment_spend_text string",

@@ -124,11 +124,14 @@ INGEST_PURCHASE_DUMP_SQL = r"""
             WHEN f[1] = 'purchase_id' THEN 'header'
             WHEN len(f) <> 6 THEN 'bad_shape'
             WHEN f[1] IS NULL
-              OR f[1] !~ '[0-9]{1,18}' OR f[2] !~ '[0-9]{1,18}' OR f[3] !~ '[0-9]{1,18}'
-              OR f[4] !~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' OR f[4] < '1900'
-              OR (f[4] IS NOT NULL AND try_cast(f[4] AS DATE) IS NULL)
-              OR f[5] !~ '-?[0-9]{1,9}' OR f[6] !~ '-?[0-9]{1,10}(\.[0-9]{1,2})?' THEN 'bad_value'
-        END AS fault, [if(fault IS NULL, x, NULL) FOR x IN f] AS v
+              OR f[1] NOT SIMILAR TO '[0-9]{1,18}'
+              OR f[2] NOT SIMILAR TO '[0-9]{1,18}'
+              OR f[3] NOT SIMILAR TO '[0-9]{1,18}'
+              OR f[4] NOT SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
+              OR f[4] < '1900' OR (f[4] IS NOT NULL AND try_cast(f[4] AS DATE) IS NULL)
+              OR f[5] NOT SIMILAR TO '-?[0-9]{1,9}'
+              OR f[6] NOT SIMILAR TO '-?[0-9]{1,10}(\.[0-9]{1,2})?' THEN 'bad_value'
+        END AS fault, if(fault IS NULL, f, NULL) AS v
         FROM fields
     )
     SELECT line_id,
@@ -150,21 +153,3 @@ def generate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     count, last_day = shop.purchases.agg(F.count("*"), F.max("purchase_date")).first()
     return shaped(synthetic.generate_purchases(shop.customers, shop.catalogue, last_day, count), LINE)
-
-
-GENERATE_PURCHASES_SQL = """
-    WITH draws AS (
-        SELECT i AS purchase_id,
-               [('0x' || md5('42:' || field || ':' || i)[:15])::BIGINT
-                FOR field IN ['customer', 'product', 'day', 'quantity']] AS d
-        FROM (SELECT row_number() OVER () AS i FROM purchases)
-    ),
-    buyers AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS n FROM customers),
-    goods AS (SELECT id, price, row_number() OVER (ORDER BY id) - 1 AS n FROM products)
-    SELECT purchase_id, customer_id, id AS product_id,
-           (SELECT max(purchase_date) FROM purchases) - (d[3] % 181)::INT AS purchase_date,
-           (d[4] % 5 + 1)::INT AS quantity, price::DOUBLE AS unit_price
-    FROM draws
-    JOIN buyers ON buyers.n = d[1] % (SELECT greatest(count(*), 1) FROM customers)
-    JOIN goods ON goods.n = d[2] % (SELECT greatest(count(*), 1) FROM products)
-"""

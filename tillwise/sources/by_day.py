@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources import files
@@ -29,6 +29,10 @@ def _write_days(lines: DataFrame, folder: str) -> None:
 class DailyPurchases(VersionedFolder):
     """A day's lines are those of the newest version that has a folder for it."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._listed: dict[Version, DataFrame] = {}
+
     def replace(self, lines: DataFrame, version: int | None = None) -> None:
         """Make `lines` the whole table. Lines without a date form a day of their own."""
         self.publish(lambda folder: _write_days(lines, folder), version)
@@ -48,12 +52,11 @@ class DailyPurchases(VersionedFolder):
 
     def read(self, as_of: int | None = None, days: Collection[Day] | None = None) -> DataFrame:
         """The lines as of a version; with `days`, only those days' files are read."""
-        reader = self.spark.read.schema(f"{SOURCE_SCHEMAS['purchases'].toDDL()}, day STRING")
         full, *patches = self.required_chain(as_of)
-        lines = reader.parquet(full.path)
+        lines = self._scan(full)
         for patch in patches:
             kept = lines.where(~F.col("day").isin(self._labels(patch)))
-            lines = kept.unionByName(reader.parquet(patch.path))
+            lines = kept.unionByName(self._scan(patch))
         if days is not None:
             lines = lines.where(F.col("day").isin([_label(day) for day in days]))
         return lines.drop("day")
@@ -63,6 +66,13 @@ class DailyPurchases(VersionedFolder):
         labels = {label for patch in self.chain()[1:] for label in self._labels(patch)}
         return {None if label == UNDATED else date.fromisoformat(label) for label in labels}
 
+    def _scan(self, version: Version) -> DataFrame:
+        """A version never changes, so its many folders are listed only once."""
+        if version not in self._listed:
+            schema = f"{SOURCE_SCHEMAS['purchases'].toDDL()}, day STRING"
+            self._listed[version] = self.spark.read.schema(schema).parquet(version.path)
+        return self._listed[version]
+
     def _labels(self, version: Version) -> list[str]:
         names = files.list_names(self.spark, version.path)
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]

@@ -24,6 +24,7 @@ _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,6 +32,8 @@ _CSV_OPTIONS = {
 }
 _JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST"}
 _DEFAULT_OPTIONS = {"csv": _CSV_OPTIONS, "json": _JSON_OPTIONS}
+# Text formats would otherwise cut times to milliseconds, and so reorder close changes.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class SchemaMismatchError(ValueError):
@@ -46,7 +49,7 @@ class FileFormat:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a folder that does not exist yet."""
-        rows.write.options(**self._options()).save(path, self.name)
+        rows.write.options(**self._options(timestampNTZFormat=_MICROSECONDS)).save(path, self.name)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read the declared columns, failing on one that is missing instead of reading nulls."""

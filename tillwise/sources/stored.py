@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,12 @@ from tillwise.sources.versions import FULL, PATCH, Version, VersionedFolder
 MAX_PATCHES = 16
 
 
+def sum_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key with the sums of all other columns, which keep their types."""
+    measures = [field for field in rows.schema if field.name not in key]
+    return rows.groupBy(*key).agg(*[F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures])
+
+
 class StoredTable(VersionedFolder):
     """A table that is replaced whole or appended to."""
 
@@ -22,10 +28,13 @@ class StoredTable(VersionedFolder):
         """The rows as of a version, by default the latest."""
         return self._assemble(self.required_chain(as_of))
 
-    def find(self, as_of: int | None = None) -> DataFrame | None:
-        """As `read`, but None if nothing was stored by then. Other errors still surface."""
+    def find(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
+        """As `read`, but None if nothing was stored by then. Other errors still surface.
+
+        With `among`, only the rows that match it on its columns, which must be key columns.
+        """
         chain = self.chain(as_of)
-        return self._assemble(chain) if chain else None
+        return self._assemble(chain, among) if chain else None
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -35,6 +44,15 @@ class StoredTable(VersionedFolder):
         """Add rows to the table."""
         self._write(rows, version, PATCH)
 
+    def scan(self, versions: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+        """The rows that the given versions wrote."""
+        schema = self._written_schemas.get(versions[-1].path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        rows = reader.parquet(*[version.path for version in versions])
+        if among is None:
+            return rows
+        return rows.join(among, among.columns, "left_semi").select(rows.columns)
+
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         def write(folder: str) -> None:
             rows.write.parquet(folder)
@@ -42,13 +60,32 @@ class StoredTable(VersionedFolder):
 
         self.publish(write, version, kind)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = self._written_schemas.get(versions[-1].path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*[version.path for version in versions])
+    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+        return self.scan(chain, among)
 
-    def _assemble(self, chain: Sequence[Version]) -> DataFrame:
-        return self._scan(chain)
+
+class TallyTable(StoredTable):
+    """Sums by key, for state that every batch adds to but that is read only a few keys at a time.
+
+    Increments are appended as they come and summed on reading. Every `MAX_PATCHES` appends they are
+    folded into one row per key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add increments."""
+        chain = self.chain()
+        if len(chain) <= MAX_PATCHES:
+            super().append(rows, version)
+        else:
+            self.replace(sum_by_key(self.scan(chain).unionByName(rows), self.key), version)
+            self.drop_own_superseded()
+
+    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+        return sum_by_key(self.scan(chain, among), self.key)
 
 
 class KeyedTable(StoredTable):
@@ -67,68 +104,62 @@ class KeyedTable(StoredTable):
     ) -> None:
         """Replace all rows of the keys in `rows`; a row that meets `delete_if` deletes its key."""
         chain = self.chain()
-        version = self.next_number() if version is None else version
         deleted = F.lit(False) if delete_if is None else delete_if
         if not chain:
             self.replace(rows.where(~deleted), version)
         elif len(chain) <= MAX_PATCHES:
+            version = chain[-1].number + 1 if version is None else version
             patch = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
             self._write(patch, version, PATCH)
         else:
-            self.replace(self._overlay(self._assemble(chain), rows, rows.where(~deleted)), version)
+            stored = self._assemble(chain)
+            untouched = stored.join(rows, self.key, "left_anti").select(stored.columns)
+            self.replace(untouched.unionByName(rows.where(~deleted)), version)
             self.drop_own_superseded()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows whose keys are new."""
         self.upsert(rows, version)
 
-    def rows_for(self, keys: DataFrame, as_of: int) -> DataFrame | None:
-        """The rows that match `keys` on its columns; None if nothing was stored by then."""
-        stored = self.find(as_of)
-        return None if stored is None else stored.join(keys, keys.columns, "left_semi")
-
     def add(self, increments: DataFrame, version: int, counter: str) -> None:
         """Add one row of increments per key to the stored sums; `counter` at 0 deletes the key.
 
-        The increments are read twice, so materialize them if they are costly.
+        The increments are read several times, so materialize them if they are costly.
         """
-        stored = self.rows_for(increments.select(self.key), as_of=version - 1)
-        if stored is not None:
-            sums = [
-                F.sum(field.name).cast(field.dataType).alias(field.name)
-                for field in stored.schema
-                if field.name not in self.key
-            ]
-            increments = stored.unionByName(increments).groupBy(self.key).agg(*sums)
-        self.upsert(increments, version, delete_if=F.col(counter) == 0)
+        stored = self.find(version - 1, among=increments.select(self.key))
+        sums = increments if stored is None else sum_by_key(stored.unionByName(increments), self.key)
+        self.upsert(sums, version, delete_if=F.col(counter) == 0)
 
     def compare(self, since: int) -> DataFrame:
         """The keys written after a version, with their `old` and `new` row; null where absent.
 
         For tables with one row per key. If a full copy was written meanwhile, all keys are listed.
         """
-        chain, old = self.required_chain(), self.read(since)
-        later = [version for version in chain if version.number > since]
+        later = [version for version in self.required_chain() if version.number > since]
         if later and later[0].kind == PATCH:
-            old = old.join(self._scan(later).select(self.key), self.key, "left_semi")
-            new = self._surviving(later)
+            old = self.find(since, among=self.scan(later).select(self.key))
+            new = self._current(self.scan(later), later[1:]).where("NOT _deleted")
         else:
-            new = self._assemble(chain)
+            old, new = self.read(since), self.read()
         row = F.struct(*old.columns)
-        before, after = old.select(*self.key, row.alias("old")), new.select(*self.key, row.alias("new"))
-        return before.join(after, self.key, "full")
-
-    def _overlay(self, stored: DataFrame, touched: DataFrame, kept: DataFrame) -> DataFrame:
-        untouched = stored.join(touched.select(self.key), self.key, "left_anti")
-        return untouched.select(stored.columns).unionByName(kept.select(stored.columns))
-
-    def _surviving(self, patches: Sequence[Version]) -> DataFrame:
-        rows = self._scan(patches)
-        if len(patches) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where("NOT _deleted")
-
-    def _assemble(self, chain: Sequence[Version]) -> DataFrame:
-        full, patches = self._scan(chain[:1]), chain[1:]
-        return self._overlay(full, self._scan(patches), self._surviving(patches)) if patches else full
+        before = old.select(*self.key, row.alias("old"))
+        return before.join(new.select(*self.key, row.alias("new")), self.key, "full")
+
+    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+        full, patches = self.scan(chain[:1], among), chain[1:]
+        if not patches:
+            return full
+        earlier = full.withColumns({"_version": F.lit(chain[0].number), "_deleted": F.lit(False)})
+        if patches[:-1]:
+            earlier = earlier.unionByName(self.scan(patches[:-1], among))
+        rows = self._current(earlier, patches).unionByName(self.scan(patches[-1:], among))
+        return rows.where("NOT _deleted").select(full.columns)
+
+    def _current(self, rows: DataFrame, patches: Sequence[Version]) -> DataFrame:
+        """The rows whose key none of `patches` wrote later than the row's own `_version`."""
+        if not patches:
+            return rows
+        newest = self.scan(patches).groupBy(self.key).agg(F.max("_version").alias("_version"))
+        same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
+        outdated = F.expr(f"{same_key} AND stored._version < newest._version")
+        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")

@@ -30,9 +30,8 @@ _VOWELS = "aeiou"
 
 
 def _draw(seed: int, field: str, choices: int) -> Column:
-    """A uniform whole number below `choices`. MD5 lets any other tool repeat the draw."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:{field}:"), F.col("id").cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % choices
+    """A uniform whole number below `choices`."""
+    return F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), "id"), F.lit(choices))
 
 
 def _pick(seed: int, field: str, values: Sequence[str]) -> Column:

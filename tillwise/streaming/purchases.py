@@ -24,7 +24,7 @@ from tillwise.operators.ranking import top_k_per_group
 from tillwise.operators.reports import REPORT_LENGTH
 from tillwise.plans.change_log import ChangeLog
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import KeyedTable, StoredTable
+from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable, sum_by_key
 from tillwise.streaming.job import BatchwiseJob, StreamJob
 
 
@@ -87,7 +87,7 @@ class WeeklyTopProducts(BatchwiseJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         # Counts only grow, so a week's new leaders are among its old ones and this batch's products.
         counts = in_catalogue(batch, self.catalogue)
-        leaders = self.table.rows_for(batch.select("week_start"), as_of=version - 1)
+        leaders = self.table.find(version - 1, among=batch.select("week_start").distinct())
         if leaders is not None:
             counts = (
                 counts.unionByName(leaders.select(counts.columns))
@@ -110,7 +110,7 @@ class PurchaseHistories(BatchwiseJob):
         self.table = KeyedTable(spark, f"{folder}/purchase_history", ["customer_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.rows_for(batch.select("customer_id"), as_of=version - 1)
+        stored = self.table.find(version - 1, among=batch.select("customer_id").distinct())
         lines = batch if stored is None else batch.unionByName(stored.select(batch.columns))
         self.table.upsert(latest_lines(lines, self.k).withColumn("line_total", line_total()), version)
 
@@ -123,17 +123,17 @@ class CoPurchasePairs(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.baskets = KeyedTable(spark, f"{folder}/baskets", CELL)
+        self.baskets = TallyTable(spark, f"{folder}/baskets", CELL)
         self.table = KeyedTable(spark, f"{folder}/co_purchase_pairs", PAIR)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return product_frequency(batch)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.baskets.rows_for(batch.select("customer_id"), as_of=version - 1)
+        stored = self.baskets.find(version - 1, among=batch.select("customer_id").distinct())
         before = batch.limit(0) if stored is None else materialize(stored)
         self.table.add(materialize(pair_weight_changes(before, batch)), version, "times_together")
-        self.baskets.add(batch, version, "times_bought")
+        self.baskets.append(batch, version)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -154,12 +154,9 @@ class ProductPopularity(BatchwiseJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.log.record(batch, version)
-        counts = (
-            popularity_increments(self.log.movements(since=version - 1))
-            .unionByName(self.table.read(as_of=version - 1).drop("rank"))
-            .groupBy("product_id")
-            .agg(F.sum("purchase_count").alias("purchase_count"))
-        )
+        increments = popularity_increments(self.log.movements(since=version - 1))
+        stored = self.table.read(as_of=version - 1).drop("rank")
+        counts = sum_by_key(stored.unionByName(increments), ["product_id"])
         self.table.replace(rank_by_popularity(counts.where("purchase_count > 0")), version)
         self.table.drop_own_superseded()
 

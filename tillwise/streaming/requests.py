@@ -7,7 +7,7 @@ from tillwise.functions.money import line_total, sum_of_amounts, zero_if_missing
 from tillwise.operators.dashboard import answers_by_name, name_directory
 from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import KeyedTable, StoredTable
+from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable
 from tillwise.streaming.job import BatchwiseJob
 
 FOLLOW_UP_DAYS = 7
@@ -51,7 +51,7 @@ class RequestFollowUps(BatchwiseJob):
         super().__init__(spark, folder)
         self.days = days
         self.directory = materialize(name_directory(customers).drop("customer_count"))
-        self.daily_sales = StoredTable(spark, f"{folder}/daily_sales")
+        self.daily_sales = TallyTable(spark, f"{folder}/daily_sales", ["customer_id", "day"])
         self.table = KeyedTable(spark, f"{folder}/request_follow_ups", ["request_id"])
 
     @staticmethod
@@ -72,12 +72,13 @@ class RequestFollowUps(BatchwiseJob):
         sales = batch.where("request_id IS NULL").drop("request_id", "customer_name")
         self.daily_sales.append(sales, version)
         requests = materialize(self._affected_requests(batch, sales, version))
+        their_sales = self.daily_sales.find(version, among=requests.select("customer_id").distinct())
         following = F.sequence(F.date_add("request_day", 1), F.date_add("request_day", self.days))
         totals = (
             requests.select(_WINDOW)
             .distinct()
             .withColumn("day", F.explode(following))
-            .join(self.daily_sales.read(as_of=version), ["customer_id", "day"], "left")
+            .join(their_sales, ["customer_id", "day"], "left")
             .groupBy(_WINDOW)
             .agg(
                 zero_if_missing(F.sum("purchase_count")).alias("purchase_count"),

@@ -8,24 +8,22 @@ from tillwise.operators.features import Scaler, customer_features
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search
 from tillwise.operators.purchases import CELL
 from tillwise.operators.segment_model import SegmentModel
-from tillwise.operators.segments import segment_sizes
 from tillwise.operators.sparse import check_model_size
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import KeyedTable
+from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable, sum_by_key
 from tillwise.streaming.job import BatchwiseJob
 
-# Variance below this share of the mean square is what storing the moments as decimals leaves over.
-_CONSTANT_BELOW = 1e-10
+_BIN = ["segment", "product_id", "mean_quantity"]
 
 
 class LearningSegments(BatchwiseJob):
     """Online K-Means: each batch relabels its own buyers and moves scaler and centres with them.
 
-    Per segment and product, the job stores the sum and the sum of squares of the members' cells. A
-    returning buyer's old cells are taken out of their old segment's sums and the new ones added to
-    their nearest. So after every batch the scaler is that of all buyers so far, and each centre is
-    the mean of its members. Only while there are fewer than `k` segments, as at the start, is a
-    model fitted from scratch. `SegmentModel.load` reads the current one from `model_folder`.
+    The job stores a histogram: how many members of each segment hold each product at each mean
+    quantity. A returning buyer's old cells leave their old segment's counts, and the new ones join
+    those of their nearest. So after every batch the scaler is that of all buyers so far, and each
+    centre is the mean of its members. Only while there are fewer than `k` segments, as at the
+    start, is a model fitted from scratch. `SegmentModel.load` reads it from `model_folder`.
     """
 
     def __init__(
@@ -35,56 +33,61 @@ class LearningSegments(BatchwiseJob):
         self.k = k
         self.search = search
         self.model_folder = f"{folder}/segment_model"
-        self.cells = KeyedTable(spark, f"{folder}/interactions", CELL)
+        self.cells = TallyTable(spark, f"{folder}/interactions", CELL)
         self.labels = KeyedTable(spark, f"{folder}/buyer_segments", ["customer_id"])
-        self.moments = KeyedTable(spark, f"{folder}/segment_moments", ["segment", "product_id"])
+        self.histogram = StoredTable(spark, f"{folder}/segment_histogram")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return quantity_increments(as_movements(batch))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.cells.add(batch, version, "lines")
-        model = SegmentModel.load(self.spark, self.model_folder, version - 1) if version > 1 else None
+        before = version - 1
+        self.cells.append(batch, version)
+        model = SegmentModel.load(self.spark, self.model_folder, before) if before else None
         starting = model is None or len(model.segments) < self.k
-        buyers = (self.cells.read(version) if starting else batch).select("customer_id")
-        cells = materialize(mean_quantities(self.cells.rows_for(buyers, version)))
+        buyers = None if starting else materialize(batch.select("customer_id").distinct())
+        cells = materialize(mean_quantities(self.cells.find(version, among=buyers)))
         if starting:
             model = SegmentModel.fit(customer_features(cells), self.k, self.search)
-        self.labels.upsert(model.label(cells).withColumn("batch", F.lit(version)), version)
+        labels = materialize(model.label(cells))
+        self.labels.upsert(labels.withColumn("batch", F.lit(version)), version)
 
-        moves = self._signed(cells, buyers, version, 1)
-        if version > 1:
-            earlier = mean_quantities(self.cells.read(version - 1))
-            moves = moves.unionByName(self._signed(earlier, buyers, version - 1, -1))
-        self.moments.add(materialize(_moment_increments(moves)), version, "holders")
-        self._model_from_moments(version).save(self.spark, self.model_folder, version)
+        counts = _histogram(cells, labels, 1)
+        if not starting:
+            old_cells = mean_quantities(self.cells.find(before, among=buyers))
+            withdrawn = _histogram(old_cells, self.labels.find(before, among=buyers), -1)
+            counts = counts.unionByName(withdrawn).unionByName(self.histogram.read(before))
+        self.histogram.replace(sum_by_key(counts, _BIN).where("holders > 0"), version)
+        self._model_of(self.histogram.read(version)).save(self.spark, self.model_folder, version)
+        self.histogram.drop_own_superseded()
 
     def result(self) -> DataFrame:
         """Each buyer's `segment`, with the `distance` and the `batch` of their last labelling."""
         return self.labels.read()
 
-    def _signed(self, cells: DataFrame, buyers: DataFrame, as_of: int, sign: int) -> DataFrame:
-        labels = self.labels.rows_for(buyers, as_of).select("customer_id", "segment")
-        return cells.join(labels, "customer_id").withColumn("sign", F.lit(sign))
+    def _model_of(self, histogram: DataFrame) -> SegmentModel:
+        members = F.sum(F.when(F.col("product_id").isNull(), F.col("holders")))
+        buyers, products = histogram.agg(members, F.count_distinct("product_id")).first()
+        check_model_size(products, "the scaler")
+        sizes = histogram.where("product_id IS NULL").selectExpr("segment", "holders AS size")
+        bins = histogram.where("product_id IS NOT NULL")
 
-    def _model_from_moments(self, version: int) -> SegmentModel:
-        moments = self.moments.read(version)
-        check_model_size(moments.count(), "the segment moments")
-        sizes = materialize(segment_sizes(self.labels.read(version)))
-        buyers = sizes.agg(F.sum("customer_count")).scalar()
-        mean, square = (F.sum(name).cast("double") / buyers for name in ("total", "squares"))
-        variance = square - mean**2
-        deviation = F.when(variance > _CONSTANT_BELOW * square, F.sqrt(variance)).otherwise(0.0)
-        scaler = moments.groupBy("product_id").agg(mean.alias("mean"), deviation.alias("deviation"))
-        centre = F.col("total").cast("double") / F.col("customer_count")
-        centres = moments.join(sizes, "segment").withColumn("centre", centre)
+        value, holders = F.col("mean_quantity"), F.col("holders")
+        mean = F.sum(holders * value) / F.lit(buyers)
+        variance = F.sum(holders * value**2) / F.lit(buyers) - mean**2
+        varies = (F.min(value) < F.max(value)) | (F.sum(holders) < F.lit(buyers))
+        deviation = F.when(varies & (variance > 0), F.sqrt(variance)).otherwise(0.0)
+        scaler = bins.groupBy("product_id").agg(mean.alias("mean"), deviation.alias("deviation"))
+        centres = (
+            bins.join(sizes, "segment")
+            .groupBy("segment", "product_id")
+            .agg((F.sum(holders * value) / F.max("size")).alias("centre"))
+        )
         return SegmentModel.from_table(Scaler.from_table(scaler), centres, self.k)
 
 
-def _moment_increments(moves: DataFrame) -> DataFrame:
-    """Sums are decimal, so that taking a cell out undoes putting it in exactly."""
-    return moves.groupBy("segment", "product_id").agg(
-        F.sum("sign").alias("holders"),
-        F.expr("sum(CAST(sign * mean_quantity AS DECIMAL(38, 14))) AS total"),
-        F.expr("sum(CAST(sign * mean_quantity * mean_quantity AS DECIMAL(38, 14))) AS squares"),
-    )
+def _histogram(cells: DataFrame, labels: DataFrame, sign: int) -> DataFrame:
+    """Signed `holders` for each labelled cell, and, under a null product, for each buyer."""
+    held = cells.join(labels, "customer_id").select(_BIN)
+    members = labels.select("segment")
+    return held.unionByName(members, allowMissingColumns=True).selectExpr("*", f"{sign}L AS holders")
