@@ -8,7 +8,7 @@ import pytest
 
 from tests import dense, shops
 from tests.compare import duck, rows_of
-from tillwise.operators import lookalikes, network, projection
+from tillwise.operators import families, lookalikes, projection, sparse
 from tillwise.operators.collaborative import suggest_by_factors
 from tillwise.operators.purchases import basket_cells
 from tillwise.plans.recommending import trial_factor_model
@@ -48,8 +48,8 @@ def test_lookalikes_are_true_and_nearly_complete(spark, request, folder):
     assert recall_of_lookalikes(spark, request.getfixturevalue(folder)) >= 0.95
 
 
-def test_crowds_of_equal_and_nearly_equal_baskets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookalikes, "TILE_BASKETS", 30)
+def test_crowds_of_equal_and_nearly_equal_baskets(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(lookalikes, "STRIP_BASKETS", 70)
     monkeypatch.setattr(lookalikes, "COMPARISONS_PER_ENTRY", 5)
     draw = random.Random(6)
     baskets = [[1, 2]] * 150 + [[*range(10, 22), draw.randrange(30, 300)] for _ in range(150)]
@@ -59,9 +59,9 @@ def test_crowds_of_equal_and_nearly_equal_baskets(spark, tmp_path, monkeypatch):
     assert recall_of_lookalikes(spark, shops.write_shop(tmp_path, tables)) >= 0.95
 
 
-@pytest.mark.parametrize("broadcast_up_to", [1_000_000, 0])
+@pytest.mark.parametrize("broadcast_up_to", [sparse.MAX_MODEL_VALUES, 0])
 def test_centrality_solves_the_walk(spark, odd_dir, monkeypatch, broadcast_up_to):
-    monkeypatch.setattr(network, "MAX_BROADCAST_PRODUCTS", broadcast_up_to)
+    monkeypatch.setattr(sparse, "MAX_MODEL_VALUES", broadcast_up_to)
     catalogue = sorted(duck(odd_dir, "FROM products")["id"].to_pylist())
     owned = dense.basket_matrix(odd_dir).reindex(columns=catalogue, fill_value=0).to_numpy()
     links, count = owned.T @ owned, len(catalogue)
@@ -80,7 +80,7 @@ def test_long_chains_form_one_family_each(spark):
     ids = random.Random(8).sample(range(-500, 500), 300)
     chains = ids[:200], ids[200:298], ids[298:]
     links = [tuple(sorted(link)) for chain in chains for link in pairwise(chain)]
-    found = network.connected_components(spark.createDataFrame(links, "product_a long, product_b long"))
+    found = families.connected_components(spark.createDataFrame(links, "product_a long, product_b long"))
     assert rows_of(found) == sorted((p, min(c)) for c in chains for p in c if p != min(c))
 
 

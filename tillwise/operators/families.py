@@ -1,53 +1,17 @@
-"""The network in which products are linked by the baskets they share."""
+"""Families of products that are connected through strongly overlapping buyers."""
 
 from fractions import Fraction
-from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import zero_if_missing
-from tillwise.operators.pairs import (
-    PAIR,
-    attach_to_both,
-    basket_counts,
-    both_directions,
-    shared_baskets,
-)
+from tillwise.operators.pairs import PAIR, attach_to_both, basket_counts, shared_baskets
 from tillwise.sources.scratch import materialize
 
-DAMPING = 0.85
 MIN_SHARED_BASKETS = 5
 MIN_OVERLAP = Fraction(1, 10)
 
-MAX_BROADCAST_PRODUCTS = 1_000_000
-_STEPS_PER_WRITE = 8
-
-
-def product_centrality(
-    baskets: DataFrame, catalogue: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9
-) -> DataFrame:
-    """Each catalogue product's `link_count` and weighted PageRank as `centrality`.
-
-    The walk ends when no product's relative error can exceed `tolerance`.
-    """
-    links = both_directions(materialize(shared_baskets(baskets)))
-    linked = materialize(
-        links.groupBy("product_a").agg(
-            F.count("*").alias("link_count"), F.sum("both_count").cast("double").alias("strength")
-        )
-    )
-    linked_count, product_count = linked.count(), max(catalogue.count(), 1)
-    # Links run both ways, so only jumps reach an unlinked product. That fixes what a jump brings.
-    jump = (1 - damping) / (product_count - damping * (product_count - linked_count))
-    shares = _walk(links, linked, jump, damping, tolerance)
-    scores = linked.join(shares, "product_a").withColumnRenamed("product_a", "product_id")
-    return catalogue.join(scores, "product_id", "left").select(
-        "product_id",
-        zero_if_missing("link_count").alias("link_count"),
-        F.coalesce("share", F.lit(jump)).alias("centrality"),
-    )
-
 
 def product_families(
     baskets: DataFrame,
@@ -114,36 +78,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array(*PAIR)).alias("is_higher", "product_id"))
     roles = ends.groupBy("product_id").agg(F.expr("max(is_higher) = 1 AND count(*) > 1 AS loose"))
     return roles.where("loose").isEmpty()
-
-
-def _walk(
-    links: DataFrame, linked: DataFrame, jump: float, damping: float, tolerance: float
-) -> DataFrame:
-    """The long-run `share` of each linked `product_a`, by power iteration."""
-    count, total_strength = linked.agg(F.count("*"), F.sum("strength")).first()
-    strategy = "broadcast" if count <= MAX_BROADCAST_PRODUCTS else "shuffle_hash"
-    moves = materialize(
-        links.join(linked, "product_a").select(
-            *PAIR, (damping * F.col("both_count") / F.col("strength")).alias("chance")
-        )
-    )
-
-    def step(shares: DataFrame) -> DataFrame:
-        arriving = jump + F.sum(F.col("share") * F.col("chance"))
-        moved = moves.join(shares.hint(strategy), "product_a").groupBy("product_b").agg(arriving)
-        return moved.toDF("product_a", "share")
-
-    # Without jumps the shares would follow the strengths, which makes those a close first guess.
-    following = count * jump * damping / (1 - damping)
-    first_guess = jump + following * F.col("strength") / total_strength
-    shares = linked.select("product_a", first_guess.alias("share"))
-    sure_steps = log(tolerance * jump / 2) / log(damping)
-    for _ in range(ceil(sure_steps / _STEPS_PER_WRITE)):
-        for _ in range(_STEPS_PER_WRITE):
-            shares = step(shares)
-        shares = materialize(shares)
-        # A next step that moves no share by more than e * jump proves a relative error within e.
-        compared = shares.join(step(shares).withColumnRenamed("share", "next"), "product_a")
-        if compared.where(F.abs(F.col("next") - F.col("share")) > tolerance * jump).isEmpty():
-            break
-    return shares

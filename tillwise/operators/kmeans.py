@@ -57,9 +57,11 @@ def squared_distances(rows: SparseRows, weights: np.ndarray, centres: np.ndarray
     """The squared z-score distances, one row per centre and one column per buyer."""
     weighted = centres * weights
     own = rows.row_sums(np.square(rows.values) * weights[rows.slots])
-    lengths = (weighted * centres).sum(axis=1)[:, None] + own
-    distances = lengths - rows.dot(np.ascontiguousarray(2 * weighted.T)).T
-    return np.where(distances > _NOISE * lengths, distances, 0.0)
+    distances = np.ascontiguousarray(rows.dot(np.ascontiguousarray(-2 * weighted.T)).T)
+    distances += (weighted * centres).sum(axis=1)[:, None]
+    distances += own
+    distances[distances <= _NOISE * own] = 0
+    return distances
 
 
 def nearest(distances: np.ndarray) -> np.ndarray:

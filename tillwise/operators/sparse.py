@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Sizes in 8-byte values: a broadcast model, a task's dense block, and a cache-sized step.
 MAX_MODEL_VALUES = 2**24
-BLOCK_VALUES = 2**21
+BLOCK_VALUES = 2**20
 STEP_VALUES = 2**17
 
 MAX_FAN_IN = 256
@@ -72,6 +72,12 @@ def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Number the items from 0 within each run of equal values."""
+    index = np.arange(len(values))
+    return index - np.maximum.accumulate(np.where(values != np.roll(values, 1), index, 0))
+
+
 class SparseRows(NamedTuple):
     """A batch of customers: row i holds `values[offsets[i]:offsets[i + 1]]` in those `slots`."""
 
