@@ -196,7 +196,10 @@ def odd_shop(seed: int = 7) -> Tables:
         "purchases": resent([line(number) for number in range(-2, 600)] + everything),
         "segment_labels": [(c, small_segments.get(c, sometimes(c % 3))) for c in labelled],
         "purchase_feed": resent(
-            [(i, moment(), draw.random() < 0.3, *line(draw.randrange(520, 640))) for i in range(150)]
+            [
+                (i, moment(), draw.random() < 0.3, *line(draw.randrange(520, 640)))
+                for i in range(150)
+            ]
         ),
         "customer_updates": resent([(i, moment(), *edit) for i, edit in enumerate(edits)]),
         "dashboard_requests": resent(

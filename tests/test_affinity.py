@@ -1,6 +1,7 @@
 """The product network, look-alike customers and taste factors, against brute force."""
 
 import random
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -80,7 +81,8 @@ def test_long_chains_form_one_family_each(spark):
     ids = random.Random(8).sample(range(-500, 500), 300)
     chains = ids[:200], ids[200:298], ids[298:]
     links = [tuple(sorted(link)) for chain in chains for link in pairwise(chain)]
-    found = families.connected_components(spark.createDataFrame(links, "product_a long, product_b long"))
+    pairs = spark.createDataFrame(links, "product_a long, product_b long")
+    found = families.connected_components(pairs)
     assert rows_of(found) == sorted((p, min(c)) for c in chains for p in c if p != min(c))
 
 
@@ -116,3 +118,24 @@ def test_factors_beat_popularity_on_held_back_days(spark, larger_dir):
     targets = duck(larger_dir, FIRST_PURCHASES).to_pandas().query("not in_training")
     assert trial.hits == len(trial.suggestions.toArrow().to_pandas().merge(targets))
     assert trial.hits >= 2 * trial.popularity_hits > 0
+
+
+def test_the_collaborative_backtest_counts_each_methods_hits(spark, odd_dir, tmp_path):
+    tables, cells = shops.odd_shop(), duck(odd_dir, FIRST_PURCHASES).to_pandas()
+    owners = set(cells.query("in_training").customer_id)
+    targets = cells[~cells.in_training & cells.customer_id.isin(owners)]
+    cutoff = max(line[3] for line in tables["purchases"] if line[3]) - timedelta(30)
+    early = [line for line in tables["purchases"] if line[3] and line[3] <= cutoff]
+    tables["purchases"] = [line for line in early if line[1] is not None]
+    tables["customers"] = [(owner, None, None, None, None) for owner in owners]
+    past = shops.write_shop(tmp_path, tables)
+    offers = {
+        "factors": recommendations.recommend_by_factors(spark, odd_dir).toArrow(),
+        "global": duck(past, recommendations.RECOMMEND_GLOBAL_SQL),
+        "similar_customers": duck(past, recommendations.RECOMMEND_BY_SIMILAR_CUSTOMERS_SQL),
+        "similar_products": duck(past, recommendations.RECOMMEND_BY_SIMILAR_PRODUCTS_SQL),
+    }
+    found = recommendations.backtest_collaborative(spark, odd_dir)
+    assert rows_of(found, "strategy", "target_count", "hit_count") == [
+        (name, len(targets), len(rows.to_pandas().merge(targets))) for name, rows in offers.items()
+    ]

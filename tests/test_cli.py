@@ -45,4 +45,5 @@ def test_a_query_is_shown_or_written(spark, run, corner_dir, tmp_path):
 
 def test_missing_input_is_reported_without_a_traceback(run, tmp_path):
     assert "no build at" in run("reports", tmp_path, status=1)
-    assert "is missing from" in run("refresh", tmp_path, tmp_path / "out", tmp_path / "csv", status=1)
+    outputs = tmp_path / "warehouse", tmp_path / "exports"
+    assert "is missing from" in run("refresh", tmp_path, *outputs, status=1)

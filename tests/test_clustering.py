@@ -94,6 +94,17 @@ def test_fitted_segments_are_a_good_fixed_point(spark, request, folder):
     assert buyers.distance.sum() <= 1.03 * dense.best_inertia(z.to_numpy(), 4)
 
 
+def test_fitted_segments_are_profiled_by_their_known_customers(spark, tmp_path):
+    cells, cities = shops.planted_groups(size=6), ["Cali", "Pasto", "Pasto", "", None]
+    tables = {
+        "purchases": shops.lines_of(cells + [(None, 3, 1)]),
+        "customers": [(c, None, None, cities[c // 4 % 5], None) for c in [*range(20), 500]],
+    }
+    profiles = clustering.fitted_segment_profiles(spark, shops.write_shop(tmp_path, tables))
+    spend = [sum(units for c, _, units in cells if c < 20 and c % 4 == group) for group in range(4)]
+    assert rows_of(profiles) == [(s, 5, spend[s] / 5, "Pasto", "", "Cali") for s in range(4)]
+
+
 def test_the_elbow_curve_is_close_to_independent_fits(spark, larger_dir):
     curve, z = dict(rows_of(clustering.elbow_curve(spark, larger_dir))), dense.z_scores(larger_dir)
     assert list(curve) == list(range(1, 11))
@@ -114,7 +125,8 @@ def test_refining_equals_dense_lloyd(odd, odd_dir, odd_features, iterations):
 
 
 def test_refined_segments_stand_beside_those_on_file(spark, sample_dir):
-    z, refined = dense.z_scores(sample_dir), by_customer(clustering.refine_segments(spark, sample_dir))
+    z = dense.z_scores(sample_dir)
+    refined = by_customer(clustering.refine_segments(spark, sample_dir))
     on_file = labels_on_file(sample_dir, z.index)
     centres = z.groupby(on_file).mean()
     labels, _ = dense.lloyd(z.to_numpy(), centres.to_numpy())

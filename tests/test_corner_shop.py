@@ -108,7 +108,8 @@ def test_suggestions_fall_back_only_when_the_segment_offers_nothing(corner):
 
 
 def test_whoever_owns_the_whole_catalogue_gets_no_suggestion(spark, corner):
-    lines = corner.purchases.union(shops.frame(spark, "purchases", shops.lines_of([(2, 4), (2, 5)])))
+    the_rest = shops.frame(spark, "purchases", shops.lines_of([(2, 4), (2, 5)]))
+    lines = corner.purchases.union(the_rest)
     result = suggest(corner.customers, corner.catalogue, lines, corner.segment_labels, k=1)
     assert suggested(result) == {
         (1, "segment"): [3],

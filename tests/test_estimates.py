@@ -72,7 +72,8 @@ def test_active_buyers(spark, data_dir):
 def test_spend_quantiles(spark, data_dir):
     spends = dict(exact(data_dir, SEGMENT_SPENDS))
     found = rows_of(estimates.approx_spend_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(s, p) for s in sorted(spends) for p in estimators.PERCENTILES]
+    keys = [(segment, p) for segment in sorted(spends) for p in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == keys
     for segment, percentile, buyers, spend in found:
         assert buyers == len(spends[segment])
         places = [i for i, value in enumerate(sorted(spends[segment]), 1) if value == spend]

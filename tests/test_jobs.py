@@ -26,8 +26,9 @@ def warehouse(spark, corner, tmp_path) -> Warehouse:
     return built
 
 
-def test_a_rebuild_reports_its_findings_and_keeps_the_segments(spark, corner, corner_dir, warehouse):
-    segments = rows_of(segmentation.store_segments(warehouse, corner.customers, corner.segment_labels))
+def test_a_rebuild_reports_findings_and_keeps_the_segments(spark, corner, corner_dir, warehouse):
+    stored = segmentation.store_segments(warehouse, corner.customers, corner.segment_labels)
+    segments = rows_of(stored)
     before = rows_of(etl.control_totals(warehouse.read()))
     summary = etl.build_warehouse(spark, corner_dir, warehouse.folder)
     assert summary.source_rows == {"customers": 5, "products": 6, "purchases": 10}
@@ -69,7 +70,8 @@ def test_sql_sees_all_tables_takes_parameters_and_keeps_its_order(spark, warehou
 
 
 def test_segmentation_stores_labels_profiles_curve_and_map(spark, warehouse):
-    run = segmentation.segment_customers(spark, warehouse.folder, with_elbow_curve=True, with_map=True)
+    extras = {"with_elbow_curve": True, "with_map": True}
+    run = segmentation.segment_customers(spark, warehouse.folder, **extras)
     stored = rows_of(warehouse.segments.read(), "customer_id", "segment")
     assert stored == [(1, 0), (2, 1), (3, 2), (4, 3), (5, None)]
     first = run.profiles.where("segment = 0").first()

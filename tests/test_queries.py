@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, rows_of
 from tillwise.queries import all_queries
 from tillwise.session import run_concurrently
 
@@ -46,7 +46,10 @@ def test_query_equals_its_statement(data_dir, outcomes, name):
     assert_same_rows(outcomes[name], duck(data_dir, STATEMENTS[name]))
 
 
-def test_queries_without_a_statement_give_no_rows_for_an_empty_shop(spark, empty_dir):
+def test_queries_without_a_statement_find_nothing_in_an_empty_shop(spark, empty_dir):
     names = sorted(QUERIES.keys() - STATEMENTS.keys())
-    results = run_concurrently(spark, lambda name: QUERIES[name](spark, empty_dir).collect(), names)
-    assert dict(zip(names, results)) == dict.fromkeys(names, [])
+    results = run_concurrently(spark, lambda name: rows_of(QUERIES[name](spark, empty_dir)), names)
+    strategies = "factors", "global", "similar_customers", "similar_products"
+    untested = [(strategy, 0, 0, 0, 0, None, None, None) for strategy in strategies]
+    expected = dict.fromkeys(names, []) | {"backtest_collaborative": untested}
+    assert dict(zip(names, results)) == expected

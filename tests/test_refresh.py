@@ -27,7 +27,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, read, rebuild", JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_an_updated_table_equals_a_rebuild(spark, odd, odd_dir, tmp_path, stop_at, job, read, rebuild):
+def test_updates_equal_a_rebuild(spark, odd, odd_dir, tmp_path, stop_at, job, read, rebuild):
     def run(feed):
         return job(odd.purchases, feed, str(tmp_path))
 
@@ -79,7 +79,8 @@ def test_a_backfill_empties_and_moves_days_but_touches_no_other(spark, tmp_path)
     for _ in range(2):
         table = refresh.backfill_days(purchases, feed, str(tmp_path))
 
-    assert [path.parent.name for path, _ in stored_files().items() ^ before.items()] == [f"day={fourth}"]
+    touched = stored_files().items() ^ before.items()
+    assert [path.parent.name for path, _ in touched] == [f"day={fourth}"]
     assert table.read(days=[second, None]).isEmpty()
     assert rows_of(refresh.day_ledger(table)) == [
         (first, 1, 1, 2, False),

@@ -54,14 +54,16 @@ def test_ranks_and_running_sums_continue_across_ranges(spark, as_on_a_cluster):
     ranked = rank_all(frame, [F.desc("spend"), "id"], running={"so_far": "spend"})
 
     ids, spends = zip(*sorted(rows, key=lambda row: (-row[1], row[0])))
-    assert rows_of(ranked, "rank", "id", "so_far") == list(zip(range(1, 501), ids, accumulate(spends)))
+    expected = list(zip(range(1, 501), ids, accumulate(spends)))
+    assert rows_of(ranked, "rank", "id", "so_far") == expected
     assert ranked.select(F.spark_partition_id(), "rank").toArrow()[0].unique().to_pylist()[1:]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_is_a_plain_join_without_a_heavy_task(spark, as_on_a_cluster, how):
-    facts = spark.range(9000).selectExpr(
-        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 500 END AS account"
+    facts = spark.range(0, 9000, numPartitions=64).selectExpr(
+        "if(id % 3 = 0, 0, id) AS copied_id",
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 500 END AS account",
     )
     lookup = spark.range(800).selectExpr("id % 400 AS account", "id AS detail")
     joined = salted_join(facts, lookup, "account", how).withColumn("task", F.spark_partition_id())
@@ -95,9 +97,11 @@ def test_partial_sums_are_merged_in_a_tree(spark, odd_dir, as_on_a_cluster, monk
 def test_bundles_counted_in_several_passes_equal_all_subsets(spark, monkeypatch):
     monkeypatch.setattr(bundles, "CANDIDATES_PER_PASS", 80)
     draw = random.Random(4)
-    baskets = [range(9)] * 3 + [sorted(draw.sample(range(9), draw.randint(1, 6))) for _ in range(70)]
+    baskets = [range(9)] * 3
+    baskets += [sorted(draw.sample(range(9), draw.randint(1, 6))) for _ in range(70)]
     cells = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
-    lines = shops.frame(spark, "purchases", shops.lines_of(cells * 2 + [(None, 1), (1, None), (1, 99)]))
+    odd_cells = [(None, 1), (1, None), (1, 99)]
+    lines = shops.frame(spark, "purchases", shops.lines_of(cells * 2 + odd_cells))
     catalogue = spark.range(9).toDF("product_id")
 
     subsets = Counter(s for basket in baskets for n in (2, 3, 4) for s in combinations(basket, n))
@@ -122,7 +126,8 @@ def test_filters_and_projections_reach_the_scan(spark, odd_dir, capsys):
 
 
 def test_a_busy_account_is_cut_to_its_history_before_the_shuffle(spark, odd_dir, capsys):
-    assert "row_number(), 20, Partial" in plan_of(QUERIES["purchase_history"](spark, odd_dir), capsys)
+    plan = plan_of(QUERIES["purchase_history"](spark, odd_dir), capsys)
+    assert "row_number(), 20, Partial" in plan
 
 
 @pytest.mark.parametrize("name", ["recommend_by_segment", "unpurchased_products", "customer_value"])

@@ -1,7 +1,7 @@
 """Source tables, file formats, exports and the scratch folder."""
 
 import csv
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -16,7 +16,7 @@ from tillwise.sources.exports import EXPORT_SCHEMA, read_export, write_export
 from tillwise.sources.files import MissingTableError
 from tillwise.sources.formats import FileFormat, SchemaMismatchError
 from tillwise.sources.scratch import materialize, scratch_scope, shared_folder
-from tillwise.sources.shop import Shop
+from tillwise.sources.shop import Shop, conform
 
 FORMATS = [FileFormat(name) for name in ("parquet", "csv", "json", "orc")]
 every_format = pytest.mark.parametrize("file_format", FORMATS, ids=lambda each: each.name)
@@ -37,7 +37,8 @@ def test_any_text_survives(spark, tmp_path, file_format):
     texts += shops.AWKWARD_TEXTS
     rows = [(i, text, texts[i - 1], None) for i, text in enumerate(texts)]
     products = shops.frame(spark, "products", rows)
-    assert rows_of(Shop.write(spark, str(tmp_path), file_format, products=products).products) == rows
+    copy = Shop.write(spark, str(tmp_path), file_format, products=products)
+    assert rows_of(copy.products) == rows
 
 
 def test_format_options_reach_writer_and_reader(spark, odd, tmp_path):
@@ -69,14 +70,28 @@ def test_a_missing_column_is_named(spark, corner, tmp_path, file_format):
 
 @every_format
 def test_columns_are_found_by_name(spark, corner, tmp_path, file_format):
-    shuffled = corner.products.selectExpr("price", "'x' note", "category", "int(id)", "product_name")
+    layout = "price", "'x' AS note", "category", "int(id)", "product_name"
+    shuffled = corner.products.selectExpr(*layout)
     file_format.write(shuffled, f"{tmp_path}/products.{file_format.name}")
     assert_same_rows(Shop(spark, str(tmp_path), file_format).products, corner.products)
 
 
 def test_json_may_omit_null_fields(spark, tmp_path):
-    (tmp_path / "segment_labels.json").write_text('{"customer_id":1}\n{"customer_id":2,"segment":3}\n')
-    assert rows_of(Shop(spark, str(tmp_path), FileFormat("json")).segment_labels) == [(1, None), (2, 3)]
+    records = '{"customer_id":1}\n{"customer_id":2,"segment":3}\n'
+    (tmp_path / "segment_labels.json").write_text(records)
+    labels = Shop(spark, str(tmp_path), FileFormat("json")).segment_labels
+    assert rows_of(labels) == [(1, None), (2, 3)]
+
+
+def test_rows_of_another_system_are_conformed(spark):
+    foreign = spark.sql(
+        "SELECT 0 idx, 1 line, 2 customer_id, 3 item, '2025-01-31' day, 4L quantity, 19.99D paid"
+    )
+    renames = dict(line="purchase_id", item="product_id", day="purchase_date", paid="unit_price")
+    expected = [(1, 2, 3, date(2025, 1, 31), 4, Decimal("19.99"))]
+    assert rows_of(conform(foreign, "purchases", renames)) == expected
+    with pytest.raises(SchemaMismatchError, match="purchase_id"):
+        conform(foreign, "purchases")
 
 
 def test_an_unfit_type_is_refused(spark, corner, tmp_path):

@@ -37,7 +37,7 @@ class Inbox:
 
 def assert_matches(result, data_dir, statement):
     expected = duck(data_dir, statement)
-    amounts = {name: result[name].cast("double") for name, kind in result.dtypes if "decimal" in kind}
+    amounts = {c: result[c].cast("double") for c, kind in result.dtypes if "decimal" in kind}
     assert_same_rows(result.withColumns(amounts).select(expected.column_names), expected)
 
 
@@ -93,7 +93,8 @@ def test_a_batch_that_was_published_but_not_confirmed_counts_once(spark, odd, od
 
 
 def test_a_running_job_is_current_after_each_delivery(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, "purchases"), purchases.CustomerSpend(spark, f"{tmp_path}/job")
+    inbox = Inbox(spark, tmp_path, "purchases")
+    job = purchases.CustomerSpend(spark, f"{tmp_path}/job")
     query = job.start(inbox.stream, interval="100 milliseconds")
     try:
         for count in (1, 2):
@@ -131,13 +132,15 @@ def test_popularity(odd, odd_dir, resumed):
 def test_served_requests(odd, odd_dir, resumed):
     suggestions = suggest(odd.customers, odd.catalogue, odd.purchases, odd.segment_labels)
     stream = replay(odd, "dashboard_requests")
-    result = resumed(requests.ServedRequests, [odd.customers, suggestions], stream, "served_requests")
+    arguments = [odd.customers, suggestions]
+    result = resumed(requests.ServedRequests, arguments, stream, "served_requests")
     assert_matches(result, odd_dir, streams.STREAM_SERVE_REQUESTS_SQL)
 
 
 def test_follow_ups_whichever_side_arrives_first(spark, odd, odd_dir, tmp_path, resumed):
     tables = shops.odd_shop()
-    lookups, lines = Inbox(spark, tmp_path, "dashboard_requests"), Inbox(spark, tmp_path, "purchases")
+    lookups = Inbox(spark, tmp_path, "dashboard_requests")
+    lines = Inbox(spark, tmp_path, "purchases")
     job = requests.RequestFollowUps(spark, f"{tmp_path}/job", odd.customers)
     both = job.combine(lookups.stream, lines.stream)
 
@@ -149,7 +152,7 @@ def test_follow_ups_whichever_side_arrives_first(spark, odd, odd_dir, tmp_path,
     assert_matches(job.catch_up(both), odd_dir, streams.STREAM_REQUEST_FOLLOW_UPS_SQL)
 
 
-def test_a_learning_model_always_describes_all_buyers_so_far(spark, odd, odd_dir, tmp_path, resumed):
+def test_a_learning_model_describes_all_buyers_so_far(spark, odd, odd_dir, tmp_path, resumed):
     labels = resumed(LearningSegments, [], replay(odd, "purchases"), "segment_model")
     model = SegmentModel.load(spark, f"{tmp_path}/job/segment_model")
     quantities = dense.quantity_matrix(odd_dir)
@@ -157,7 +160,8 @@ def test_a_learning_model_always_describes_all_buyers_so_far(spark, odd, odd_dir
     assert list(buyers) == list(quantities.index)
     np.testing.assert_allclose(model.scaler.mean, quantities.mean())
     np.testing.assert_allclose(model.scaler.deviation, quantities.std(ddof=0))
-    np.testing.assert_allclose(model.centres, quantities.groupby(np.array(segments)).mean(), atol=1e-12)
+    means = quantities.groupby(np.array(segments)).mean()
+    np.testing.assert_allclose(model.centres, means, atol=1e-12)
 
 
 def test_newcomers_join_their_planted_group_without_a_refit(spark, tmp_path, monkeypatch):

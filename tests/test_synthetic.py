@@ -42,7 +42,8 @@ def test_purchases_are_uniform_over_ids_with_gaps(odd):
     assert (rows.purchase_date.min(), rows.purchase_date.max()) == (AS_OF - timedelta(180), AS_OF)
     assert set(rows.quantity) == {1, 2, 3, 4, 5}
     for column, choices in {"customer_id": 60, "product_id": 22, "quantity": 5}.items():
-        assert list(rows[column].value_counts()) == pytest.approx([30_000 / choices] * choices, rel=0.2)
+        even = pytest.approx([30_000 / choices] * choices, rel=0.2)
+        assert list(rows[column].value_counts()) == even
     assert set(zip(rows.product_id, rows.unit_price)) == set(rows_of(odd.products, "id", "price"))
 
 

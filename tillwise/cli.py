@@ -68,7 +68,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement over the warehouse tables."""
     warehouse = Warehouse(spark, options.warehouse)
     later = {"customer_segments": warehouse.segments, "recommendations": warehouse.suggestions}
-    tables = warehouse.read() | {name: table.read() for name, table in later.items() if table.exists()}
+    tables = warehouse.read()
+    tables |= {name: table.read() for name, table in later.items() if table.exists()}
     _show_report(reporting.run_sql(spark, tables, options.statement, options.title))
 
 
@@ -109,7 +110,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Check the operational tables, and store the failing rows."""
-    _show("Audit", intake.audit_sources(_shop(spark, options), options.output).orderBy("check_name"))
+    summary = intake.audit_sources(_shop(spark, options), options.output)
+    _show("Audit", summary.orderBy("check_name"))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -121,7 +123,9 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _apply_feed(spark: SparkSession, options: Namespace) -> None:
     """Bring a stored table up to date with the purchase feed."""
     shop = _shop(spark, options)
-    _FEED_JOBS[options.table](shop.purchases, shop.purchase_feed, f"{options.output}/{options.table}")
+    folder = f"{options.output}/{options.table}"
+    _FEED_JOBS[options.table](shop.purchases, shop.purchase_feed, folder)
+    print(f"{folder} is up to date")
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

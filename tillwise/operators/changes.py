@@ -1,9 +1,10 @@
 """Change feeds: records that replace or withdraw a stored row, delivered in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts
+from tillwise.operators.joins import salted_join
 from tillwise.operators.matrix import quantified
 from tillwise.operators.purchases import CELL
 from tillwise.operators.ranking import top_k_per_group
@@ -38,20 +39,32 @@ def added_lines(winners: DataFrame) -> DataFrame:
     return winners.where("NOT cancelled").select(*LINE_COLUMNS)
 
 
-def apply_changes(purchases: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_changes(
+    purchases: DataFrame, winners: DataFrame, salts: Column | None = None
+) -> DataFrame:
     """The resulting lines: a winning change displaces every copy of its line."""
-    untouched = purchases.join(winners.select("purchase_id"), "purchase_id", "left_anti")
+    changed = winners.select("purchase_id")
+    untouched = salted_join(purchases, changed, "purchase_id", "left_anti", salts)
     return untouched.select(*LINE_COLUMNS).unionByName(added_lines(winners))
 
 
-def movements(purchases: DataFrame, winners: DataFrame) -> DataFrame:
-    """The lines that winning changes take out (`sign` -1) and put in (`sign` 1).
+def movements(
+    purchases: DataFrame,
+    winners: DataFrame,
+    earlier: DataFrame | None = None,
+    salts: Column | None = None,
+) -> DataFrame:
+    """The lines that `winners` take out (`sign` -1) and put in (`sign` 1) after `earlier` winners.
 
     Any sum over lines moves by the signed sum over these, so stored sums need no rebuild.
     """
-    displaced = purchases.join(winners.select("purchase_id"), "purchase_id", "left_semi")
-    removed = displaced.select(*LINE_COLUMNS, F.lit(-1).alias("sign"))
-    return removed.unionByName(added_lines(winners).withColumn("sign", F.lit(1)))
+    changed = winners.select("purchase_id")
+    first_changed = changed if earlier is None else changed.join(earlier, "purchase_id", "anti")
+    displaced = salted_join(purchases, first_changed, "purchase_id", "left_semi", salts)
+    displaced = displaced.select(*LINE_COLUMNS)
+    if earlier is not None:
+        displaced = displaced.unionByName(added_lines(earlier).join(changed, "purchase_id"))
+    return displaced.withColumn("sign", F.lit(-1)).unionByName(as_movements(added_lines(winners)))
 
 
 def as_movements(lines: DataFrame) -> DataFrame:
@@ -75,11 +88,12 @@ def popularity_increments(moves: DataFrame) -> DataFrame:
 def frequency_increments(moves: DataFrame) -> DataFrame:
     """What movements add to each cell's `times_bought`, where that is not 0."""
     identified = moves.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-    return identified.groupBy(CELL).agg(F.sum("sign").alias("times_bought")).where("times_bought <> 0")
+    increments = identified.groupBy(CELL).agg(F.sum("sign").alias("times_bought"))
+    return increments.where("times_bought <> 0")
 
 
 def quantity_increments(moves: DataFrame) -> DataFrame:
-    """What movements add to each cell's `units` and `lines`, whose quotient is its mean quantity."""
+    """What movements add to each cell's `units` and `lines`, whose quotient is its mean."""
     units = F.sum(F.col("quantity").cast("long") * F.col("sign")).alias("units")
     return quantified(moves).groupBy(CELL).agg(units, F.sum("sign").alias("lines"))
 

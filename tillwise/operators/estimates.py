@@ -43,7 +43,9 @@ def product_buyers(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def active_buyers(purchases: DataFrame, catalogue: DataFrame, days: int = ACTIVITY_DAYS) -> DataFrame:
+def active_buyers(
+    purchases: DataFrame, catalogue: DataFrame, days: int = ACTIVITY_DAYS
+) -> DataFrame:
     """For each category and day with a sale, the lines and estimated buyers of the last `days`.
 
     Lines are read once into daily sketches, which are then merged into the windows they fall in.

@@ -33,7 +33,8 @@ def product_families(
         .where(both * min_overlap.denominator >= either * min_overlap.numerator)
         .select(PAIR)
     )
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("product_id")).groupBy("product_id").count()
+    ends = links.select(F.explode(F.array(*PAIR)).alias("product_id"))
+    degrees = ends.groupBy("product_id").count()
     members = (
         catalogue.join(connected_components(links), "product_id", "left")
         .join(degrees, "product_id", "left")

@@ -1,5 +1,6 @@
 """Joins for facts that must stay row by row, so that their hot keys cannot be aggregated away."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,20 +13,34 @@ MAX_HOT_KEYS = 100
 _SALTS_PER_TASK = 4
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with few rows per key, spreading hot keys over many tasks.
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salts: Column | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti join to a table with few rows per key, with hot keys spread out.
 
-    One sketching pass over the key column finds the heaviest keys, null among them. Each gets
-    salts in proportion to its share: its facts draw one, and its lookup rows are repeated for all.
+    Each fact of a hot key draws one of the key's salts, and its lookup rows are repeated for all.
+    The `salts` default to `salts_by_key` of the first join column. Adaptive execution alone is not
+    enough: it judges skew by compressed size, and so overlooks a mass of identical rows.
     """
-    salts = _salts_by_key(facts, key)
-    # The salt depends on the row alone, so a retried task sends every row where the lost one did.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    keys = [on] if isinstance(on, str) else list(on)
+    salts = salts_by_key(facts, keys[0]) if salts is None else salts
+    # The partition number parts exact copies of a row. Unlike a random or running number, it is the
+    # same when a task is retried, so every row goes where the lost attempt sent it.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salted = facts.withColumn("_salt", salt)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_by_key(facts: DataFrame, key: str) -> Column:
+def salts_by_key(facts: DataFrame, key: str) -> Column:
+    """The number of salts for a row's key, in proportion to the key's share of the facts.
+
+    One sketching pass over the key column finds the heaviest keys, null among them.
+    """
     heaviest = F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS}) FILTER (WHERE {key} IS NOT NULL)")
     rows, keyed_rows, hot_keys = facts.agg(F.count("*"), F.count(key), heaviest).first()
     rows_per_salt = max(1, rows / (_SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)))

@@ -45,7 +45,7 @@ class Search:
 
 @dataclass
 class Fit:
-    """One start: the `centres` of its last assignment, their `inertia`, and the members' `means`."""
+    """One start: the `centres` of its last assignment, their `inertia` and members' `means`."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -193,7 +193,7 @@ def _gathered(vectors: DataFrame, scaler: Scaler) -> SparseRows:
 def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
     """Greedy k-means++ centres for each start; any prefix of them seeds a smaller k.
 
-    They are drawn among a fixed number of buyers, chosen by hash so that partitioning is immaterial.
+    They are drawn among a fixed number of buyers, chosen by hash so that partitioning has no say.
     """
     lottery = [F.xxhash64("customer_id", F.lit(search.seed)), "customer_id"]
     pool = _gathered(features.vectors.orderBy(*lottery).limit(SEEDING_BUYERS), features.scaler)

@@ -16,7 +16,7 @@ MAX_WIDE_COLUMNS = 50_000
 
 def quantified(lines: DataFrame) -> DataFrame:
     """The lines that the matrix is made of: those with a customer, a product and a quantity."""
-    return lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL")
+    return lines.where(" AND ".join(f"{name} IS NOT NULL" for name in [*CELL, "quantity"]))
 
 
 def interactions(purchases: DataFrame, *keys: str) -> DataFrame:
@@ -40,7 +40,7 @@ def widen(cells: DataFrame) -> DataFrame:
     sold = cells.select("product_id").distinct().orderBy("product_id").limit(MAX_WIDE_COLUMNS + 1)
     products = pd.Index([row.product_id for row in sold.collect()], dtype="int64")
     if len(products) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"over {MAX_WIDE_COLUMNS:,} products do not fit a table; use the long form")
+        raise ValueError(f"over {MAX_WIDE_COLUMNS:,} columns are too many; use the long form")
     names = ["customer_id", *map(str, products)]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

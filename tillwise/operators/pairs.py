@@ -24,7 +24,9 @@ PAIR = ["product_a", "product_b"]
 TILE_PRODUCTS = 2048
 
 
-def pair_sums(cells: DataFrame, value: Column, name: str, settled: Column | None = None) -> DataFrame:
+def pair_sums(
+    cells: DataFrame, value: Column, name: str, settled: Column | None = None
+) -> DataFrame:
     """For `product_a < product_b`, the sum over customers of one's value times the other's.
 
     `cells` has one row per customer, product and value of `settled`. Two settled cells are not

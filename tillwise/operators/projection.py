@@ -114,7 +114,7 @@ def _iterate(
             if np.linalg.norm(errors, axis=0).max() <= tolerance * variances[-1]:
                 break
         else:
-            log.warning("The leading axes are nearly tied and unsettled after %d passes", MAX_PASSES)
+            log.warning("The leading axes nearly tie and are unsettled after %d passes", MAX_PASSES)
     return variances, basis @ turn
 
 

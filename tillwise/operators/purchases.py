@@ -37,7 +37,9 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
     return (
         purchases.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(sum_of_amounts(line_total()).alias("total_spend"), F.count("*").alias("purchase_count"))
+        .agg(
+            sum_of_amounts(line_total()).alias("total_spend"), F.count("*").alias("purchase_count")
+        )
     )
 
 
@@ -71,7 +73,8 @@ def rank_by_popularity(popularity: DataFrame) -> DataFrame:
 
 def catalogue_counts(catalogue: DataFrame, popularity: DataFrame) -> DataFrame:
     """Every catalogue product with its `purchase_count`, 0 if unsold."""
-    counted = catalogue.join(popularity.select("product_id", "purchase_count"), "product_id", "left")
+    counts = popularity.select("product_id", "purchase_count")
+    counted = catalogue.join(counts, "product_id", "left")
     return counted.withColumn("purchase_count", zero_if_missing("purchase_count"))
 
 

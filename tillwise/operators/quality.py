@@ -73,7 +73,7 @@ def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame
     # Copies agree in all columns, so only ids are shuffled to find them.
     copies = purchases.groupBy("purchase_id").agg((F.count("*") - 1).alias("occurrences"))
     repeated = (
-        purchases.join(materialize(copies.where("occurrences > 0")), "purchase_id")
+        salted_join(purchases, materialize(copies.where("occurrences > 0")), "purchase_id")
         .distinct()
         .select(F.lit(REPEATED_ROW).alias("check_name"), _record(LINE_COLUMNS), "occurrences")
     )

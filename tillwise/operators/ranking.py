@@ -38,7 +38,8 @@ def rank_all(
     """
     steps = {name: F.lit(1), **{total: F.col(column) for total, column in (running or {}).items()}}
     # Range bounds come from a sample, so they are fixed by writing before anything relies on them.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     sums = [F.sum(step).alias(total) for total, step in steps.items()]
     totals = ranged.groupBy("_range").agg(*sums).toArrow().sort_by("_range")
     offsets = {"_range": totals["_range"]}
@@ -47,9 +48,11 @@ def rank_all(
         offsets[total] = pa.array(before, totals[total].type)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    continued = {total: F.col(total) + F.sum(step).over(so_far) for total, step in steps.items()}
     return (
-        ranged.join(rows.sparkSession.createDataFrame(pa.table(offsets)), "_range")
-        .withColumns({total: F.col(total) + F.sum(step).over(so_far) for total, step in steps.items()})
+        ranged.repartitionById(max(len(totals), 1), "_range")
+        .join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(offsets))), "_range")
+        .withColumns(continued)
         .drop("_range")
     )
 

@@ -218,12 +218,12 @@ def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable
             arrays = SparseRows.of(batch["entries"], *model.value)._asdict()
             yield pa.record_batch({f: [arrays[f].astype(t).tobytes()] for f, t in types.items()})
 
+    def unpack(block: dict[str, bytes]) -> SparseRows:
+        return SparseRows(*(np.frombuffer(block[field], kind) for field, kind in types.items()))
+
     def one_pass(summand: Callable[..., np.ndarray], size: int, *arrays) -> np.ndarray:
         def over_blocks(batch: pa.RecordBatch, *arrays) -> np.ndarray:
-            return sum(
-                summand(SparseRows(*(np.frombuffer(block[f], t) for f, t in types.items())), *arrays)
-                for block in batch.to_pylist()
-            )
+            return sum(summand(unpack(block), *arrays) for block in batch.to_pylist())
 
         return sum_over_batches(blocks, over_blocks, size, *arrays)
 

@@ -5,6 +5,8 @@ positions of their ranking that they do not own, so the work follows the purchas
 customers times products.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,69 +37,76 @@ def suggest(
     list is not topped up. Whoever would get nothing that way, or has no label, gets method
     'global': all lines count, and unsold products qualify with 0.
     """
-    cells = purchase_counts(purchases, catalogue, labels)
-    return pick_unbought(customers, labels, cells, product_rankings(cells, catalogue), k)
+    cells = in_catalogue(purchases, catalogue).groupBy(CELL).agg(F.count("*").alias("lines"))
+    return Popularity.of(cells, catalogue, labels).suggest(customers, k)
 
 
-def purchase_counts(
-    purchases: DataFrame, catalogue: DataFrame, labels: DataFrame | None
-) -> DataFrame:
-    """`lines` per customer and catalogue product, with the customer's segment and `basket_size`.
+@dataclass(frozen=True)
+class Popularity:
+    """Who owns what, and how the products rank overall and in each segment.
 
-    Anonymous lines stay, under a null customer, since they count toward overall popularity.
+    `cells` carries each owner's `segment` and `basket_size`. `rankings` gives the `score` and
+    `position` of the products in each `ranking`; none is longer than the catalogue.
     """
-    cells = in_catalogue(purchases, catalogue).groupBy(CELL).agg(F.count("*").alias("lines"))
-    sized = cells.withColumn("basket_size", F.count("*").over(Window.partitionBy("customer_id")))
-    return materialize(attach_segments(sized, labels))
-
-
-def product_rankings(cells: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """`score` and `position` of the products in each `ranking`: one per segment, one overall."""
-    overall = F.lit(_OVERALL)
-    sold = cells.select(
-        F.explode(F.array("segment", overall)).alias("ranking"), "product_id", "lines"
-    ).where("ranking IS NOT NULL")
-    on_sale = catalogue.select(overall.alias("ranking"), "product_id", F.lit(0).alias("lines"))
-    by_score = Window.partitionBy("ranking").orderBy(F.desc("score"), "product_id")
-    return materialize(
-        sold.unionByName(on_sale)
-        .groupBy("ranking", "product_id")
-        .agg(F.sum("lines").alias("score"))
-        .withColumn("position", F.row_number().over(by_score))
-    )
-
 
-def pick_unbought(
-    customers: DataFrame, labels: DataFrame | None, cells: DataFrame, rankings: DataFrame, k: int
-) -> DataFrame:
-    """The suggestions of `customers`, given `purchase_counts` and `product_rankings`."""
-    lengths = rankings.groupBy(F.col("ranking").alias("segment")).agg(F.count("*").alias("length"))
-
-    def ranking_for(basket_size: Column) -> Column:
-        # All of a member's products appear in their segment's ranking, so a basket as long as the
-        # ranking means that the segment has nothing new to offer.
-        return F.when(basket_size < F.col("length"), F.col("segment")).otherwise(_OVERALL)
-
-    within_reach = F.col("position") <= F.col("basket_size") + k
-    falls_back = F.col("ranking") != F.col("segment")
-    taken = (
-        cells.join(lengths, "segment", "left")
-        .withColumn("ranking", ranking_for(F.col("basket_size")))
-        .join(rankings, ["ranking", "product_id"])
-        .where(within_reach | falls_back)
-    )
-    askers = (
-        attach_segments(customers.select("customer_id"), labels)
-        .join(first_open_positions(taken, "customer_id", k, "ranking"), "customer_id", "left")
-        .join(lengths, "segment", "left")
-        .withColumn("ranking", F.coalesce("ranking", ranking_for(F.lit(0))))
-    )
-    method = F.when(F.col("ranking") == _OVERALL, GLOBAL).otherwise(BY_SEGMENT)
-    return (
-        explode_open_positions(askers, k)
-        .join(rankings, ["ranking", "position"])
-        .select("customer_id", "rank", "segment", "product_id", "score", method.alias("method"))
-    )
+    labels: DataFrame | None
+    cells: DataFrame
+    rankings: DataFrame
+
+    @classmethod
+    def of(cls, cells: DataFrame, catalogue: DataFrame, labels: DataFrame | None) -> "Popularity":
+        """From `lines` per customer and catalogue product; a null customer's count only overall."""
+        basket_size = F.count("*").over(Window.partitionBy("customer_id"))
+        cells = materialize(attach_segments(cells.withColumn("basket_size", basket_size), labels))
+        both_rankings = f"explode(array(segment, {_OVERALL})) AS ranking"
+        sold = cells.selectExpr(both_rankings, "product_id", "lines")
+        on_sale = catalogue.selectExpr(f"{_OVERALL} AS ranking", "product_id", "0 AS lines")
+        by_score = Window.partitionBy("ranking").orderBy(F.desc("score"), "product_id")
+        rankings = (
+            sold.where("ranking IS NOT NULL")
+            .unionByName(on_sale)
+            .groupBy("ranking", "product_id")
+            .agg(F.sum("lines").alias("score"))
+            .withColumn("position", F.row_number().over(by_score))
+            .withColumn("length", F.count("*").over(Window.partitionBy("ranking")))
+        )
+        return cls(labels, cells, materialize(rankings))
+
+    def without_segments(self) -> "Popularity":
+        """The same purchases as if nobody had a label."""
+        return Popularity(None, attach_segments(self.cells, None), self.rankings)
+
+    def suggest(self, customers: DataFrame, k: int = SUGGESTIONS_PER_CUSTOMER) -> DataFrame:
+        """The first `k` products of each customer's ranking that they do not own."""
+        within_reach = F.col("position") <= F.col("basket_size") + k
+        falls_back = F.col("ranking") != F.col("segment")
+        taken = (
+            self._with_ranking(self.cells, F.col("basket_size"), "ranking")
+            .join(self.rankings, ["ranking", "product_id"])
+            .where(within_reach | falls_back)
+        )
+        members = attach_segments(customers.select("customer_id"), self.labels)
+        askers = (
+            self._with_ranking(members, F.lit(0), "usual_ranking")
+            .join(first_open_positions(taken, "customer_id", k, "ranking"), "customer_id", "left")
+            .withColumn("ranking", F.coalesce("ranking", "usual_ranking"))
+        )
+        method = F.when(F.col("ranking") == _OVERALL, GLOBAL).otherwise(BY_SEGMENT)
+        return (
+            explode_open_positions(askers, k)
+            .join(self.rankings, ["ranking", "position"])
+            .select("customer_id", "rank", "segment", "product_id", "score", method.alias("method"))
+        )
+
+    def _with_ranking(self, rows: DataFrame, basket_size: Column, name: str) -> DataFrame:
+        """Add the ranking to draw from.
+
+        All of a member's products appear in their segment's ranking, so a basket as long as that
+        ranking means that the segment has nothing new to offer.
+        """
+        lengths = self.rankings.where("position = 1").selectExpr("ranking AS segment", "length")
+        ranking = F.when(basket_size < F.col("length"), F.col("segment")).otherwise(_OVERALL)
+        return rows.join(lengths, "segment", "left").withColumn(name, ranking).drop("length")
 
 
 def unpurchased_products(
@@ -116,7 +125,8 @@ def unpurchased_products(
         .select("customer_id", "position")
     )
     past_the_end = customers.withColumn("position", F.lit(numbered.count() + 1))
-    previous = F.lag("position", default=0).over(Window.partitionBy("customer_id").orderBy("position"))
+    in_order = Window.partitionBy("customer_id").orderBy("position")
+    previous = F.lag("position", default=0).over(in_order)
     return (
         owned.unionByName(past_the_end)
         .withColumn("gap_start", previous + 1)

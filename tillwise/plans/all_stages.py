@@ -34,7 +34,8 @@ def refresh_all_stages(
 
     def export() -> None:
         if not files.exists(spark, export_path(export_folder, run_time)):
-            write_export(Warehouse(spark, warehouse_folder).suggestions.read(), export_folder, run_time)
+            suggestions = Warehouse(spark, warehouse_folder).suggestions.read()
+            write_export(suggestions, export_folder, run_time)
 
     stages = {
         "warehouse": lambda: build_warehouse(spark, source_folder, warehouse_folder, file_format),

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import zero_if_missing
 from tillwise.operators.matrix import interactions, matrix_shape
 from tillwise.operators.purchases import (
     attach_product_details,
@@ -28,7 +27,10 @@ log = logging.getLogger(__name__)
 _DERIVATIONS = {
     "customers": lambda shop: shop.customers,
     "products": lambda shop: shop.catalogue,
-    "enriched_purchases": lambda shop: enrich(shop.purchases, shop.catalogue),
+    # Sorted files let a lookup of one customer skip nearly all pages, at no cost in shuffling.
+    "enriched_purchases": lambda shop: enrich(shop.purchases, shop.catalogue).sortWithinPartitions(
+        "customer_id"
+    ),
     "interactions": lambda shop: interactions(shop.purchases),
     "customer_spend": lambda shop: customer_totals(shop.purchases).drop("purchase_count"),
     "customer_purchase_count": lambda shop: customer_totals(shop.purchases).drop("total_spend"),
@@ -66,7 +68,10 @@ def derive_tables(shop: Shop, names: Sequence[str] = WAREHOUSE_TABLES) -> dict[s
 
 
 def build_warehouse(
-    spark: SparkSession, source_folder: str, warehouse_folder: str, file_format: FileFormat = PARQUET
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str,
+    file_format: FileFormat = PARQUET,
 ) -> BuildSummary:
     """Replace the eight warehouse tables. Nothing is written if a source or column is missing."""
     shop, warehouse = Shop(spark, source_folder, file_format), Warehouse(spark, warehouse_folder)
@@ -92,7 +97,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            zero_if_missing(F.sum(F.expr(_CONTROL_MEASURES[name]))).cast("double").alias("control_total"),
+            F.expr(f"double(coalesce(sum({_CONTROL_MEASURES[name]}), 0)) AS control_total"),
         )
         for name, rows in tables.items()
     ]

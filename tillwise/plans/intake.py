@@ -40,7 +40,7 @@ def ingest_dump(dump: DataFrame, folder: str) -> DataFrame:
     spark, lines = dump.sparkSession, classify_lines(dump)
     outputs = {
         "purchases": lines.where(F.col("status") == OK).select(*LINE_COLUMNS),
-        "quarantine": lines.where(F.col("status").isin(*QUARANTINED)).select(*dump.columns, "status"),
+        "quarantine": lines.where(F.col("status").isin(*QUARANTINED)).drop(*LINE_COLUMNS),
     }
     run_concurrently(
         spark, lambda name: StoredTable(spark, f"{folder}/{name}").replace(outputs[name]), outputs

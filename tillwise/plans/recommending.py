@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.backtest import Holdout, measure
+from tillwise.operators.backtest import Holdout
 from tillwise.operators.collaborative import suggest_by_factors
 from tillwise.operators.dashboard import name_directory, profile_cards
-from tillwise.operators.purchases import attach_product_details, basket_cells, latest_lines
-from tillwise.operators.suggestions import GLOBAL, SUGGESTIONS_PER_CUSTOMER, suggest
+from tillwise.operators.purchases import CELL, attach_product_details, latest_lines
+from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER, suggest
 from tillwise.session import run_concurrently
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -91,16 +91,11 @@ def customer_page(spark: SparkSession, warehouse_folder: str, name: str) -> Cust
 def trial_factor_model(purchases: DataFrame, catalogue: DataFrame, seed: int = 42) -> FactorTrial:
     """Learn taste factors without the last 30 days, and count their hits beside popularity's."""
     holdout = Holdout.split(purchases, catalogue)
-    training = holdout.training.where("customer_id IS NOT NULL")
-    strategies = {
-        "factors": lambda: materialize(suggest_by_factors(basket_cells(training, catalogue), seed=seed)),
-        GLOBAL: lambda: suggest(training.select("customer_id").distinct(), catalogue, training),
-    }
-
-    def try_out(strategy: str) -> tuple[DataFrame, int]:
-        suggestions = strategies[strategy]()
-        return suggestions, measure(suggestions, holdout.targets, strategy).first().hit_count
-
-    (learnt, hits), (_, popularity_hits) = run_concurrently(purchases.sparkSession, try_out, strategies)
+    learnt = materialize(suggest_by_factors(holdout.baskets, seed=seed))
+    hits, popularity_hits = run_concurrently(
+        purchases.sparkSession,
+        lambda suggestions: suggestions.join(holdout.targets, CELL).count(),
+        [learnt, holdout.baseline()],
+    )
     log.info("Held-back hits: %d by factors, %d by popularity", hits, popularity_hits)
     return FactorTrial(learnt, hits, popularity_hits)

@@ -16,13 +16,10 @@ from tillwise.operators.changes import (
     quantity_increments,
     spend_increments,
 )
+from tillwise.operators.joins import salted_join, salts_by_key
 from tillwise.operators.pairs import PAIR, co_purchase_pairs, pair_weight_changes
 from tillwise.operators.purchases import CELL, customer_totals, product_frequency
-from tillwise.operators.suggestions import (
-    SUGGESTIONS_PER_CUSTOMER,
-    rank_changes,
-    suggest,
-)
+from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER, rank_changes, suggest
 from tillwise.plans.change_log import ChangeLog
 from tillwise.sources.by_day import DailyPurchases
 from tillwise.sources.scratch import materialize
@@ -64,7 +61,9 @@ def refresh_co_purchase_pairs(purchases: DataFrame, feed: DataFrame, folder: str
     log, version = _logged(purchases, feed, folder)
     since = table.latest()
     increments = materialize(frequency_increments(log.movements(since)))
-    their_lines = log.lines(since).join(increments, "customer_id", "left_semi")
+    buyers = increments.select("customer_id").distinct()
+    salts = salts_by_key(purchases, "customer_id")
+    their_lines = salted_join(log.lines(since).select(CELL), buyers, "customer_id", salts=salts)
     changes = pair_weight_changes(materialize(product_frequency(their_lines)), increments)
     table.add(materialize(changes), version, "times_together")
     return table

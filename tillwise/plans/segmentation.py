@@ -68,7 +68,9 @@ def segment_customers(
     return Segmentation(model, labels, profiles, curve, buyer_map)
 
 
-def assign_saved_segments(spark: SparkSession, warehouse_folder: str, lines: DataFrame) -> DataFrame:
+def assign_saved_segments(
+    spark: SparkSession, warehouse_folder: str, lines: DataFrame
+) -> DataFrame:
     """Label all buyers on `lines` with the warehouse's saved model, and store the labels."""
     warehouse = Warehouse(spark, warehouse_folder)
     labels = warehouse.output("buyer_segments")

@@ -8,27 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import unapplied_changes
+from tillwise.operators.joins import salted_join
 from tillwise.sources.stored import KeyedTable
 
 
+class _StoredLines(KeyedTable):
+    """Any number of copies of a row may be stored, so joins on its key are salted."""
+
+    def match(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        return salted_join(stored, changes, self.key, how)
+
+
 def upsert_purchases(purchases: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Merge a feed into the table at `folder`, which starts as `purchases`; return its lines.
 
     A cancelled line stays in the table as a marker, so that an older change cannot revive it.
     """
     initial = purchases.withColumn("cancelled", F.lit(False))
-    table = _merge(initial, feed, folder, "purchase_id", "change_id")
-    return table.where("NOT cancelled").drop("cancelled")
+    table = _StoredLines(feed.sparkSession, folder, ["purchase_id"])
+    return _merge(table, initial, feed, "change_id").where("NOT cancelled").drop("cancelled")
 
 
 def upsert_customers(customers: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge signups and edits into the table at `folder`, which starts as `customers`."""
-    return _merge(customers, updates, folder, "customer_id", "update_id")
+    table = KeyedTable(updates.sparkSession, folder, ["customer_id"])
+    return _merge(table, customers, updates, "update_id")
 
 
-def _merge(initial: DataFrame, feed: DataFrame, folder: str, key: str, sequence: str) -> DataFrame:
-    table = KeyedTable(feed.sparkSession, folder, [key])
-    unstamped = {name: F.lit(None).cast(feed.schema[name].dataType) for name in (sequence, "changed_at")}
-    table.replace(initial.withColumns(unstamped), version=0)
-    table.upsert(unapplied_changes(feed, table.read(), key, sequence))
+def _merge(table: KeyedTable, initial: DataFrame, feed: DataFrame, sequence: str) -> DataFrame:
+    never_changed = initial.unionByName(feed.limit(0), allowMissingColumns=True)
+    table.replace(never_changed, version=0)
+    table.upsert(unapplied_changes(feed, table.read(), table.key[0], sequence))
     return table.read()

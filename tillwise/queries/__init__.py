@@ -1,7 +1,7 @@
 """Every job and report as one call: `query(spark, data_dir)` returns a DataFrame.
 
 `data_dir` is a folder of source tables. Queries that store something do so in a new folder under
-`spark.checkpoint.dir`; call the job in `tillwise.plans` or `tillwise.streaming` to choose the place.
+`spark.checkpoint.dir`; to choose the place, call the job in `plans` or `streaming` directly.
 
 Beside most queries stands a `..._SQL` constant. It states the same result in the plainest DuckDB
 SQL, with no regard for cost, and the tests hold the query to it.

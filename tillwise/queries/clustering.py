@@ -12,7 +12,7 @@ from tillwise.operators.projection import principal_components
 from tillwise.operators.purchases import attach_product_details
 from tillwise.operators.segment_analysis import signature_products, silhouettes
 from tillwise.operators.segment_model import SegmentModel
-from tillwise.operators.segments import attach_segments
+from tillwise.operators.segments import MAIN_CITIES, attach_segments
 from tillwise.plans import all_stages, segmentation
 from tillwise.plans.etl import derive_tables
 from tillwise.queries.common import CELLS, MERGED, shaped
@@ -61,11 +61,16 @@ STANDARDIZE_FEATURES_SQL = f"""
 """
 
 
+def _segmentation(shop: Shop) -> segmentation.Segmentation:
+    warehouse = Warehouse(shop.spark, new_folder(shop.spark, "warehouse"))
+    warehouse.replace(derive_tables(shop, segmentation.SEGMENTATION_INPUTS))
+    return segmentation.segment_customers(shop.spark, warehouse.folder)
+
+
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the segmentation job, and list every customer and buyer with their fitted segment."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.replace(derive_tables(shop, segmentation.SEGMENTATION_INPUTS))
-    labels = segmentation.segment_customers(spark, warehouse.folder).labels
+    shop = Shop(spark, data_dir)
+    labels = _segmentation(shop).labels
     accounts = shop.customers.select("customer_id", F.lit(True).alias("known"))
     return accounts.join(labels, "customer_id", "full").selectExpr(
         "customer_id",
@@ -76,6 +81,16 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fitted_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segmentation job's report: each fitted segment's size, mean spend and main cities."""
+    return _segmentation(Shop(spark, data_dir)).profiles.selectExpr(
+        "segment",
+        "customer_count",
+        "avg_spend",
+        *[f"get(main_cities, {place}).city AS city_{place + 1}" for place in range(MAIN_CITIES)],
+    )
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inertia of the best of ten K-Means starts, for one to ten segments."""
     return kmeans.elbow_curve(_features(Shop(spark, data_dir)))
@@ -90,7 +105,8 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the segments on file, and label all buyers after the feed with its copy."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
-    SegmentModel.from_labels(_features(shop), shop.segment_labels).save(spark, warehouse.model_folder)
+    model = SegmentModel.from_labels(_features(shop), shop.segment_labels)
+    model.save(spark, warehouse.model_folder)
     lines = apply_changes(shop.purchases, latest_changes(shop.purchase_feed))
     return segmentation.assign_saved_segments(spark, warehouse.folder, lines)
 
@@ -110,7 +126,7 @@ ASSIGN_SAVED_SEGMENTS_SQL = f"""
         LEFT JOIN later USING (customer_id, product_id)
         JOIN centres USING (product_id)
         GROUP BY customer_id, segment
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY round(distance, 9), segment) = 1
+        QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY round(distance, 9), segment) = 1
     )
     FROM buyers LEFT JOIN nearest USING (customer_id)
 """

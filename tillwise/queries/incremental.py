@@ -96,7 +96,8 @@ REFRESH_INTERACTIONS_SQL = f"""
 
 def refresh_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bought-together weights that the feed changes."""
-    return refresh.changed_weights(_fed(refresh.refresh_co_purchase_pairs, spark, data_dir), since=0)
+    pairs = _fed(refresh.refresh_co_purchase_pairs, spark, data_dir)
+    return refresh.changed_weights(pairs, since=0)
 
 
 REFRESH_CO_PURCHASE_PAIRS_SQL = f"""

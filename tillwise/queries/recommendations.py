@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import collaborative
-from tillwise.operators.backtest import compare_strategies
+from tillwise.operators.backtest import Holdout, compare_collaborative, compare_strategies
 from tillwise.operators.purchases import attach_product_details, basket_cells
 from tillwise.operators.suggestions import BY_SEGMENT, exposure, suggest
 from tillwise.plans import recommending
@@ -27,6 +27,10 @@ def _with_details(shop: Shop, labels: DataFrame | None) -> DataFrame:
     return attach_product_details(suggestions, shop.catalogue)
 
 
+def _at_five(results: DataFrame) -> DataFrame:
+    return results.withColumnsRenamed({"precision": "precision_at_5", "recall": "recall_at_5"})
+
+
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unbought products for every customer, from their segment or else overall popularity.
 
@@ -50,7 +54,8 @@ RECOMMEND_PRODUCTS_SQL = f"""
 
 def recommend_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, the five most popular products that they have not bought."""
-    return shaped(_with_details(Shop(spark, data_dir), None), f"customer_id bigint, rank int, {_OFFER}")
+    popular = _with_details(Shop(spark, data_dir), labels=None)
+    return shaped(popular, f"customer_id bigint, rank int, {_OFFER}")
 
 
 _NO_LABELS = "no_labels AS (FROM segment_labels WHERE false)"
@@ -80,9 +85,12 @@ def export_recommendations_csv(
 ) -> DataFrame:
     """Export everyone's suggestions as CSV under a timestamped name, and read the export back."""
     shop = Shop(spark, data_dir)
-    path = write_export(_with_details(shop, shop.segment_labels), new_folder(spark, "exports"), run_time)
+    suggestions = _with_details(shop, shop.segment_labels)
+    path = write_export(suggestions, new_folder(spark, "exports"), run_time)
     exported = read_export(spark, path).withColumn("export_name", F.lit(path.rpartition("/")[2]))
-    return shaped(exported, f"customer_id bigint, rank int, {_OFFER}, method string, export_name string")
+    return shaped(
+        exported, f"customer_id bigint, rank int, {_OFFER}, method string, export_name string"
+    )
 
 
 EXPORT_RECOMMENDATIONS_CSV_SQL = f"""
@@ -112,8 +120,8 @@ RECOMMENDATION_EXPOSURE_SQL = f"""
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether segment suggestions predict the last 30 days better than overall popularity."""
     shop = Shop(spark, data_dir)
-    results = compare_strategies(shop.customers, shop.catalogue, shop.purchases, shop.segment_labels)
-    return results.withColumnsRenamed({"precision": "precision_at_5", "recall": "recall_at_5"})
+    holdout = Holdout.split(shop.purchases, shop.catalogue)
+    return _at_five(compare_strategies(holdout, shop.customers, shop.segment_labels))
 
 
 BACKTEST_RECOMMENDATIONS_SQL = f"""
@@ -140,7 +148,8 @@ BACKTEST_RECOMMENDATIONS_SQL = f"""
     counts AS (
         SELECT strategy, (SELECT count(DISTINCT customer_id) FROM targets) AS customer_count,
                (SELECT count(*) FROM targets) AS target_count, count(hit) AS suggestion_count,
-               count(*) FILTER (hit) AS hit_count, count(DISTINCT customer_id) FILTER (hit) AS served
+               count(*) FILTER (hit) AS hit_count,
+               count(DISTINCT customer_id) FILTER (hit) AS served
         FROM (SELECT unnest(['global', 'segment']) AS strategy)
         LEFT JOIN offered USING (strategy) GROUP BY strategy
     )
@@ -179,7 +188,7 @@ RECOMMEND_BY_SIMILAR_PRODUCTS_SQL = f"""
 
 
 def recommend_by_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User-based filtering: five unbought products, weighting each other buyer by their likeness."""
+    """User-based filtering: five unbought products, weighting other buyers by their likeness."""
     shop = Shop(spark, data_dir)
     return collaborative.suggest_by_similar_customers(basket_cells(shop.purchases, shop.catalogue))
 
@@ -208,3 +217,9 @@ def recommend_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unbought products each from learnt tastes; hits in the last 30 days are logged."""
     shop = Shop(spark, data_dir)
     return recommending.trial_factor_model(shop.purchases, shop.catalogue).suggestions
+
+
+def backtest_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which collaborative method best predicts the last 30 days, beside overall popularity."""
+    shop = Shop(spark, data_dir)
+    return _at_five(compare_collaborative(Holdout.split(shop.purchases, shop.catalogue)))

@@ -152,4 +152,5 @@ def generate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     count, last_day = shop.purchases.agg(F.count("*"), F.max("purchase_date")).first()
-    return shaped(synthetic.generate_purchases(shop.customers, shop.catalogue, last_day, count), LINE)
+    lines = synthetic.generate_purchases(shop.customers, shop.catalogue, last_day, count)
+    return shaped(lines, LINE)

@@ -86,7 +86,7 @@ CUSTOMER_PRODUCT_FREQUENCY_SQL = """
 def customer_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's three most frequently bought products."""
     favourites = purchases.favourite_products(Shop(spark, data_dir).purchases)
-    return shaped(favourites, "customer_id bigint, rank int, product_id bigint, times_bought bigint")
+    return favourites.select("customer_id", "rank", "product_id", "times_bought")
 
 
 CUSTOMER_TOP_PRODUCTS_SQL = f"""

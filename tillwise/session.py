@@ -35,6 +35,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

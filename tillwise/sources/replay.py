@@ -26,5 +26,5 @@ def replay(shop: Shop, name: str, batches: int = 3) -> DataFrame:
         inbox = new_folder(spark, f"{name}-inbox")
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
         file_count = len(spark.read.schema(schema).parquet(inbox).inputFiles())
-    files_per_batch = max(1, ceil(file_count / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    per_batch = max(1, ceil(file_count / batches))
+    return spark.readStream.schema(schema).load(inbox, "parquet", maxFilesPerTrigger=per_batch)

@@ -1,8 +1,10 @@
 """The folder that holds a shop's source tables."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.session import run_concurrently
 from tillwise.sources import files
@@ -11,6 +13,13 @@ from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_SCHEMAS
 from tillwise.sources.versions import VersionedFolder
 
 
+def conform(rows: DataFrame, name: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Another system's rows as the source table `name`: renamed, cast and without extra columns."""
+    schema, renamed = SOURCE_SCHEMAS[name], rows.withColumnsRenamed(dict(renames or {}))
+    require_columns(name, schema, renamed.columns)
+    return renamed.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+
+
 class Shop:
     """Source tables under their declared schemas, each opened and checked on first use.
 
@@ -25,16 +34,18 @@ class Shop:
 
     @classmethod
     def write(
-        cls, spark: SparkSession, folder: str, file_format: FileFormat = PARQUET, **tables: DataFrame
+        cls,
+        spark: SparkSession,
+        folder: str,
+        file_format: FileFormat = PARQUET,
+        **tables: DataFrame,
     ) -> "Shop":
         """Replace the named tables in a folder, and open it. Nothing is cleaned or renamed."""
-        for name, rows in tables.items():
-            require_columns(name, SOURCE_SCHEMAS[name], rows.columns)
+        conformed = {name: conform(rows, name) for name, rows in tables.items()}
 
         def replace(name: str) -> None:
-            rows = tables[name].to(SOURCE_SCHEMAS[name])
             target = VersionedFolder(spark, f"{folder}/{name}")
-            target.publish(lambda path: file_format.write(rows, path))
+            target.publish(lambda path: file_format.write(conformed[name], path))
 
         run_concurrently(spark, replace, tables)
         return cls(spark, folder, file_format)

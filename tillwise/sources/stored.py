@@ -99,6 +99,10 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.key = list(key)
 
+    def match(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        """Join stored rows with changes by key. Tables whose keys can be hot override this."""
+        return stored.join(changes, self.key, how)
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
     ) -> None:
@@ -113,7 +117,7 @@ class KeyedTable(StoredTable):
             self._write(patch, version, PATCH)
         else:
             stored = self._assemble(chain)
-            untouched = stored.join(rows, self.key, "left_anti").select(stored.columns)
+            untouched = self.match(stored, rows, "left_anti").select(stored.columns)
             self.replace(untouched.unionByName(rows.where(~deleted)), version)
             self.drop_own_superseded()
 
@@ -127,7 +131,9 @@ class KeyedTable(StoredTable):
         The increments are read several times, so materialize them if they are costly.
         """
         stored = self.find(version - 1, among=increments.select(self.key))
-        sums = increments if stored is None else sum_by_key(stored.unionByName(increments), self.key)
+        sums = increments
+        if stored is not None:
+            sums = sum_by_key(stored.unionByName(increments), self.key)
         self.upsert(sums, version, delete_if=F.col(counter) == 0)
 
     def compare(self, since: int) -> DataFrame:
@@ -159,7 +165,6 @@ class KeyedTable(StoredTable):
         """The rows whose key none of `patches` wrote later than the row's own `_version`."""
         if not patches:
             return rows
-        newest = self.scan(patches).groupBy(self.key).agg(F.max("_version").alias("_version"))
-        same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
-        outdated = F.expr(f"{same_key} AND stored._version < newest._version")
-        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
+        newest = self.scan(patches).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        compared = self.match(rows, newest, "left")
+        return compared.where("_newest IS NULL OR _newest <= _version").drop("_newest")

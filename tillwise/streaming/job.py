@@ -4,9 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import is_one_machine
 from tillwise.sources.scratch import materialize, scratch_scope
 
 # State that never expires belongs on disk rather than on the executors' heap.
@@ -19,6 +22,19 @@ _STATE_SETTINGS = {
 }
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Let one row per non-null key through. Every key seen is kept as state, as copies may be late.
+
+    Spark would send all copies of a key to one task, so each task first drops those it can see.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie in one folder; the same folder resumes it."""
 
@@ -49,8 +65,11 @@ class StreamJob(ABC):
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts. Explicit ones are respected."""
-        conf = self.spark.conf
-        unset = {key: value for key, value in _STATE_SETTINGS.items() if not conf.get(key, None)}
+        conf, wanted = self.spark.conf, dict(_STATE_SETTINGS)
+        if is_one_machine(self.spark):
+            # Every partition has a state store of its own, and none are merged while running.
+            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        unset = {key: value for key, value in wanted.items() if not conf.get(key, None)}
         for key, value in unset.items():
             conf.set(key, value)
         try:

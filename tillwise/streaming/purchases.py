@@ -25,14 +25,11 @@ from tillwise.operators.reports import REPORT_LENGTH
 from tillwise.plans.change_log import ChangeLog
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable, sum_by_key
-from tillwise.streaming.job import BatchwiseJob, StreamJob
+from tillwise.streaming.job import BatchwiseJob, StreamJob, drop_redeliveries
 
 
 class EnrichedPurchases(StreamJob):
-    """Lands every line once, with its total and product details.
-
-    A line may be delivered again at any time, so the id of every line seen is kept as state.
-    """
+    """Lands every line once, with its total and product details."""
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
@@ -40,7 +37,7 @@ class EnrichedPurchases(StreamJob):
         self.path = f"{folder}/enriched_purchases"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = enrich(stream.dropDuplicates(["purchase_id"]), self.catalogue)
+        lines = enrich(drop_redeliveries(stream, "purchase_id"), self.catalogue)
         return lines.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
@@ -85,7 +82,7 @@ class WeeklyTopProducts(BatchwiseJob):
         return dated.groupBy(week, "product_id").agg(F.count("*").alias("purchase_count"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # Counts only grow, so a week's new leaders are among its old ones and this batch's products.
+        # Counts only grow, so a week's new leaders are among its old ones and those counted anew.
         counts = in_catalogue(batch, self.catalogue)
         leaders = self.table.find(version - 1, among=batch.select("week_start").distinct())
         if leaders is not None:
@@ -94,7 +91,8 @@ class WeeklyTopProducts(BatchwiseJob):
                 .groupBy("week_start", "product_id")
                 .agg(F.max("purchase_count").alias("purchase_count"))
             )
-        best = top_k_per_group(counts, "week_start", [F.desc("purchase_count"), "product_id"], self.k)
+        order = [F.desc("purchase_count"), "product_id"]
+        best = top_k_per_group(counts, "week_start", order, self.k)
         self.table.upsert(attach_product_details(best, self.catalogue), version)
 
     def result(self) -> DataFrame:
@@ -102,7 +100,7 @@ class WeeklyTopProducts(BatchwiseJob):
 
 
 class PurchaseHistories(BatchwiseJob):
-    """Keeps every buyer's latest lines. One that has dropped out can never return, so it is let go."""
+    """Keeps every buyer's latest lines. One that drops out can never return, so it is let go."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = HISTORY_LENGTH):
         super().__init__(spark, folder)
@@ -112,7 +110,8 @@ class PurchaseHistories(BatchwiseJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         stored = self.table.find(version - 1, among=batch.select("customer_id").distinct())
         lines = batch if stored is None else batch.unionByName(stored.select(batch.columns))
-        self.table.upsert(latest_lines(lines, self.k).withColumn("line_total", line_total()), version)
+        histories = latest_lines(lines, self.k).withColumn("line_total", line_total())
+        self.table.upsert(histories, version)
 
     def result(self) -> DataFrame:
         return self.table.read()

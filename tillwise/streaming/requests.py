@@ -8,7 +8,7 @@ from tillwise.operators.dashboard import answers_by_name, name_directory
 from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable
-from tillwise.streaming.job import BatchwiseJob
+from tillwise.streaming.job import BatchwiseJob, drop_redeliveries
 
 FOLLOW_UP_DAYS = 7
 
@@ -28,7 +28,7 @@ class ServedRequests(BatchwiseJob):
         self.table = StoredTable(spark, f"{folder}/served_requests")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "customer_name").dropDuplicates(["request_id"])
+        return drop_redeliveries(stream.select("request_id", "customer_name"), "request_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.table.append(salted_join(batch, self.answers, "customer_name"), version)
@@ -72,7 +72,8 @@ class RequestFollowUps(BatchwiseJob):
         sales = batch.where("request_id IS NULL").drop("request_id", "customer_name")
         self.daily_sales.append(sales, version)
         requests = materialize(self._affected_requests(batch, sales, version))
-        their_sales = self.daily_sales.find(version, among=requests.select("customer_id").distinct())
+        asked_for = requests.select("customer_id").distinct()
+        their_sales = self.daily_sales.find(version, among=asked_for)
         following = F.sequence(F.date_add("request_day", 1), F.date_add("request_day", self.days))
         totals = (
             requests.select(_WINDOW)
@@ -85,7 +86,7 @@ class RequestFollowUps(BatchwiseJob):
                 sum_of_amounts("revenue").alias("revenue"),
             )
         )
-        self.table.upsert(requests.join(totals, _WINDOW), version)
+        self.table.upsert(salted_join(requests, totals, _WINDOW), version)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -96,8 +97,10 @@ class RequestFollowUps(BatchwiseJob):
         stored = self.table.find(as_of=version - 1)
         if stored is None:
             return requests
-        spans = sales.groupBy(F.col("customer_id").alias("buyer")).agg(
-            F.date_sub(F.min("day"), self.days).alias("earliest"), F.max("day").alias("end")
+        spans = sales.groupBy("customer_id").agg(
+            F.date_sub(F.min("day"), self.days).alias("earliest"), F.max("day").alias("last_sale")
         )
-        followed = F.expr("customer_id = buyer AND request_day >= earliest AND request_day < end")
-        return requests.union(stored.join(spans, followed, "left_semi").select(_REQUEST)).distinct()
+        followed = salted_join(stored, spans, "customer_id").where(
+            "request_day >= earliest AND request_day < last_sale"
+        )
+        return requests.union(followed.select(_REQUEST)).distinct()

@@ -90,4 +90,5 @@ def _histogram(cells: DataFrame, labels: DataFrame, sign: int) -> DataFrame:
     """Signed `holders` for each labelled cell, and, under a null product, for each buyer."""
     held = cells.join(labels, "customer_id").select(_BIN)
     members = labels.select("segment")
-    return held.unionByName(members, allowMissingColumns=True).selectExpr("*", f"{sign}L AS holders")
+    counted = held.unionByName(members, allowMissingColumns=True)
+    return counted.withColumn("holders", F.lit(sign).cast("long"))
