@@ -1,10 +1,14 @@
 """The command line, used as the README describes."""
 
+import shutil
+
 import pytest
 
 from tillwise.cli import main
+from tillwise.session import run_concurrently
 from tillwise.sources.shop import Shop
 from tillwise.sources.stored import KeyedTable
+from tillwise.streaming.catalog import JOB_NAMES, open_job
 
 
 @pytest.fixture
@@ -35,6 +39,22 @@ def test_intake_and_feed_commands(spark, run, odd_dir, tmp_path):
     assert "bad_shape" in run("ingest", odd_dir, tmp_path / "ingested")
     run("apply-feed", odd_dir, tmp_path, "spend")
     assert KeyedTable(spark, f"{tmp_path}/spend/customer_spend", ["customer_id"]).latest() == 1
+    run("apply-feed", odd_dir, tmp_path, "customers")
+    assert KeyedTable(spark, f"{tmp_path}/customers", ["customer_id"]).read().count() > 60
+
+
+def test_every_streaming_job_works_off_its_inbox(spark, run, odd, tmp_path):
+    inbox = tmp_path / "inbox"
+    for table in ("purchases", "purchase_feed", "dashboard_requests"):
+        (inbox / table).mkdir(parents=True)
+        shutil.copy(odd.locate(table), inbox / table)
+
+    def stored_rows(name: str) -> int:
+        job, stream = open_job(name, odd, str(inbox), f"{tmp_path}/{name}")
+        return job.catch_up(stream).count()
+
+    assert all(run_concurrently(spark, stored_rows, JOB_NAMES))
+    assert "avg_ticket" in run("stream", odd.folder, inbox, tmp_path, "spend")
 
 
 def test_a_query_is_shown_or_written(spark, run, corner_dir, tmp_path):

@@ -1,5 +1,6 @@
 """K-Means, principal components and drift, against dense brute force and planted groups."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -12,7 +13,7 @@ from tillwise.operators.features import customer_features
 from tillwise.operators.kmeans import Search
 from tillwise.operators.matrix import interactions
 from tillwise.operators.segment_analysis import silhouettes
-from tillwise.operators.segment_model import SegmentModel
+from tillwise.operators.segment_model import UNTIL_NONE_MOVES, SegmentModel
 from tillwise.queries import clustering
 
 
@@ -77,6 +78,14 @@ def test_rare_buyers_outside_the_seeding_pool_still_get_segments(spark, monkeypa
     assert rows_of(labels) == [(c, max(0, c - 59), 0) for c in range(62)]
 
 
+def test_a_small_seeding_pool_does_not_miss_an_extreme_buyer(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_BUYERS", 40)
+    trader = [(5000, product, 9) for product in range(100, 130)]
+    features = features_of(spark, shops.planted_groups(size=500) + trader)
+    labels = SegmentModel.fit(features, k=5).assign(features.vectors)
+    assert rows_of(labels.groupBy("segment").count()) == [*((s, 500) for s in range(4)), (4, 1)]
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "larger_dir"])
 def test_fitted_segments_are_a_good_fixed_point(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -119,7 +128,8 @@ def test_refining_equals_dense_lloyd(odd, odd_dir, odd_features, iterations):
     centres = z.groupby(labels_on_file(odd_dir, z.index)).mean()
     labels, gaps = dense.lloyd(z.to_numpy(), centres.to_numpy(), iterations)
     model = SegmentModel.from_labels(odd_features, odd.segment_labels)
-    refined = by_customer(model.refine(odd_features, Search(max_iterations=iterations)))
+    search = replace(UNTIL_NONE_MOVES, max_iterations=iterations)
+    refined = by_customer(model.refine(odd_features, search))
     assert list(refined.segment) == list(centres.index[labels])
     np.testing.assert_allclose(refined.distance, gaps, atol=1e-8)
 
@@ -179,7 +189,7 @@ def test_a_component_without_variance_is_zero_and_the_lower_product_signs_a_tie(
     assert rows_of(projection.principal_components(features_of(spark, [(1, 4)]))) == [(1, 0, 0)]
 
 
-def test_drift_follows_segments_whatever_numbers_a_month_gives_them(spark):
+def test_drift_counts_the_buyers_who_change_their_taste(spark):
     january, march = date(2025, 1, 1), date(2025, 3, 1)
     cells = shops.planted_groups(size=10)
     # In March, customers 0 and 3 swap tastes, and a newcomer takes the place of customer 5.

@@ -14,8 +14,7 @@ from tillwise.operators.segment_model import SegmentModel
 from tillwise.operators.suggestions import suggest
 from tillwise.queries import streams
 from tillwise.sources import stored
-from tillwise.sources.replay import replay
-from tillwise.sources.schemas import SOURCE_SCHEMAS
+from tillwise.sources.arrivals import arrivals, replay
 from tillwise.sources.shop import Shop
 from tillwise.streaming import purchases, requests
 from tillwise.streaming.segments import LearningSegments
@@ -27,8 +26,7 @@ class Inbox:
     def __init__(self, spark, parent: Path, table: str):
         self.table, self.folder = table, parent / f"{table}-inbox"
         self.folder.mkdir()
-        reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", 1)
-        self.stream = reader.parquet(str(self.folder))
+        self.stream = arrivals(spark, str(self.folder), table, files_per_batch=1)
 
     def deliver(self, rows: list[tuple]) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"

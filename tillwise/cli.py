@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.kmeans import SEGMENT_COUNT
 from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER
 from tillwise.plans import all_stages, etl, intake, recommending, refresh, reporting, segmentation
-from tillwise.plans.upserts import upsert_purchases
+from tillwise.plans.upserts import upsert_customers, upsert_purchases
 from tillwise.queries import all_queries
 from tillwise.session import build_session
 from tillwise.sources import synthetic
@@ -22,10 +22,11 @@ from tillwise.sources.formats import FileFormat, SchemaMismatchError
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.shop import Shop
 from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.catalog import JOB_NAMES, open_job
 
 SHOWN_ROWS = 50
 
-_FEED_JOBS = {
+_PURCHASE_FEED_JOBS = {
     "purchases": upsert_purchases,
     "days": refresh.backfill_days,
     "spend": refresh.refresh_customer_spend,
@@ -121,13 +122,26 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _apply_feed(spark: SparkSession, options: Namespace) -> None:
-    """Bring a stored table up to date with the purchase feed."""
-    shop = _shop(spark, options)
-    folder = f"{options.output}/{options.table}"
-    _FEED_JOBS[options.table](shop.purchases, shop.purchase_feed, folder)
+    """Bring a stored table up to date with the change feeds."""
+    shop, folder = _shop(spark, options), f"{options.output}/{options.table}"
+    if options.table == "customers":
+        upsert_customers(shop.customers, shop.table("customer_updates"), folder)
+    elif options.table == "suggestions":
+        tables = shop.customers, shop.catalogue, shop.purchases, shop.find("segment_labels")
+        refresh.refresh_recommendations(*tables, shop.purchase_feed, folder)
+    else:
+        _PURCHASE_FEED_JOBS[options.table](shop.purchases, shop.purchase_feed, folder)
     print(f"{folder} is up to date")
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current with the Parquet files that arrive in INBOX/<table>."""
+    folder = f"{options.output}/{options.job}"
+    job, stream = open_job(options.job, _shop(spark, options), options.inbox, folder)
+    job.start(stream, options.interval).awaitTermination()
+    _show(options.job, job.result())
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of Parquet source tables."""
     rows = all_queries()[options.name](spark, options.data)
@@ -203,7 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "source", "output")
 
     option = command("apply-feed", _apply_feed, "source", "output")
-    option("table", choices=_FEED_JOBS)
+    option("table", choices=["customers", "suggestions", *_PURCHASE_FEED_JOBS])
+
+    option = command("stream", _stream, "source", "inbox", "output")
+    option("job", choices=JOB_NAMES)
+    option("--interval", help="keep running, with a batch every, say, '5 minutes'")
 
     option = command("query", _query, "data")
     option("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

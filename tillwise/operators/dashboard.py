@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import export_name
 from tillwise.functions.money import rounded_ratio, zero_if_missing
 from tillwise.functions.text import format_amount
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import salted_join, salts_by_key
 from tillwise.operators.purchases import HISTORY_LENGTH, enrich, latest_lines
 from tillwise.operators.segments import attach_segments, labelled, segment_summary
 from tillwise.sources.scratch import materialize
@@ -75,7 +75,8 @@ def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
     `export_name` names the download where one was asked for and has content.
     """
-    answered = salted_join(requests.distinct(), answers, "customer_name", "left")
+    salts = salts_by_key(requests, "customer_name")
+    answered = salted_join(requests.distinct(), answers, "customer_name", "left", salts)
     wanted = F.col("wants_export") & F.col("rank").isNotNull()
     return answered.withColumns(
         {

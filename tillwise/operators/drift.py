@@ -27,16 +27,21 @@ Flows = Mapping[tuple[int | None, int | None], int]
 def monthly_labels(
     purchases: DataFrame, k: int = SEGMENT_COUNT, search: Search = Search()
 ) -> dict[date, DataFrame]:
-    """For each month with buyers, in order, the labels of a model fitted on that month alone."""
+    """For each month with buyers, in order, the labels from refitting scaler and centres on it.
+
+    A month holds few lines per buyer, and random starts end in a different poor optimum each time,
+    which would pass for drift. Every month therefore starts from the segments of the whole period.
+    """
     dated = purchases.where("purchase_date IS NOT NULL")
+    whole_period = customer_features(interactions(dated))
+    usual = materialize(SegmentModel.fit(whole_period, k, search).assign(whole_period.vectors))
     monthly = interactions(dated.withColumn("month", month_start("purchase_date")), "month")
-    # Sorted by month, the files let each month's fit skip the pages of all the others.
-    cells = materialize(monthly.sortWithinPartitions("month"))
+    cells = materialize(monthly, partition_by="month")
     months = sorted(row.month for row in cells.select("month").distinct().collect())
 
     def fit_month(month: date) -> DataFrame:
         features = customer_features(cells.where(F.col("month") == month))
-        return materialize(SegmentModel.fit(features, k, search).assign(features.vectors))
+        return materialize(SegmentModel.from_labels(features, usual).refine(features, search))
 
     return dict(zip(months, run_concurrently(purchases.sparkSession, fit_month, months)))
 

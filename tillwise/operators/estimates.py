@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.draws import lot
 from tillwise.functions.money import zero_if_missing
+from tillwise.operators.joins import salted_join
 from tillwise.operators.pairs import PAIR, pair_sums, strongest_pairs
 from tillwise.operators.purchases import CELL, product_frequency
 from tillwise.operators.ranking import top_k
@@ -97,7 +99,7 @@ def top_pairs(purchases: DataFrame, k: int = TOP_PAIRS, seed: int = 42) -> DataF
     sample = _weighted_sample(lines, k, seed) if lines.count() > EXACT_UP_TO_LINES else None
     if sample is None:
         return strongest_pairs(lines, k).withColumnRenamed("times_together", "weight_estimate")
-    cells = materialize(product_frequency(lines.join(sample, "customer_id", "left_semi")))
+    cells = materialize(product_frequency(salted_join(lines, sample, "customer_id", "left_semi")))
     scaled = F.col("times_bought") / F.sqrt("chance")
     weights = pair_sums(cells.join(sample, "customer_id"), scaled, "weight")
     rounded = weights.select(*PAIR, F.rint("weight").cast("long").alias("weight_estimate"))
@@ -116,5 +118,5 @@ def _weighted_sample(lines: DataFrame, k: int, seed: int) -> DataFrame | None:
     chance = F.least(F.lit(1.0), most_added / (kth.times_together * _LARGEST_DRAWN_SHARE))
     if sizes.agg(F.sum(chance * F.col("lines")) / F.sum("lines")).first()[0] > 0.5:
         return None
-    draw = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(2**53)) / 2**53
-    return materialize(sizes.where(draw < chance).select("customer_id", chance.alias("chance")))
+    drawn = sizes.where(lot("customer_id", seed) <= chance)
+    return materialize(drawn.select("customer_id", chance.alias("chance")))

@@ -1,4 +1,4 @@
-"""Joins for facts that must stay row by row, so that their hot keys cannot be aggregated away."""
+"""Joins on keys that may be hot, for rows that cannot be aggregated first."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_tasks
 
+MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 100
 # Salts land on tasks at random, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 4
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows whose number the optimizer cannot estimate, and broadcast them if few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

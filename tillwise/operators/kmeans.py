@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.draws import lot
 from tillwise.operators.features import Features, Scaler
 from tillwise.operators.sparse import (
     MAX_MODEL_VALUES,
@@ -186,28 +187,44 @@ def _member_sums(
     return sums.ravel()
 
 
-def _gathered(vectors: DataFrame, scaler: Scaler) -> SparseRows:
-    return SparseRows.of(vectors.toArrow()["entries"].combine_chunks(), scaler.products)
+def _rows_of(gathered: pa.Table, scaler: Scaler) -> SparseRows:
+    return SparseRows.of(gathered["entries"].combine_chunks(), scaler.products)
 
 
-def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
-    """Greedy k-means++ centres for each start; any prefix of them seeds a smaller k.
+def _seeding_pool(features: Features, seed: int) -> tuple[SparseRows, np.ndarray]:
+    """At most `SEEDING_BUYERS` buyers, and how many buyers each of them stands for.
 
-    They are drawn among a fixed number of buyers, chosen by hash so that partitioning has no say.
+    All buyers take part in the draw, with odds that grow with their distance from the mean, so the
+    few who hold much of the inertia are sure to be in (Bachem, Lucic and Krause, "Scalable k-Means
+    Clustering via Lightweight Coresets", 2018). Lots are hashes, so partitioning has no say.
     """
-    lottery = [F.xxhash64("customer_id", F.lit(search.seed)), "customer_id"]
-    pool = _gathered(features.vectors.orderBy(*lottery).limit(SEEDING_BUYERS), features.scaler)
+    scaler = features.scaler
+    odds = F.col("distance") + max(1, int(np.count_nonzero(scaler.deviation)))
+    drawn = (
+        assign(features.vectors, scaler, scaler.mean[None])
+        .withColumns({"odds": odds, "priority": odds / lot("customer_id", seed)})
+        .orderBy(F.desc("priority"), "customer_id")
+        .limit(SEEDING_BUYERS)
+    )
+    pool = features.vectors.join(F.broadcast(drawn), "customer_id").toArrow().sort_by("customer_id")
+    cut = pool["priority"].to_numpy().min() if len(pool) < features.buyers else 0
+    return _rows_of(pool, scaler), np.maximum(1, cut / pool["odds"].to_numpy())
+
+
+def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
+    """Greedy k-means++ centres for each start; any prefix of them seeds a smaller k."""
+    pool, stands_for = _seeding_pool(features, search.seed)
     weights, width = features.scaler.factors**2, len(features.scaler.products)
     random = np.random.default_rng(search.seed)
 
     def draw() -> np.ndarray:
         centres, gaps = [], np.full(pool.height, np.inf)
         while len(centres) < k and gaps.any():
-            odds, trials = (gaps / gaps.sum(), 2 + int(np.log(k))) if centres else (None, 1)
-            picks = random.choice(pool.height, trials, p=odds)
+            odds, trials = (stands_for * gaps, 2 + int(np.log(k))) if centres else (stands_for, 1)
+            picks = random.choice(pool.height, trials, p=odds / odds.sum())
             candidates = np.vstack([pool.part(slice(i, i + 1)).dense(width) for i in picks])
             outcomes = np.minimum(gaps, squared_distances(pool, weights, candidates))
-            winner = outcomes.sum(axis=1).argmin()
+            winner = (outcomes @ stands_for).argmin()
             centres.append(candidates[winner])
             gaps = outcomes[winner]
         # Buyers outside the pool may still differ. Spare centres start empty and are refilled.
@@ -222,7 +239,7 @@ def _refilled(features: Features, centres: np.ndarray, empty: np.ndarray) -> np.
     farthest = distances.orderBy(F.desc("distance"), "customer_id").first()
     if farthest.distance == 0:
         return centres[~empty]
-    vector = features.vectors.where(F.col("customer_id") == farthest.customer_id)
+    vector = features.vectors.where(F.col("customer_id") == farthest.customer_id).toArrow()
     refilled = centres.copy()
-    refilled[empty.argmax()] = _gathered(vector, features.scaler).dense(centres.shape[1])[0]
+    refilled[empty.argmax()] = _rows_of(vector, features.scaler).dense(centres.shape[1])[0]
     return refilled

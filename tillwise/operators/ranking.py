@@ -14,8 +14,9 @@ Order = Sequence[Column | str]
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows with their `rank`. Each task forwards only its own best `k`."""
-    best = rows.orderBy(*order).limit(k)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(k).sortWithinPartitions(*order)
+    # A limit leaves a single partition, in which these ids simply count from 0.
+    return best.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """A segment model: a scaler and one centre per segment, which can be saved and applied later."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tillwise.operators.sparse import check_model_size
 from tillwise.sources.versions import VersionedFolder
 
 # A move this small is arithmetic noise: one buyer in a hundred billion causes a larger one.
-_STANDSTILL = 1e-24
+UNTIL_NONE_MOVES = Search(tolerance=1e-24)
 
 
 @dataclass(frozen=True)
@@ -95,10 +95,9 @@ class SegmentModel:
         marked = cells.join(known, "product_id", "left")
         return self.assign(buyer_vectors(marked, only=F.col("mean").isNotNull()))
 
-    def refine(self, features: Features, search: Search = Search()) -> DataFrame:
-        """Move buyers to their nearest centre until none moves; segments keep their numbers."""
+    def refine(self, features: Features, search: Search = UNTIL_NONE_MOVES) -> DataFrame:
+        """Label the buyers by K-Means started from these centres; segments keep their numbers."""
         if not len(self.segments):
             return self.assign(features.vectors)
-        exact = replace(search, tolerance=_STANDSTILL)
-        (fit,) = converge(features, [self.centres], exact, refill=False)
+        (fit,) = converge(features, [self.centres], search, refill=False)
         return assign(features.vectors, self.scaler, fit.centres, self.segments, fit.means)

@@ -6,11 +6,13 @@ customers times products.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import zero_if_missing
+from tillwise.operators.joins import broadcast_if_few
 from tillwise.operators.purchases import CELL, basket_cells, in_catalogue
 from tillwise.operators.ranking import explode_open_positions, first_open_positions, rank_all
 from tillwise.operators.segments import attach_segments
@@ -104,9 +106,13 @@ class Popularity:
         All of a member's products appear in their segment's ranking, so a basket as long as that
         ranking means that the segment has nothing new to offer.
         """
-        lengths = self.rankings.where("position = 1").selectExpr("ranking AS segment", "length")
         ranking = F.when(basket_size < F.col("length"), F.col("segment")).otherwise(_OVERALL)
-        return rows.join(lengths, "segment", "left").withColumn(name, ranking).drop("length")
+        return rows.join(self._lengths, "segment", "left").withColumn(name, ranking).drop("length")
+
+    @cached_property
+    def _lengths(self) -> DataFrame:
+        heads = self.rankings.where("position = 1")
+        return broadcast_if_few(heads.selectExpr("ranking AS segment", "length"))
 
 
 def unpurchased_products(

@@ -58,8 +58,8 @@ def run_reports(
     }
 
     def deliver(name: str) -> Report:
-        table = warehouse.output(f"reports/{name}")
-        table.replace(definitions[name]())
+        table, rows = warehouse.output(f"reports/{name}"), definitions[name]()
+        table.replace(rows.select("rank", *rows.drop("rank").columns))
         return _finished(REPORT_TITLES[name], table.read().orderBy("rank"))
 
     return dict(zip(definitions, run_concurrently(spark, deliver, definitions)))

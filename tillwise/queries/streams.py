@@ -11,7 +11,7 @@ from tillwise.queries.dashboard import (
     SERVE_DASHBOARD_REQUESTS_SQL,
 )
 from tillwise.queries.warehouse import ENRICHED_LINE, ENRICHED_PURCHASES_SQL
-from tillwise.sources.replay import replay
+from tillwise.sources.arrivals import replay
 from tillwise.sources.scratch import new_folder
 from tillwise.sources.shop import Shop
 from tillwise.streaming import purchases, requests, segments

@@ -1,16 +1,25 @@
-"""Replaying a stored source table as a stream, to load history through the streaming jobs."""
+"""Source tables as streams: files that arrive in a folder, or a stored table replayed."""
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.schemas import SOURCE_SCHEMAS
 from tillwise.sources.scratch import new_folder
 from tillwise.sources.shop import Shop
 
+FILES_PER_BATCH = 1000
 MAX_ROWS_PER_FILE = 100_000
 
 
+def arrivals(
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the Parquet files in a folder, under the declared schema of table `name`."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
 def replay(shop: Shop, name: str, batches: int = 3) -> DataFrame:
     """A stream of all rows of a table, unchanged, in about `batches` micro-batches.
 
@@ -26,5 +35,4 @@ def replay(shop: Shop, name: str, batches: int = 3) -> DataFrame:
         inbox = new_folder(spark, f"{name}-inbox")
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
         file_count = len(spark.read.schema(schema).parquet(inbox).inputFiles())
-    per_batch = max(1, ceil(file_count / batches))
-    return spark.readStream.schema(schema).load(inbox, "parquet", maxFilesPerTrigger=per_batch)
+    return arrivals(spark, inbox, name, max(1, ceil(file_count / batches)))

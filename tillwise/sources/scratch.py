@@ -31,15 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once and read them back, optionally into another session.
 
     Besides cutting the lineage, this tells the optimizer their true size, so that it broadcasts
-    them only when they really are small.
+    them only when they really are small. A filter on `partition_by` reads only its own files.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.draws import draw_below
 from tillwise.functions.text import capitalize_name
 from tillwise.operators.ranking import rank_all
 from tillwise.sources.schemas import LINE_COLUMNS, PRICE
@@ -30,8 +31,7 @@ _VOWELS = "aeiou"
 
 
 def _draw(seed: int, field: str, choices: int) -> Column:
-    """A uniform whole number below `choices`."""
-    return F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), "id"), F.lit(choices))
+    return draw_below(choices, "id", f"{seed}:{field}")
 
 
 def _pick(seed: int, field: str, values: Sequence[str]) -> Column:

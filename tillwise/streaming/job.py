@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -54,7 +56,7 @@ class StreamJob(ABC):
         """Start a batch every `interval`, or without one, work off what has arrived and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with self._state_settings():
+        with _starting, self._state_settings():
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
