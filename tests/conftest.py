@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests import shops
 from tillwise.session import build_session
 from tillwise.sources import files
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.shop import Shop
 
 
@@ -24,7 +25,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

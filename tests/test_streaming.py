@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped in the middle of a batch and resumed."""
 
 import random
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -45,14 +46,22 @@ def frequent_full_copies(monkeypatch):
 
 
 @pytest.fixture
-def resumed(spark, tmp_path, stop_at):
-    """Run a job, stop it before a table's second version, and let a new job object finish."""
+def resumed(spark, odd, tmp_path, stop_at):
+    """Run a job, stop it before a table's second version, and start over in the same folder.
+
+    `source` is a stream, or the name of a table to replay.
+    """
+
+    def run(job_type, arguments, source, table):
+        def attempt():
+            job = job_type(spark, f"{tmp_path}/job", *arguments)
+            named = isinstance(source, str)
+            return job.catch_up(replay(odd, source, job.folder, batches=4) if named else source)
 
-    def run(job_type, arguments, stream, table):
         stop_at(f"{table}/_published/000002")
         with pytest.raises(StreamingQueryException, match="stopped at"):
-            job_type(spark, f"{tmp_path}/job", *arguments).catch_up(stream)
-        return job_type(spark, f"{tmp_path}/job", *arguments).catch_up(stream)
+            attempt()
+        return attempt()
 
     return run
 
@@ -60,7 +69,8 @@ def resumed(spark, tmp_path, stop_at):
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_in_several_batches(spark, odd, tmp_path, files):
     shop = Shop.write(spark, f"{tmp_path}/shop", purchases=odd.purchases.repartition(files))
-    query = purchases.CustomerSpend(spark, f"{tmp_path}/job").start(replay(shop, "purchases"))
+    job = purchases.CustomerSpend(spark, f"{tmp_path}/job")
+    query = job.start(replay(shop, "purchases", job.folder))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == odd.purchases.count()
@@ -83,7 +93,7 @@ def test_a_batch_that_was_published_but_not_confirmed_counts_once(spark, odd, od
             if version == 2:
                 raise InterruptedError("stopped after publishing")
 
-    stream = replay(odd, "purchases")
+    stream = replay(odd, "purchases", str(tmp_path))
     with pytest.raises(StreamingQueryException, match="stopped after"):
         StopsAfterPublishing(spark, str(tmp_path)).catch_up(stream)
     result = purchases.CustomerSpend(spark, str(tmp_path)).catch_up(stream)
@@ -103,35 +113,40 @@ def test_a_running_job_is_current_after_each_delivery(spark, tmp_path):
         query.stop()
 
 
+def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, odd, tmp_path):
+    stream = replay(odd, "purchases", str(tmp_path), batches=1)
+    purchases.CustomerSpend(spark, f"{tmp_path}/job").catch_up(stream)
+    without_checkpoint = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=without_checkpoint)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        purchases.CustomerSpend(spark, f"{tmp_path}/restored").start(stream)
+
+
 def test_weekly_leaders(odd, odd_dir, resumed):
-    stream = replay(odd, "purchases", batches=4)
-    result = resumed(purchases.WeeklyTopProducts, [odd.catalogue], stream, "weekly_top_products")
+    result = resumed(purchases.WeeklyTopProducts, [odd.catalogue], "purchases", "top_products")
     assert_matches(result, odd_dir, streams.STREAM_WEEKLY_TOP_PRODUCTS_SQL)
 
 
-def test_histories(odd, odd_dir, resumed):
-    stream = replay(odd, "purchases", batches=4)
-    result = resumed(purchases.PurchaseHistories, [], stream, "purchase_history")
+def test_histories(odd_dir, resumed):
+    result = resumed(purchases.PurchaseHistories, [], "purchases", "purchase_history")
     assert_matches(result, odd_dir, streams.STREAM_PURCHASE_HISTORY_SQL)
 
 
-def test_pair_weights(odd, odd_dir, resumed):
-    result = resumed(purchases.CoPurchasePairs, [], replay(odd, "purchases", batches=4), "baskets")
+def test_pair_weights(odd_dir, resumed):
+    result = resumed(purchases.CoPurchasePairs, [], "purchases", "baskets")
     assert_matches(result, odd_dir, streams.STREAM_CO_PURCHASE_PAIRS_SQL)
 
 
 def test_popularity(odd, odd_dir, resumed):
-    stream = replay(odd, "purchase_feed", batches=4)
-    result = resumed(purchases.ProductPopularity, [odd.purchases], stream, "product_popularity")
+    result = resumed(purchases.ProductPopularity, [odd.purchases], "purchase_feed", "popularity")
     ranking = result.withColumn("rank", result["rank"].cast("int"))
     assert_matches(ranking, odd_dir, streams.STREAM_PRODUCT_POPULARITY_SQL)
 
 
 def test_served_requests(odd, odd_dir, resumed):
     suggestions = suggest(odd.customers, odd.catalogue, odd.purchases, odd.segment_labels)
-    stream = replay(odd, "dashboard_requests")
     arguments = [odd.customers, suggestions]
-    result = resumed(requests.ServedRequests, arguments, stream, "served_requests")
+    result = resumed(requests.ServedRequests, arguments, "dashboard_requests", "served_requests")
     assert_matches(result, odd_dir, streams.STREAM_SERVE_REQUESTS_SQL)
 
 
@@ -150,8 +165,8 @@ def test_follow_ups_whichever_side_arrives_first(spark, odd, odd_dir, tmp_path,
     assert_matches(job.catch_up(both), odd_dir, streams.STREAM_REQUEST_FOLLOW_UPS_SQL)
 
 
-def test_a_learning_model_describes_all_buyers_so_far(spark, odd, odd_dir, tmp_path, resumed):
-    labels = resumed(LearningSegments, [], replay(odd, "purchases"), "segment_model")
+def test_a_learning_model_describes_all_buyers_so_far(spark, odd_dir, tmp_path, resumed):
+    labels = resumed(LearningSegments, [], "purchases", "segment_model")
     model = SegmentModel.load(spark, f"{tmp_path}/job/segment_model")
     quantities = dense.quantity_matrix(odd_dir)
     buyers, segments = zip(*rows_of(labels, "customer_id", "segment"))

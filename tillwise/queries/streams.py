@@ -21,7 +21,7 @@ def stream_enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving lines once each, with their total and product details."""
     shop = Shop(spark, data_dir)
     job = purchases.EnrichedPurchases(spark, new_folder(spark, "stream"), shop.catalogue)
-    return shaped(job.catch_up(replay(shop, "purchases")), ENRICHED_LINE)
+    return shaped(job.catch_up(replay(shop, "purchases", job.folder)), ENRICHED_LINE)
 
 
 STREAM_ENRICHED_PURCHASES_SQL = f"SELECT DISTINCT * FROM ({ENRICHED_PURCHASES_SQL})"
@@ -31,7 +31,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every buyer's spend, lines and average ticket current as lines arrive."""
     job = purchases.CustomerSpend(spark, new_folder(spark, "stream"))
     return shaped(
-        job.catch_up(replay(Shop(spark, data_dir), "purchases")),
+        job.catch_up(replay(Shop(spark, data_dir), "purchases", job.folder)),
         "customer_id bigint, total_spend double, purchase_count bigint, avg_ticket double",
     )
 
@@ -48,7 +48,7 @@ def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product ranking current under a stream of new, corrected and cancelled lines."""
     shop = Shop(spark, data_dir)
     job = purchases.ProductPopularity(spark, new_folder(spark, "stream"), shop.purchases)
-    ranking = job.catch_up(replay(shop, "purchase_feed"))
+    ranking = job.catch_up(replay(shop, "purchase_feed", job.folder))
     return shaped(ranking, "product_id bigint, purchase_count bigint, rank int")
 
 
@@ -65,7 +65,7 @@ def stream_weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     job = purchases.WeeklyTopProducts(spark, new_folder(spark, "stream"), shop.catalogue)
     return shaped(
-        job.catch_up(replay(shop, "purchases")),
+        job.catch_up(replay(shop, "purchases", job.folder)),
         "week_start date, rank int, product_id bigint, product_name string, purchase_count bigint",
     )
 
@@ -89,7 +89,7 @@ def stream_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every buyer's twenty latest lines ready as lines arrive out of order."""
     job = purchases.PurchaseHistories(spark, new_folder(spark, "stream"))
     return shaped(
-        job.catch_up(replay(Shop(spark, data_dir), "purchases")),
+        job.catch_up(replay(Shop(spark, data_dir), "purchases", job.folder)),
         "customer_id bigint, rank int, purchase_id bigint, purchase_date date, product_id bigint, "
         "quantity int, line_total double",
     )
@@ -103,7 +103,7 @@ STREAM_PURCHASE_HISTORY_SQL = f"""
 def stream_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the bought-together weights current, pairing arriving lines with earlier ones."""
     job = purchases.CoPurchasePairs(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Shop(spark, data_dir), "purchases"))
+    return job.catch_up(replay(Shop(spark, data_dir), "purchases", job.folder))
 
 
 STREAM_CO_PURCHASE_PAIRS_SQL = CO_PURCHASE_PAIRS_SQL
@@ -115,7 +115,7 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     suggestions = suggest(shop.customers, shop.catalogue, shop.purchases, shop.segment_labels)
     job = requests.ServedRequests(spark, new_folder(spark, "stream"), shop.customers, suggestions)
     return shaped(
-        job.catch_up(replay(shop, "dashboard_requests")),
+        job.catch_up(replay(shop, "dashboard_requests", job.folder)),
         "request_id bigint, rank int, customer_id bigint, product_id bigint, score bigint, "
         "method string",
     )
@@ -130,7 +130,8 @@ def stream_request_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match lookups with purchases, to see what each customer bought in the following week."""
     shop = Shop(spark, data_dir)
     job = requests.RequestFollowUps(spark, new_folder(spark, "stream"), shop.customers)
-    both = job.combine(replay(shop, "dashboard_requests"), replay(shop, "purchases"))
+    lookups = replay(shop, "dashboard_requests", job.folder)
+    both = job.combine(lookups, replay(shop, "purchases", job.folder))
     return shaped(
         job.catch_up(both),
         "request_id bigint, customer_id bigint, purchase_count bigint, revenue double",
@@ -151,4 +152,4 @@ STREAM_REQUEST_FOLLOW_UPS_SQL = f"""
 def stream_update_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let scaler, centres and labels learn from arriving lines; return every buyer's last label."""
     job = segments.LearningSegments(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay(Shop(spark, data_dir), "purchases"))
+    return job.catch_up(replay(Shop(spark, data_dir), "purchases", job.folder))

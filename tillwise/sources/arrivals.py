@@ -4,9 +4,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import files
 from tillwise.sources.schemas import SOURCE_SCHEMAS
-from tillwise.sources.scratch import new_folder
 from tillwise.sources.shop import Shop
+from tillwise.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1000
 MAX_ROWS_PER_FILE = 100_000
@@ -20,19 +21,24 @@ def arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replay(shop: Shop, name: str, batches: int = 3) -> DataFrame:
+def replay(shop: Shop, name: str, job_folder: str, batches: int = 3) -> DataFrame:
     """A stream of all rows of a table, unchanged, in about `batches` micro-batches.
 
     A Parquet table with enough files is streamed where it lies. Any other is first copied into
-    smaller files, because a file is the least that a micro-batch can take.
+    smaller files, because a file is the least that a micro-batch can take. The copy is made once
+    per `job_folder`, so a resumed job meets the files that it has already seen.
     """
-    spark, schema = shop.spark, SOURCE_SCHEMAS[name]
-    rows, inbox = shop.table(name), shop.locate(name)
+    spark, rows, inbox = shop.spark, shop.table(name), shop.locate(name)
     file_count = len(rows.inputFiles())
-    if file_count < max(batches, 2) or shop.file_format.name != "parquet":
+
+    def split(folder: str) -> None:
         rows_per_batch = max(1, ceil(rows.count() / batches))
         rows_per_file = ceil(rows_per_batch / ceil(rows_per_batch / MAX_ROWS_PER_FILE))
-        inbox = new_folder(spark, f"{name}-inbox")
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        file_count = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+    if file_count < max(batches, 2) or shop.file_format.name != "parquet":
+        copy = VersionedFolder(spark, f"{job_folder}/replayed_{name}")
+        copy.publish(split, 0)
+        inbox = copy.required_chain()[0].path
+        file_count = sum(file.endswith(".parquet") for file in files.list_names(spark, inbox))
     return arrivals(spark, inbox, name, max(1, ceil(file_count / batches)))

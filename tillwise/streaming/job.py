@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.session import is_one_machine
+from tillwise.sources import files
 from tillwise.sources.scratch import materialize, scratch_scope
 
 # State that never expires belongs on disk rather than on the executors' heap.
@@ -55,9 +56,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a batch every `interval`, or without one, work off what has arrived and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        present = files.list_names(self.spark, self.folder)
+        if "started" in present and "checkpoint" not in present:
+            # Batch numbers would begin again, and new batches pass for repeats of old ones.
+            raise RuntimeError(f"the checkpoint in {self.folder} is gone; start in a new folder")
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _starting, self._state_settings():
-            return writer.trigger(**trigger).start()
+            query = writer.trigger(**trigger).start()
+        if "started" not in present:
+            files.create_marker(self.spark, f"{self.folder}/started")
+        return query
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""
