@@ -212,6 +212,13 @@ def test_drift_counts_the_buyers_who_change_their_taste(spark):
     ]
 
 
+def test_drift_takes_a_mistyped_year_as_a_month_of_its_own(spark):
+    lines = shops.lines_of([(1, 1)], date(25, 1, 9)) + shops.lines_of([(1, 1), (2, 2)])
+    report = drift.segment_drift(shops.frame(spark, "purchases", lines))
+    months = date(2025, 1, 1), date(25, 1, 1)
+    assert rows_of(report) == [(*months, 0, 0, "stayed", 1), (*months, None, 1, "arrived", 1)]
+
+
 def test_segments_without_shared_buyers_take_the_free_numbers():
     flows = {(2, 0): 9, (2, 1): 5, (0, None): 4, (None, 2): 3}
     assert drift.match_segments(flows, 3) == {0: 2, 1: 0, 2: 1}

@@ -1,11 +1,18 @@
 """Calendar periods and time stamps."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXPORT_STAMP = "yyyyMMdd_HHmmss"
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. Unlike `lit`, it also takes years before 1000, as in mistyped data."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

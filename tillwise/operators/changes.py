@@ -1,6 +1,6 @@
 """Change feeds: records that replace or withdraw a stored row, delivered in any order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts
@@ -39,20 +39,15 @@ def added_lines(winners: DataFrame) -> DataFrame:
     return winners.where("NOT cancelled").select(*LINE_COLUMNS)
 
 
-def apply_changes(
-    purchases: DataFrame, winners: DataFrame, salts: Column | None = None
-) -> DataFrame:
+def apply_changes(purchases: DataFrame, winners: DataFrame) -> DataFrame:
     """The resulting lines: a winning change displaces every copy of its line."""
     changed = winners.select("purchase_id")
-    untouched = salted_join(purchases, changed, "purchase_id", "left_anti", salts)
+    untouched = salted_join(purchases, changed, "purchase_id", "left_anti")
     return untouched.select(*LINE_COLUMNS).unionByName(added_lines(winners))
 
 
 def movements(
-    purchases: DataFrame,
-    winners: DataFrame,
-    earlier: DataFrame | None = None,
-    salts: Column | None = None,
+    purchases: DataFrame, winners: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:
     """The lines that `winners` take out (`sign` -1) and put in (`sign` 1) after `earlier` winners.
 
@@ -60,7 +55,7 @@ def movements(
     """
     changed = winners.select("purchase_id")
     first_changed = changed if earlier is None else changed.join(earlier, "purchase_id", "anti")
-    displaced = salted_join(purchases, first_changed, "purchase_id", "left_semi", salts)
+    displaced = salted_join(purchases, first_changed, "purchase_id", "left_semi")
     displaced = displaced.select(*LINE_COLUMNS)
     if earlier is not None:
         displaced = displaced.unionByName(added_lines(earlier).join(changed, "purchase_id"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import month_start
+from tillwise.functions.dates import date_literal, month_start
 from tillwise.operators.features import customer_features
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search
 from tillwise.operators.matrix import interactions
@@ -40,7 +40,7 @@ def monthly_labels(
     months = sorted(row.month for row in cells.select("month").distinct().collect())
 
     def fit_month(month: date) -> DataFrame:
-        features = customer_features(cells.where(F.col("month") == month))
+        features = customer_features(cells.where(F.col("month") == date_literal(month)))
         return materialize(SegmentModel.from_labels(features, usual).refine(features, search))
 
     return dict(zip(months, run_concurrently(purchases.sparkSession, fit_month, months)))
@@ -74,7 +74,7 @@ def segment_drift(
         labels[before]
         .selectExpr("customer_id", "segment AS old")
         .join(labels[month].selectExpr("customer_id", "segment AS new"), "customer_id", "full")
-        .groupBy(F.lit(month).alias("month"), "old", "new")
+        .groupBy(date_literal(month).alias("month"), "old", "new")
         .count()
         for month, before in previous.items()
     ]

@@ -1,12 +1,9 @@
 """A record of the purchase changes that a stored table has been told about."""
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import apply_changes, latest_changes, movements, unapplied_changes
-from tillwise.operators.joins import salts_by_key
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.versions import Version
@@ -33,12 +30,10 @@ class ChangeLog:
     def lines(self, as_of: int | None = None) -> DataFrame:
         """The purchase lines as of a version, by default the latest."""
         winners = self._winners(self._entries.chain(as_of))
-        if winners is None:
-            return self.purchases
-        return apply_changes(self.purchases, winners, self._salts)
+        return self.purchases if winners is None else apply_changes(self.purchases, winners)
 
     def winners(self, since: int) -> DataFrame:
-        """The latest change of every line that changed after a version, which is not the latest."""
+        """The latest change of every line that changed after a version before the latest."""
         return self._winners([entry for entry in self._entries.chain() if entry.number > since])
 
     def movements(self, since: int) -> DataFrame:
@@ -47,11 +42,7 @@ class ChangeLog:
         # Changes mostly concern recent lines, and a bound on the id lets the scan skip older files.
         lowest = winners.agg(F.min("purchase_id")).first()[0] or 0
         recent = self.purchases.where(F.col("purchase_id") >= lowest)
-        return materialize(movements(recent, winners, earlier, self._salts))
-
-    @cached_property
-    def _salts(self) -> Column:
-        return salts_by_key(self.purchases, "purchase_id")
+        return materialize(movements(recent, winners, earlier))
 
     def _winners(self, entries: list[Version]) -> DataFrame | None:
         if not entries:

@@ -122,7 +122,7 @@ def day_ledger(table: DailyPurchases) -> DataFrame:
     current = F.col("current")
     replaced = table.replaced_days()
     rewritten = F.when(F.col("purchase_date").isNull(), None in replaced).otherwise(
-        F.col("purchase_date").isin(list(replaced - {None}))
+        F.col("purchase_date").cast("string").isin([str(day) for day in replaced - {None}])
     )
     return (
         first.unionByName(table.read().withColumn("current", F.lit(True)))

@@ -1,5 +1,8 @@
 """Stored tables brought up to date with the change feeds."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.changes import customer_outcomes
@@ -17,8 +20,11 @@ from tillwise.queries.sources import LINE
 from tillwise.sources.scratch import new_folder
 from tillwise.sources.shop import Shop
 
+Stored = TypeVar("Stored")
+
 
-def _fed(job, spark: SparkSession, data_dir: str):
+def _fed(job: Callable[..., Stored], spark: SparkSession, data_dir: str) -> Stored:
+    """Run a job on the purchases and their feed, in a new folder."""
     shop = Shop(spark, data_dir)
     return job(shop.purchases, shop.purchase_feed, new_folder(spark, job.__name__))
 

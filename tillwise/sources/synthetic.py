@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import date_literal
 from tillwise.functions.draws import draw_below
 from tillwise.functions.text import capitalize_name
 from tillwise.operators.ranking import rank_all
@@ -45,7 +46,7 @@ def _word(seed: int, field: str, syllables: int) -> Column:
 
 
 def _recent_day(seed: int, field: str, as_of: date | None, days: int) -> Column:
-    return F.date_sub(F.lit(as_of).cast("date"), _draw(seed, field, days + 1).cast("int"))
+    return F.date_sub(date_literal(as_of), _draw(seed, field, days + 1).cast("int"))
 
 
 def generate_products(spark: SparkSession, count: int = PRODUCT_COUNT, seed: int = 42) -> DataFrame:
