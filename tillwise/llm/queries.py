@@ -1,9 +1,22 @@
 """One call per result: each applies an operator with its usual settings to a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import packing, rules, suffixes
+from tillwise.llm import (
+    chat,
+    classifier,
+    embeddings,
+    licenses,
+    minhash,
+    packing,
+    rules,
+    sentence_pieces,
+    substrings,
+    suffixes,
+)
 from tillwise.llm.batches import text_column
 
 
@@ -27,6 +40,51 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score and toxicity, learnt from the corpus without any labels."""
+    scored = classifier.classify(read_table(spark, sf_dir, "documents"))
+    return scored.select("doc_id", "score", "toxicity", "low_quality", "toxic", "kept")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licence phrases and labels; `score` is the containment of its best find."""
+
+    def listed(labels: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    by_phrase = (F.size("phrases") > 0).cast("double")
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed("phrases.label").alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.greatest(by_phrase, F.array_max("notices.containment")).alias("score"),
+    )
+
+
+def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a Jaccard similarity of 0.85."""
+    marked = minhash.near_duplicates(read_table(spark, sf_dir, "documents"), Fraction(85, 100))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group of near duplicates, at a cosine of 0.9."""
+    marked = embeddings.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to runs of 13 words seen earlier, and a digest of the other words."""
+    single_blanks = F.regexp_replace("kept_text", r"(?:[\t-\r]| [ \t-\r])[ \t-\r]*", " ")
+    return substrings.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_blanks), 256).alias("kept_sha256")
+    )
+
+
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to strings of 100 bytes seen earlier, and a digest of the rest."""
     n_bytes = F.octet_length(text_column()).cast("long")
@@ -39,6 +97,33 @@ def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's sampled SentencePiece ids, and whether they decode to its text."""
+    encoded = sentence_pieces.encode(read_table(spark, sf_dir, "documents"))
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and trained text as read back from the result."""
+    formatted = F.col("formatted")
+    read_back = chat.format_conversations(turns).withColumns(
+        {
+            "turns": chat.DEFAULT_TEMPLATE.parse(formatted),
+            "trained": chat.masked_text(formatted, F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "n_escaped",
+    )
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(read_table(spark, sf_dir, "documents"))

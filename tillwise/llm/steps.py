@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import wraps
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_tasks
@@ -59,3 +59,8 @@ def join_counted(
     salted = facts.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is retried."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
