@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
@@ -85,17 +85,21 @@ def _repeated_windows(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     suspects = _shared_phrases(texts, width, choices)
     firsts = _first_windows(_dictionary(texts, suspects, width), width, choices, shard_bytes)
 
-    def edges(places: DataFrame, sign: int) -> DataFrame:
-        ends = f"stack(2, start, {sign}, start + windows, {-sign}) AS (edge, step)"
-        return places.selectExpr("doc_id", ends)
+    def steps(places: DataFrame, name: str) -> DataFrame:
+        return places.selectExpr("doc_id", f"stack(2, start, 1, start + windows, -1) (edge, {name})")
 
+    so_far = Window.partitionBy("doc_id").orderBy("edge")
+    is_repeated = (F.sum("suspect").over(so_far) > 0) & (F.sum("first").over(so_far) == 0)
     return (
-        edges(suspects, 1)
-        .unionByName(edges(firsts, -1))
-        .repartition("doc_id")
+        steps(suspects, "suspect")
+        .unionByName(steps(firsts, "first"), allowMissingColumns=True)
+        .fillna(0)
         .groupBy("doc_id", "edge")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
+        .agg(F.sum("suspect").alias("suspect"), F.sum("first").alias("first"))
+        .where("suspect != 0 OR first != 0")
+        .withColumn("is_repeated", is_repeated)
+        .withColumn("was_repeated", F.lag("is_repeated", default=False).over(so_far))
+        .where("is_repeated != was_repeated")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
