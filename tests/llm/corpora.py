@@ -56,7 +56,8 @@ def numbered(texts: Iterable[str | None], seed: int = 0) -> dict[int, str | None
 
 def frame(spark: SparkSession, rows: Mapping | Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A documents table from ids with texts, and optionally a language and source."""
-    rows = [(*row, "en", "web")[:4] for row in (rows.items() if isinstance(rows, Mapping) else rows)]
+    rows = rows.items() if isinstance(rows, Mapping) else rows
+    rows = [(*row, "en", "web")[:4] for row in rows]
     types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
     docs = spark.createDataFrame(table).repartition(partitions)

@@ -36,7 +36,7 @@ def test_the_filters_lose_no_line(spark, threshold):
     templates = [(f"label{number}", line(12)) for number in range(12)]
     corpus = corpora.numbered("\n".join(line(16) for _ in range(n % 5)) for n in range(150))
     found = licenses.scan_licenses(corpora.frame(spark, corpus), templates, threshold=threshold)
-    notices = {i: [tuple(n.values()) for n in r["notices"]] for i, r in corpora.by_id(found).items()}
+    notices = dict(found.select("doc_id", "notices").collect())
     assert notices == {i: notices_in(text, templates, threshold) for i, text in corpus.items()}
     assert any(notices.values())
 

@@ -60,7 +60,7 @@ def test_base_failures_odd_rows_and_stored_thresholds(spark):
     passing = [corpora.prose(draw, count) for count in (20, 170_000)]
     passing += [f"{twice} {corpora.prose(draw, 70)} {twice}"]
     failing = [corpora.prose(draw, 19), f"{twice} {corpora.prose(draw, 69)} {twice}"]
-    rows = [(doc_id, text) for text in passing + failing + corpora.ODD_TEXTS for doc_id in (1, None)]
+    rows = [(i, text) for text in passing + failing + corpora.ODD_TEXTS for i in (1, None)]
     docs = corpora.with_clashing_columns(corpora.frame(spark, rows))
     for thresholds in (None, rules.fit_thresholds(docs.limit(0))):
         found = corpora.records(rules.apply_rules(docs, thresholds))

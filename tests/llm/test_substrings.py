@@ -16,7 +16,7 @@ def assert_equals_brute_force(spark, corpus, width):
     for doc_id, kept in without_repeated_words(corpus, width).items():
         row = found[doc_id]
         assert words_of(row["kept_text"]) == kept
-        assert (row["n_words"], row["n_words"] - row["n_removed"]) == (len(words[doc_id]), len(kept))
+        assert row["n_words"] == len(words[doc_id]) == len(kept) + row["n_removed"]
         for start, length, source, source_start in map(dict.values, row["repeats"]):
             assert source < doc_id and length >= width
             assert words[doc_id][start:][:length] == words[source][source_start:][:length]

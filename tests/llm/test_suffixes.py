@@ -62,7 +62,7 @@ def test_every_window_is_in_one_phrase_and_equal_ones_share_their_anchor(phrases
     texts, anchors, contents, starts = texts_of(phrases), {}, {}, []
     data = texts.data.tobytes()
     for cut in suffixes.cut_phrases(texts, 7, choices):
-        for first, count, anchor, content in zip(cut.starts, cut.windows, cut.anchors, cut.contents):
+        for _, first, count, anchor, content, _ in zip(*cut):
             phrase = data[first : first + count + 6]
             assert contents.setdefault((content, count), phrase) == phrase
             for start in range(first, first + count):

@@ -68,7 +68,7 @@ def _links(
         .withColumn("check", F.xxhash64(F.lit(1), "embedding"))
     )
     members = store(usable.select("vec_id", *_VECTOR_KEY).distinct())
-    sizes = members.groupBy(_VECTOR_KEY).agg(F.min("vec_id").alias("id"), F.count("*").alias("size"))
+    sizes = members.groupBy(_VECTOR_KEY).agg(F.expr("min(vec_id) id"), F.expr("count(*) size"))
     classes = store(usable.drop("vec_id").dropDuplicates(_VECTOR_KEY).join(sizes, _VECTOR_KEY))
     population, longest = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not population:
@@ -146,14 +146,13 @@ def _encode(quantiser: Quantiser, embedding: pa.Array) -> Columns:
 def _search_tiles(quantiser: Quantiser, threshold: float, batches: Batches) -> Iterator[Columns]:
     """Per tile and linked class: how many vectors it is linked to, and the lowest id it reaches."""
     for tile in whole_groups(batches, "tile"):
-        ids, firsts, nodes = np.unique(tile["id"].to_numpy(), return_index=True, return_inverse=True)
-        sizes = tile["size"].to_numpy()[firsts]
+        ids, nodes = np.unique(tile["id"].to_numpy(), return_inverse=True)
+        sizes = tile["size"].to_numpy()
         partners, lowest = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for ones, others in _linked_rows(quantiser, threshold, tile):
-            ones, others = nodes[ones], nodes[others]
-            np.add.at(partners, ones, sizes[others])
-            np.add.at(partners, others, sizes[ones])
-            _unite(lowest, ones, others)
+            np.add.at(partners, nodes[ones], sizes[others])
+            np.add.at(partners, nodes[others], sizes[ones])
+            _unite(lowest, nodes[ones], nodes[others])
         linked = partners > 0
         yield {"id": ids[linked], "lowest": ids[lowest[linked]], "partners": partners[linked]}
 
@@ -186,7 +185,7 @@ def _linked_rows(
         exact = vectors[ones] @ vectors[others].T / np.outer(lengths[ones], lengths[others])
         # Two vectors that probe each other's lists meet twice; the list of the higher id counts.
         counts_here = (ids[ones, None] > ids[others]) | ~probes_list[np.ix_(rows, homes[others])]
-        rows, columns = np.nonzero(close[np.ix_(rows, columns)] & counts_here & (exact >= threshold))
+        rows, columns = np.nonzero(counts_here & (exact >= threshold))
         yield ones[rows], others[columns]
 
 

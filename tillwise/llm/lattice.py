@@ -90,7 +90,7 @@ class Pieces:
         return np.flatnonzero(is_cut)
 
     def occurrences(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece starts in the words, the longest first; bytes fill in where none fits."""
+        """Where each piece starts in the words, longest first; bytes spell unknown characters."""
         branches, found = pd.Index(self.branches), []
         limits = np.repeat(words.bounds[1:], words.lengths)
         starts = np.flatnonzero(~words.continues_character())
@@ -144,7 +144,7 @@ class Lattice:
     def sample(self, entries: np.ndarray, cuts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Walk backwards through each use of a word; give the piece ending at each byte, or -1.
 
-        Use `i` is the word `entries[i]` at `cuts[i]`. Its draws hash its seed and a place within it.
+        Use `i` is the word `entries[i]` at `cuts[i]`. A draw hashes its seed and a place in it.
         """
         chosen = np.full(cuts[-1], -1, np.int32)
         left, bases, before = np.diff(cuts), self._words.bounds[entries], cuts[:-1] - 1

@@ -98,7 +98,8 @@ def scan_licenses(
 
 def _ranks_by_rarity(lines: DataFrame, tokens: int) -> list[int]:
     """Each token's rank by the number of lines in the whole corpus that hold it, rarest first."""
-    counts = dict(lines.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    uses = lines.select(F.explode("tokens").alias("token"))
+    counts = dict(uses.groupBy("token").count().collect())
     order = np.argsort([counts.get(token, 0) for token in range(tokens)], kind="stable")
     return np.argsort(order).tolist()
 

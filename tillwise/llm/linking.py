@@ -47,7 +47,8 @@ def link_within(members: DataFrame, comparer: Comparer, block_weight: int) -> Da
     split = groups.where("blocks > 1")
     if split.isEmpty():
         return stars
-    return stars.unionByName(_stars(_remaining_tiles(members, split, stars, block_weight), comparer))
+    remaining = _remaining_tiles(members, split, stars, block_weight)
+    return stars.unionByName(_stars(remaining, comparer))
 
 
 def _remaining_tiles(

@@ -54,10 +54,10 @@ class Quantiser:
         restored = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(vectors.shape)
         return probed, codes, np.linalg.norm(residuals - restored, axis=1)
 
-    def approximate_cosines(self, number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    def approximate_cosines(self, home: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Between the coded members of a list and unquantised queries, by table lookups alone."""
         tables = self.codebooks @ _subspaces(queries).transpose(0, 2, 1)
-        cosines = np.tile(queries @ self.centres[number], (len(codes), 1))
+        cosines = np.tile(queries @ self.centres[home], (len(codes), 1))
         for table, code in zip(tables, codes.T):
             cosines += table[code]
         return cosines

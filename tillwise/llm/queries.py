@@ -78,7 +78,7 @@ def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to runs of 13 words seen earlier, and a digest of the other words."""
+    """What each document loses to runs of 13 words seen earlier, and a digest of the rest."""
     single_blanks = F.regexp_replace("kept_text", r"(?:[\t-\r]| [ \t-\r])[ \t-\r]*", " ")
     return substrings.remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_blanks), 256).alias("kept_sha256")

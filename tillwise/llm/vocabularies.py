@@ -7,7 +7,7 @@ from pathlib import Path
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
     """The file at `path`, or else the named one in the folder given by `TOKENIZER_DIR`.
 
-    The file is read where the job is launched and travels with the tasks, so executors need no copy.
+    It is read where the job is launched and travels with the tasks, so executors need no copy.
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
