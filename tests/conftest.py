@@ -69,14 +69,35 @@ def stop_at(monkeypatch) -> Callable[[str], None]:
     return patterns.append
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
+@pytest.fixture
+def rows_read(spark) -> Callable[[], int]:
+    """How many rows all tasks have read from files since the last call."""
+    context, counted = spark.sparkContext._jsc.sc(), [0]
+
+    def since_last_call() -> int:
+        context.listenerBus().waitUntilEmpty()
+        first, counted[0] = counted[0], context.dagScheduler().nextStageId()
+        stages = map(context.statusStore().lastStageAttempt, range(first, counted[0]))
+        return sum(stage.inputRecords() for stage in stages)
+
+    counted[0] = context.dagScheduler().nextStageId()
+    return since_last_call
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -25,6 +25,12 @@ def basket_matrix(data_dir: str) -> pd.DataFrame:
     return pd.crosstab(cells.customer_id, cells.product_id).astype(float)
 
 
+def map_of(points: np.ndarray) -> np.ndarray:
+    """Centred points on their first two principal axes, each with a positive largest loading."""
+    axes = np.linalg.eigh(points.T @ points).eigenvectors[:, [-1, -2]]
+    return points @ axes * np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
+
+
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, one row per point."""
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)

@@ -1,6 +1,7 @@
 """The product network, look-alike customers and taste factors, against brute force."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ import pytest
 from tests import dense, shops
 from tests.compare import duck, rows_of
 from tillwise.operators import families, lookalikes, projection, sparse
-from tillwise.operators.collaborative import suggest_by_factors
+from tillwise.operators.collaborative import suggest_by_factors, suggest_by_similar_customers
 from tillwise.operators.purchases import basket_cells
 from tillwise.plans.recommending import trial_factor_model
 from tillwise.queries import affinity, recommendations
@@ -45,19 +46,19 @@ def recall_of_lookalikes(spark, data_dir) -> float:
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "larger_dir"])
-def test_lookalikes_are_true_and_nearly_complete(spark, request, folder):
-    assert recall_of_lookalikes(spark, request.getfixturevalue(folder)) >= 0.95
+def test_lookalikes_are_true_and_complete(spark, request, folder):
+    assert recall_of_lookalikes(spark, request.getfixturevalue(folder)) == 1
 
 
 def test_crowds_of_equal_and_nearly_equal_baskets(spark, tmp_path, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(lookalikes, "STRIP_BASKETS", 70)
-    monkeypatch.setattr(lookalikes, "COMPARISONS_PER_ENTRY", 5)
+    monkeypatch.setattr(lookalikes, "_BASKETS_PER_STEP", 16)
     draw = random.Random(6)
     baskets = [[1, 2]] * 150 + [[*range(10, 22), draw.randrange(30, 300)] for _ in range(150)]
     baskets += [draw.sample(range(40), 4) for _ in range(150)]
     cells = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
     tables = {"purchases": shops.lines_of(cells), "products": shops.products_of(range(300))}
-    assert recall_of_lookalikes(spark, shops.write_shop(tmp_path, tables)) >= 0.95
+    assert recall_of_lookalikes(spark, shops.write_shop(tmp_path, tables)) == 1
 
 
 @pytest.mark.parametrize("broadcast_up_to", [sparse.MAX_MODEL_VALUES, 0])
@@ -77,6 +78,25 @@ def test_centrality_solves_the_walk(spark, odd_dir, monkeypatch, broadcast_up_to
     np.testing.assert_allclose(centralities, shares, rtol=1e-9)
 
 
+def test_user_based_scores_for_20000_products_and_an_account_that_owns_all(spark):
+    draw = random.Random(7)
+    baskets = [set(range(20_000))]
+    baskets += [{draw.randrange(40) * 499 for _ in range(5)} for _ in range(30)]
+    cells = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
+    frame = spark.createDataFrame(cells, "customer_id long, product_id long")
+    found = rows_of(suggest_by_similar_customers(frame))
+
+    expected = []
+    for customer, own in enumerate(baskets):
+        scores = Counter()
+        for other in baskets:
+            likeness = len(own & other) / (len(own) * len(other)) ** 0.5
+            scores.update(dict.fromkeys(other - own, likeness))
+        best = sorted(scores, key=lambda product: (-float(f"{scores[product]:.8g}"), product))[:5]
+        expected += [(customer, n + 1, p, pytest.approx(scores[p])) for n, p in enumerate(best)]
+    assert found == expected
+
+
 def test_long_chains_form_one_family_each(spark):
     ids = random.Random(8).sample(range(-500, 500), 300)
     chains = ids[:200], ids[200:298], ids[298:]
@@ -86,9 +106,9 @@ def test_long_chains_form_one_family_each(spark):
     assert rows_of(found) == sorted((p, min(c)) for c in chains for p in c if p != min(c))
 
 
-@pytest.mark.parametrize("direct_up_to", [2048, 0])
-def test_factor_scores_equal_a_dense_decomposition(odd, odd_dir, monkeypatch, direct_up_to):
-    monkeypatch.setattr(projection, "MAX_DIRECT_PRODUCTS", direct_up_to)
+@pytest.mark.parametrize("block_axes", [64, 12])
+def test_factor_scores_equal_a_dense_decomposition(odd, odd_dir, monkeypatch, block_axes):
+    monkeypatch.setattr(projection, "BLOCK_AXES", block_axes)
     baskets = dense.basket_matrix(odd_dir)
     lengths = np.sqrt(baskets.sum().to_numpy())
     axes = np.linalg.svd(baskets / lengths).Vh[:10]

@@ -31,7 +31,13 @@ def test_from_a_generated_shop_to_a_customer_page(spark, run, tmp_path):
     statement = "SELECT DISTINCT segment FROM customer_segments"
     assert "Segments: 3 rows" in run("sql", warehouse, statement, "--title", "Segments")
     someone = Shop(spark, str(shop)).customers.first()
-    assert someone.email in run("customer", warehouse, someone.customer_name)
+    page = run("customer", warehouse, someone.customer_name, "--export", tmp_path / "exports")
+    assert someone.email in page and "recommendations_" in page
+    assert "demo.customer_segments: SELECT" in run("publish", warehouse, "demo")
+    assert "stale_count" in run("reconcile", shop, warehouse, tmp_path / "findings")
+    run("generate", shop, "--customers", 5, "--purchases", 5)
+    assert run("superseded", shop) == ""
+    assert len(run("superseded", shop, "--keep", 1).splitlines()) == 6
 
 
 def test_intake_and_feed_commands(spark, run, odd_dir, tmp_path):

@@ -1,5 +1,6 @@
 """K-Means, principal components and drift, against dense brute force and planted groups."""
 
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -71,22 +72,37 @@ def test_there_are_no_more_segments_than_distinct_buyers(spark):
     assert rows_of(kmeans.elbow_curve(features)) == [(1, pytest.approx(6)), (2, 0), (3, 0)]
 
 
-def test_rare_buyers_outside_the_seeding_pool_still_get_segments(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_BUYERS", 2)
+def test_rare_buyers_beside_a_mass_of_equal_ones_get_segments(spark):
     features = features_of(spark, [(c, 1) for c in range(60)] + [(60, 2), (61, 3)])
     labels = SegmentModel.fit(features, search=Search(starts=1)).assign(features.vectors)
     assert rows_of(labels) == [(c, max(0, c - 59), 0) for c in range(62)]
 
 
-def test_a_small_seeding_pool_does_not_miss_an_extreme_buyer(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_BUYERS", 40)
+def test_seeding_does_not_miss_an_extreme_buyer(spark):
     trader = [(5000, product, 9) for product in range(100, 130)]
     features = features_of(spark, shops.planted_groups(size=500) + trader)
     labels = SegmentModel.fit(features, k=5).assign(features.vectors)
     assert rows_of(labels.groupBy("segment").count()) == [*((s, 500) for s in range(4)), (4, 1)]
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "larger_dir"])
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """20,000 buyers in six overlapping groups of uneven size."""
+    draw = random.Random(3)
+    tastes = enumerate(draw.choices(range(0, 36, 6), [9, 6, 4, 2, 1, 0.1], k=20_000))
+    cells = [(c, t + draw.randrange(9), draw.randint(1, 5)) for c, t in tastes for _ in range(4)]
+    return shops.write_shop(tmp_path_factory.mktemp("many"), {"purchases": shops.lines_of(cells)})
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """2,100 products bought at random, whose leading variances lie very close together."""
+    draw = random.Random(4)
+    cells = [tuple(draw.randint(1, most) for most in (4000, 2100, 5)) for _ in range(80_000)]
+    return shops.write_shop(tmp_path_factory.mktemp("wide"), {"purchases": shops.lines_of(cells)})
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "larger_dir", "crowded_dir"])
 def test_fitted_segments_are_a_good_fixed_point(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result, z = by_customer(clustering.segment_customers(spark, data_dir)), dense.z_scores(data_dir)
@@ -172,15 +188,28 @@ def test_silhouettes_equal_those_from_all_pairs_of_buyers(odd, odd_dir, odd_feat
     assert found == pytest.approx({each: scores[labels == each].mean() for each in set(labels)})
 
 
-@pytest.mark.parametrize("direct_up_to", [2048, 0])
-def test_the_map_equals_a_dense_decomposition(spark, odd_dir, monkeypatch, direct_up_to):
-    monkeypatch.setattr(projection, "MAX_DIRECT_PRODUCTS", direct_up_to)
-    z = dense.z_scores(odd_dir)
-    axes = np.linalg.svd(z, full_matrices=False).Vh[:2]
-    axes *= np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])[:, None]
-    found = by_customer(clustering.pca_projection(spark, odd_dir))
-    np.testing.assert_allclose(found[["pc1", "pc2"]], z @ axes.T, atol=1e-6)
-    np.testing.assert_array_equal(found.segment, labels_on_file(odd_dir, z.index))
+@pytest.mark.parametrize("folder", ["odd_dir", "larger_dir", "wide_dir"])
+def test_the_map_equals_a_dense_decomposition(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found, z = by_customer(clustering.pca_projection(spark, data_dir)), dense.z_scores(data_dir)
+    np.testing.assert_allclose(found[["pc1", "pc2"]], dense.map_of(z.to_numpy()), atol=1e-6)
+    np.testing.assert_array_equal(found.segment, labels_on_file(data_dir, z.index))
+
+
+def test_axes_that_do_not_settle_are_an_error(planted, monkeypatch):
+    monkeypatch.setattr(projection, "BLOCK_AXES", 4)
+    scaler = planted.scaler
+    arguments = planted.vectors, scaler.products, scaler.factors, np.zeros_like(scaler.mean), 2
+    with pytest.raises(projection.NotConvergedError):
+        projection.leading_axes(*arguments, max_passes=2)
+
+
+def test_the_fitted_map_shows_the_fitted_segments(spark, odd_dir):
+    found = by_customer(clustering.fitted_segment_map(spark, odd_dir))
+    fitted = by_customer(clustering.segment_customers(spark, odd_dir).where("is_buyer"))
+    places = dense.map_of(dense.z_scores(odd_dir).to_numpy())
+    np.testing.assert_allclose(found[["pc1", "pc2"]], places, atol=1e-6)
+    assert found.segment.equals(fitted.segment)
 
 
 def test_a_component_without_variance_is_zero_and_the_lower_product_signs_a_tie(spark):
@@ -212,6 +241,16 @@ def test_drift_counts_the_buyers_who_change_their_taste(spark):
     ]
 
 
+def test_a_later_month_leaves_earlier_drift_unchanged(odd):
+    days = rows_of(odd.purchases.dropna(), "purchase_date")
+    months = sorted({day.replace(day=1) for (day,) in days})
+    earlier, later = (
+        rows_of(drift.segment_drift(odd.purchases.where(f"trunc(purchase_date, 'MM') <= '{last}'")))
+        for last in months[1:3]
+    )
+    assert earlier and earlier == later[: len(earlier)] != later
+
+
 def test_drift_takes_a_mistyped_year_as_a_month_of_its_own(spark):
     lines = shops.lines_of([(1, 1)], date(25, 1, 9)) + shops.lines_of([(1, 1), (2, 2)])
     report = drift.segment_drift(shops.frame(spark, "purchases", lines))

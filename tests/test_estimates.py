@@ -6,7 +6,6 @@ import pytest
 
 from tests import shops
 from tests.compare import duck, rows_of
-from tillwise.operators import estimates as estimators
 from tillwise.queries import estimates
 from tillwise.queries.common import TOTALS, pairs_sql
 
@@ -80,20 +79,14 @@ def test_spend_quantiles(spark, data_dir):
         assert min(abs(place - buyers * percentile / 100) for place in places) <= 1 + 0.005 * buyers
 
 
-def test_top_pairs_of_a_small_table_are_exact(spark, data_dir):
+def test_top_pairs_are_exact(spark, data_dir):
     assert max(weight_errors(spark, data_dir)) == 0
 
 
-def test_top_pairs_stay_exact_where_sampling_would_be_unsafe(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(estimators, "EXACT_UP_TO_LINES", 0)
-    assert max(weight_errors(spark, odd_dir)) == 0
-
-
-def test_small_baskets_are_sampled_beside_a_dominant_account(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(estimators, "EXACT_UP_TO_LINES", 0)
+def test_small_baskets_still_count_beside_a_dominant_account(spark, tmp_path):
     draw = random.Random(9)
     cells = [(-1, product) for product in range(16) for _ in range(600 + 10 * product)]
     cells += [(c, product) for c in range(20_000) for product in draw.sample(range(16), 2)]
     cells += [(None, 1), (1, None), (-1, 99)]
     tables = {"purchases": shops.lines_of(cells), "products": shops.products_of(range(16))}
-    assert 0 < max(weight_errors(spark, shops.write_shop(tmp_path, tables))) <= 0.05
+    assert max(weight_errors(spark, shops.write_shop(tmp_path, tables))) == 0

@@ -1,5 +1,6 @@
 """Batch jobs: what they store, and how they behave when rerun, stopped or given bad input."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -7,10 +8,14 @@ import pytest
 
 from tests import shops
 from tests.compare import assert_same_rows, duck, rows_of
-from tillwise.plans import etl, intake, recommending, reporting, segmentation
+from tests.test_queries import QUERIES
+from tillwise.plans import etl, intake, publishing, recommending, reporting, segmentation
 from tillwise.plans.all_stages import refresh_all_stages
+from tillwise.plans.pages import Pages, UnknownCustomerError
+from tillwise.plans.reconciling import reconcile_warehouse
 from tillwise.queries import clustering
 from tillwise.queries.common import suggestions_sql
+from tillwise.queries.incremental import REFRESH_CUSTOMER_SPEND_SQL, UPSERT_CUSTOMERS_SQL
 from tillwise.sources.exports import export_path, read_export
 from tillwise.sources.files import MissingTableError
 from tillwise.sources.schemas import SOURCE_SCHEMAS
@@ -22,7 +27,7 @@ from tillwise.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 @pytest.fixture
 def warehouse(spark, corner, tmp_path) -> Warehouse:
     built = Warehouse(spark, f"{tmp_path}/warehouse")
-    built.replace(etl.derive_tables(corner))
+    built.replace(etl.derive_tables(corner.sources))
     return built
 
 
@@ -96,19 +101,101 @@ def test_only_a_missing_segment_table_means_overall_popularity(spark, corner, wa
         methods()
 
 
-def test_a_customer_page_is_the_same_before_and_after_publishing(spark, corner, warehouse):
+def test_a_page_follows_the_labels_and_is_the_same_alone_or_with_others(spark, corner, warehouse):
+    unlabelled = Pages(spark, warehouse.folder).of_name("Ana")
+    assert rows_of(unlabelled.card, "segment", "segment_size") == [(None, None)]
+    assert set(rows_of(unlabelled.suggestions, "method")) == {("global",)}
+
     segmentation.store_segments(warehouse, corner.customers, corner.segment_labels)
-    page = recommending.customer_page(spark, warehouse.folder, "Ana")
+    pages = Pages(spark, warehouse.folder)
+    page = pages.of_name("Ana")
     card = page.card.first()
     assert (card.customer_id, card.spend_text, card.segment_spend_text) == (1, "$349.95", "$366.64")
     assert [row.product_name for row in page.suggestions.collect()] == ["Ball", "Desk"]
     assert [row.purchase_id for row in page.history.collect()] == [3, 2, 1]
+    assert_same_rows(pages.of_names(corner.customers).rows().where("customer_id = 1"), page.rows())
+    with pytest.raises(UnknownCustomerError):
+        pages.of_name("ana")
+
+
+def test_a_lookup_computes_nothing_for_others_and_exports_its_own_rows(
+    spark, corner, warehouse, tmp_path, monkeypatch
+):
+    segmentation.store_segments(warehouse, corner.customers, corner.segment_labels)
+    Pages(spark, warehouse.folder)
+    monkeypatch.delattr("tillwise.plans.pages.suggest")
+    monkeypatch.delattr("tillwise.operators.dashboard.segment_figures")
+    pages = Pages(spark, warehouse.folder)
+    assert pages.of_name("Marta").card.first().segment_size == 3
+    for name in ("Ana", "Marta"):
+        pages.export(name, f"{tmp_path}/exports", datetime(2025, 7, 1, 18, 30, 5))
+    (part,) = tmp_path.glob("exports/customer_1/recommendations_20250701_183005.csv/*.csv")
+    assert part.read_text().splitlines() == [
+        "customer_id,rank,product_id,product_name,category,price,score,method",
+        "1,1,3,Ball,Toys,149.99,2,segment",
+        "1,2,2,Desk,Home,150.00,1,segment",
+    ]
+
+
+def test_any_session_reads_the_latest_load_by_name(spark, corner, odd, warehouse, stop_at):
+    reader = spark.newSession()
+
+    def counts(*names):
+        return [reader.sql(f"SELECT count(*) FROM shop.{name}").first()[0] for name in names]
 
-    recommending.recommend_products(spark, warehouse.folder)
-    published = recommending.customer_page(spark, warehouse.folder, "Ana")
-    assert rows_of(published.suggestions) == rows_of(page.suggestions)
-    with pytest.raises(recommending.UnknownCustomerError):
-        recommending.customer_page(spark, warehouse.folder, "ana")
+    segmentation.store_segments(warehouse, corner.customers, corner.segment_labels)
+    publishing.register_views(spark, warehouse.folder, "shop")
+    stop_at("interactions/_published")
+    with pytest.raises(InterruptedError):
+        publishing.publish_warehouse(odd.sources, warehouse.folder, "shop", drop_superseded=True)
+    assert counts("customers", "customer_segments") == [5, 5]
+
+    publishing.publish_warehouse(odd.sources, warehouse.folder, "shop", drop_superseded=True)
+    assert counts("customers", "customer_segments") == [60, 5]
+    on_disk = reader.read.parquet(f"{warehouse.folder}/customers", recursiveFileLookup=True)
+    assert on_disk.count() == 60
+
+
+def test_repeated_loads_can_leave_one_copy_on_disk(spark, corner, tmp_path):
+    for _ in range(3):
+        Shop.write(spark, str(tmp_path), drop_superseded=True, purchases=corner.purchases)
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 10
+
+
+def test_reconciling_names_each_key_that_differs(spark, corner, warehouse, tmp_path):
+    def reconcile(sources):
+        counts = reconcile_warehouse(sources, warehouse.folder, f"{tmp_path}/findings")
+        return {name: tuple(numbers) for name, *numbers in counts.collect()}
+
+    assert all(counts[0] and not any(counts[1:]) for counts in reconcile(corner.sources).values())
+    # Line 1 is there twice now, and the only line of customer 3 has passed to customer 5.
+    lines = shops.corner_shop()["purchases"]
+    lines = [(11, 5, *line[2:]) if line[0] == 8 else line for line in lines] + lines[:1]
+    assert reconcile(corner.sources._replace(purchases=shops.frame(spark, "purchases", lines))) == {
+        "customers": (5, 0, 0, 0),
+        "products": (6, 0, 0, 0),
+        "enriched_purchases": (8, 1, 1, 1),
+        "interactions": (7, 1, 1, 1),
+        "customer_spend": (2, 1, 1, 1),
+        "customer_purchase_count": (2, 1, 1, 1),
+        "customer_top_products": (6, 1, 1, 1),
+        "product_popularity": (4, 1, 0, 0),
+    }
+    findings = StoredTable(spark, f"{tmp_path}/findings").read()
+    assert rows_of(findings.where("table_name = 'customer_spend'"), "key", "finding") == [
+        ('{"customer_id":1}', "stale"),
+        ('{"customer_id":3}', "surplus"),
+        ('{"customer_id":5}', "missing"),
+    ]
+
+
+def test_reconciling_after_the_feeds_finds_the_changed_customers_and_spends(spark, odd_dir):
+    found = {row[0]: row[1:] for row in QUERIES["reconcile_warehouse"](spark, odd_dir).collect()}
+    outcomes = Counter(duck(odd_dir, UPSERT_CUSTOMERS_SQL)["outcome"].to_pylist())
+    assert found["customers"] == (*map(outcomes.get, ("unchanged", "updated", "inserted")), 0)
+    spends = duck(odd_dir, REFRESH_CUSTOMER_SPEND_SQL).to_pandas()
+    equal, new = sum(spends.total_spend == spends.previous_spend), sum(spends.previous_spend.isna())
+    assert found["customer_spend"][:3] == (equal, len(spends) - equal - new, new)
 
 
 def test_a_resumed_refresh_keeps_the_finished_stages(spark, corner_dir, tmp_path, stop_at):

@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck, rows_of
 from tillwise.queries import all_queries
 from tillwise.session import run_concurrently
+from tillwise.sources.warehouse import WAREHOUSE_TABLES
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -52,4 +53,5 @@ def test_queries_without_a_statement_find_nothing_in_an_empty_shop(spark, empty_
     strategies = "factors", "global", "similar_customers", "similar_products"
     untested = [(strategy, 0, 0, 0, 0, None, None, None) for strategy in strategies]
     expected = dict.fromkeys(names, []) | {"backtest_collaborative": untested}
+    expected["reconcile_warehouse"] = [(name, 0, 0, 0, 0) for name in sorted(WAREHOUSE_TABLES)]
     assert dict(zip(names, results)) == expected

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import shops
@@ -14,7 +15,10 @@ from tillwise.operators.purchases import customer_totals
 from tillwise.plans import refresh, upserts
 from tillwise.queries.common import MERGED
 from tillwise.queries.incremental import REFRESH_RECOMMENDATIONS_SQL, UPSERT_CUSTOMERS_SQL
+from tillwise.sources import stored
 from tillwise.sources.schemas import CUSTOMER_COLUMNS, LINE_COLUMNS
+from tillwise.sources.shop import Shop
+from tillwise.sources.snapshots import ChangedSnapshotError
 
 # Each job, how to read its table, and how to rebuild that table from lines.
 JOBS = [
@@ -27,7 +31,11 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, read, rebuild", JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_updates_equal_a_rebuild(spark, odd, odd_dir, tmp_path, stop_at, job, read, rebuild):
+def test_updates_equal_a_rebuild(
+    spark, odd, odd_dir, tmp_path, stop_at, monkeypatch, job, read, rebuild
+):
+    monkeypatch.setattr(stored, "MAX_PATCHES", 1)
+
     def run(feed):
         return job(odd.purchases, feed, str(tmp_path))
 
@@ -42,6 +50,27 @@ def test_updates_equal_a_rebuild(spark, odd, odd_dir, tmp_path, stop_at, job, re
     assert_same_rows(read(updated), rebuild(spark.createDataFrame(lines)))
 
 
+@pytest.mark.parametrize("job", [refresh.refresh_customer_spend, upserts.upsert_purchases])
+def test_a_changed_snapshot_is_refused(odd, tmp_path, job):
+    job(odd.purchases.where("purchase_id % 2 = 0"), odd.purchase_feed, str(tmp_path))
+    with pytest.raises(ChangedSnapshotError):
+        job(odd.purchases, odd.purchase_feed, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [refresh.refresh_customer_spend, upserts.upsert_purchases])
+def test_two_far_apart_changes_read_a_fraction_of_what_is_stored(spark, tmp_path, rows_read, job):
+    count, day, now = 1_000_000, date(2025, 1, 1), datetime(2025, 7, 1)
+    lines = spark.range(count, numPartitions=2).selectExpr("id", "id", "1", f"'{day}'", "1", "2")
+    purchases = Shop.write(spark, f"{tmp_path}/shop", purchases=lines.toDF(*LINE_COLUMNS)).purchases
+    changes = [(i, now, False, i, i, 1, day, 3, Decimal(2)) for i in (5, count - 5)]
+    feed = shops.frame(spark, "purchase_feed", changes)
+    job(purchases, feed.limit(0), f"{tmp_path}/job")
+    rows_read()
+    job(purchases, feed, f"{tmp_path}/job")
+    # Counting the snapshot to recognise it reads only footers, though its rows are reported.
+    assert rows_read() - count < count / 2
+
+
 def test_older_customer_edits_never_override_newer_ones(odd, odd_dir, tmp_path):
     updates = odd.table("customer_updates")
     for part in (updates.where("update_id % 2 = 0"), updates, updates.where("update_id < 9")):
@@ -79,10 +108,12 @@ def test_a_backfill_empties_and_moves_days_but_touches_no_other(spark, tmp_path)
     for _ in range(2):
         table = refresh.backfill_days(purchases, feed, str(tmp_path))
 
-    touched = stored_files().items() ^ before.items()
-    assert [path.parent.name for path, _ in touched] == [f"day={fourth}"]
+    touched = sorted(path.parent.name for path, _ in stored_files().items() ^ before.items())
+    assert touched == [f"day={second}", f"day={fourth}", "day=undated"]
+    on_disk = [(p.parent.name, *pq.ParquetFile(p).read()[0].to_pylist()) for p in stored_files()]
+    assert sorted(on_disk) == [(f"day={first}", 0), (f"day={third}", 2), (f"day={fourth}", 3)]
     assert table.read(days=[second, None]).isEmpty()
-    assert rows_of(refresh.day_ledger(table)) == [
+    assert rows_of(refresh.day_ledger(purchases, table)) == [
         (first, 1, 1, 2, False),
         (second, 1, 0, 0, True),
         (third, 1, 1, 2, False),

@@ -14,9 +14,12 @@ from tests.test_queries import QUERIES, STATEMENTS
 from tillwise.operators import bundles, matrix, pairs, sparse
 from tillwise.operators.features import customer_features
 from tillwise.operators.joins import salted_join
-from tillwise.operators.purchases import basket_cells
+from tillwise.operators.purchases import basket_cells, enrich
 from tillwise.operators.ranking import rank_all
+from tillwise.operators.suggestions import suggest
+from tillwise.plans.etl import derive_tables
 from tillwise.session import run_concurrently
+from tillwise.sources.warehouse import Warehouse
 
 
 def check(spark, data_dir, *names):
@@ -44,6 +47,9 @@ def test_results_do_not_depend_on_partitions_batches_or_broadcasts(spark, odd_di
         "recommend_by_similar_customers",
         "segment_signature_products",
         "assign_saved_segments",
+        "customer_page",
+        "customer_rfm_scores",
+        "stream_enriched_purchases",
     )
 
 
@@ -84,11 +90,40 @@ def test_a_pair_weight_never_wraps_around(spark):
         pairs.pair_sums(cells, F.lit(2**32), "weight").collect()
 
 
-def test_links_too_many_to_broadcast_are_joined(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(sparse, "MAX_MODEL_VALUES", 10)
+def test_links_too_many_to_broadcast_are_joined_or_taken_in_blocks(spark, odd_dir, configure):
+    configure(sparse.MODEL_LIMIT_SETTING, "500")
     check(spark, odd_dir, "recommend_by_similar_products", "recommend_by_similar_customers")
 
 
+def test_no_task_is_overloaded_by_a_best_seller(spark, as_on_a_cluster, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    customers = spark.range(6000).toDF("customer_id")
+    catalogue = shops.frame(spark, "products", shops.products_of(range(400)))
+    catalogue = catalogue.withColumnRenamed("id", "product_id")
+    lines = spark.range(0, 18_000, numPartitions=8).selectExpr(
+        "id div 3 AS customer_id",
+        "if(id % 3 = 0, 7, pmod(hash(id), 400)) AS product_id",
+        "1 AS quantity",
+        "1 AS unit_price",
+    )
+    for rows in (enrich(lines, catalogue), suggest(customers, catalogue, lines)):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+        assert max(Counter(tasks).values()) < 3 * len(tasks) / 32
+
+
+def test_the_warehouse_reads_the_purchases_twice(spark, corner, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = corner.purchases.mapInArrow(counted, corner.purchases.schema)
+    Warehouse(spark, str(tmp_path)).replace(derive_tables(corner.sources._replace(purchases=lines)))
+    assert seen.value == 2 * corner.purchases.count()
+
+
 def test_partial_sums_are_merged_in_a_tree(spark, odd_dir, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(sparse, "MAX_FAN_IN", 2)
     check(spark, odd_dir, "segment_silhouette")
@@ -112,11 +147,10 @@ def test_bundles_counted_in_several_passes_equal_all_subsets(spark, monkeypatch)
 
 def test_what_cannot_fit_is_refused_before_it_is_gathered(odd, monkeypatch):
     monkeypatch.setattr(sparse, "MAX_MODEL_VALUES", 10)
-    monkeypatch.setattr(matrix, "MAX_WIDE_COLUMNS", 10)
     with pytest.raises(sparse.ModelTooLargeError):
         customer_features(matrix.interactions(odd.purchases))
     with pytest.raises(ValueError, match="long form"):
-        matrix.widen(matrix.interactions(odd.purchases))
+        matrix.widen(matrix.interactions(odd.purchases), max_columns=10)
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir, capsys):

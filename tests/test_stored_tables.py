@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillwise.sources import stored
+from tillwise.sources import stored, versions
 from tillwise.sources.files import MissingTableError
+from tillwise.sources.key_ranges import near_keys
 from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable
 
 
@@ -86,8 +87,17 @@ def test_tallies_are_the_same_before_and_after_folding(spark, tmp_path, pairs, m
     assert len(table.chain()) == 2
 
 
-def test_only_versions_written_by_the_same_object_are_removed(spark, tmp_path, pairs):
+@pytest.mark.parametrize("keys", [[], [None], [7], [-(2**63), 5, 2**63 - 1], range(-999, 999, 7)])
+def test_key_ranges_let_every_key_pass(pairs, keys):
+    rows = pairs(*((key, 0) for key in keys))
+    near = near_keys(rows, "key")
+    assert rows_of(rows.where(near), "key") == [(key,) for key in keys if key is not None]
+    assert pairs((10**9, 0)).where(near).isEmpty()
+
+
+def test_only_versions_written_in_this_run_are_removed(spark, tmp_path, pairs, monkeypatch):
     StoredTable(spark, str(tmp_path)).replace(pairs((0, 0)))
+    monkeypatch.setattr(versions, "_written_in_this_run", set())
     table = StoredTable(spark, str(tmp_path))
     for number in (1, 2, 3):
         table.replace(pairs((number, 0)))

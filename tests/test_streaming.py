@@ -143,10 +143,14 @@ def test_popularity(odd, odd_dir, resumed):
     assert_matches(ranking, odd_dir, streams.STREAM_PRODUCT_POPULARITY_SQL)
 
 
-def test_served_requests(odd, odd_dir, resumed):
+def test_a_lookup_delivered_again_after_a_restart_is_served_once(spark, odd, odd_dir, tmp_path):
     suggestions = suggest(odd.customers, odd.catalogue, odd.purchases, odd.segment_labels)
-    arguments = [odd.customers, suggestions]
-    result = resumed(requests.ServedRequests, arguments, "dashboard_requests", "served_requests")
+    lookups = shops.odd_shop()["dashboard_requests"]
+    inbox = Inbox(spark, tmp_path, "dashboard_requests")
+    for delivery in (lookups[:40], lookups[30:]):
+        inbox.deliver(delivery)
+        job = requests.ServedRequests(spark, f"{tmp_path}/job", odd.customers, suggestions)
+        result = job.catch_up(inbox.stream)
     assert_matches(result, odd_dir, streams.STREAM_SERVE_REQUESTS_SQL)
 
 
@@ -169,13 +173,19 @@ def test_a_learning_model_describes_all_buyers_so_far(spark, odd_dir, tmp_path,
     labels = resumed(LearningSegments, [], "purchases", "segment_model")
     model = SegmentModel.load(spark, f"{tmp_path}/job/segment_model")
     quantities = dense.quantity_matrix(odd_dir)
-    buyers, segments = zip(*rows_of(labels, "customer_id", "segment"))
+    buyers, segments = zip(*rows_of(LearningSegments(spark, f"{tmp_path}/job").members.read()))
     assert list(buyers) == list(quantities.index)
     np.testing.assert_allclose(model.scaler.mean, quantities.mean())
     np.testing.assert_allclose(model.scaler.deviation, quantities.std(ddof=0))
     means = quantities.groupby(np.array(segments)).mean()
     np.testing.assert_allclose(model.centres, means, atol=1e-12)
 
+    factors = model.scaler.factors
+    gaps = dense.distances(quantities.to_numpy() * factors, model.centres * factors)
+    labelled, nearest, distances = zip(*rows_of(labels))
+    assert labelled == buyers and list(nearest) == list(model.segments[gaps.argmin(axis=1)])
+    np.testing.assert_allclose(distances, gaps.min(axis=1), atol=1e-9)
+
 
 def test_newcomers_join_their_planted_group_without_a_refit(spark, tmp_path, monkeypatch):
     cells, inbox = shops.planted_groups(), Inbox(spark, tmp_path, "purchases")

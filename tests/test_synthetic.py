@@ -4,8 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.compare import assert_same_rows, duck, rows_of
-from tillwise.queries import sources
+from tests.compare import assert_same_rows, rows_of
 from tillwise.sources import synthetic
 from tillwise.sources.schemas import SOURCE_SCHEMAS
 
@@ -47,12 +46,11 @@ def test_purchases_are_uniform_over_ids_with_gaps(odd):
     assert set(zip(rows.product_id, rows.unit_price)) == set(rows_of(odd.products, "id", "price"))
 
 
-def test_a_stand_in_depends_on_the_seed_but_not_on_partitioning(spark, odd, odd_dir, configure):
-    stand_in = sources.generate_purchases(spark, odd_dir).drop("unit_price").toArrow()
-    (facts,) = duck(odd_dir, "SELECT max(purchase_date), count(*) FROM purchases").to_pylist()
+def test_purchases_depend_on_the_seed_but_not_on_partitioning(odd, configure):
+    first = synthetic.generate_purchases(odd.customers, odd.catalogue, AS_OF, 500).toArrow()
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.leafNodeDefaultParallelism", "3")
-    arguments = odd.customers.repartition(5), odd.catalogue, *facts.values()
+    arguments = odd.customers.repartition(5), odd.catalogue, AS_OF, 500
     same, other = (synthetic.generate_purchases(*arguments, seed=seed) for seed in (42, 43))
-    assert_same_rows(same.drop("unit_price"), stand_in)
+    assert_same_rows(same, first)
     assert rows_of(same) != rows_of(other)

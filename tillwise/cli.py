@@ -6,25 +6,33 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.kmeans import SEGMENT_COUNT
 from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER
 from tillwise.plans import all_stages, etl, intake, recommending, refresh, reporting, segmentation
+from tillwise.plans.pages import Pages, UnknownCustomerError
+from tillwise.plans.publishing import register_views
+from tillwise.plans.reconciling import reconcile_warehouse
 from tillwise.plans.upserts import upsert_customers, upsert_purchases
 from tillwise.queries import all_queries
 from tillwise.session import build_session
-from tillwise.sources import synthetic
+from tillwise.sources import files, synthetic
+from tillwise.sources.by_day import DailyPurchases
 from tillwise.sources.exports import write_export
 from tillwise.sources.files import MissingTableError
 from tillwise.sources.formats import FileFormat, SchemaMismatchError
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.shop import Shop
+from tillwise.sources.snapshots import ChangedSnapshotError
+from tillwise.sources.versions import VersionedFolder
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.catalog import JOB_NAMES, open_job
 
 SHOWN_ROWS = 50
+_USER_ERRORS = (MissingTableError, SchemaMismatchError, UnknownCustomerError, ChangedSnapshotError)
 
 _PURCHASE_FEED_JOBS = {
     "purchases": upsert_purchases,
@@ -59,6 +67,29 @@ def _build(spark: SparkSession, options: Namespace) -> None:
         print(f"best seller: {best.product_name or best.product_id}, {best.purchase_count} lines")
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Point the views of a catalog database at the warehouse's current tables."""
+    for name, selection in register_views(spark, options.warehouse, options.database).items():
+        print(f"{options.database}.{name}: {selection}")
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Compare the warehouse with the operational tables, and store the keys that differ."""
+    counts = reconcile_warehouse(_shop(spark, options).sources, options.warehouse, options.output)
+    _show("Keys by finding", counts.orderBy("table_name"))
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the markers and folders that a retention job may remove from the tables in a folder."""
+    for name in files.list_names(spark, options.tables):
+        path = f"{options.tables}/{name}"
+        for version in VersionedFolder(spark, path).superseded(options.keep):
+            print(version.marker, version.path, sep="\n")
+        if name == refresh.DAILY_TABLE:
+            for folder in chain(*DailyPurchases(spark, path).superseded_days().values()):
+                print(folder)
+
+
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Store and show the six standard reports."""
     for report in reporting.run_reports(spark, options.warehouse).values():
@@ -94,10 +125,13 @@ def _recommend(spark: SparkSession, options: Namespace) -> None:
 
 def _customer(spark: SparkSession, options: Namespace) -> None:
     """Show one customer's profile, suggestions and latest purchases."""
-    page = recommending.customer_page(spark, options.warehouse, options.name)
+    pages = Pages(spark, options.warehouse)
+    page = pages.of_name(options.name)
     _show("Profile", page.card)
     _show("Suggestions", page.suggestions)
     _show("Latest purchases", page.history)
+    if options.export:
+        print(f"exported to {pages.export(options.name, options.export, datetime.now())}")
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -192,8 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--seed", type=int, default=42)
 
     command("build", _build, "source", "warehouse")
+    command("reconcile", _reconcile, "source", "warehouse", "output")
     command("reports", _reports, "warehouse")
 
+    option = command("publish", _publish, "warehouse")
+    option("database")
+
+    option = command("superseded", _superseded, "tables")
+    option("--keep", type=_positive, default=2, help="how many full copies of each table stay")
+
     option = command("sql", _sql, "warehouse")
     option("statement")
     option("--title", default="Result")
@@ -209,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("customer", _customer, "warehouse")
     option("name", help="the customer's exact name")
+    option("--export", metavar="FOLDER", help="also write the suggestions as CSV")
 
     option = command("refresh", _refresh, "source", "warehouse", "exports")
     option("--run-time", type=datetime.fromisoformat, default=datetime.now())
@@ -238,7 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             options.run(spark, options)
-    except (MissingTableError, SchemaMismatchError, recommending.UnknownCustomerError) as error:
+    except _USER_ERRORS as error:
         print(f"tillwise: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,8 +7,3 @@ from pyspark.sql import functions as F
 def draw_below(limit: int, key: str, seed: int | str) -> Column:
     """A uniform whole number from 0 to below `limit`, fixed by the key column and the seed."""
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(limit))
-
-
-def lot(key: str, seed: int | str) -> Column:
-    """A uniform number above 0 and up to 1, fixed by the key column and the seed."""
-    return (draw_below(2**53, key, seed) + 1) / 2**53

@@ -1,5 +1,7 @@
 """The data behind a customer dashboard, computed for any number of customers at once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,28 +29,34 @@ def requested_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     return name_directory(customers).join(names, "customer_name").drop("customer_count")
 
 
-def segment_context(labels: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each labelled customer's segment, its size and its mean spend per buyer, to the cent."""
-    figures = segment_summary(labels, totals).select(
+def segment_figures(labels: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each segment's size and its mean spend per buyer, to the cent."""
+    return segment_summary(labels, totals).select(
         "segment",
         F.col("customer_count").alias("segment_size"),
         rounded_ratio(F.col("segment_spend"), F.col("buyer_count")).alias("segment_avg_spend"),
     )
-    # With its size known, the one row per segment is what gets broadcast, not the labels.
-    return labelled(labels).join(materialize(figures), "segment")
 
 
-def profile_cards(customers: DataFrame, totals: DataFrame, labels: DataFrame | None) -> DataFrame:
+def profile_cards(
+    customers: DataFrame,
+    totals: DataFrame,
+    labels: DataFrame | None,
+    figures: DataFrame | None = None,
+) -> DataFrame:
     """Contact data, spend, lines and segment figures of each customer; non-buyers show 0.
 
-    Without a label table the segment columns are null.
+    Without a label table the segment columns are null. Given stored `segment_figures`, the totals
+    and labels need to cover only `customers`.
     """
     if labels is None:
         labels = attach_segments(customers.select("customer_id"), None)
+    if figures is None:
+        figures = materialize(segment_figures(labels, totals))
     return (
         customers.select("customer_id", "customer_name", "email", "city")
         .join(totals, "customer_id", "left")
-        .join(segment_context(labels, totals), "customer_id", "left")
+        .join(salted_join(labelled(labels), figures, "segment"), "customer_id", "left")
         .withColumns({name: zero_if_missing(name) for name in ("total_spend", "purchase_count")})
         .withColumn("spend_text", format_amount(F.col("total_spend")))
         .withColumn("segment_spend_text", format_amount(F.col("segment_avg_spend")))
@@ -75,7 +83,7 @@ def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
     `export_name` names the download where one was asked for and has content.
     """
-    salts = salts_by_key(requests, "customer_name")
+    salts = partial(salts_by_key, requests, "customer_name")
     answered = salted_join(requests.distinct(), answers, "customer_name", "left", salts)
     wanted = F.col("wants_export") & F.col("rank").isNotNull()
     return answered.withColumns(

@@ -13,7 +13,6 @@ from tillwise.operators.features import customer_features
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search
 from tillwise.operators.matrix import interactions
 from tillwise.operators.segment_model import SegmentModel
-from tillwise.session import run_concurrently
 from tillwise.sources.scratch import materialize
 
 DRIFT_SCHEMA = (
@@ -30,20 +29,21 @@ def monthly_labels(
     """For each month with buyers, in order, the labels from refitting scaler and centres on it.
 
     A month holds few lines per buyer, and random starts end in a different poor optimum each time,
-    which would pass for drift. Every month therefore starts from the segments of the whole period.
+    which would pass for drift. A month therefore starts from the centres of the month before, if
+    that had all `k`. Nothing looks ahead, so later purchases leave earlier labels as they are.
     """
     dated = purchases.where("purchase_date IS NOT NULL")
-    whole_period = customer_features(interactions(dated))
-    usual = materialize(SegmentModel.fit(whole_period, k, search).assign(whole_period.vectors))
     monthly = interactions(dated.withColumn("month", month_start("purchase_date")), "month")
     cells = materialize(monthly, partition_by="month")
-    months = sorted(row.month for row in cells.select("month").distinct().collect())
-
-    def fit_month(month: date) -> DataFrame:
+    labels, model = {}, None
+    for month in sorted(row.month for row in cells.select("month").distinct().collect()):
         features = customer_features(cells.where(F.col("month") == date_literal(month)))
-        return materialize(SegmentModel.from_labels(features, usual).refine(features, search))
-
-    return dict(zip(months, run_concurrently(purchases.sparkSession, fit_month, months)))
+        if model and len(model.segments) == k:
+            model = model.refit(features, search)
+        else:
+            model = SegmentModel.fit(features, k, search)
+        labels[month] = materialize(model.assign(features.vectors))
+    return labels
 
 
 def match_segments(flows: Flows, k: int) -> dict[int, int]:

@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import lot
 from tillwise.functions.money import zero_if_missing
 from tillwise.operators.joins import salted_join
-from tillwise.operators.pairs import PAIR, pair_sums, strongest_pairs
-from tillwise.operators.purchases import CELL, product_frequency
-from tillwise.operators.ranking import top_k
+from tillwise.operators.pairs import strongest_pairs
 from tillwise.operators.segments import labelled
-from tillwise.sources.scratch import materialize
 
 # 2**14 registers: a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_PRECISION = 14
@@ -22,11 +18,6 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 PERCENTILE_ACCURACY = 10_000
 
 TOP_PAIRS = 100
-EXACT_UP_TO_LINES = 2_000_000
-_PILOT_CUSTOMERS = 1000
-# If no drawn customer adds more than this share of a weight, Chernoff's bound puts the chance of
-# missing it by 4.5% below 2 * exp(-30).
-_LARGEST_DRAWN_SHARE = 0.045**2 / (3 * 30)
 
 
 def _buyer_sketch() -> Column:
@@ -53,9 +44,9 @@ def active_buyers(
     Lines are read once into daily sketches, which are then merged into the windows they fall in.
     """
     categories = catalogue.where("category IS NOT NULL").select("product_id", "category")
+    lines = purchases.where("purchase_date IS NOT NULL AND customer_id IS NOT NULL")
     daily = (
-        purchases.where("purchase_date IS NOT NULL AND customer_id IS NOT NULL")
-        .join(categories, "product_id")
+        salted_join(lines, categories, "product_id")
         .groupBy("category", "purchase_date")
         .agg(F.count("*").alias("lines"), _buyer_sketch().alias("buyers"))
     )
@@ -88,35 +79,10 @@ def spend_quantiles(
     )
 
 
-def top_pairs(purchases: DataFrame, k: int = TOP_PAIRS, seed: int = 42) -> DataFrame:
-    """The `k` strongest bought-together pairs, with a `weight_estimate` that is within 5%.
+def top_pairs(purchases: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+    """The `k` strongest bought-together pairs, with a `weight_estimate` that has no error.
 
-    The busiest accounts alone prove a least weight for the k-th pair. A customer who can add only
-    a sliver of that to any pair is kept with a matching chance and scaled up, so most baskets are
-    never shuffled. Where that would save little, the weights are simply exact.
+    Tasks hand on only the sums of their tiles, so the exact weights cost less than drawing a
+    sample of customers that would be safe beside a dominant account.
     """
-    lines = purchases.where("customer_id IS NOT NULL AND product_id IS NOT NULL").select(CELL)
-    sample = _weighted_sample(lines, k, seed) if lines.count() > EXACT_UP_TO_LINES else None
-    if sample is None:
-        return strongest_pairs(lines, k).withColumnRenamed("times_together", "weight_estimate")
-    cells = materialize(product_frequency(salted_join(lines, sample, "customer_id", "left_semi")))
-    scaled = F.col("times_bought") / F.sqrt("chance")
-    weights = pair_sums(cells.join(sample, "customer_id"), scaled, "weight")
-    rounded = weights.select(*PAIR, F.rint("weight").cast("long").alias("weight_estimate"))
-    return top_k(rounded, [F.desc("weight_estimate"), *PAIR], k)
-
-
-def _weighted_sample(lines: DataFrame, k: int, seed: int) -> DataFrame | None:
-    """The customers to count and their `chance`; None if they would hold most lines anyway."""
-    sizes = materialize(lines.groupBy("customer_id").agg(F.count("*").alias("lines")))
-    busiest = sizes.orderBy(F.desc("lines"), "customer_id").limit(_PILOT_CUSTOMERS)
-    pilot = strongest_pairs(lines.join(F.broadcast(busiest), "customer_id", "left_semi"), k)
-    kth = pilot.where(F.col("rank") == k).first()
-    if kth is None:
-        return None
-    most_added = F.pow("lines", 2) / 4
-    chance = F.least(F.lit(1.0), most_added / (kth.times_together * _LARGEST_DRAWN_SHARE))
-    if sizes.agg(F.sum(chance * F.col("lines")) / F.sum("lines")).first()[0] > 0.5:
-        return None
-    drawn = sizes.where(lot("customer_id", seed) <= chance)
-    return materialize(drawn.select("customer_id", chance.alias("chance")))
+    return strongest_pairs(purchases, k).withColumnRenamed("times_together", "weight_estimate")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import salted_join
 from tillwise.operators.sparse import check_model_size, gather_entries
 from tillwise.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def z_score(value: Column) -> Column:
 
 def standardize(cells: DataFrame, scaler: DataFrame) -> DataFrame:
     """Add each cell's `z_score`, and `unbought_z`, which all empty cells of its product have."""
-    return cells.join(scaler, "product_id").select(
+    return salted_join(cells, scaler, "product_id").select(
         *cells.columns,
         z_score(F.col("mean_quantity")).alias("z_score"),
         z_score(F.lit(0.0)).alias("unbought_z"),

@@ -1,17 +1,19 @@
 """Joins on keys that may be hot, for rows that cannot be aggregated first."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import shuffle_tasks
+from tillwise.session import is_broadcast_size, shuffle_tasks
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 100
 # Salts land on tasks at random, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 4
+# A stream cannot be sketched beforehand, so all its keys get the same number of salts.
+STREAM_SALTS = 32
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -24,16 +26,22 @@ def salted_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    salts: Column | None = None,
+    salts: Callable[[], Column] | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join to a table with few rows per key, with hot keys spread out.
 
-    Each fact of a hot key draws one of the key's salts, and its lookup rows are repeated for all.
-    The `salts` default to `salts_by_key` of the first join column. Adaptive execution alone is not
-    enough: it judges skew by compressed size, and so overlooks a mass of identical rows.
+    A lookup that is known to be small is broadcast. Otherwise each fact of a hot key draws one of
+    the key's salts, and its lookup rows are repeated for all. Only then are the `salts` asked for,
+    by default from `salts_by_key` of the first join column. Adaptive execution alone is not enough:
+    it judges skew by compressed size, and so overlooks a mass of identical rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salts = salts_by_key(facts, keys[0]) if salts is None else salts
+    if is_broadcast_size(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    if salts:
+        salts = salts()
+    else:
+        salts = F.lit(STREAM_SALTS) if facts.isStreaming else salts_by_key(facts, keys[0])
     # The partition number parts exact copies of a row. Unlike a random or running number, it is the
     # same when a task is retried, so every row goes where the lost attempt sent it.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
@@ -55,3 +63,8 @@ def salts_by_key(facts: DataFrame, key: str) -> Column:
         if count > rows_per_salt:
             salts = salts.when(F.col(key) == value, ceil(count / rows_per_salt))
     return salts.otherwise(1)
+
+
+def salts_by_rank(facts: DataFrame, rank: Column) -> Column:
+    """The number of salts for keys whose share of the facts falls at least as one over `rank`."""
+    return F.ceil(_SALTS_PER_TASK * shuffle_tasks(facts.sparkSession) / F.greatest(rank, F.lit(1)))

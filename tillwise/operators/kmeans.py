@@ -11,17 +11,17 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import lot
 from tillwise.operators.features import Features, Scaler
 from tillwise.operators.sparse import (
-    MAX_MODEL_VALUES,
     SparseRows,
     broadcast_model,
     check_model_size,
+    model_limit,
     repeated_passes,
     spans,
 )
@@ -31,7 +31,6 @@ LARGEST_ELBOW_K = 10
 
 # Distances within this relative error of each other, or of 0, differ by arithmetic alone.
 _NOISE = 1e-12
-SEEDING_BUYERS = 4096
 
 
 @dataclass(frozen=True)
@@ -121,7 +120,7 @@ def converge(
             moving = [fit for fit in fits if not fit.settled]
             if not moving:
                 break
-            for together in spans(np.array([fit.means.size for fit in moving]), MAX_MODEL_VALUES):
+            for together in spans(np.array([fit.means.size for fit in moving]), model_limit()):
                 _advance(one_pass, features, moving[together], search.tolerance, refill)
     return fits
 
@@ -191,47 +190,97 @@ def _rows_of(gathered: pa.Table, scaler: Scaler) -> SparseRows:
     return SparseRows.of(gathered["entries"].combine_chunks(), scaler.products)
 
 
-def _seeding_pool(features: Features, seed: int) -> tuple[SparseRows, np.ndarray]:
-    """At most `SEEDING_BUYERS` buyers, and how many buyers each of them stands for.
+def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
+    """Greedy k-means++ centres from all buyers for each start; any prefix seeds a smaller k.
 
-    All buyers take part in the draw, with odds that grow with their distance from the mean, so the
-    few who hold much of the inertia are sure to be in (Bachem, Lucic and Krause, "Scalable k-Means
-    Clustering via Lightweight Coresets", 2018). Lots are hashes, so partitioning has no say.
+    A start has fewer than `k` only if every buyer sits on one of them.
     """
-    scaler = features.scaler
-    odds = F.col("distance") + max(1, int(np.count_nonzero(scaler.deviation)))
-    drawn = (
-        assign(features.vectors, scaler, scaler.mean[None])
-        .withColumns({"odds": odds, "priority": odds / lot("customer_id", seed)})
-        .orderBy(F.desc("priority"), "customer_id")
-        .limit(SEEDING_BUYERS)
-    )
-    pool = features.vectors.join(F.broadcast(drawn), "customer_id").toArrow().sort_by("customer_id")
-    cut = pool["priority"].to_numpy().min() if len(pool) < features.buyers else 0
-    return _rows_of(pool, scaler), np.maximum(1, cut / pool["odds"].to_numpy())
+    trials, width = 2 + int(np.log(k)), len(features.scaler.products)
+    values_per_start = np.full(search.starts, (k + trials) * width)
+    return [
+        centres
+        for together in spans(values_per_start, model_limit())
+        for centres in _seed_together(features, k, trials, search, range(search.starts)[together])
+    ]
+
+
+def _seed_together(
+    features: Features, k: int, trials: int, search: Search, starts: Sequence[int]
+) -> list[np.ndarray]:
+    """Each pass settles one more centre of every start: the candidate that leaves least inertia."""
+    centres = dict.fromkeys(starts, np.zeros((0, len(features.scaler.products))))
+    candidates = dict(centres)
+    for step in range(k + 1):
+        outcomes = _try_candidates(features, centres, candidates, trials, [search.seed, step])
+        for start, (best, inertia, drawn) in outcomes.items():
+            centres[start] = np.vstack([centres[start], candidates.pop(start)[best : best + 1]])
+            if inertia:
+                candidates[start] = drawn if step else drawn[:1]
+        if not candidates:
+            break
+    return list(centres.values())
+
+
+def _try_candidates(
+    features: Features,
+    centres: dict[int, np.ndarray],
+    candidates: dict[int, np.ndarray],
+    trials: int,
+    seed: list[int],
+) -> dict[int, tuple[int, float, np.ndarray]]:
+    """For each start: its best candidate, the inertia that leaves, and the next candidates.
+
+    These are drawn for every candidate in the same pass, with odds in proportion to a buyer's
+    distance from the nearest centre, or with even odds before there is any. A draw is a race in
+    which the lots hash the buyers' ids, so partitioning has no say.
+    """
+    scaler, settled = features.scaler, {start: len(centres[start]) for start in candidates}
+    points = [np.vstack([centres[start], candidates[start]]) for start in candidates]
+    model = broadcast_model(features.vectors, scaler.products, scaler.factors**2, *points)
 
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, weights, *points = model.value
+        for batch in batches:
+            rows, ids = SparseRows.of(batch["entries"], products), batch["customer_id"].to_numpy()
+            for (start, count), own_points in zip(settled.items(), points):
+                gaps = np.ones((1, rows.height))
+                if len(own_points):
+                    distances = squared_distances(rows, weights, own_points)
+                    gaps = np.minimum(distances[count:], distances[:count].min(0, initial=np.inf))
+                salts = np.random.default_rng([*seed, start]).integers(2**63, size=(trials, 1))
+                lots = pd.util.hash_array((ids ^ salts).ravel()).reshape(trials, -1) >> 12
+                speeds = gaps[:, None] / -np.log((lots + 0.5) / 2**52)
+                candidate, trial = np.indices(speeds.shape[:2]).reshape(2, -1)
+                yield pa.record_batch(
+                    {
+                        "start": np.full(len(trial), start),
+                        "candidate": candidate,
+                        "trial": trial,
+                        "inertia": gaps.sum(axis=1)[candidate],
+                        "speed": speeds.max(axis=2).ravel(),
+                        "entries": batch["entries"].take(speeds.argmax(axis=2).ravel()),
+                    }
+                )
 
-def _seeds(features: Features, k: int, search: Search) -> list[np.ndarray]:
-    """Greedy k-means++ centres for each start; any prefix of them seeds a smaller k."""
-    pool, stands_for = _seeding_pool(features, search.seed)
-    weights, width = features.scaler.factors**2, len(features.scaler.products)
-    random = np.random.default_rng(search.seed)
-
-    def draw() -> np.ndarray:
-        centres, gaps = [], np.full(pool.height, np.inf)
-        while len(centres) < k and gaps.any():
-            odds, trials = (stands_for * gaps, 2 + int(np.log(k))) if centres else (stands_for, 1)
-            picks = random.choice(pool.height, trials, p=odds / odds.sum())
-            candidates = np.vstack([pool.part(slice(i, i + 1)).dense(width) for i in picks])
-            outcomes = np.minimum(gaps, squared_distances(pool, weights, candidates))
-            winner = (outcomes @ stands_for).argmin()
-            centres.append(candidates[winner])
-            gaps = outcomes[winner]
-        # Buyers outside the pool may still differ. Spare centres start empty and are refilled.
-        spares = k - len(centres) if pool.height < features.buyers else 0
-        return np.array(centres + centres[:1] * spares)
-
-    return [draw() for _ in range(search.starts)]
+    keys = ["start", "candidate", "trial"]
+    schema = "start long, candidate long, trial long, inertia double, speed double, entries "
+    winners = (
+        features.vectors.mapInArrow(race, schema + dict(features.vectors.dtypes)["entries"])
+        .groupBy(keys)
+        .agg(F.sum("inertia").alias("inertia"), F.max_by("entries", "speed").alias("entries"))
+        .toArrow()
+        .sort_by([(key, "ascending") for key in keys])
+    )
+    model.destroy()
+
+    outcomes = {}
+    for start in candidates:
+        own = winners.filter(winners["start"].to_numpy() == start)
+        inertias = own["inertia"].to_numpy()[::trials]
+        best = int(nearest(inertias))
+        drawn = _rows_of(own.slice(best * trials, trials), scaler).dense(len(scaler.products))
+        outcomes[start] = best, inertias[best], drawn
+    return outcomes
 
 
 def _refilled(features: Features, centres: np.ndarray, empty: np.ndarray) -> np.ndarray:

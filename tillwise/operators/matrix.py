@@ -32,15 +32,15 @@ def matrix_shape(cells: DataFrame) -> DataFrame:
     )
 
 
-def widen(cells: DataFrame) -> DataFrame:
+def widen(cells: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
     """One row per buyer and one column per product, named by its id, with 0 in empty cells.
 
     Rows are shuffled sparse and filled in afterwards; `pivot` would shuffle every zero.
     """
-    sold = cells.select("product_id").distinct().orderBy("product_id").limit(MAX_WIDE_COLUMNS + 1)
+    sold = cells.select("product_id").distinct().orderBy("product_id").limit(max_columns + 1)
     products = pd.Index([row.product_id for row in sold.collect()], dtype="int64")
-    if len(products) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"over {MAX_WIDE_COLUMNS:,} columns are too many; use the long form")
+    if len(products) > max_columns:
+        raise ValueError(f"over {max_columns:,} columns are too many; use the long form")
     names = ["customer_id", *map(str, products)]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

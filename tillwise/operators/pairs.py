@@ -19,6 +19,7 @@ from tillwise.operators.purchases import CELL, product_frequency
 from tillwise.operators.ranking import top_k
 from tillwise.operators.sparse import SparseRows, gather_entries
 from tillwise.session import shuffle_tasks
+from tillwise.sources.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
 TILE_PRODUCTS = 2048
@@ -31,7 +32,7 @@ def pair_sums(
 
     `cells` has one row per customer, product and value of `settled`. Two settled cells are not
     multiplied, as that was counted before. Pairs that sum to 0 are left out. Whole values give
-    exact whole sums.
+    exact whole sums. The products are counted first, so `cells` should be a stored table.
 
     Beyond `TILE_PRODUCTS`, the products are hashed into blocks, baskets are cut by block, and each
     pair of blocks is a tile of its own, so neither a row nor a task grows with the catalogue.
@@ -52,7 +53,8 @@ def pair_sums(
 
 def co_purchase_pairs(purchases: DataFrame) -> DataFrame:
     """`times_together` for every pair: two lines of one product and three of the other give 6."""
-    return pair_sums(product_frequency(purchases), F.col("times_bought"), "times_together")
+    cells = materialize(product_frequency(purchases))
+    return pair_sums(cells, F.col("times_bought"), "times_together")
 
 
 def pair_weight_changes(before: DataFrame, increments: DataFrame) -> DataFrame:

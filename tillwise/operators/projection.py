@@ -1,7 +1,6 @@
 """The main directions of purchase behaviour, and the buyers' places along them."""
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,18 +12,20 @@ from tillwise.operators.sparse import (
     SparseRows,
     broadcast_model,
     check_model_size,
+    model_limit,
     repeated_passes,
-    sum_over_batches,
 )
 
-log = logging.getLogger(__name__)
-
-MAX_DIRECT_PRODUCTS = 2048
-MAX_PASSES = 200
-_SPARE_AXES = 16
+# Wider blocks take fewer passes over the buyers. The search restarts once it holds so many blocks.
+BLOCK_AXES = 64
+_BASIS_BLOCKS = 6
 _NOISE = 1e-9
 
 
+class NotConvergedError(ArithmeticError):
+    """The axes were not settled within the allowed number of passes."""
+
+
 def leading_axes(
     vectors: DataFrame,
     products: pd.Index,
@@ -33,21 +34,29 @@ def leading_axes(
     count: int,
     tolerance: float = 1e-9,
     seed: int = 42,
+    max_passes: int = 2000,
 ) -> np.ndarray:
     """The top `count` eigenvectors, as columns, of `(X * scale)'(X * scale) - shift shift'`.
 
     X is `vectors`; `scale` must give that matrix a unit diagonal wherever it is not 0. Each axis is
-    signed so that its largest loading is positive, and one without variance is all zeros. Up to
-    `MAX_DIRECT_PRODUCTS`, one pass sums the matrix itself. Beyond that it is never formed, and
-    subspace iteration takes one pass per step until the relative error is within `tolerance`.
+    signed so that its largest loading is positive, and one without variance is all zeros. The
+    matrix is never formed: each pass over the buyers multiplies it with a block of trial axes. The
+    search ends when the residuals are within `tolerance` of the top eigenvalue, or else it raises.
     """
     axes = np.zeros((len(products), count))
     if not scale.any():
         return axes
-    if len(products) <= MAX_DIRECT_PRODUCTS:
-        variances, found = _solve_directly(vectors, products, scale, shift)
-    else:
-        variances, found = _iterate(vectors, products, scale, shift, count, tolerance, seed)
+    affordable = model_limit() // (_BASIS_BLOCKS * len(products))
+    width = min(len(products), max(count + 2, min(BLOCK_AXES, affordable)))
+    check_model_size(len(products) * width, "the axes")
+    start = np.random.default_rng(seed).standard_normal((len(products), width))
+    with repeated_passes(vectors, products) as one_pass:
+
+        def multiply(block: np.ndarray) -> np.ndarray:
+            sums = one_pass(_there_and_back, block.size, block * scale[:, None])
+            return sums.reshape(block.shape) * scale[:, None] - np.outer(shift, shift @ block)
+
+        variances, found = _block_lanczos(multiply, start, count, tolerance, max_passes)
     for place, column in enumerate(np.argsort(-variances)[:count]):
         if variances[column] > _NOISE * variances.max():
             sizes = np.abs(found[:, column])
@@ -76,52 +85,34 @@ def principal_components(features: Features, count: int = 2) -> DataFrame:
     return features.vectors.mapInArrow(project, schema)
 
 
-def _solve_directly(
-    vectors: DataFrame, products: pd.Index, scale: np.ndarray, shift: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    width = len(products)
-    halves = sum_over_batches(vectors, _pair_products, width**2, products).reshape(width, width)
-    matrix = (halves + halves.T) * np.outer(scale, scale) - np.outer(shift, shift)
-    np.fill_diagonal(matrix, scale > 0)
-    return np.linalg.eigh(matrix)
-
-
-def _pair_products(batch: pa.RecordBatch, products: pd.Index) -> np.ndarray:
-    tile = np.zeros((len(products), len(products)))
-    SparseRows.of(batch["entries"], products).add_products(tile)
-    return tile.ravel()
-
-
-def _iterate(
-    vectors: DataFrame,
-    products: pd.Index,
-    scale: np.ndarray,
-    shift: np.ndarray,
+def _block_lanczos(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    block: np.ndarray,
     count: int,
     tolerance: float,
-    seed: int,
+    max_passes: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    shape = len(products), min(len(products), count + _SPARE_AXES)
-    check_model_size(shape[0] * shape[1], "the axes")
-    image, scale = np.random.default_rng(seed).standard_normal(shape), scale[:, None]
-    with repeated_passes(vectors, products) as one_pass:
-        for _ in range(MAX_PASSES):
-            basis = np.linalg.qr(image).Q
-            sums = one_pass(_there_and_back, basis.size, basis * scale)
-            image = sums.reshape(shape) * scale - np.outer(shift, shift @ basis)
-            variances, turn = np.linalg.eigh(basis.T @ image)
-            errors = (image @ turn - basis @ turn * variances)[:, -count:]
-            if np.linalg.norm(errors, axis=0).max() <= tolerance * variances[-1]:
-                break
-        else:
-            log.warning("The leading axes nearly tie and are unsettled after %d passes", MAX_PASSES)
-    return variances, basis @ turn
-
-
-def _there_and_back(rows: SparseRows, basis: np.ndarray) -> np.ndarray:
-    """X'(X basis) for some rows of X."""
-    columns = [
-        np.bincount(rows.slots, rows.values * rows.spread(places), len(basis))
-        for places in rows.dot(basis).T
-    ]
-    return np.column_stack(columns).ravel()
+    """The top eigenvalues and eigenvectors, from a basis that grows by their residuals.
+
+    Those span the next block of the Krylov space. A full basis restarts from its best third.
+    """
+    width = block.shape[1]
+    basis = images = block[:, :0]
+    for _ in range(max_passes):
+        block = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        variances, turn = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-variances)[: width * _BASIS_BLOCKS // 3]
+        axes, their_images = basis @ turn[:, best], images @ turn[:, best]
+        block = (their_images - axes * variances[best])[:, :width]
+        is_exact = basis.shape[1] == len(basis)
+        if is_exact or np.linalg.norm(block[:, :count], axis=0).max() <= tolerance * variances[-1]:
+            return variances[best], axes
+        if basis.shape[1] >= width * _BASIS_BLOCKS:
+            basis, images = axes, their_images
+    raise NotConvergedError(f"the leading axes are unsettled after {max_passes} passes")
+
+
+def _there_and_back(rows: SparseRows, block: np.ndarray) -> np.ndarray:
+    """X'(X block) for some rows of X."""
+    return rows.transposed(len(block)).dot(rows.dot(np.ascontiguousarray(block))).ravel()

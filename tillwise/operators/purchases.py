@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts, zero_if_missing
+from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import rank_all, top_k_per_group
 from tillwise.sources.schemas import PRODUCT_DETAILS
 
@@ -19,12 +20,12 @@ HISTORY_LENGTH = 20
 def attach_product_details(rows: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFrame:
     """Add name, category and list price; an inner join drops null and unknown products."""
     details = catalogue.select("product_id", *PRODUCT_DETAILS)
-    return rows.join(details, "product_id", how).select(*rows.columns, *PRODUCT_DETAILS)
+    return salted_join(rows, details, "product_id", how).select(*rows.columns, *PRODUCT_DETAILS)
 
 
 def in_catalogue(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows whose product is on sale."""
-    return rows.join(catalogue.select("product_id"), "product_id", "left_semi")
+    return salted_join(rows, catalogue.select("product_id"), "product_id", "left_semi")
 
 
 def enrich(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -51,13 +52,12 @@ def product_frequency(purchases: DataFrame) -> DataFrame:
 
 def basket_cells(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per customer and catalogue product in their basket: all they have ever bought."""
-    return product_frequency(in_catalogue(purchases, catalogue)).select(CELL)
+    return product_frequency(in_catalogue(purchases.select(CELL), catalogue)).select(CELL)
 
 
-def favourite_products(purchases: DataFrame, k: int = FAVOURITES_PER_CUSTOMER) -> DataFrame:
-    """Each buyer's `k` products with the most lines."""
-    order = [F.desc("times_bought"), "product_id"]
-    return top_k_per_group(product_frequency(purchases), "customer_id", order, k)
+def favourite_products(frequency: DataFrame, k: int = FAVOURITES_PER_CUSTOMER) -> DataFrame:
+    """Each buyer's `k` rows of `product_frequency` with the most lines."""
+    return top_k_per_group(frequency, "customer_id", [F.desc("times_bought"), "product_id"], k)
 
 
 def product_popularity(purchases: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Profiling and validating source tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.dashboard import name_directory
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import salted_join, salts_by_key
 from tillwise.sources.schemas import CUSTOMER_COLUMNS, LINE_COLUMNS
 from tillwise.sources.scratch import materialize
 
@@ -70,6 +70,8 @@ def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame
     on_sale = products.selectExpr("id AS product_id", "price", "true AS product_known")
     bearers = name_directory(customers).selectExpr("customer_name", "customer_id AS first_bearer")
     lines = salted_join(purchases, accounts, "customer_id", "left")
+    product_salts = partial(salts_by_key, purchases, "product_id")
+    priced = salted_join(lines, on_sale, "product_id", "left", product_salts)
     # Copies agree in all columns, so only ids are shuffled to find them.
     copies = purchases.groupBy("purchase_id").agg((F.count("*") - 1).alias("occurrences"))
     repeated = (
@@ -78,7 +80,7 @@ def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame
         .select(F.lit(REPEATED_ROW).alias("check_name"), _record(LINE_COLUMNS), "occurrences")
     )
     failures = [
-        _failures(lines.join(on_sale, "product_id", "left"), "purchases", LINE_COLUMNS),
+        _failures(priced, "purchases", LINE_COLUMNS),
         _failures(products, "products", products.columns),
         _failures(
             salted_join(customers, bearers, "customer_name", "left"), "customers", CUSTOMER_COLUMNS

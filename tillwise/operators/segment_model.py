@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.features import Features, Scaler, buyer_vectors, vector_cells
+from tillwise.operators.joins import salted_join
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search, assign, best_fits, converge
 from tillwise.operators.segments import labelled
 from tillwise.operators.sparse import check_model_size
@@ -68,8 +70,10 @@ class SegmentModel:
         """Read the model last saved in a folder, or the last up to a version."""
         path = VersionedFolder(spark, folder).required_chain(as_of)[0].path
         centres = spark.read.parquet(f"{path}/centres")
-        scaler = Scaler.from_table(spark.read.parquet(f"{path}/scaler"))
-        return cls.from_table(scaler, centres, centres.select("segment").distinct().count())
+        scaler = spark.read.parquet(f"{path}/scaler")
+        check_model_size(scaler.count(), "the scaler")
+        segments = centres.select("segment").distinct().count()
+        return cls.from_table(Scaler.from_table(scaler), centres, segments)
 
     def save(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         """Publish the scaler and the centres together, as two plain Parquet tables."""
@@ -92,9 +96,16 @@ class SegmentModel:
     def label(self, cells: DataFrame) -> DataFrame:
         """As `assign`, from matrix cells. Only the model's own products are gathered per buyer."""
         known = self.scaler.to_table(cells.sparkSession).select("product_id", "mean")
-        marked = cells.join(known, "product_id", "left")
+        marked = salted_join(cells, known, "product_id", "left")
         return self.assign(buyer_vectors(marked, only=F.col("mean").isNotNull()))
 
+    def refit(self, features: Features, search: Search = Search()) -> "SegmentModel":
+        """Fit other buyers by K-Means started from these centres, in which new products are 0."""
+        start = pd.DataFrame(self.centres, columns=self.scaler.products)
+        start = start.reindex(columns=features.scaler.products, fill_value=0.0)
+        (fit,) = converge(features, [start.to_numpy()], search)
+        return SegmentModel(features.scaler, np.arange(len(fit.centres)), fit.centres)
+
     def refine(self, features: Features, search: Search = UNTIL_NONE_MOVES) -> DataFrame:
         """Label the buyers by K-Means started from these centres; segments keep their numbers."""
         if not len(self.segments):

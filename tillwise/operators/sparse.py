@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sizes in 8-byte values: a broadcast model, a task's dense block, and a cache-sized step.
@@ -22,23 +22,30 @@ BLOCK_VALUES = 2**20
 STEP_VALUES = 2**17
 
 MAX_FAN_IN = 256
+# The session setting that overrides `MAX_MODEL_VALUES`, for machines with more or less memory.
+MODEL_LIMIT_SETTING = "spark.tillwise.maxModelValues"
 
 
 class ModelTooLargeError(ValueError):
     """A model would have more values than may be broadcast."""
 
 
+def model_limit() -> int:
+    """How many values may be gathered and broadcast at once."""
+    return int(SparkSession.active().conf.get(MODEL_LIMIT_SETTING, str(MAX_MODEL_VALUES)))
+
+
 def fits_in_model(values: int) -> bool:
     """Whether so many values may be gathered and broadcast."""
-    return values <= MAX_MODEL_VALUES
+    return values <= model_limit()
 
 
 def check_model_size(values: int, what: str) -> None:
-    """Fail before anything is gathered or broadcast if it would exceed `MAX_MODEL_VALUES`."""
+    """Fail before anything is gathered or broadcast if it would exceed the `model_limit`."""
     if not fits_in_model(values):
         raise ModelTooLargeError(
-            f"{what} would hold {values:,} values, over the limit of {MAX_MODEL_VALUES:,}; "
-            "map product_id to a coarser item, such as the brand or the family"
+            f"{what} would hold {values:,} values, over the limit of {model_limit():,}; raise "
+            f"{MODEL_LIMIT_SETTING}, or map product_id to a coarser item such as the brand"
         )
 
 
@@ -137,6 +144,12 @@ class SparseRows(NamedTuple):
         matrix[self.owners(), self.slots] = self.values
         return matrix
 
+    def transposed(self, width: int) -> "SparseRows":
+        """One row per slot, in which the slots are the rows of this matrix."""
+        order = np.argsort(self.slots.astype(np.min_scalar_type(width)), kind="stable")
+        offsets = np.concatenate([[0], np.bincount(self.slots, minlength=width).cumsum()])
+        return SparseRows(offsets, self.owners()[order], self.values[order])
+
     def dot(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix that has one row per slot."""
         product = np.zeros((self.height, matrix.shape[1]))
@@ -169,9 +182,11 @@ class SparseRows(NamedTuple):
 
 
 def broadcast_model(rows: DataFrame, *arrays) -> Broadcast:
-    """Broadcast arrays to the tasks that work on `rows`, after checking the size of each."""
-    for array in arrays:
-        check_model_size(np.size(array), "a broadcast array")
+    """Broadcast arrays to the tasks that work on `rows`, after checking their total size.
+
+    A model of the largest size may come with two more like it, such as its scaling.
+    """
+    check_model_size(ceil(sum(map(np.size, arrays)) / 3), "each third of a broadcast")
     return rows.sparkSession.sparkContext.broadcast(arrays)
 
 
@@ -232,6 +247,7 @@ def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable
         yield one_pass
     finally:
         blocks.unpersist()
+        model.destroy()
 
 
 def _packed_sum(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:

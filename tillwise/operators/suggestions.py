@@ -6,13 +6,13 @@ customers times products.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import zero_if_missing
-from tillwise.operators.joins import broadcast_if_few
+from tillwise.operators.joins import broadcast_if_few, salted_join, salts_by_key, salts_by_rank
 from tillwise.operators.purchases import CELL, basket_cells, in_catalogue
 from tillwise.operators.ranking import explode_open_positions, first_open_positions, rank_all
 from tillwise.operators.segments import attach_segments
@@ -39,7 +39,8 @@ def suggest(
     list is not topped up. Whoever would get nothing that way, or has no label, gets method
     'global': all lines count, and unsold products qualify with 0.
     """
-    cells = in_catalogue(purchases, catalogue).groupBy(CELL).agg(F.count("*").alias("lines"))
+    lines = in_catalogue(purchases.select(CELL), catalogue)
+    cells = lines.groupBy(CELL).agg(F.count("*").alias("lines"))
     return Popularity.of(cells, catalogue, labels).suggest(customers, k)
 
 
@@ -82,11 +83,10 @@ class Popularity:
         """The first `k` products of each customer's ranking that they do not own."""
         within_reach = F.col("position") <= F.col("basket_size") + k
         falls_back = F.col("ranking") != F.col("segment")
-        taken = (
-            self._with_ranking(self.cells, F.col("basket_size"), "ranking")
-            .join(self.rankings, ["ranking", "product_id"])
-            .where(within_reach | falls_back)
-        )
+        owned = self._with_ranking(self.cells, F.col("basket_size"), "ranking")
+        best_sellers = partial(salts_by_key, self.cells, "product_id")
+        taken = salted_join(owned, self.rankings, ["ranking", "product_id"], salts=best_sellers)
+        taken = taken.where(within_reach | falls_back)
         members = attach_segments(customers.select("customer_id"), self.labels)
         askers = (
             self._with_ranking(members, F.lit(0), "usual_ranking")
@@ -94,10 +94,11 @@ class Popularity:
             .withColumn("ranking", F.coalesce("ranking", "usual_ranking"))
         )
         method = F.when(F.col("ranking") == _OVERALL, GLOBAL).otherwise(BY_SEGMENT)
-        return (
-            explode_open_positions(askers, k)
-            .join(self.rankings, ["ranking", "position"])
-            .select("customer_id", "rank", "segment", "product_id", "score", method.alias("method"))
+        # Nearly everybody asks for the first k positions, and few for one far down.
+        leaders = partial(salts_by_rank, askers, F.col("position") - k)
+        wanted = explode_open_positions(askers, k)
+        return salted_join(wanted, self.rankings, ["ranking", "position"], salts=leaders).select(
+            "customer_id", "rank", "segment", "product_id", "score", method.alias("method")
         )
 
     def _with_ranking(self, rows: DataFrame, basket_size: Column, name: str) -> DataFrame:

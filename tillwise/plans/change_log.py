@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import apply_changes, latest_changes, movements, unapplied_changes
+from tillwise.sources.key_ranges import near_keys
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import StoredTable
-from tillwise.sources.versions import Version
+from tillwise.sources.snapshots import require_same_snapshot
+from tillwise.sources.stored import FoldedTable
 
 
 class ChangeLog:
@@ -14,38 +15,40 @@ class ChangeLog:
 
     A table derived from the purchases carries the number of the log version that it reflects, 0 for
     the snapshot alone. Catching up means applying the movements since that number. So a feed that
-    comes twice moves nothing, and a stop between logging and updating loses nothing.
+    comes twice moves nothing, and a stop between logging and updating loses nothing. A log that
+    was started from another snapshot is refused.
     """
 
     def __init__(self, purchases: DataFrame, folder: str):
+        require_same_snapshot(purchases, folder)
         self.purchases = purchases
-        self._entries = StoredTable(purchases.sparkSession, folder)
+        self._entries = FoldedTable(purchases.sparkSession, folder, ["purchase_id"], latest_changes)
 
     def record(self, feed: DataFrame, version: int | None = None) -> int:
         """Log those changes that beat what is logged already, and return the log's version."""
         version = version or max(self._entries.next_number(), 1)
-        self._entries.append(unapplied_changes(feed, self._entries.find()), version)
+        logged = self._entries.find(among=feed.select("purchase_id").distinct())
+        news = unapplied_changes(feed, logged).withColumn("logged_in", F.lit(version))
+        self._entries.append(news, version)
         return version
 
     def lines(self, as_of: int | None = None) -> DataFrame:
         """The purchase lines as of a version, by default the latest."""
-        winners = self._winners(self._entries.chain(as_of))
+        winners = self._entries.find(as_of)
         return self.purchases if winners is None else apply_changes(self.purchases, winners)
 
     def winners(self, since: int) -> DataFrame:
         """The latest change of every line that changed after a version before the latest."""
-        return self._winners([entry for entry in self._entries.chain() if entry.number > since])
+        later = [entry for entry in self._entries.chain() if entry.number > since]
+        changes = self._entries.scan(later).where(F.col("logged_in") > since)
+        return latest_changes(changes) if later[1:] else changes
 
     def movements(self, since: int) -> DataFrame:
-        """The signed lines that lead from a version to the latest."""
-        winners, earlier = self.winners(since), self._winners(self._entries.chain(since))
-        # Changes mostly concern recent lines, and a bound on the id lets the scan skip older files.
-        lowest = winners.agg(F.min("purchase_id")).first()[0] or 0
-        recent = self.purchases.where(F.col("purchase_id") >= lowest)
-        return materialize(movements(recent, winners, earlier))
-
-    def _winners(self, entries: list[Version]) -> DataFrame | None:
-        if not entries:
-            return None
-        changes = self._entries.scan(entries)
-        return changes if len(entries) == 1 else latest_changes(changes)
+        """The signed lines that lead from a version to the latest.
+
+        Lines arrive roughly in order of id, so the snapshot is read only around the changed ones.
+        """
+        winners = self.winners(since)
+        earlier = self._entries.find(since, among=winners.select("purchase_id"))
+        nearby = self.purchases.where(near_keys(winners, "purchase_id"))
+        return materialize(movements(nearby, winners, earlier))

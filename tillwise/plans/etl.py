@@ -8,37 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.matrix import interactions, matrix_shape
-from tillwise.operators.purchases import (
-    attach_product_details,
-    customer_totals,
-    enrich,
-    favourite_products,
-    product_popularity,
-)
+from tillwise.functions.money import line_total, sum_of_amounts
+from tillwise.operators.matrix import matrix_shape
+from tillwise.operators.purchases import CELL, attach_product_details, enrich, favourite_products
 from tillwise.operators.quality import table_sizes
 from tillwise.session import run_concurrently
 from tillwise.sources.formats import PARQUET, FileFormat
-from tillwise.sources.shop import Shop
+from tillwise.sources.scratch import materialize
+from tillwise.sources.shop import Shop, Sources
 from tillwise.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-_DERIVATIONS = {
-    "customers": lambda shop: shop.customers,
-    "products": lambda shop: shop.catalogue,
-    # Sorted files let a lookup of one customer skip nearly all pages, at no cost in shuffling.
-    "enriched_purchases": lambda shop: enrich(shop.purchases, shop.catalogue).sortWithinPartitions(
-        "customer_id"
-    ),
-    "interactions": lambda shop: interactions(shop.purchases),
-    "customer_spend": lambda shop: customer_totals(shop.purchases).drop("purchase_count"),
-    "customer_purchase_count": lambda shop: customer_totals(shop.purchases).drop("total_spend"),
-    "customer_top_products": lambda shop: favourite_products(shop.purchases),
-    "product_popularity": lambda shop: attach_product_details(
-        product_popularity(shop.purchases), shop.catalogue
-    ),
-}
+_FROM_SOURCES = {"customers", "products", "enriched_purchases"}
 
 # The measure whose sum reconciles each table with its sources.
 _CONTROL_MEASURES = {
@@ -62,9 +44,38 @@ class BuildSummary:
     best_seller: Row | None
 
 
-def derive_tables(shop: Shop, names: Sequence[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
-    """The named warehouse tables as lazy DataFrames over a shop's sources."""
-    return {name: _DERIVATIONS[name](shop) for name in names}
+def derive_tables(
+    sources: Sources, names: Sequence[str] = WAREHOUSE_TABLES
+) -> dict[str, DataFrame]:
+    """The named warehouse tables, which together read the purchases only twice.
+
+    One scan enriches the lines. The other stores their sums per customer and product, null ids
+    included, and the five aggregated tables follow from those.
+    """
+    customers, catalogue, purchases = sources
+    sums = purchases.groupBy(CELL).agg(
+        F.count("*").alias("times_bought"),
+        F.avg("quantity").alias("mean_quantity"),
+        F.sum(line_total()).alias("spend"),
+    )
+    if len(set(names) - _FROM_SOURCES) > 1:
+        sums = materialize(sums)
+    cells = sums.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
+    by_customer = sums.where("customer_id IS NOT NULL").groupBy("customer_id")
+    by_product = sums.where("product_id IS NOT NULL").groupBy("product_id")
+    lines = F.sum("times_bought").alias("purchase_count")
+    derivations = {
+        "customers": lambda: customers,
+        "products": lambda: catalogue,
+        # Sorted files let a lookup of one customer skip nearly all pages, at no cost in shuffling.
+        "enriched_purchases": lambda: enrich(purchases, catalogue).sortWithinPartitions(CELL[0]),
+        "interactions": lambda: cells.select(*CELL, "mean_quantity").dropna(),
+        "customer_spend": lambda: by_customer.agg(sum_of_amounts("spend").alias("total_spend")),
+        "customer_purchase_count": lambda: by_customer.agg(lines),
+        "customer_top_products": lambda: favourite_products(cells.select(*CELL, "times_bought")),
+        "product_popularity": lambda: attach_product_details(by_product.agg(lines), catalogue),
+    }
+    return {name: derivations[name]() for name in names}
 
 
 def build_warehouse(
@@ -75,11 +86,12 @@ def build_warehouse(
 ) -> BuildSummary:
     """Replace the eight warehouse tables. Nothing is written if a source or column is missing."""
     shop, warehouse = Shop(spark, source_folder, file_format), Warehouse(spark, warehouse_folder)
-    warehouse.replace(derive_tables(shop))
+    warehouse.replace(derive_tables(shop.sources))
 
-    stored = warehouse.read("interactions", "product_popularity")
+    stored = warehouse.read()
+    copies = {name: stored[name] for name in ("customers", "products")}
     findings = [
-        table_sizes(shop.operational_tables()),
+        table_sizes(copies | {"purchases": stored["enriched_purchases"]}),
         matrix_shape(stored["interactions"]),
         stored["product_popularity"].orderBy(F.desc("purchase_count"), "product_id").limit(1),
     ]

@@ -1,15 +1,13 @@
-"""The recommendation jobs, for all customers or for the one on a dashboard page."""
+"""The recommendation jobs."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators.backtest import Holdout
 from tillwise.operators.collaborative import suggest_by_factors
-from tillwise.operators.dashboard import name_directory, profile_cards
-from tillwise.operators.purchases import CELL, attach_product_details, latest_lines
+from tillwise.operators.purchases import CELL, attach_product_details
 from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER, suggest
 from tillwise.session import run_concurrently
 from tillwise.sources.scratch import materialize
@@ -20,19 +18,6 @@ log = logging.getLogger(__name__)
 RECOMMENDATION_INPUTS = ("customers", "products", "enriched_purchases")
 
 
-class UnknownCustomerError(LookupError):
-    """No customer bears the name that was looked up."""
-
-
-@dataclass(frozen=True)
-class CustomerPage:
-    """Everything that the dashboard shows about one customer."""
-
-    card: DataFrame
-    suggestions: DataFrame
-    history: DataFrame
-
-
 @dataclass(frozen=True)
 class FactorTrial:
     """Suggestions learnt without the last days, and how many were bought in those days."""
@@ -63,31 +48,6 @@ def recommend_products(
     return warehouse.suggestions.read()
 
 
-def customer_page(spark: SparkSession, warehouse_folder: str, name: str) -> CustomerPage:
-    """Look a customer up by exact name; among namesakes, the lowest id is meant.
-
-    Suggestions are those last published, or are worked out on the spot if there are none yet.
-    """
-    warehouse = Warehouse(spark, warehouse_folder)
-    tables, labels = warehouse.read(), warehouse.segments.find()
-    customers, catalogue, lines = (tables[table] for table in RECOMMENDATION_INPUTS)
-    match = name_directory(customers.where(F.col("customer_name") == name)).first()
-    if match is None:
-        raise UnknownCustomerError(f"no customer is named {name!r}")
-
-    theirs = F.col("customer_id") == match.customer_id
-    totals = tables["customer_spend"].join(tables["customer_purchase_count"], "customer_id")
-    suggestions = warehouse.suggestions.find()
-    if suggestions is None:
-        fresh = suggest(customers.where(theirs), catalogue, lines, labels).drop("segment")
-        suggestions = attach_product_details(fresh, catalogue)
-    return CustomerPage(
-        profile_cards(customers.where(theirs), totals, labels),
-        suggestions.where(theirs).orderBy("rank"),
-        latest_lines(lines.where(theirs)).orderBy("rank"),
-    )
-
-
 def trial_factor_model(purchases: DataFrame, catalogue: DataFrame, seed: int = 42) -> FactorTrial:
     """Learn taste factors without the last 30 days, and count their hits beside popularity's."""
     holdout = Holdout.split(purchases, catalogue)

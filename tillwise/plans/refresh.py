@@ -2,9 +2,11 @@
 
 Every job takes the purchases snapshot, a feed and a folder of its own. Its first run stores the
 table for the snapshot as version 0. Each run then applies what is new in the feed, so feeds may
-overlap, come out of order or be run again after a stop.
+overlap, come out of order or be run again after a stop. Another snapshot needs another folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ from tillwise.sources.by_day import DailyPurchases
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, StoredTable
 
+DAILY_TABLE = "purchases_by_day"
+
 
 def refresh_customer_spend(purchases: DataFrame, feed: DataFrame, folder: str) -> KeyedTable:
     """Update each customer's `total_spend` and `purchase_count`; those left without lines go."""
+    log, version = _logged(purchases, feed, folder)
     table = KeyedTable(feed.sparkSession, f"{folder}/customer_spend", ["customer_id"])
     table.replace(customer_totals(purchases), version=0)
-    log, version = _logged(purchases, feed, folder)
     table.add(spend_increments(log.movements(table.latest())), version, "purchase_count")
     return table
 
 
 def refresh_interactions(purchases: DataFrame, feed: DataFrame, folder: str) -> KeyedTable:
     """Update the matrix. A mean cannot be updated, so cells store their `units` and `lines`."""
+    log, version = _logged(purchases, feed, folder)
     table = KeyedTable(feed.sparkSession, f"{folder}/interactions", CELL)
     table.replace(quantity_increments(as_movements(purchases)), version=0)
-    log, version = _logged(purchases, feed, folder)
     table.add(quantity_increments(log.movements(table.latest())), version, "lines")
     return table
 
@@ -55,14 +59,14 @@ def changed_means(matrix: KeyedTable, since: int) -> DataFrame:
 
 def refresh_co_purchase_pairs(purchases: DataFrame, feed: DataFrame, folder: str) -> KeyedTable:
     """Update `times_together`, revisiting only the baskets that the feed changes."""
+    log, version = _logged(purchases, feed, folder)
     table = KeyedTable(feed.sparkSession, f"{folder}/co_purchase_pairs", PAIR)
     if not table.exists():
         table.replace(co_purchase_pairs(purchases))
-    log, version = _logged(purchases, feed, folder)
     since = table.latest()
     increments = materialize(frequency_increments(log.movements(since)))
     buyers = increments.select("customer_id").distinct()
-    salts = salts_by_key(purchases, "customer_id")
+    salts = partial(salts_by_key, purchases, "customer_id")
     their_lines = salted_join(log.lines(since).select(CELL), buyers, "customer_id", salts=salts)
     changes = pair_weight_changes(materialize(product_frequency(their_lines)), increments)
     table.add(materialize(changes), version, "times_together")
@@ -93,32 +97,39 @@ def refresh_recommendations(
     One line can reorder a ranking that everybody shares, so all suggestions are picked anew. The
     changes are published first: after a stop they may be delivered again, but are never lost.
     """
+    log, version = _logged(purchases, feed, folder)
     published = StoredTable(feed.sparkSession, f"{folder}/recommendations")
     changes = StoredTable(feed.sparkSession, f"{folder}/recommendation_changes")
     if not published.exists():
         published.replace(suggest(customers, catalogue, purchases, labels, k))
-    log, version = _logged(purchases, feed, folder)
     current = materialize(suggest(customers, catalogue, log.lines(), labels, k))
     changes.replace(rank_changes(published.read(), current), version)
     published.replace(current, version)
     return changes.read()
 
 
-def backfill_days(purchases: DataFrame, feed: DataFrame, folder: str) -> DailyPurchases:
-    """Keep the lines by day, rewriting only the days that a change takes a line from or adds to."""
-    table = DailyPurchases(feed.sparkSession, f"{folder}/purchases_by_day")
-    table.replace(purchases, version=0)
+def backfill_days(
+    purchases: DataFrame, feed: DataFrame, folder: str, drop_superseded: bool = True
+) -> DailyPurchases:
+    """Keep the lines by day, rewriting only the days that a change takes a line from or adds to.
+
+    With `drop_superseded`, the replaced day folders that this run itself wrote are removed.
+    """
     log, version = _logged(purchases, feed, folder)
+    table = DailyPurchases(feed.sparkSession, f"{folder}/{DAILY_TABLE}")
+    table.replace(purchases, version=0)
     since = table.latest()
     days = [row[0] for row in log.movements(since).select("purchase_date").distinct().collect()]
     if days:
         table.replace_days(days, apply_changes(table.read(days=days), log.winners(since)), version)
+    if drop_superseded:
+        table.drop_own_superseded()
     return table
 
 
-def day_ledger(table: DailyPurchases) -> DataFrame:
-    """Per day: its lines when first stored and now, its revenue now, and if it was `rewritten`."""
-    first = table.read(as_of=0).withColumn("current", F.lit(False))
+def day_ledger(purchases: DataFrame, table: DailyPurchases) -> DataFrame:
+    """Per day: its lines in the snapshot and now, its revenue now, and if it was `rewritten`."""
+    first = purchases.withColumn("current", F.lit(False))
     current = F.col("current")
     replaced = table.replaced_days()
     rewritten = F.when(F.col("purchase_date").isNull(), None in replaced).otherwise(

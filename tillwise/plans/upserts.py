@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.changes import unapplied_changes
 from tillwise.operators.joins import salted_join
+from tillwise.sources.snapshots import require_same_snapshot
 from tillwise.sources.stored import KeyedTable
 
 
 class _StoredLines(KeyedTable):
     """Any number of copies of a row may be stored, so joins on its key are salted."""
 
-    def match(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        return salted_join(stored, changes, self.key, how)
+    def match(self, stored: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
+        return salted_join(stored, others, on, how)
 
 
 def upsert_purchases(purchases: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +37,9 @@ def upsert_customers(customers: DataFrame, updates: DataFrame, folder: str) -> D
 
 
 def _merge(table: KeyedTable, initial: DataFrame, feed: DataFrame, sequence: str) -> DataFrame:
+    require_same_snapshot(initial, table.path)
     never_changed = initial.unionByName(feed.limit(0), allowMissingColumns=True)
     table.replace(never_changed, version=0)
-    table.upsert(unapplied_changes(feed, table.read(), table.key[0], sequence))
+    applied = table.find(among=feed.select(table.key).distinct())
+    table.upsert(unapplied_changes(feed, applied, table.key[0], sequence))
     return table.read()

@@ -61,10 +61,10 @@ STANDARDIZE_FEATURES_SQL = f"""
 """
 
 
-def _segmentation(shop: Shop) -> segmentation.Segmentation:
+def _segmentation(shop: Shop, with_map: bool = False) -> segmentation.Segmentation:
     warehouse = Warehouse(shop.spark, new_folder(shop.spark, "warehouse"))
-    warehouse.replace(derive_tables(shop, segmentation.SEGMENTATION_INPUTS))
-    return segmentation.segment_customers(shop.spark, warehouse.folder)
+    warehouse.replace(derive_tables(shop.sources, segmentation.SEGMENTATION_INPUTS))
+    return segmentation.segment_customers(shop.spark, warehouse.folder, with_map=with_map)
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,11 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_segments(principal_components(_features(shop)), shop.segment_labels)
 
 
+def fitted_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segmentation job's own map: every buyer's place, beside their freshly fitted segment."""
+    return _segmentation(Shop(spark, data_dir), with_map=True).buyer_map
+
+
 def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the segments on file, and label all buyers after the feed with its copy."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))

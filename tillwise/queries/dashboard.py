@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import dashboard, suggestions
 from tillwise.operators.purchases import customer_totals
+from tillwise.plans.etl import derive_tables
+from tillwise.plans.pages import PAGE_INPUTS, Pages
 from tillwise.queries.common import TOTALS, rounded_ratio_sql, shaped, suggestions_sql
 from tillwise.queries.warehouse import ENRICHED_PURCHASES_SQL
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, new_folder
 from tillwise.sources.shop import Shop
+from tillwise.sources.warehouse import Warehouse
 
 
 def customer_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +80,42 @@ PURCHASE_HISTORY_SQL = f"""
 """
 
 
+def customer_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole page of everyone who was looked up: profile, suggestions and latest purchases.
+
+    Stores the warehouse tables that a page reads and the segments on file, then looks the names up.
+    """
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.replace(derive_tables(shop.sources, PAGE_INPUTS))
+    labels = shop.find("segment_labels")
+    if labels is not None:
+        warehouse.output("segment_labels").replace(labels)
+    return shaped(
+        Pages(spark, warehouse.folder, "segment_labels").of_names(shop.dashboard_requests).rows(),
+        "customer_id bigint, section string, rank int, customer_name string, email string, "
+        "city string, purchase_count bigint, total_spend double, segment int, segment_size bigint, "
+        "segment_avg_spend double, product_id bigint, product_name string, category string, "
+        "price double, score bigint, method string, purchase_id bigint, purchase_date date, "
+        "quantity int, unit_price double, line_total double",
+    )
+
+
+CUSTOMER_PAGE_SQL = f"""
+    WITH {suggestions_sql("suggested")}, {LATEST_LINES},
+    sections AS (
+        SELECT customer_id, 'profile' AS section, 1 AS rank,
+               * EXCLUDE (customer_id, spend_text, segment_spend_text)
+        FROM ({CUSTOMER_DASHBOARD_SQL})
+        UNION ALL BY NAME SELECT 'suggestion' AS section, * EXCLUDE (segment) FROM suggested
+        UNION ALL BY NAME SELECT 'history' AS section, * FROM latest_lines
+    )
+    FROM sections WHERE customer_id IN (
+        SELECT customer_id FROM ({CUSTOMER_BY_NAME_SQL})
+        JOIN dashboard_requests USING (customer_name)
+    )
+"""
+
+
 def unpurchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer who was looked up, the catalogue without what they have bought."""
     shop = Shop(spark, data_dir)

@@ -34,7 +34,7 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred strongest bought-together pairs of catalogue products, weighted within 5%."""
+    """The hundred strongest bought-together pairs of catalogue products, with their weights."""
     shop = Shop(spark, data_dir)
     return shaped(
         estimates.top_pairs(in_catalogue(shop.purchases, shop.catalogue)),

@@ -137,8 +137,9 @@ REFRESH_RECOMMENDATIONS_SQL = f"""
 
 def backfill_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines by day, apply the feed, and show for each day what that changed."""
+    table = _fed(refresh.backfill_days, spark, data_dir)
     return shaped(
-        refresh.day_ledger(_fed(refresh.backfill_days, spark, data_dir)),
+        refresh.day_ledger(Shop(spark, data_dir).purchases, table),
         "purchase_date date, lines_before bigint, lines_after bigint, revenue_after double, "
         "rewritten boolean",
     )

@@ -37,7 +37,7 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     Stores the warehouse tables that the job reads and the segments on file, then runs the job.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.replace(derive_tables(shop, recommending.RECOMMENDATION_INPUTS))
+    warehouse.replace(derive_tables(shop.sources, recommending.RECOMMENDATION_INPUTS))
     labels = shop.find("segment_labels")
     if labels is not None:
         warehouse.output("segment_labels").replace(labels)

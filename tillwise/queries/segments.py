@@ -1,11 +1,12 @@
-"""What the segments on file say about customers and products."""
+"""What the segments on file say about customers and products, and grades of customer value."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import segments
 from tillwise.operators.purchases import customer_totals
+from tillwise.operators.rfm import rfm_scores
 from tillwise.plans.segmentation import store_segments
-from tillwise.queries.common import TOTALS, shaped
+from tillwise.queries.common import SPEND, TOTALS, shaped
 from tillwise.queries.sources import LINE
 from tillwise.sources.scratch import new_folder
 from tillwise.sources.shop import Shop
@@ -89,3 +90,30 @@ SEGMENT_PRODUCT_FREQUENCY_SQL = """
     FROM purchases JOIN segment_labels USING (customer_id)
     WHERE segment IS NOT NULL AND product_id IS NOT NULL GROUP BY segment, product_id
 """
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's grade from 1 to 5 for recency, frequency and spend."""
+    return shaped(
+        rfm_scores(Shop(spark, data_dir).purchases),
+        "customer_id bigint, recency_days int, purchase_count bigint, total_spend double, "
+        "recency_score int, frequency_score int, spend_score int",
+    )
+
+
+def _grade_sql(worst_first: str) -> str:
+    return f"(1 + 5 * (rank() OVER (ORDER BY {worst_first}) - 1) // count(*) OVER ())::INT"
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+    WITH buyers AS (
+        SELECT customer_id, count(*) AS purchase_count, {SPEND} AS spend,
+               ((SELECT max(purchase_date) FROM purchases) - max(purchase_date))::INT recency_days
+        FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
+    )
+    SELECT customer_id, recency_days, purchase_count, spend::DOUBLE AS total_spend,
+           {_grade_sql("recency_days DESC NULLS FIRST")} AS recency_score,
+           {_grade_sql("purchase_count")} AS frequency_score,
+           {_grade_sql("spend")} AS spend_score
+    FROM buyers
+"""

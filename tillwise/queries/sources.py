@@ -1,4 +1,4 @@
-"""Loading, profiling, auditing and generating source tables."""
+"""Loading, profiling and auditing source tables."""
 
 from functools import reduce
 
@@ -10,7 +10,6 @@ from tillwise.operators.quality import column_profile, table_sizes
 from tillwise.plans.intake import audit_sources, ingest_dump
 from tillwise.queries.common import CELLS, shaped
 from tillwise.session import run_concurrently
-from tillwise.sources import synthetic
 from tillwise.sources.formats import FileFormat
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_SCHEMAS
 from tillwise.sources.scratch import new_folder
@@ -143,14 +142,3 @@ INGEST_PURCHASE_DUMP_SQL = r"""
            v[6]::DECIMAL(12, 2)::DOUBLE AS unit_price
     FROM judged
 """
-
-
-def generate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded stand-in for the purchases: as many lines, over the real customers and catalogue.
-
-    It holds no real buying habits, so it serves for load tests and as a baseline of pure chance.
-    """
-    shop = Shop(spark, data_dir)
-    count, last_day = shop.purchases.agg(F.count("*"), F.max("purchase_date")).first()
-    lines = synthetic.generate_purchases(shop.customers, shop.catalogue, last_day, count)
-    return shaped(lines, LINE)

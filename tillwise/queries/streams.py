@@ -150,6 +150,6 @@ STREAM_REQUEST_FOLLOW_UPS_SQL = f"""
 
 
 def stream_update_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let scaler, centres and labels learn from arriving lines; return every buyer's last label."""
+    """Let scaler and centres learn from arriving lines, and label every buyer by the last model."""
     job = segments.LearningSegments(spark, new_folder(spark, "stream"))
     return job.catch_up(replay(Shop(spark, data_dir), "purchases", job.folder))

@@ -1,16 +1,21 @@
 """The warehouse and the tables derived for it."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import matrix, purchases
-from tillwise.plans import etl
+from tillwise.operators.changes import apply_changes, latest_changes
+from tillwise.plans import etl, publishing, reconciling, upserts
 from tillwise.plans.reporting import run_sql
-from tillwise.queries.common import CELLS, SPEND, TOTALS, shaped
+from tillwise.queries.common import CELLS, MERGED, SPEND, TOTALS, shaped
 from tillwise.queries.sources import LINE
-from tillwise.sources.scratch import new_folder
-from tillwise.sources.shop import Shop
+from tillwise.sources.schemas import CUSTOMER_COLUMNS, LINE_COLUMNS
+from tillwise.sources.scratch import materialize, new_folder
+from tillwise.sources.shop import Shop, Sources
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 ENRICHED_LINE = f"{LINE}, line_total double, product_name string, category string, price double"
 
@@ -85,7 +90,7 @@ CUSTOMER_PRODUCT_FREQUENCY_SQL = """
 
 def customer_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's three most frequently bought products."""
-    favourites = purchases.favourite_products(Shop(spark, data_dir).purchases)
+    favourites = purchases.favourite_products(customer_product_frequency(spark, data_dir))
     return favourites.select("customer_id", "rank", "product_id", "times_bought")
 
 
@@ -143,6 +148,40 @@ BUILD_WAREHOUSE_SQL = f"""
     SELECT table_name, row_count, coalesce(total, 0) AS control_total FROM controls
 """
 
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse before and after the feed; total each load as a SQL user sees it."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "warehouse")
+    database, reader, loads = f"warehouse_{uuid4().hex}", spark.newSession(), []
+    fed = apply_changes(shop.purchases, latest_changes(shop.purchase_feed))
+    for number, lines in enumerate([shop.purchases, fed], 1):
+        sources = shop.sources._replace(purchases=lines)
+        publishing.publish_warehouse(sources, folder, database, drop_superseded=True)
+        by_name = {name: reader.sql(f"TABLE {database}.{name}") for name in WAREHOUSE_TABLES}
+        totals = etl.control_totals(by_name).select(F.lit(number).alias("load_number"), "*")
+        loads.append(materialize(totals, spark))
+    return DataFrame.union(*loads)
+
+
+PUBLISH_WAREHOUSE_SQL = f"""
+    WITH {MERGED}
+    SELECT 1 AS load_number, * FROM ({BUILD_WAREHOUSE_SQL})
+    UNION ALL
+    SELECT 2, * FROM (WITH purchases AS (FROM merged) FROM ({BUILD_WAREHOUSE_SQL}))
+"""
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored table has fallen behind once both feeds have changed the sources."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "reconciliation")
+    Warehouse(spark, f"{folder}/warehouse").replace(etl.derive_tables(shop.sources))
+    updates = shop.table("customer_updates")
+    customers = upserts.upsert_customers(shop.customers, updates, f"{folder}/customers")
+    lines = upserts.upsert_purchases(shop.purchases, shop.purchase_feed, f"{folder}/purchases")
+    now = Sources(customers.select(*CUSTOMER_COLUMNS), shop.catalogue, lines.select(*LINE_COLUMNS))
+    return reconciling.reconcile_warehouse(now, f"{folder}/warehouse", f"{folder}/findings")
+
+
 # Lines are summed per customer before the join, so that no account's lines meet in one task.
 MONTHLY_SALES_STATEMENT = """
     WITH monthly AS (
@@ -159,9 +198,11 @@ MONTHLY_SALES_STATEMENT = """
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An analyst's statement over the warehouse tables: sales by month, city and category."""
-    tables = etl.derive_tables(Shop(spark, data_dir))
-    report = run_sql(spark, tables, MONTHLY_SALES_STATEMENT, "Monthly sales by city and category")
+    """An analyst's statement over the stored warehouse: sales by month, city and category."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.replace(etl.derive_tables(Shop(spark, data_dir).sources))
+    title = "Monthly sales by city and category"
+    report = run_sql(spark, warehouse.read(), MONTHLY_SALES_STATEMENT, title)
     return shaped(
         report.rows,
         "month_start date, city string, category string, purchase_count bigint, "

@@ -2,15 +2,18 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillwise.sources import files
 from tillwise.sources.schemas import LINE_COLUMNS, SOURCE_SCHEMAS
 from tillwise.sources.versions import PATCH, Version, VersionedFolder
 
 UNDATED = "undated"
+_SCHEMA = StructType([*SOURCE_SCHEMAS["purchases"]]).add("day", StringType())
 
 Day = date | None
 
@@ -52,25 +55,52 @@ class DailyPurchases(VersionedFolder):
 
     def read(self, as_of: int | None = None, days: Collection[Day] | None = None) -> DataFrame:
         """The lines as of a version; with `days`, only those days' files are read."""
-        full, *patches = self.required_chain(as_of)
-        lines = self._scan(full)
-        for patch in patches:
-            kept = lines.where(~F.col("day").isin(self._labels(patch)))
-            lines = kept.unionByName(self._scan(patch))
-        if days is not None:
-            lines = lines.where(F.col("day").isin([_label(day) for day in days]))
-        return lines.drop("day")
+        holders = self._holders(as_of)
+        wanted = holders.keys() if days is None else {_label(day) for day in days}
+        parts = [
+            self._scan(version).where(F.col("day").isin(labels))
+            for version in self.chain(as_of)
+            if (labels := [label for label in wanted if holders.get(label) == version])
+        ]
+        none = self.spark.createDataFrame([], _SCHEMA)
+        return reduce(DataFrame.union, parts or [none]).drop("day")
+
+    def superseded_days(self) -> dict[Version, list[str]]:
+        """For each current version, its day folders that a later one has replaced."""
+        holders = self._holders()
+        return {
+            version: [
+                f"{version.path}/day={label}"
+                for label in self._labels(version)
+                if holders[label] != version
+            ]
+            for version in self.chain()
+        }
+
+    def drop_own_superseded(self, keep: int = 1) -> None:
+        """Remove the replaced days that this run wrote, and its patches that are left empty."""
+        super().drop_own_superseded(keep)
+        for version, folders in self.superseded_days().items():
+            if version.is_own:
+                for folder in folders:
+                    files.remove_own(self.spark, folder)
+                if version.kind == PATCH and not self._labels(version):
+                    self._drop_if_own(version)
 
     def replaced_days(self) -> set[Day]:
         """The days that were replaced since the table was last written whole."""
         labels = {label for patch in self.chain()[1:] for label in self._labels(patch)}
         return {None if label == UNDATED else date.fromisoformat(label) for label in labels}
 
+    def _holders(self, as_of: int | None = None) -> dict[str, Version]:
+        """The version that holds each day."""
+        chain = self.required_chain(as_of)
+        return {label: version for version in chain for label in self._labels(version)}
+
     def _scan(self, version: Version) -> DataFrame:
         """A version never changes, so its many folders are listed only once."""
         if version not in self._listed:
-            schema = f"{SOURCE_SCHEMAS['purchases'].toDDL()}, day STRING"
-            self._listed[version] = self.spark.read.schema(schema).parquet(version.path)
+            self._listed[version] = self.spark.read.schema(_SCHEMA).parquet(version.path)
         return self._listed[version]
 
     def _labels(self, version: Version) -> list[str]:

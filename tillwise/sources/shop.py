@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ def conform(rows: DataFrame, name: str, renames: Mapping[str, str] | None = None
     return renamed.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
+class Sources(NamedTuple):
+    """The three tables that a warehouse is derived from."""
+
+    customers: DataFrame
+    catalogue: DataFrame
+    purchases: DataFrame
+
+
 class Shop:
     """Source tables under their declared schemas, each opened and checked on first use.
 
@@ -38,14 +47,20 @@ class Shop:
         spark: SparkSession,
         folder: str,
         file_format: FileFormat = PARQUET,
+        drop_superseded: bool = False,
         **tables: DataFrame,
     ) -> "Shop":
-        """Replace the named tables in a folder, and open it. Nothing is cleaned or renamed."""
+        """Replace the named tables in a folder, and open it. Nothing is cleaned or renamed.
+
+        With `drop_superseded`, the older copies that this run itself wrote are removed.
+        """
         conformed = {name: conform(rows, name) for name, rows in tables.items()}
 
         def replace(name: str) -> None:
             target = VersionedFolder(spark, f"{folder}/{name}")
             target.publish(lambda path: file_format.write(conformed[name], path))
+            if drop_superseded:
+                target.drop_own_superseded(keep=1)
 
         run_concurrently(spark, replace, tables)
         return cls(spark, folder, file_format)
@@ -75,6 +90,11 @@ class Shop:
         """Customers, products and purchases by name."""
         return {name: getattr(self, name) for name in OPERATIONAL_TABLES}
 
+    @property
+    def sources(self) -> Sources:
+        """Customers, catalogue and purchases; fails if one is missing or lacks a column."""
+        return Sources(self.customers, self.catalogue, self.purchases)
+
     @cached_property
     def customers(self) -> DataFrame:
         """One row per account."""

@@ -1,15 +1,19 @@
 """Parquet tables that are replaced, appended to or upserted in all-or-nothing steps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.sources.key_ranges import near_keys
 from tillwise.sources.versions import FULL, PATCH, Version, VersionedFolder
 
 MAX_PATCHES = 16
 
+Scan = Callable[[Sequence[Version]], DataFrame]
+
 
 def sum_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key with the sums of all other columns, which keep their types."""
@@ -18,23 +22,39 @@ def sum_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 class StoredTable(VersionedFolder):
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or appended to. Its files are sorted by the `key`, if any."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         super().__init__(spark, path)
+        self.key = list(key)
         self._written_schemas: dict[str, StructType] = {}
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        return self._assemble(self.required_chain(as_of))
+        return self._assemble(self.required_chain(as_of), self.scan)
 
     def find(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """As `read`, but None if nothing was stored by then. Other errors still surface.
 
-        With `among`, only the rows that match it on its columns, which must be key columns.
+        With `among`, only the rows that match it on its columns, which must be key columns. Only
+        the pages around its first column's values are read then.
         """
         chain = self.chain(as_of)
-        return self._assemble(chain, among) if chain else None
+        if not chain:
+            return None
+        if among is None:
+            return self._assemble(chain, self.scan)
+        near = near_keys(among, among.columns[0])
+
+        def scan_matches(versions: Sequence[Version]) -> DataFrame:
+            rows = self.scan(versions).where(near)
+            return self.match(rows, among, among.columns, "left_semi").select(rows.columns)
+
+        return self._assemble(chain, scan_matches)
+
+    def match(self, stored: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
+        """Join stored rows with others by key. Tables whose keys can be hot override this."""
+        return stored.join(others, on, how)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -44,48 +64,58 @@ class StoredTable(VersionedFolder):
         """Add rows to the table."""
         self._write(rows, version, PATCH)
 
-    def scan(self, versions: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+    def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that the given versions wrote."""
         schema = self._written_schemas.get(versions[-1].path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(*[version.path for version in versions])
-        if among is None:
-            return rows
-        return rows.join(among, among.columns, "left_semi").select(rows.columns)
+        return reader.parquet(*[version.path for version in versions])
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         def write(folder: str) -> None:
-            rows.write.parquet(folder)
+            (rows.sortWithinPartitions(self.key) if self.key else rows).write.parquet(folder)
             self._written_schemas[folder] = rows.schema
 
         self.publish(write, version, kind)
 
-    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
-        return self.scan(chain, among)
+    def _assemble(self, chain: Sequence[Version], scan: Scan) -> DataFrame:
+        return scan(chain)
 
 
-class TallyTable(StoredTable):
-    """Sums by key, for state that every batch adds to but that is read only a few keys at a time.
+class FoldedTable(StoredTable):
+    """State that every batch adds to, but that is read only a few keys at a time.
 
-    Increments are appended as they come and summed on reading. Every `MAX_PATCHES` appends they are
-    folded into one row per key.
+    Rows are appended as they come, and `fold` makes one row of each key's on reading. Every
+    `MAX_PATCHES` appends the folded rows are stored, so the chain of versions stays short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, key)
+        self.fold = fold
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add increments."""
+        """Add at most one row for each key."""
         chain = self.chain()
         if len(chain) <= MAX_PATCHES:
             super().append(rows, version)
         else:
-            self.replace(sum_by_key(self.scan(chain).unionByName(rows), self.key), version)
+            self.replace(self.fold(self.scan(chain).unionByName(rows)), version)
             self.drop_own_superseded()
 
-    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
-        return sum_by_key(self.scan(chain, among), self.key)
+    def _assemble(self, chain: Sequence[Version], scan: Scan) -> DataFrame:
+        return self.fold(scan(chain)) if chain[1:] else scan(chain)
+
+
+class TallyTable(FoldedTable):
+    """Sums by key, to which increments are appended."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path, key, partial(sum_by_key, key=key))
 
 
 class KeyedTable(StoredTable):
@@ -95,14 +125,6 @@ class KeyedTable(StoredTable):
     Readers lay the patches over the last full copy, which is renewed every `MAX_PATCHES` upserts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def match(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        """Join stored rows with changes by key. Tables whose keys can be hot override this."""
-        return stored.join(changes, self.key, how)
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
     ) -> None:
@@ -116,8 +138,8 @@ class KeyedTable(StoredTable):
             patch = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
             self._write(patch, version, PATCH)
         else:
-            stored = self._assemble(chain)
-            untouched = self.match(stored, rows, "left_anti").select(stored.columns)
+            stored = self._assemble(chain, self.scan)
+            untouched = self.match(stored, rows, self.key, "left_anti").select(stored.columns)
             self.replace(untouched.unionByName(rows.where(~deleted)), version)
             self.drop_own_superseded()
 
@@ -144,27 +166,27 @@ class KeyedTable(StoredTable):
         later = [version for version in self.required_chain() if version.number > since]
         if later and later[0].kind == PATCH:
             old = self.find(since, among=self.scan(later).select(self.key))
-            new = self._current(self.scan(later), later[1:]).where("NOT _deleted")
+            new = self._current(self.scan(later), later[1:], self.scan).where("NOT _deleted")
         else:
             old, new = self.read(since), self.read()
         row = F.struct(*old.columns)
         before = old.select(*self.key, row.alias("old"))
         return before.join(new.select(*self.key, row.alias("new")), self.key, "full")
 
-    def _assemble(self, chain: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
-        full, patches = self.scan(chain[:1], among), chain[1:]
+    def _assemble(self, chain: Sequence[Version], scan: Scan) -> DataFrame:
+        full, patches = scan(chain[:1]), chain[1:]
         if not patches:
             return full
         earlier = full.withColumns({"_version": F.lit(chain[0].number), "_deleted": F.lit(False)})
         if patches[:-1]:
-            earlier = earlier.unionByName(self.scan(patches[:-1], among))
-        rows = self._current(earlier, patches).unionByName(self.scan(patches[-1:], among))
+            earlier = earlier.unionByName(scan(patches[:-1]))
+        rows = self._current(earlier, patches, scan).unionByName(scan(patches[-1:]))
         return rows.where("NOT _deleted").select(full.columns)
 
-    def _current(self, rows: DataFrame, patches: Sequence[Version]) -> DataFrame:
+    def _current(self, rows: DataFrame, patches: Sequence[Version], scan: Scan) -> DataFrame:
         """The rows whose key none of `patches` wrote later than the row's own `_version`."""
         if not patches:
             return rows
-        newest = self.scan(patches).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        compared = self.match(rows, newest, "left")
+        newest = scan(patches).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        compared = self.match(rows, newest, self.key, "left")
         return compared.where("_newest IS NULL OR _newest <= _version").drop("_newest")

@@ -7,6 +7,9 @@ Every write goes to a new numbered folder, and counts once an empty marker file
 
 A job that stops midway leaves a folder without a marker, which no reader sees. Publishing a number
 twice does nothing, which makes a repeated batch harmless. One job writes a location at a time.
+
+Superseded versions are removed only if this very run wrote them. Those of earlier runs are listed
+for the user's own retention job.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,8 @@ from tillwise.sources import files
 FULL = "full"
 PATCH = "patch"
 
+_written_in_this_run: set[str] = set()
+
 
 class Version(NamedTuple):
     """One published folder: the whole content, or a patch to the versions before it."""
@@ -29,6 +34,11 @@ class Version(NamedTuple):
     path: str
     marker: str
 
+    @property
+    def is_own(self) -> bool:
+        """Whether this run wrote the version, and so may remove it."""
+        return self.path in _written_in_this_run
+
 
 class VersionedFolder:
     """A location whose content is replaced or patched in all-or-nothing steps."""
@@ -36,7 +46,6 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._published_here: list[Version] = []
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -68,11 +77,11 @@ class VersionedFolder:
             raise files.MissingTableError(f"no table is stored at {self.path}")
         return chain
 
-    def superseded(self) -> list[Version]:
-        """Versions before the last two full ones, which a retention job may safely remove."""
+    def superseded(self, keep: int = 2) -> list[Version]:
+        """Versions before the last `keep` full ones. Keeping two spares running readers."""
         versions = self.versions()
         starts = [i for i, version in enumerate(versions) if version.kind == FULL]
-        return versions[: starts[-2]] if len(starts) > 1 else []
+        return versions[: starts[-keep]] if len(starts) >= keep else []
 
     def publish(
         self, write: Callable[[str], None], number: int | None = None, kind: str = FULL
@@ -85,14 +94,18 @@ class VersionedFolder:
         version = self._version(f"{number:06d}-{kind}-{uuid4().hex}")
         write(version.path)
         files.create_marker(self.spark, version.marker)
-        self._published_here.append(version)
+        _written_in_this_run.add(version.path)
+
+    def drop_own_superseded(self, keep: int = 2) -> None:
+        """Free the space of the `superseded` versions that this run wrote."""
+        for version in self.superseded(keep):
+            self._drop_if_own(version)
 
-    def drop_own_superseded(self) -> None:
-        """Free the space of superseded versions that this very object wrote."""
-        for version in set(self.superseded()).intersection(self._published_here):
+    def _drop_if_own(self, version: Version) -> None:
+        if version.is_own:
             files.remove_own(self.spark, version.marker)
             files.remove_own(self.spark, version.path)
-            self._published_here.remove(version)
+            _written_in_this_run.remove(version.path)
 
     def _version(self, name: str) -> Version:
         number, kind, _ = name.split("-")

@@ -1,6 +1,6 @@
 """The stored warehouse: eight tables that are replaced together, and what later jobs add."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,18 +40,36 @@ class Warehouse:
         written = [self._tables[name].versions() for name in names or WAREHOUSE_TABLES]
         return max(set.intersection(*({v.number for v in each} for each in written)), default=None)
 
-    def read(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables, by default all eight, from the newest build that wrote them all."""
+    def read(self, *names: str, build: int | None = None) -> dict[str, DataFrame]:
+        """The named tables, by default all eight, from a build or the newest that has them."""
         names = names or WAREHOUSE_TABLES
-        build = self.build_number(*names)
-        if build is None:
-            raise MissingTableError(f"no build at {self.folder} holds {', '.join(names)}")
+        build = self._required_build(names) if build is None else build
         tables = run_concurrently(self.spark, lambda name: self._tables[name].read(build), names)
         return dict(zip(names, tables))
 
+    def current_paths(self) -> dict[str, str]:
+        """The Parquet folder of each table, and of the segments and suggestions if stored."""
+        build = self._required_build(WAREHOUSE_TABLES)
+        chains = {name: table.chain(build) for name, table in self._tables.items()}
+        chains["customer_segments"] = self.segments.chain()
+        chains["recommendations"] = self.suggestions.chain()
+        return {name: chain[-1].path for name, chain in chains.items() if chain}
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Write a new build. Segments, models and suggestions stay as they are."""
         build = max(table.next_number() for table in self._tables.values())
         run_concurrently(
             self.spark, lambda name: self._tables[name].replace(tables[name], build), tables
         )
+
+    def drop_own_superseded(self) -> None:
+        """Remove the builds that this run wrote before the current one, if that one is complete."""
+        if {table.latest() for table in self._tables.values()} == {self.build_number()}:
+            for table in self._tables.values():
+                table.drop_own_superseded(keep=1)
+
+    def _required_build(self, names: Sequence[str]) -> int:
+        build = self.build_number(*names)
+        if build is None:
+            raise MissingTableError(f"no build at {self.folder} holds {', '.join(names)}")
+        return build

@@ -5,8 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,16 +24,8 @@ _starting = Lock()
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Let one row per non-null key through. Every key seen is kept as state, as copies may be late.
-
-    Spark would send all copies of a key to one task, so each task first drops those it can see.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+    """Let one row per key through. Every key seen is kept as state, as copies may be late."""
+    return stream.dropDuplicates([key])
 
 
 class StreamJob(ABC):

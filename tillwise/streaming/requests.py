@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.money import line_total, sum_of_amounts, zero_if_missing
 from tillwise.operators.dashboard import answers_by_name, name_directory
 from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable
-from tillwise.streaming.job import BatchwiseJob, drop_redeliveries
+from tillwise.sources.stored import KeyedTable, TallyTable
+from tillwise.streaming.job import BatchwiseJob, StreamJob, drop_redeliveries
 
 FOLLOW_UP_DAYS = 7
 
@@ -16,7 +17,7 @@ _REQUEST = ["request_id", "customer_id", "request_day"]
 _WINDOW = ["customer_id", "request_day"]
 
 
-class ServedRequests(BatchwiseJob):
+class ServedRequests(StreamJob):
     """Answers each lookup once, with the suggestions that its name led to when the job was made."""
 
     def __init__(
@@ -25,16 +26,15 @@ class ServedRequests(BatchwiseJob):
         super().__init__(spark, folder)
         answers = answers_by_name(name_directory(customers), suggestions)
         self.answers = materialize(answers.where("rank IS NOT NULL"))
-        self.table = StoredTable(spark, f"{folder}/served_requests")
+        self.path = f"{folder}/served_requests"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_redeliveries(stream.select("request_id", "customer_name"), "request_id")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.table.append(salted_join(batch, self.answers, "customer_name"), version)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        lookups = drop_redeliveries(stream.select("request_id", "customer_name"), "request_id")
+        served = salted_join(lookups, self.answers, "customer_name")
+        return served.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.spark.read.parquet(self.path)
 
 
 class RequestFollowUps(BatchwiseJob):

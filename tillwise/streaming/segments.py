@@ -11,6 +11,7 @@ from tillwise.operators.segment_model import SegmentModel
 from tillwise.operators.sparse import check_model_size
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable, sum_by_key
+from tillwise.sources.versions import VersionedFolder
 from tillwise.streaming.job import BatchwiseJob
 
 _BIN = ["segment", "product_id", "mean_quantity"]
@@ -34,7 +35,7 @@ class LearningSegments(BatchwiseJob):
         self.search = search
         self.model_folder = f"{folder}/segment_model"
         self.cells = TallyTable(spark, f"{folder}/interactions", CELL)
-        self.labels = KeyedTable(spark, f"{folder}/buyer_segments", ["customer_id"])
+        self.members = KeyedTable(spark, f"{folder}/segment_members", ["customer_id"])
         self.histogram = StoredTable(spark, f"{folder}/segment_histogram")
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -50,20 +51,25 @@ class LearningSegments(BatchwiseJob):
         if starting:
             model = SegmentModel.fit(customer_features(cells), self.k, self.search)
         labels = materialize(model.label(cells))
-        self.labels.upsert(labels.withColumn("batch", F.lit(version)), version)
+        self.members.upsert(labels.drop("distance"), version)
 
         counts = _histogram(cells, labels, 1)
         if not starting:
             old_cells = mean_quantities(self.cells.find(before, among=buyers))
-            withdrawn = _histogram(old_cells, self.labels.find(before, among=buyers), -1)
+            withdrawn = _histogram(old_cells, self.members.find(before, among=buyers), -1)
             counts = counts.unionByName(withdrawn).unionByName(self.histogram.read(before))
         self.histogram.replace(sum_by_key(counts, _BIN).where("holders > 0"), version)
         self._model_of(self.histogram.read(version)).save(self.spark, self.model_folder, version)
         self.histogram.drop_own_superseded()
 
     def result(self) -> DataFrame:
-        """Each buyer's `segment`, with the `distance` and the `batch` of their last labelling."""
-        return self.labels.read()
+        """Every buyer's nearest `segment` and squared `distance` under the last saved model.
+
+        The centres move while a buyer is quiet, so this may differ from where they were counted.
+        """
+        version = VersionedFolder(self.spark, self.model_folder).latest()
+        model = SegmentModel.load(self.spark, self.model_folder, version)
+        return model.label(mean_quantities(self.cells.read(version)))
 
     def _model_of(self, histogram: DataFrame) -> SegmentModel:
         members = F.sum(F.when(F.col("product_id").isNull(), F.col("holders")))
