@@ -80,15 +80,15 @@ def test_the_plan_does_not_depend_on_partitions_or_batches(spark, configure):
     draw = random.Random(2)
     rows = [(number, corpora.prose(draw, draw.randrange(900))) for number in range(60)]
     rows += [(7, "again"), (7, "again"), (None, "nameless"), (None, None)]
-    whole = queries.packing_plan(corpora.frame(spark, rows, 1)).collect()
+    whole = packing.pack_documents(corpora.frame(spark, rows, 1)).collect()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    scattered = queries.packing_plan(corpora.frame(spark, rows, 3)).collect()
+    scattered = packing.pack_documents(corpora.frame(spark, rows, 3)).collect()
     assert sorted(whole, key=str) == sorted(scattered, key=str)
     assert sum(row.piece == 0 for row in whole) == len(rows)
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_plan(corpora.frame(spark, [])).count() == 0
+    assert packing.pack_documents(corpora.frame(spark, [])).count() == 0
 
 
 def test_the_query_leaves_almost_no_room(spark, sample_dir, sample_corpus, ids_of):

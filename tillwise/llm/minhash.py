@@ -26,7 +26,7 @@ from tillwise.llm.arrays import (
     scramble,
     window_starts,
 )
-from tillwise.llm.batches import Columns, add_columns, identified_texts
+from tillwise.llm.batches import Columns, add_columns, identified_texts, slices_of
 from tillwise.llm.linking import Comparison, components, link_within
 from tillwise.llm.steps import join_counted, store, stored_job
 from tillwise.llm.texts import Texts, Words
@@ -180,14 +180,15 @@ def _by_estimate(floor: float, tile: pa.RecordBatch) -> Comparison:
 def _by_whole_sets(floor: float, threshold: Fraction, tile: pa.RecordBatch) -> Comparison:
     """Each set becomes a row of bits, one for every shingle that the tile holds more than once."""
     promising = _by_estimate(floor, tile)
-    shingles, bounds = shingle_sets(tile["text"])
+    parts = [shingle_sets(tile["text"][rows]) for rows in slices_of(tile["text"])]
+    shingles = np.concatenate([hashes for hashes, _ in parts])
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
     _, entries, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = counts[entries] > 1
     columns = np.cumsum(counts > 1)[entries[is_shared]]
     bits = np.zeros((len(tile), columns.max(initial=0) // 64 + 1), np.uint64)
     masks = np.uint64(1) << (columns % 64).astype(np.uint64)
-    np.bitwise_or.at(bits, (owners(bounds)[is_shared], columns // 64), masks)
-    sizes = np.diff(bounds)
+    np.bitwise_or.at(bits, (owners(bounds_of(sizes))[is_shared], columns // 64), masks)
 
     def linked_to(row: int, others: np.ndarray) -> np.ndarray:
         others = promising(row, others)

@@ -66,6 +66,24 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = CAPACITY,
+    open_bins: int = OPEN_BINS,
+    with_ids: bool = True,
+) -> DataFrame:
+    """`cut_pieces` and `pack` in one: each piece with its place, and a checksum of its ids.
+
+    Without `with_ids` this is only the plan, and no token is shuffled. There is one packer for
+    every `DOCUMENTS_PER_STREAM` documents, and each leaves only its last few sequences unfilled.
+    """
+    pieces = cut_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    streams = max(1, ceil(docs.count() / DOCUMENTS_PER_STREAM))
+    packed = pack(pieces if with_ids else pieces.drop("ids"), streams, capacity, open_bins)
+    return packed.select(*packed.drop("ids").columns, "ids") if with_ids else packed
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
@@ -99,11 +117,6 @@ def cut_pieces(
     return map_batches(texts, "doc_id long, piece int, start long, length long, ids binary", cut)
 
 
-def streams_for(docs: DataFrame) -> int:
-    """How many packers to run side by side: each leaves only its last few sequences unfilled."""
-    return max(1, ceil(docs.count() / DOCUMENTS_PER_STREAM))
-
-
 def pack(
     pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
 ) -> DataFrame:

@@ -126,10 +126,4 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids so that no token is shuffled."""
-    pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, packing.streams_for(docs))
+    return packing.pack_documents(read_table(spark, sf_dir, "documents"), with_ids=False)
