@@ -78,7 +78,8 @@ def test_centrality_solves_the_walk(spark, odd_dir, monkeypatch, broadcast_up_to
     np.testing.assert_allclose(centralities, shares, rtol=1e-9)
 
 
-def test_user_based_scores_for_20000_products_and_an_account_that_owns_all(spark):
+def test_user_based_scores_for_20000_products_and_an_account_that_owns_all(spark, configure):
+    configure(sparse.MODEL_LIMIT_SETTING, str(2**26))
     draw = random.Random(7)
     baskets = [set(range(20_000))]
     baskets += [{draw.randrange(40) * 499 for _ in range(5)} for _ in range(30)]

@@ -40,7 +40,7 @@ def test_updates_equal_a_rebuild(
         return job(odd.purchases, feed, str(tmp_path))
 
     run(odd.purchase_feed.where("change_id % 2 = 0"))
-    stop_at(r"(?<!change_log)/_published/000002")
+    stop_at(r"(?<!change_log)(?<!baskets)/_published/000002")
     with pytest.raises(InterruptedError):
         run(odd.purchase_feed.where("change_id % 2 = 1"))
     run(odd.purchase_feed.where("change_id % 2 = 1"))

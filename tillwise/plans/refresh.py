@@ -5,7 +5,7 @@ table for the snapshot as version 0. Each run then applies what is new in the fe
 overlap, come out of order or be run again after a stop. Another snapshot needs another folder.
 """
 
-from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,13 @@ from tillwise.operators.changes import (
     quantity_increments,
     spend_increments,
 )
-from tillwise.operators.joins import salted_join, salts_by_key
-from tillwise.operators.pairs import PAIR, co_purchase_pairs, pair_weight_changes
+from tillwise.operators.pairs import PAIR, pair_sums, pair_weight_changes
 from tillwise.operators.purchases import CELL, customer_totals, product_frequency
 from tillwise.operators.suggestions import SUGGESTIONS_PER_CUSTOMER, rank_changes, suggest
 from tillwise.plans.change_log import ChangeLog
 from tillwise.sources.by_day import DailyPurchases
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import KeyedTable, StoredTable
+from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable
 
 DAILY_TABLE = "purchases_by_day"
 
@@ -61,14 +60,20 @@ def refresh_co_purchase_pairs(purchases: DataFrame, feed: DataFrame, folder: str
     """Update `times_together`, revisiting only the baskets that the feed changes."""
     log, version = _logged(purchases, feed, folder)
     table = KeyedTable(feed.sparkSession, f"{folder}/co_purchase_pairs", PAIR)
+    baskets = TallyTable(feed.sparkSession, f"{folder}/baskets", CELL)
+    baskets.replace(product_frequency(purchases), version=0)
     if not table.exists():
-        table.replace(co_purchase_pairs(purchases))
+        table.replace(pair_sums(baskets.read(0), F.col("times_bought"), "times_together"))
+
+    @cache
+    def increments(since: int) -> DataFrame:
+        return materialize(frequency_increments(log.movements(since)))
+
+    # After a stop the baskets may be ahead of the weights, so each catches up from its own version.
+    baskets.append(increments(baskets.latest()), version)
     since = table.latest()
-    increments = materialize(frequency_increments(log.movements(since)))
-    buyers = increments.select("customer_id").distinct()
-    salts = partial(salts_by_key, purchases, "customer_id")
-    their_lines = salted_join(log.lines(since).select(CELL), buyers, "customer_id", salts=salts)
-    changes = pair_weight_changes(materialize(product_frequency(their_lines)), increments)
+    before = baskets.find(since, among=increments(since).select("customer_id").distinct())
+    changes = pair_weight_changes(materialize(before), increments(since))
     table.add(materialize(changes), version, "times_together")
     return table
 

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,14 +17,19 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a one-machine session may do without."""
+    """The folder named in `spark.checkpoint.dir`. Only a one-machine session may do without.
+
+    Such a session gets a temporary folder, which goes when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    own = tempfile.mkdtemp(prefix="tillwise-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwise.functions.money import line_total, sum_of_amounts, zero_if_missing
 from tillwise.operators.dashboard import answers_by_name, name_directory
 from tillwise.operators.joins import salted_join
+from tillwise.sources.key_ranges import near_keys
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, TallyTable
 from tillwise.streaming.job import BatchwiseJob, StreamJob, drop_redeliveries
@@ -14,6 +15,7 @@ from tillwise.streaming.job import BatchwiseJob, StreamJob, drop_redeliveries
 FOLLOW_UP_DAYS = 7
 
 _REQUEST = ["request_id", "customer_id", "request_day"]
+_FOLLOW_UP_KEY = ["customer_id", "request_id"]
 _WINDOW = ["customer_id", "request_day"]
 
 
@@ -52,7 +54,7 @@ class RequestFollowUps(BatchwiseJob):
         self.days = days
         self.directory = materialize(name_directory(customers).drop("customer_count"))
         self.daily_sales = TallyTable(spark, f"{folder}/daily_sales", ["customer_id", "day"])
-        self.table = KeyedTable(spark, f"{folder}/request_follow_ups", ["request_id"])
+        self.table = KeyedTable(spark, f"{folder}/request_follow_ups", _FOLLOW_UP_KEY)
 
     @staticmethod
     def combine(requests: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -100,7 +102,8 @@ class RequestFollowUps(BatchwiseJob):
         spans = sales.groupBy("customer_id").agg(
             F.date_sub(F.min("day"), self.days).alias("earliest"), F.max("day").alias("last_sale")
         )
-        followed = salted_join(stored, spans, "customer_id").where(
+        nearby = stored.where(near_keys(sales, "customer_id"))
+        followed = salted_join(nearby, spans, "customer_id").where(
             "request_day >= earliest AND request_day < last_sale"
         )
         return requests.union(followed.select(_REQUEST)).distinct()
