@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import run_bounds
 from tillwise.llm.batches import Batches, Columns, map_batches, whole_groups
-from tillwise.llm.steps import join_counted, store, uniform_draw
+from tillwise.llm.steps import join_counted, possibly_among, store, store_compactly, uniform_draw
 
 # Made from the rows of a tile, it tells which of some other rows are linked to one row.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
@@ -34,11 +34,11 @@ def link_within(members: DataFrame, comparer: Comparer, block_weight: int) -> Da
     totals = members.groupBy("group").agg(
         F.count("*").alias("size"), _blocks(F.lit(True), block_weight).alias("blocks")
     )
-    groups = store(totals.where("size > 1"))
+    groups = store_compactly(totals.where("size > 1"))
     is_pivot = uniform_draw("id") * F.col("size") < PIVOTS
     blocks = F.when(is_pivot, _below("blocks")).otherwise(F.array(_block_among("blocks")))
     tiles = (
-        join_counted(members, groups, ["group"], "id")
+        _members_of(groups, members)
         .withColumn("block", F.explode(blocks))
         .select(*members.columns, F.xxhash64("group", "block").alias("tile"))
         .withColumn("in_core", F.lit(False))
@@ -55,7 +55,7 @@ def _remaining_tiles(
     members: DataFrame, split: DataFrame, stars: DataFrame, block_weight: int
 ) -> DataFrame:
     """Pairs of blocks in which every member outside a core meets every other of its group."""
-    cores = store(
+    cores = store_compactly(
         stars.groupBy("group", "centre")
         .count()
         .groupBy("group")
@@ -64,7 +64,7 @@ def _remaining_tiles(
     )
     in_stars = stars.select("group", "id", "centre", F.lit(True).alias("in_core")).distinct()
     sides = store(
-        join_counted(members, cores, ["group"], "id")
+        _members_of(cores, members)
         .join(in_stars, ["group", "id", "centre"], "left")
         .select(*members.columns, F.col("in_core").isNotNull().alias("in_core"))
     )
@@ -78,12 +78,17 @@ def _remaining_tiles(
     own = F.when(in_core, outer + _block_among(inner)).otherwise(_block_among(outer))
     tile = F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        join_counted(sides, store(totals.where(outer > 0)), ["group"], "id")
+        join_counted(sides, store_compactly(totals.where(outer > 0)), ["group"], "id")
         .withColumn("partner", F.explode(_below(F.when(in_core, outer).otherwise(outer + inner))))
         .select(*sides.columns, tile.alias("tile"))
     )
 
 
+def _members_of(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Most members are alone in their group, and are dropped before the join's shuffle."""
+    return join_counted(possibly_among(members, groups, "group"), groups, ["group"], "id")
+
+
 def _blocks(chosen: Column, block_weight: int) -> Column:
     """How many blocks the chosen members fill; never so many that pivots outnumber the rest."""
     by_weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight
@@ -102,7 +107,7 @@ def _stars(tiles: DataFrame, comparer: Comparer) -> DataFrame:
     # Pivots have the lowest draws, so they come first and become centres in every block.
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", uniform_draw("id"), "id")
     schema = "group long, id long, centre long, lowest long"
-    return store(map_batches(ordered, schema, partial(_search_tiles, comparer)))
+    return store_compactly(map_batches(ordered, schema, partial(_search_tiles, comparer)))
 
 
 def _search_tiles(comparer: Comparer, batches: Batches) -> Iterator[Columns]:
@@ -150,19 +155,18 @@ def components(stars: DataFrame) -> DataFrame:
     lowest neighbours of both ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
     Connected Components", 2019). Chains halve with each pass.
     """
-    links = stars.selectExpr("lowest AS low", "id AS high")
+    links = stars.selectExpr("lowest AS low", "id AS high").where("low < high")
     while True:
-        links = store(links.where("low < high").distinct())
         ends = links.select(F.explode(F.array("low", "high")).alias("id"), "low")
-        nodes = store(
-            ends.groupBy("id").agg(F.min("low").alias("parent"), F.count("*").alias("size"))
-        )
-        if nodes.where("parent < id AND size > 1").isEmpty():
-            return links.selectExpr("high AS id", "low AS component_id")
+        figures = "min(low) AS parent", "count(*) AS size", "min(low) = max(low) AS is_settled"
+        nodes = store_compactly(ends.groupBy("id").agg(*map(F.expr, figures)))
+        if nodes.where("NOT is_settled").isEmpty():
+            return nodes.where("parent < id").selectExpr("id", "parent AS component_id")
         for end, other in (("low", "high"), ("high", "low")):
-            parents = nodes.toDF(end, f"{end}_parent", "size")
+            parents = nodes.drop("is_settled").toDF(end, f"{end}_parent", "size")
             links = join_counted(links, parents, [end], other).drop("size")
         moved = "if(high_parent = low, high, high_parent)"
         links = links.selectExpr(
             f"least(low_parent, {moved}) AS low", f"greatest(low_parent, {moved}) AS high"
         )
+        links = store_compactly(links.where("low < high").distinct())

@@ -28,7 +28,7 @@ from tillwise.llm.arrays import (
 )
 from tillwise.llm.batches import Columns, add_columns, identified_texts, slices_of
 from tillwise.llm.linking import Comparison, components, link_within
-from tillwise.llm.steps import join_counted, store, stored_job
+from tillwise.llm.steps import join_counted, possibly_among, store, stored_job
 from tillwise.llm.texts import Texts, Words
 
 THRESHOLD = Fraction(80, 100)
@@ -91,7 +91,7 @@ def _component_ids(texts: DataFrame, threshold: Fraction, block_documents: int)
         promising.groupBy("id")
         .agg(F.collect_set("centre").alias("groups"))
         .join(classes.select("id", "n_shingles", "signature"), "id")
-        .join(texts.withColumnRenamed("doc_id", "id"), "id")
+        .join(possibly_among(texts.withColumnRenamed("doc_id", "id"), promising, "id"), "id")
         .dropDuplicates(["id"])
     )
     weight = (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT).alias("weight")

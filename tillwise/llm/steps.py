@@ -13,6 +13,7 @@ from tillwise.sources.scratch import new_folder, scratch_scope
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS_PER_TASK = 4
 _MIN_ROWS_PER_SALT = 64
+_BITMAP_WORDS = 1 << 20
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -31,6 +32,11 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_compactly(rows: DataFrame) -> DataFrame:
+    """As `store`, in one file per core: for steps whose every task gives only a few narrow rows."""
+    return store(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def stored_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame store its result and remove the tables it made on the way."""
 
@@ -61,6 +67,30 @@ def join_counted(
     return salted.drop("_salts").join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is wanted, and a few others, without a shuffle: a filter before a join.
+
+    The keys are hashed into a bitmap of fixed size. If they are very many, it only filters less.
+    """
+    return rows.join(*_bitmap(wanted, key), "left_semi")
+
+
+def join_to_few(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join in which wide rows are shuffled only if they are `possibly_among` the lookup."""
+    bitmap, is_set = _bitmap(lookup, key)
+    joined = rows.join(bitmap, is_set, "left_semi").join(lookup, key, "left")
+    return joined.unionByName(rows.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
+def _bitmap(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The bitmap of some whole-number keys, and the join condition that a row's bit is set."""
+    number = F.col(key).cast("long")
+    word, place = F.pmod(F.xxhash64(number), _BITMAP_WORDS), F.pmod(F.hash(number), 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return F.broadcast(bitmap), (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], place) == 1)
+
+
 def uniform_draw(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but is the same whenever a task is retried."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
