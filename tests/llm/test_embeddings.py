@@ -57,6 +57,22 @@ def test_crowds_and_copies_split_over_tiles_count_each_link_once(spark, as_on_a_
     assert list(found.kept) == list(found.vec_id == found.component_id)
 
 
+def test_a_crowd_of_a_third_of_all_rows_is_not_compared_with_itself(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    others = unit_length(random.standard_normal((2000, 64))).astype(float)
+    cosines = np.append(random.uniform(0.98, 1, 1000), [0.9, 0.91, 0.95])
+    vectors = random.permutation(np.vstack([others, turned(random, others[[0] * 1003], cosines)]))
+    listed, unite = spark.sparkContext.accumulator(0), embeddings._unite
+
+    def counting_unite(lowest, ones, others):
+        listed.add(len(ones))
+        unite(lowest, ones, others)
+
+    monkeypatch.setattr(embeddings, "_unite", counting_unite)
+    assert list(search(spark, vectors).n_links) == true_links(vectors).sum(axis=1).tolist()
+    assert 0 < listed.value <= 3 * 1004
+
+
 def test_table_lookups_are_off_by_no_more_than_the_stored_error():
     vectors = unit_length(np.random.default_rng(3).standard_normal((600, 16)))
     quantiser = Quantiser.fit(vectors, len(vectors), 0.9, 0.99)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import from_lists, matrix_from_lists, matrix_to_lists
 from tillwise.llm.batches import Batches, Columns, add_columns, map_batches, whole_groups
+from tillwise.llm.crowds import NO_CROWD, Crowds
 from tillwise.llm.linking import components
 from tillwise.llm.quantiser import SUBSPACE_WIDTH, Quantiser, unit_length
-from tillwise.llm.steps import join_counted, store, stored_job, uniform_draw
+from tillwise.llm.steps import join_counted, store, store_compactly, stored_job, uniform_draw
 
 THRESHOLD = 0.9
 RECALL = 0.995
@@ -38,12 +39,15 @@ def near_duplicates(
     Two rows are linked only if the cosine of their `embedding`s, in double precision, is
     `threshold` or more. The share `recall` of the pairs right at the threshold is found, and more
     of the closer ones. The index is fitted on a sample of at most `sample_values` components, and
-    holds every row. Tasks compare blocks of about `block_values` components.
+    holds every row. Tasks compare blocks of about `block_values` components. Equal vectors are
+    searched once, and the links within a tight crowd are counted without comparing its pairs.
 
     A vector that is null, zero or has a null or non-finite component links with nothing. A shorter
     one is filled up with zeros. Rows that share an id and vector count once. A row without an id
     is kept, with no links and a null component.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     found = _links(rows, threshold, recall, sample_values, block_values)
     return (
@@ -76,12 +80,15 @@ def _links(
 
     width = ceil(longest / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
     sample = _sample(classes, population, max(1, sample_values // width))
-    quantiser = Quantiser.fit(unit_length(_as_matrix(sample, width)), population, threshold, recall)
-    coded = "probed array<int>, codes array<tinyint>, error float"
-    index = store(add_columns(classes, coded, partial(_encode, quantiser), "embedding"))
+    sample = unit_length(_as_matrix(sample, width))
+    crowds = Crowds.find(sample, threshold)
+    quantiser = Quantiser.fit(crowds.thin_out(sample), population, threshold, recall)
+    coded = "crowd int, probed array<int>, codes array<tinyint>, error float"
+    index = store(add_columns(classes, coded, partial(_encode, quantiser, crowds), "embedding"))
     tiles = _tiles(index, max(1, block_values // width))
     search = partial(_search_tiles, quantiser, threshold)
-    found = store(map_batches(tiles, "id long, lowest long, partners long", search))
+    found = store_compactly(map_batches(tiles, "id long, lowest long, partners long", search))
+    found = found.unionByName(_links_within_crowds(index))
 
     labels = (
         classes.drop("embedding")
@@ -105,25 +112,42 @@ def _sample(classes: DataFrame, population: int, count: int) -> pa.Array:
     return likely.select("embedding").toArrow()["embedding"].combine_chunks()
 
 
+def _links_within_crowds(index: DataFrame) -> DataFrame:
+    crowded = index.where(F.col("crowd") != NO_CROWD)
+    totals = crowded.groupBy("crowd").agg(F.min("id").alias("lowest"), F.sum("size").alias("total"))
+    with_totals = crowded.join(F.broadcast(totals), "crowd")
+    return with_totals.selectExpr("id", "lowest", "total - size AS partners")
+
+
 def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
-    """Each block of a list's members together with each block of the vectors that probe it."""
+    """Each block of a list's members together with each block of the vectors that probe it.
+
+    A crowd has blocks of its own, which are not paired with each other.
+    """
     visits = index.select("*", F.posexplode("probed").alias("choice", "list"))
     is_member = F.col("choice") == 0
-    # One row per list, and the bounded sample limits the lists.
-    blocks = visits.groupBy("list").agg(
+    blocks = visits.groupBy("list", "crowd").agg(
         F.ceil(F.count_if(is_member) / block_rows).cast("int").alias("rows"),
         F.ceil(F.count("*") / block_rows).cast("int").alias("columns"),
     )
-    visits = visits.join(F.broadcast(store(blocks.where("rows > 0"))), "list")
+    # The sample bounds the lists and `MAX_CROWDS` the crowds, and so the size of this plan.
+    plan = store_compactly(
+        blocks.selectExpr("list", "crowd AS member_crowd", "rows")
+        .join(blocks.selectExpr("list", "crowd AS query_crowd", "columns"), "list")
+        .where(f"rows > 0 AND (member_crowd != query_crowd OR member_crowd = {NO_CROWD})")
+    )
 
     def place(side: DataFrame, across: str, row: Column, column: Column) -> DataFrame:
-        copies = side.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-        tile = F.xxhash64("list", row, column).alias("tile")
+        planned = side.join(F.broadcast(plan), [key for key in plan.columns if key in side.columns])
+        copies = planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+        tile = F.xxhash64("list", "member_crowd", "query_crowd", row, column).alias("tile")
         return copies.select(tile, "list", "id", "size", "embedding", "probed", "codes", "error")
 
     draw, copy = F.hash("id"), F.col("copy")
-    members = place(visits.where(is_member), "columns", F.pmod(draw, "rows"), copy)
-    queries = place(visits, "rows", copy, F.pmod(draw, "columns"))
+    members = visits.where(is_member).withColumnRenamed("crowd", "member_crowd")
+    members = place(members, "columns", F.pmod(draw, "rows"), copy)
+    queries = visits.withColumnRenamed("crowd", "query_crowd")
+    queries = place(queries, "rows", copy, F.pmod(draw, "columns"))
     queries = queries.drop("codes", "error").withColumn("probed", F.slice("probed", 1, 1))
     both = members.unionByName(queries, allowMissingColumns=True)
     return both.repartition("tile").sortWithinPartitions("tile", "id")
@@ -137,10 +161,15 @@ def _as_matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _encode(quantiser: Quantiser, embedding: pa.Array) -> Columns:
+def _encode(quantiser: Quantiser, crowds: Crowds, embedding: pa.Array) -> Columns:
     vectors = unit_length(_as_matrix(embedding, quantiser.centres.shape[1]))
     probed, codes, errors = quantiser.encode(vectors)
-    return {"probed": matrix_to_lists(probed), "codes": matrix_to_lists(codes), "error": errors}
+    return {
+        "crowd": crowds.of(vectors),
+        "probed": matrix_to_lists(probed),
+        "codes": matrix_to_lists(codes),
+        "error": errors,
+    }
 
 
 def _search_tiles(quantiser: Quantiser, threshold: float, batches: Batches) -> Iterator[Columns]:
