@@ -6,14 +6,10 @@ miss. Each hit, and the block it found, is extended to the left and right in eve
 full window; where both sides extend alike, the windows are chained into maximal exact repeats.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,32 +21,17 @@ from tillwise.llm.arrays import (
     owners,
     rolling_hashes,
     row_totals,
-    run_bounds,
     window_starts,
 )
-from tillwise.llm.batches import (
-    Batches,
-    Columns,
-    add_columns,
-    identified_texts,
-    map_batches,
-    text_column,
-    text_slices,
-)
-from tillwise.llm.steps import join_counted, store, stored_job
+from tillwise.llm.batches import Columns, add_columns, identified_texts, text_column
+from tillwise.llm.probing import Entries, probe
+from tillwise.llm.steps import join_to_few, store, stored_job
 from tillwise.llm.texts import Texts, Words
 from tillwise.session import shuffle_tasks
 
 WIDTH = 13
-# A task indexes the blocks of at most so much text, about 1.5 million of them.
-TEXT_BYTES_PER_BUCKET = 64 << 20
-_CHUNK_BYTES = 8 << 20
-# A hash that several documents of one chunk have more often than this is taken as a hit unasked.
-_MAX_PROBES_PER_HASH = 8
-
-_ENTRY = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", "<i4")])
-_BLOCKS, _PROBES, _HITS = range(3)
-_WINDOW_KEY = ["hash", "check"]
+# A task indexes the blocks, or the repeated windows, of at most so much text.
+TEXT_BYTES_PER_BUCKET = 32 << 20
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -58,14 +39,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     Words are split at ASCII white space and compared unchanged. Adds `n_words`, `n_removed`, the
     `kept_text` with its own spacing, and the `repeats`: `start` and `length` in words, with the
-    `source_id` and `source_start` of the earliest occurrence. Repetition within one document stays,
+    `source_id` and `source_start` of an earlier occurrence. Repetition within one document stays,
     as does a text of under `width` words; a null text gives empty results. Rows that share an id
     are one document and do not repeat each other; a row without an id stays whole.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
     repeats = _repeats(identified_texts(docs), width)
-    marked = docs.drop("repeats").join(repeats, "doc_id", "left")
+    marked = join_to_few(docs.drop("repeats"), repeats, "doc_id")
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
     schema = "n_words long, n_removed long, kept_text string"
     return add_columns(marked, schema, _cut, text_column(), "repeats")
@@ -75,18 +56,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 def _repeats(texts: DataFrame, width: int) -> DataFrame:
     """The list of maximal repeats of each document that has any."""
     block = (width + 1) // 2
-    schema = "doc_id long, place int, hash long, check int, is_reference boolean"
-    with_hits = texts.join(_hits(texts, block), "doc_id")
-    windows = store(map_batches(with_hits, schema, partial(_extend, width, block)))
-
-    reference = F.when(F.col("is_reference"), F.col("doc_id"))
-    sources = windows.groupBy(_WINDOW_KEY).agg(
-        F.min(reference).alias("source_id"),
-        F.min_by("place", reference).alias("source_place"),
-        (F.max("doc_id") > F.min(reference)).alias("is_repeated"),
-        F.count("*").alias("size"),
-    )
-    sources = store(sources.where("is_repeated").drop("is_repeated"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(shuffle_tasks(texts.sparkSession), ceil(size / TEXT_BYTES_PER_BUCKET))
+    hits = probe(texts, partial(_rolling_blocks, block, buckets), buckets, list_references=True)
+    places = F.sort_array(F.collect_set("place")).alias("hits")
+    hits = store(hits.repartition("doc_id").groupBy("doc_id").agg(places))
+    matches = probe(texts.join(hits, "doc_id"), partial(_extensions, width, block), buckets)
+
     along_source = Window.partitionBy("doc_id").orderBy("source_id", "shift", "place")
     start, length = F.min("place"), F.max("place") - F.min("place") + width
     repeat = F.struct(
@@ -96,9 +72,7 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
         (start + F.col("shift")).alias("source_start"),
     )
     return (
-        join_counted(windows, sources, _WINDOW_KEY, "doc_id")
-        .where("source_id < doc_id")
-        .selectExpr("doc_id", "place", "source_id", "source_place - place AS shift")
+        matches.selectExpr("doc_id", "place", "source_id", "source_place - place AS shift")
         .withColumn("chain", F.col("place") - F.dense_rank().over(along_source))
         .groupBy("doc_id", "source_id", "shift", "chain")
         .agg(repeat.alias("repeat"))
@@ -107,132 +81,39 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _hits(texts: DataFrame, block: int) -> DataFrame:
-    """Per document, the places of its probes that hit an earlier block and of its blocks so hit.
+def _rolling_blocks(block: int, buckets: int, batch: pa.RecordBatch) -> Entries:
+    """A hash of the `block` words at every place; those of the fixed blocks are the references.
 
-    There is a probe for every word of the corpus, so they travel in compressed parcels of about six
-    bytes each, with hashes cut short. A false hit costs only the work of extending it.
+    The hashes are cut to 32 bits per bucket, as a false hit costs only the work of extending it.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_tasks(texts.sparkSession), ceil(size / TEXT_BYTES_PER_BUCKET))
-    schema = "bucket int, kind int, count int, entries binary"
-    parcels = map_batches(texts, schema, partial(_send_parcels, block, buckets))
-    in_buckets = parcels.repartitionById(buckets, "bucket").sortWithinPartitions("kind")
-    hits = map_batches(in_buckets, "doc_id long, place int", _probe).repartition("doc_id")
-    return store(hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("hits")))
-
-
-def _send_parcels(block: int, buckets: int, batches: Batches) -> Iterator[Columns]:
-    """Deal each chunk's blocks and probes to buckets, a bounded number for any one hash."""
-    spare_bits = np.uint64(32 - buckets.bit_length())
-    for chunk in text_slices(batches, _CHUNK_BYTES):
-        entries = np.concatenate([_rolling_entries(part, block) for part in text_slices([chunk])])
-        entries["hash"] = entries["hash"] >> spare_bits << spare_bits
-        entries = entries.take(np.argsort(entries["hash"]))
-        runs, ids = run_bounds(entries["hash"]), entries["doc_id"].copy()
-        firsts, counts = runs[:-1], np.diff(runs)
-        is_block = entries["place"] % block == 0
-        block_ids = np.where(is_block, ids, np.iinfo(np.int64).max)
-        is_earliest = ids == np.repeat(np.minimum.reduceat(block_ids, firsts), counts)
-        latest = np.maximum.reduceat(ids, firsts)
-        common = (counts > _MAX_PROBES_PER_HASH) & (np.minimum.reduceat(ids, firsts) < latest)
-        is_common = np.repeat(common, counts)
-        # The latest probe of a common hash still goes out, to mark the block that it hits.
-        for kind, chosen in (
-            (_BLOCKS, is_block & is_earliest),
-            (_PROBES, ~is_common | (ids == np.repeat(latest, counts))),
-            (_HITS, is_common),
-        ):
-            if chosen.any():
-                yield _parcels(kind, entries.compress(chosen), buckets)
-
-
-def _rolling_entries(batch: pa.RecordBatch, block: int) -> np.ndarray:
     words = Words.of(Texts.of(batch["text"]))
     starts, rows = window_starts(words.bounds, block)
-    entries = np.empty(len(starts), _ENTRY)
-    entries["hash"] = rolling_hashes(words.hashes(), block)[starts]
-    entries["doc_id"] = batch["doc_id"].to_numpy()[rows]
-    entries["place"] = starts - words.bounds[rows]
-    return entries
-
-
-def _parcels(kind: int, entries: np.ndarray, buckets: int) -> Columns:
-    """Entries in order of hash, as one row per bucket. Equal bytes of all entries lie together."""
-    targets = (entries["hash"] >> np.uint64(32)).astype(np.int64) * buckets >> 32
-    runs = run_bounds(targets)
-    table = entries.view(np.uint8).reshape(len(entries), _ENTRY.itemsize)
-    packed = [pa.compress(table[a:b].T.tobytes(), "zstd", asbytes=True) for a, b in pairwise(runs)]
-    return {
-        "bucket": targets[runs[:-1]],
-        "kind": np.full(len(packed), kind),
-        "count": np.diff(runs),
-        "entries": pa.array(packed),
-    }
+    places, spare_bits = starts - words.bounds[rows], np.uint64(32 - buckets.bit_length())
+    return Entries(
+        hash=rolling_hashes(words.hashes(), block)[starts] >> spare_bits << spare_bits,
+        check=np.zeros(len(starts), np.uint32),
+        doc_id=batch["doc_id"].to_numpy()[rows],
+        place=places,
+        is_reference=places // block * block == places,
+    )
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for kind, count, packed in zip(batch["kind"], batch["count"], batch["entries"]):
-            data = pa.decompress(packed.as_buffer(), count.as_py() * _ENTRY.itemsize, "zstd")
-            planes = np.frombuffer(data, np.uint8).reshape(_ENTRY.itemsize, -1)
-            yield kind.as_py(), np.frombuffer(planes.T.tobytes(), _ENTRY)
-
-
-class _BlockIndex:
-    """The blocks of one bucket, which remembers those that a later document has hit."""
-
-    def __init__(self, parcels: Iterable[np.ndarray]):
-        # A last block that no document follows spares the search a check of its bounds.
-        end = np.array([(np.iinfo(np.uint64).max, np.iinfo(np.int64).max, 0)], _ENTRY)
-        blocks = np.concatenate([*parcels, end])
-        self._blocks = blocks.take(np.argsort(blocks["hash"]))
-        self._runs = run_bounds(self._blocks["hash"])
-        self._hashes = self._blocks["hash"][self._runs[:-1]]
-        self._earliest = np.minimum.reduceat(self._blocks["doc_id"], self._runs[:-1])
-        self._was_hit = np.zeros(len(self._hashes), bool)
-
-    def hitting(self, probes: np.ndarray) -> np.ndarray:
-        slots = np.searchsorted(self._hashes, probes["hash"])
-        hits = (self._hashes[slots] == probes["hash"]) & (self._earliest[slots] < probes["doc_id"])
-        self._was_hit[slots[hits]] = True
-        return probes.compress(hits)
-
-    def hit_blocks(self) -> np.ndarray:
-        return self._blocks.compress(self._was_hit[owners(self._runs)])
-
-
-def _probe(batches: Batches) -> Iterator[np.ndarray]:
-    index = _BlockIndex([])
-    for kind, of_kind in groupby(_unpack(batches), itemgetter(0)):
-        parcels = map(itemgetter(1), of_kind)
-        if kind == _BLOCKS:
-            index = _BlockIndex(parcels)
-        else:
-            yield from map(index.hitting, parcels) if kind == _PROBES else parcels
-    yield index.hit_blocks()
-
-
-def _extend(width: int, block: int, batches: Batches) -> Iterator[Columns]:
-    """The 96-bit hash of every window around a hit; those around a block can serve as sources."""
-    for batch in text_slices(batches):
-        words, (places, bounds) = Words.of(Texts.of(batch["text"])), from_lists(batch["hits"])
-        hashes, places, hit_rows = words.hashes(), places.to_numpy(), owners(bounds)
-        hits = np.minimum(words.bounds[hit_rows] + places, len(hashes) - 1)
-        reach, on_block = np.maximum(hits - (width - block), 0), places % block == 0
-
-        starts, rows = window_starts(words.bounds, width)
-        near = covered(reach, hits + 1, len(hashes))[starts]
-        starts, rows = starts[near], rows[near]
-        keys = rolling_hashes(hashes, width)[starts].view(np.int64)
-        around_block = covered(reach[on_block], hits[on_block] + 1, len(hashes))[starts]
-        yield {
-            "doc_id": batch["doc_id"].take(rows),
-            "place": starts - words.bounds[rows],
-            "hash": keys,
-            "check": rolling_hashes(hashes, width, MIX_A)[starts].astype(np.int32),
-            "is_reference": around_block & ~pd.Index(keys + rows).duplicated(),
-        }
+def _extensions(width: int, block: int, batch: pa.RecordBatch) -> Entries:
+    """A 96-bit hash of every window around a hit; those around fixed blocks are the references."""
+    words, (places, bounds) = Words.of(Texts.of(batch["text"])), from_lists(batch["hits"])
+    hashes, places = words.hashes(), places.to_numpy()
+    hits = np.minimum(words.bounds[owners(bounds)] + places, len(hashes) - 1)
+    reach, on_block = np.maximum(hits - (width - block), 0), places % block == 0
+    starts, rows = window_starts(words.bounds, width)
+    near = covered(reach, hits + 1, len(hashes))[starts]
+    starts, rows = starts[near], rows[near]
+    return Entries(
+        hash=rolling_hashes(hashes, width)[starts],
+        check=rolling_hashes(hashes, width, MIX_A)[starts],
+        doc_id=batch["doc_id"].to_numpy()[rows],
+        place=starts - words.bounds[rows],
+        is_reference=covered(reach[on_block], hits[on_block] + 1, len(hashes))[starts],
+    )
 
 
 def _cut(text: pa.Array, repeats: pa.Array) -> Columns:

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tillwise.llm.arrays import bounds_of, ranges, row_totals
+from tillwise.llm.arrays import bounds_of, ranges, row_totals, scramble
 
 WHITESPACE = b" \t\n\v\f\r"
+_SHORT_TEXT = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,18 @@ class Texts:
         return self.to_arrow().to_numpy(zero_copy_only=False).tolist()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each text."""
-        return np.fromiter(map(xxh3_64_intdigest, self.to_list()), np.uint64, len(self))
+        """A 64-bit hash of each text. The short ones are hashed together, eight bytes at a time."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
+        rows, starts, left = np.arange(len(self)), self.bounds[:-1], self.lengths
+        hashes = scramble(left)
+        for _ in range(_SHORT_TEXT // 8):
+            some_bytes = eight_from[starts] & _LOW_BYTES[np.minimum(left, 8)]
+            hashes[rows] = scramble(hashes[rows] ^ some_bytes)
+            longer = np.flatnonzero(left > 8)
+            rows, starts, left = rows[longer], starts[longer] + 8, left[longer] - 8
+        hashes[rows] = np.fromiter(map(xxh3_64_intdigest, self.take(rows).to_list()), np.uint64)
+        return hashes
 
 
 @dataclass(frozen=True)
@@ -111,5 +123,4 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        vocabulary, entries = self.spellings.distinct()
-        return vocabulary.hashes()[entries]
+        return self.spellings.hashes()
