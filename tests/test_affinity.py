@@ -107,7 +107,7 @@ def test_long_chains_form_one_family_each(spark):
     assert rows_of(found) == sorted((p, min(c)) for c in chains for p in c if p != min(c))
 
 
-@pytest.mark.parametrize("block_axes", [64, 12])
+@pytest.mark.parametrize("block_axes", [projection.BLOCK_AXES, 12])
 def test_factor_scores_equal_a_dense_decomposition(odd, odd_dir, monkeypatch, block_axes):
     monkeypatch.setattr(projection, "BLOCK_AXES", block_axes)
     baskets = dense.basket_matrix(odd_dir)

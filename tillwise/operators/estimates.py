@@ -79,10 +79,11 @@ def spend_quantiles(
     )
 
 
-def top_pairs(purchases: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+def top_pairs(purchases: DataFrame, catalogue: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """The `k` strongest bought-together pairs, with a `weight_estimate` that has no error.
 
     Tasks hand on only the sums of their tiles, so the exact weights cost less than drawing a
     sample of customers that would be safe beside a dominant account.
     """
-    return strongest_pairs(purchases, k).withColumnRenamed("times_together", "weight_estimate")
+    strongest = strongest_pairs(purchases, catalogue, k)
+    return strongest.withColumnRenamed("times_together", "weight_estimate")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import salted_join
-from tillwise.operators.sparse import check_model_size, gather_entries
+from tillwise.operators.sparse import check_model_size, gather_entries, model_limit
 from tillwise.sources.scratch import materialize
 
 
@@ -57,8 +57,9 @@ class Scaler:
 
     @classmethod
     def from_table(cls, scaler: DataFrame) -> "Scaler":
-        """Gather a scaler table whose size the caller has checked."""
-        table = scaler.toArrow().sort_by("product_id")
+        """Gather a scaler table, unless it has more products than a model may."""
+        table = scaler.limit(model_limit() + 1).toArrow().sort_by("product_id")
+        check_model_size(len(table), "even a part of the scaler")
         products = pd.Index(table["product_id"].to_numpy())
         return cls(products, table["mean"].to_numpy(), table["deviation"].to_numpy())
 
@@ -96,7 +97,6 @@ def vector_cells(vectors: DataFrame, *kept: str) -> DataFrame:
 
 def customer_features(cells: DataFrame) -> Features:
     """Turn the customer by product matrix into features. Spend is deliberately not among them."""
-    check_model_size(cells.select("product_id").distinct().count(), "the scaler")
     vectors = materialize(buyer_vectors(cells))
     buyers = vectors.count()
     return Features(vectors, buyers, Scaler.from_table(fit_scaler(vector_cells(vectors), buyers)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillwise.operators.purchases import CELL, product_frequency
+from tillwise.operators.purchases import CELL, in_catalogue, product_frequency
 from tillwise.operators.ranking import top_k
 from tillwise.operators.sparse import SparseRows, gather_entries
 from tillwise.session import shuffle_tasks
@@ -26,13 +26,17 @@ TILE_PRODUCTS = 2048
 
 
 def pair_sums(
-    cells: DataFrame, value: Column, name: str, settled: Column | None = None
+    cells: DataFrame,
+    value: Column,
+    name: str,
+    settled: Column | None = None,
+    most_products: int | None = None,
 ) -> DataFrame:
     """For `product_a < product_b`, the sum over customers of one's value times the other's.
 
     `cells` has one row per customer, product and value of `settled`. Two settled cells are not
     multiplied, as that was counted before. Pairs that sum to 0 are left out. Whole values give
-    exact whole sums. The products are counted first, so `cells` should be a stored table.
+    exact whole sums. Without `most_products` the products are counted, so store `cells` first.
 
     Beyond `TILE_PRODUCTS`, the products are hashed into blocks, baskets are cut by block, and each
     pair of blocks is a tile of its own, so neither a row nor a task grows with the catalogue.
@@ -42,7 +46,9 @@ def pair_sums(
     kind = "bigint" if isinstance(cells.schema["value"].dataType, IntegralType) else "double"
     value = F.col("value").cast(kind)
     schema = f"product_a bigint, product_b bigint, partial {kind}"
-    blocks = ceil(cells.select("product_id").distinct().count() / TILE_PRODUCTS)
+    if most_products is None:
+        most_products = cells.select("product_id").distinct().count()
+    blocks = ceil(most_products / TILE_PRODUCTS)
     if blocks <= 1:
         baskets = gather_entries(cells, value, extra=["settled"]).drop("customer_id")
         partials = baskets.mapInArrow(_multiply_tile, schema)
@@ -66,9 +72,11 @@ def pair_weight_changes(before: DataFrame, increments: DataFrame) -> DataFrame:
     return pair_sums(old.unionByName(new), F.col("times_bought"), "times_together", F.col("old"))
 
 
-def strongest_pairs(purchases: DataFrame, k: int) -> DataFrame:
-    """The `k` pairs with the highest `times_together`, with their `rank`."""
-    return top_k(co_purchase_pairs(purchases), [F.desc("times_together"), *PAIR], k)
+def strongest_pairs(purchases: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """The `k` pairs of catalogue products with the highest `times_together`, with their `rank`."""
+    cells = product_frequency(in_catalogue(purchases.select(CELL), catalogue))
+    pairs = pair_sums(cells, F.col("times_bought"), "times_together", None, catalogue.count())
+    return top_k(pairs, [F.desc("times_together"), *PAIR], k)
 
 
 def shared_baskets(baskets: DataFrame) -> DataFrame:

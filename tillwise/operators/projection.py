@@ -17,7 +17,7 @@ from tillwise.operators.sparse import (
 )
 
 # Wider blocks take fewer passes over the buyers. The search restarts once it holds so many blocks.
-BLOCK_AXES = 64
+BLOCK_AXES = 32
 _BASIS_BLOCKS = 6
 _NOISE = 1e-9
 

@@ -68,7 +68,7 @@ def top_product_pairs(
     purchases: DataFrame, catalogue: DataFrame, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """The `k` pairs of catalogue products most often bought by one customer, with their names."""
-    pairs = strongest_pairs(in_catalogue(purchases, catalogue), k)
+    pairs = strongest_pairs(purchases, catalogue, k)
     named = attach_to_both(pairs, catalogue.withColumnRenamed("product_name", "name"), "name")
     return named.select("rank", "product_a", "product_b", "name_a", "name_b", "times_together")
 

@@ -1,9 +1,10 @@
 """The nightly load: from the three operational tables to the eight warehouse tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from tillwise.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-_FROM_SOURCES = {"customers", "products", "enriched_purchases"}
-
 # The measure whose sum reconciles each table with its sources.
 _CONTROL_MEASURES = {
     "customers": "int(city IS NOT NULL)",
@@ -46,36 +45,64 @@ class BuildSummary:
 
 def derive_tables(
     sources: Sources, names: Sequence[str] = WAREHOUSE_TABLES
-) -> dict[str, DataFrame]:
-    """The named warehouse tables, which together read the purchases only twice.
+) -> Mapping[str, DataFrame]:
+    """The named warehouse tables, which together read the purchases at most twice.
 
     One scan enriches the lines. The other stores their sums per customer and product, null ids
     included, and the five aggregated tables follow from those.
     """
-    customers, catalogue, purchases = sources
-    sums = purchases.groupBy(CELL).agg(
-        F.count("*").alias("times_bought"),
-        F.avg("quantity").alias("mean_quantity"),
-        F.sum(line_total()).alias("spend"),
-    )
-    if len(set(names) - _FROM_SOURCES) > 1:
-        sums = materialize(sums)
-    cells = sums.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-    by_customer = sums.where("customer_id IS NOT NULL").groupBy("customer_id")
-    by_product = sums.where("product_id IS NOT NULL").groupBy("product_id")
-    lines = F.sum("times_bought").alias("purchase_count")
-    derivations = {
-        "customers": lambda: customers,
-        "products": lambda: catalogue,
-        # Sorted files let a lookup of one customer skip nearly all pages, at no cost in shuffling.
-        "enriched_purchases": lambda: enrich(purchases, catalogue).sortWithinPartitions(CELL[0]),
-        "interactions": lambda: cells.select(*CELL, "mean_quantity").dropna(),
-        "customer_spend": lambda: by_customer.agg(sum_of_amounts("spend").alias("total_spend")),
-        "customer_purchase_count": lambda: by_customer.agg(lines),
-        "customer_top_products": lambda: favourite_products(cells.select(*CELL, "times_bought")),
-        "product_popularity": lambda: attach_product_details(by_product.agg(lines), catalogue),
-    }
-    return {name: derivations[name]() for name in names}
+    return _DerivedTables(sources, names)
+
+
+class _DerivedTables(Mapping):
+    """Each table is planned when it is asked for, so the two scans can run side by side."""
+
+    def __init__(self, sources: Sources, names: Sequence[str]):
+        self._sources, self._names, self._summing = sources, names, Lock()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        customers, catalogue, purchases = self._sources
+        lines = F.sum("times_bought").alias("purchase_count")
+        match name if name in self._names else None:
+            case "customers":
+                return customers
+            case "products":
+                return catalogue
+            case "enriched_purchases":
+                # Sorted files let a lookup of one customer skip nearly all pages.
+                return enrich(purchases, catalogue).sortWithinPartitions("customer_id")
+            case "interactions":
+                return self._sums_with(*CELL, "mean_quantity").select(*CELL, "mean_quantity")
+            case "customer_spend":
+                spend = sum_of_amounts("spend").alias("total_spend")
+                return self._sums_with("customer_id").groupBy("customer_id").agg(spend)
+            case "customer_purchase_count":
+                return self._sums_with("customer_id").groupBy("customer_id").agg(lines)
+            case "customer_top_products":
+                return favourite_products(self._sums_with(*CELL).select(*CELL, "times_bought"))
+            case "product_popularity":
+                sold = self._sums_with("product_id").groupBy("product_id").agg(lines)
+                return attach_product_details(sold, catalogue)
+        raise KeyError(name)
+
+    def _sums_with(self, *filled: str) -> DataFrame:
+        with self._summing:
+            return self._sums.dropna(subset=filled)
+
+    @cached_property
+    def _sums(self) -> DataFrame:
+        sums = self._sources.purchases.groupBy(CELL).agg(
+            F.count("*").alias("times_bought"),
+            F.avg("quantity").alias("mean_quantity"),
+            F.sum(line_total()).alias("spend"),
+        )
+        return materialize(sums) if len(set(self) - {"customers", "products"}) > 2 else sums
 
 
 def build_warehouse(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import estimates
-from tillwise.operators.purchases import customer_totals, in_catalogue
+from tillwise.operators.purchases import customer_totals
 from tillwise.queries.common import shaped
 from tillwise.sources.shop import Shop
 
@@ -37,6 +37,6 @@ def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred strongest bought-together pairs of catalogue products, with their weights."""
     shop = Shop(spark, data_dir)
     return shaped(
-        estimates.top_pairs(in_catalogue(shop.purchases, shop.catalogue)),
+        estimates.top_pairs(shop.purchases, shop.catalogue),
         "rank int, product_a bigint, product_b bigint, weight_estimate bigint",
     )

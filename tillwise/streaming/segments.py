@@ -8,7 +8,6 @@ from tillwise.operators.features import Scaler, customer_features
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search
 from tillwise.operators.purchases import CELL
 from tillwise.operators.segment_model import SegmentModel
-from tillwise.operators.sparse import check_model_size
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import KeyedTable, StoredTable, TallyTable, sum_by_key
 from tillwise.sources.versions import VersionedFolder
@@ -73,8 +72,7 @@ class LearningSegments(BatchwiseJob):
 
     def _model_of(self, histogram: DataFrame) -> SegmentModel:
         members = F.sum(F.when(F.col("product_id").isNull(), F.col("holders")))
-        buyers, products = histogram.agg(members, F.count_distinct("product_id")).first()
-        check_model_size(products, "the scaler")
+        (buyers,) = histogram.agg(members).first()
         sizes = histogram.where("product_id IS NULL").selectExpr("segment", "holders AS size")
         bins = histogram.where("product_id IS NOT NULL")
 
