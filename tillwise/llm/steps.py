@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from functools import wraps
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +56,28 @@ def join_counted(
 ) -> DataFrame:
     """Inner or left join to a stored table whose `size` says how many facts have each key.
 
-    A key with more than a small share of the facts is salted by their `spread_by` column. At most
-    a few keys per task can have such a share, which bounds the one table that is broadcast.
+    A key with more than a small share of the facts is salted by their `spread_by` column.
     """
-    total = lookup.agg(F.sum("size")).first()[0] or 0
-    shares = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
-    salts = F.ceil(F.col("size") / max(_MIN_ROWS_PER_SALT, ceil(total / shares)))
-    hot = lookup.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
-    salted = facts.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
+    salts = _salts(lookup, keys)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A key's number of salts, rounded up to a power of two so that a few set tests give it.
+
+    At most a few keys per task can be hot, which bounds the hashes that are gathered.
+    """
+    total = lookup.agg(F.sum("size")).first()[0] or 0
+    shares = _SALTS_PER_TASK * shuffle_tasks(lookup.sparkSession)
+    needed = F.col("size") / max(_MIN_ROWS_PER_SALT, ceil(total / shares))
+    key, power = F.xxhash64(*keys), F.ceil(F.log2(needed))
+    tiers = lookup.where(needed > 1).select(power, key).collect()
+    salts = F.lit(1)
+    for exponent, hot in groupby(sorted(tiers), itemgetter(0)):
+        salts = F.when(key.isin([row[1] for row in hot]), 2**exponent).otherwise(salts)
+    return salts
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
