@@ -1,7 +1,9 @@
 """Token ids from a `tokenizers` file, with every different word encoded only once per task."""
 
 import json
+import re
 import string
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION = string.punctuation.encode()
 # Beyond ASCII, the UTF-8 form of white space begins with C2, E1, E2 or E3.
 _STARTS_NO_SPACE = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# The pattern leaves these words whole, and of their bytes the vocabulary respells only the blank.
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]+")
+_BLANK_SIGN = "Ġ"
 
 
 class Encoder:
@@ -51,7 +56,14 @@ class Encoder:
         bounds = encoded.bounds[np.searchsorted(cuts, texts.bounds)]
         return encoded.data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, new_words: list[bytes]) -> None:
+        merge, words = self._tokenizer.model.tokenize, []
+        for word in new_words:
+            if self._splits_words and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(word.decode().replace(" ", _BLANK_SIGN))]
+                self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                words.append(word)
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(
@@ -88,4 +100,5 @@ def _splits_by_pattern(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token[option] for token in settings["added_tokens"] for option in looks_around)
+        and not any(re.fullmatch(" ?[A-Za-z]*", one["content"]) for one in settings["added_tokens"])
     )
