@@ -15,6 +15,7 @@ from tillwise.llm.arrays import bounds_of, run_bounds
 
 # Working arrays are some tens of times larger than the slice of text they describe.
 SLICE_SIZE = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -65,6 +66,7 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Batches], Iterable[Columns]]
 ) -> DataFrame:
     """Turn each partition into any number of rows; `compute` yields their columns by name."""
+    _limit_batches(rows)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -86,6 +88,7 @@ def add_columns(
     The first input, a text or list, decides how long the slices are. No other column of `rows`
     passes through Python.
     """
+    _limit_batches(rows)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -106,5 +109,11 @@ def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    """Keep Arrow batches small unless the session says otherwise: each is held several times."""
+    if not rows.sparkSession.conf.get(_BATCH_SETTING, None):
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in fields.names}).cast(fields)

@@ -65,6 +65,13 @@ def _send(
 ) -> Iterator[Columns]:
     for chunk in text_slices(batches, _CHUNK_BYTES):
         entries = _in_order_of_hash(_joined(list(map(entries_of, text_slices([chunk])))))
+        numbers = np.flatnonzero(entries.is_reference)
+        references = entries.take(numbers)
+        runs = run_bounds(references.hash, references.check)
+        first_ids = np.minimum.reduceat(references.doc_id, runs[:-1])[owners(runs)]
+        kinds = np.full(len(entries.hash), _PROBES, np.int8)
+        kinds[numbers[references.doc_id == first_ids]] = _REFERENCES
+
         runs = run_bounds(entries.hash, entries.check)
         long_runs = np.flatnonzero(np.diff(runs) > _COMMON)
         numbers = ranges(runs[long_runs], runs[long_runs + 1] - runs[long_runs])
@@ -76,18 +83,14 @@ def _send(
         sources = _earliest(common, runs).take(owners(runs))
         latest = np.maximum.reduceat(common.doc_id, runs[:-1])[owners(runs)]
         is_settled = (sources.doc_id < common.doc_id) & (common.doc_id < latest)
-        goes_on = np.ones(len(entries.hash), bool)
-        goes_on[numbers[is_settled]] = False
+        is_settled &= kinds[numbers] == _PROBES
+        kinds[numbers[is_settled]] = _MATCHES
         common, sources = common.take(is_settled), sources.take(is_settled)
         matches = common.doc_id, common.place, sources.doc_id, sources.place
 
-        probes = entries.take(goes_on)
-        references = entries.take(np.flatnonzero(entries.is_reference))
-        runs = run_bounds(references.hash, references.check)
-        first_ids = np.minimum.reduceat(references.doc_id, runs[:-1])[owners(runs)]
-        references = references.take(references.doc_id == first_ids)
-        yield _pack(_REFERENCES, references.hash, references, buckets)
-        yield _pack(_PROBES, probes.hash, probes, buckets)
+        for kind in (_REFERENCES, _PROBES):
+            chosen = entries.take(np.flatnonzero(kinds == kind))
+            yield _pack(kind, chosen.hash, chosen, buckets)
         anywhere = np.repeat(scramble(common.doc_id[:1]), len(common.doc_id))
         yield _pack(_MATCHES, anywhere, matches, buckets)
 
@@ -97,9 +100,11 @@ def _receive(list_references: bool, batches: Batches) -> Iterator[Columns]:
     for kind, of_kind in groupby(_unpack(batches), itemgetter(0)):
         parcels = map(itemgetter(1), of_kind)
         if kind == _REFERENCES:
+            # The references travel once, and then probe their own index like any other entry.
+            parcels = list(parcels)
             index = _Index([Entries(*parcel) for parcel in parcels])
         for parcel in parcels:
-            matches = index.match(Entries(*parcel)) if kind == _PROBES else parcel
+            matches = parcel if kind == _MATCHES else index.match(Entries(*parcel))
             yield dict(zip(_MATCH_TYPES, matches))
     if list_references:
         hit = index.hit_references()
