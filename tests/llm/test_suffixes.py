@@ -59,15 +59,13 @@ def test_first_occurrences(phrases, width):
 @given(REPETITIVE, st.integers(1, 5))
 @settings(deadline=None)
 def test_every_window_is_in_one_phrase_and_equal_ones_share_their_anchor(phrases, choices):
-    texts, anchors, contents, starts = texts_of(phrases), {}, {}, []
+    texts, anchors, starts = texts_of(phrases), {}, []
     data = texts.data.tobytes()
-    for cut in suffixes.cut_phrases(texts, 7, choices):
-        for _, first, count, anchor, content, _ in zip(*cut):
-            phrase = data[first : first + count + 6]
-            assert contents.setdefault((content, count), phrase) == phrase
-            for start in range(first, first + count):
-                starts.append(start)
-                assert anchors.setdefault(data[start : start + 7], anchor) == anchor
+    for _, first, count, anchor, periodic in zip(*suffixes.cut_phrases(texts, 7, choices)):
+        windows = {data[start : start + 7] for start in range(first, first + count)}
+        starts += range(first, first + count)
+        assert count <= choices and (periodic or len(windows) == count)
+        assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
     assert starts == [s for a, b in zip(texts.bounds, texts.bounds[1:]) for s in range(a, b - 6)]
 
 

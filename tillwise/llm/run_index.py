@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tillwise.llm.arrays import bounds_of, run_bounds
+from tillwise.llm.arrays import bounds_of, ranges, run_bounds
 from tillwise.llm.texts import Texts
 
 # Two ranks and a place share one 64-bit sort key.
@@ -18,9 +18,9 @@ MAX_SYMBOLS = (1 << _PLACE_BITS) - 256
 
 
 class RunIndex:
-    """The index of some phrases, each closed by a terminator of its own that sorts before all bytes.
+    """The index of some phrases, each closed by its own terminator, which sorts before all bytes.
 
-    Its size follows the number of runs: neither the text nor the suffix array is kept.
+    It holds a few numbers per run and a bit per row, but neither the text nor the suffix array.
     """
 
     def __init__(self, phrases: Texts):
@@ -32,9 +32,13 @@ class RunIndex:
         first_samples, last_samples = suffixes[runs[:-1]], suffixes[runs[1:] - 1]
 
         # One step backwards in the text maps the runs, in order of their symbol, onto all rows.
-        by_symbol = _sort_places(transform[runs[:-1]])[1]
+        by_symbol = _sort_places(transform[runs[:-1]], np.arange(len(runs) - 1))[1]
         self._lengths = phrases.lengths
         self._run_starts = runs[:-1]
+        starts_run = np.zeros(len(symbols) // 64 * 64 + 64, bool)
+        starts_run[self._run_starts] = True
+        self._start_bits = np.packbits(starts_run, bitorder="little").view("<u8")
+        self._runs_before = bounds_of(np.bitwise_count(self._start_bits).astype(np.int64))
         self._targets = np.empty(len(by_symbol), np.int64)
         self._targets[by_symbol] = bounds_of(np.diff(runs)[by_symbol])[:-1]
         # So the first row of a run lands right below the last row of the run before it.
@@ -60,12 +64,17 @@ class RunIndex:
         for length in range(1, self._lengths.max(initial=0) + 1):
             going = self._lengths[phrases] >= length
             phrases, rows, matches = phrases[going], rows[going], matches[going]
-            runs = np.searchsorted(self._run_starts, rows, "right") - 1
+            runs = self._runs_of(rows)
             depths = rows - self._run_starts[runs]
             matches = np.where(depths > 0, matches + 1, self._restarts[runs])
             rows = self._targets[runs] + depths
             yield length, phrases, rows, matches
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        words, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        begun_in_word = np.bitwise_count(self._start_bits[words] << later_bits)
+        return self._runs_before[words] + begun_in_word - 1
+
 
 def first_occurrences(phrases: Texts, width: int) -> np.ndarray:
     """The places in `phrases.data` where a string of `width` bytes starts for the first time.
@@ -81,39 +90,57 @@ def first_occurrences(phrases: Texts, width: int) -> np.ndarray:
     if not steps:
         return np.zeros(0, np.int64)
     rows, places, is_long = map(np.concatenate, zip(*steps))
-    order = _sort_places(rows)[1]
+    order = _sort_places(rows, np.arange(len(rows)))[1]
     return np.sort(np.minimum.reduceat(places[order], np.flatnonzero(~is_long[order])))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The places of all suffixes in sorted order, by prefix doubling. The last symbol is unique."""
+    """The places of all suffixes in sorted order. The last symbol must be unique.
+
+    Suffixes are sorted by a prefix that doubles with each pass; those no longer tied drop out.
+    """
     if len(symbols) > MAX_SYMBOLS:
         raise ValueError(f"a shard may have {MAX_SYMBOLS} symbols, not {len(symbols)}")
-    ranks, span = symbols, 1
-    while True:
-        pairs = ranks << _PLACE_BITS
-        pairs[:-span] |= ranks[span:]
-        pairs, order = _sort_places(pairs)
-        sorted_ranks = bounds_of(pairs[1:] != pairs[:-1])
-        if sorted_ranks[-1] == len(symbols) - 1:
-            return order
-        ranks = np.empty_like(ranks)
-        ranks[order] = sorted_ranks
-        span *= 2
-
-
-def _sort_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, span, _ = _packed_prefixes(symbols, 2 * _PLACE_BITS)
+    suffixes, ranks = np.empty((2, len(symbols)), np.int64)
+    places = rows = np.arange(len(symbols))
+    while len(places):
+        keys, places = _sort_places(keys, places)
+        groups = run_bounds(keys)
+        sizes = np.diff(groups)
+        suffixes[rows], ranks[places] = places, rows[groups[:-1]].repeat(sizes)
+        tied = ranges(groups[:-1][sizes > 1], sizes[sizes > 1])
+        places, rows = places[tied], rows[tied]
+        keys, span = ranks[places] << _PLACE_BITS | ranks[places + span], 2 * span
+    return suffixes
+
+
+def _sort_places(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and their places. Sorting both in one word is far faster than `argsort`."""
-    packed = keys << _PLACE_BITS | np.arange(len(keys))
+    packed = keys << _PLACE_BITS | places
     packed.sort()
     return packed >> _PLACE_BITS, packed & ((1 << _PLACE_BITS) - 1)
 
 
+def _packed_prefixes(symbols: np.ndarray, bits: int) -> tuple[np.ndarray, int, int]:
+    """The start of each suffix as a number of `bits` bits, with its symbols' count and size."""
+    symbol_bits = max(8, int(symbols.max()).bit_length())
+    prefixes, span = symbols.copy(), bits // symbol_bits
+    for offset in range(1, span):
+        prefixes <<= symbol_bits
+        prefixes[:-offset] |= symbols[offset:]
+    return prefixes, span, symbol_bits
+
+
 def _common_lengths(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For how many symbols the suffixes at each pair of places agree."""
-    lengths, pairs, length = np.zeros(len(left), np.int64), np.arange(len(left)), 0
+    prefixes, span, symbol_bits = _packed_prefixes(symbols, 63)
+    differences, lengths = prefixes[left] ^ prefixes[right], np.zeros(len(left), np.int64)
+    pairs, length = np.flatnonzero(differences == 0), 0
     while len(pairs):
-        equal = np.flatnonzero(symbols[left] == symbols[right])
-        pairs, left, right, length = pairs[equal], left[equal] + 1, right[equal] + 1, length + 1
-        lengths[pairs] = length
+        lengths[pairs] = length = length + span
+        found = prefixes[left[pairs] + length] ^ prefixes[right[pairs] + length]
+        differences[pairs], pairs = found, pairs[found == 0]
+    for differing in range(1, span):
+        lengths += differences < 1 << differing * symbol_bits
     return lengths

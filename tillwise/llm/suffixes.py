@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
-    covered,
+    MIX_A,
+    MIX_B,
+    bounds_of,
     from_lists,
     owners,
     ranges,
-    rolling_hashes,
     run_bounds,
     scramble,
     to_lists,
@@ -37,7 +38,7 @@ from tillwise.llm.batches import (
     whole_groups,
 )
 from tillwise.llm.run_index import first_occurrences
-from tillwise.llm.steps import join_counted, store, stored_job
+from tillwise.llm.steps import join_counted, possibly_among, store, stored_job
 from tillwise.llm.texts import Texts
 
 WIDTH = 100
@@ -45,7 +46,7 @@ MAX_WIDTH = 10_000
 SHARD_BYTES = 1 << 18
 # How many substrings of a window compete to be its anchor; a phrase has at most so many windows.
 _CHOICES = 64
-_SECTION_BYTES = 1 << 16
+_SECTION_BYTES = 1 << 15
 
 _PLACES = "doc_id long, start int, windows int"
 _CUT = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
@@ -58,11 +59,12 @@ class Phrases(NamedTuple):
     starts: np.ndarray
     windows: np.ndarray
     anchors: np.ndarray
-    contents: np.ndarray
     periodic: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Cut out each byte within a string of `width` bytes that also starts earlier in the corpus.
 
     Earlier means under a lower `doc_id`, or before it in the same text; no string crosses from one
@@ -74,7 +76,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD
     if not 2 <= width <= MAX_WIDTH:
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}")
     edges = _repeated_windows(identified_texts(docs), width, shard_bytes)
-    marked = docs.drop("removed_spans").join(edges.toDF("doc_id", "removed_spans"), "doc_id", "left")
+    # Under the name of the column that replaces them, the edges clash with none of the caller's.
+    edges = edges.withColumnRenamed("edges", "removed_spans")
+    marked = docs.drop("removed_spans").join(edges, "doc_id", "left")
     return add_columns(marked, _CUT, partial(_cut, width), text_column(), "removed_spans")
 
 
@@ -86,7 +90,8 @@ def _repeated_windows(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     firsts = _first_windows(_dictionary(texts, suspects, width), width, choices, shard_bytes)
 
     def steps(places: DataFrame, name: str) -> DataFrame:
-        return places.selectExpr("doc_id", f"stack(2, start, 1, start + windows, -1) (edge, {name})")
+        both_ends = f"stack(2, start, 1, start + windows, -1) AS (edge, {name})"
+        return places.selectExpr("doc_id", both_ends)
 
     so_far = Window.partitionBy("doc_id").orderBy("edge")
     is_repeated = (F.sum("suspect").over(so_far) > 0) & (F.sum("first").over(so_far) == 0)
@@ -111,23 +116,28 @@ def _shared_phrases(texts: DataFrame, width: int, choices: int) -> DataFrame:
 
     def parse(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            ids, some = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
-            for phrases in cut_phrases(some, width, choices):
-                yield {
-                    "doc_id": ids[phrases.rows],
-                    "start": phrases.starts - some.bounds[phrases.rows],
-                    "windows": phrases.windows,
-                    "anchor": phrases.anchors,
-                    "content": phrases.contents,
-                    "periodic": phrases.periodic,
-                }
-
-    # Parsing twice is cheaper than storing every phrase of the corpus.
-    parsed = map_batches(texts, f"{_PLACES}, anchor long, content long, periodic boolean", parse)
-    sizes = parsed.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("size"))
-    return join_counted(parsed, store(sizes.where("size > 1")), ["anchor"], "doc_id").drop(
-        "periodic", "size"
-    )
+            some = Texts.of(batch["text"])
+            phrases = cut_phrases(some, width, choices)
+            lengths, possible = phrases.windows + width - 1, range(width, width + choices)
+            yield {
+                "doc_id": batch["doc_id"].take(phrases.rows),
+                "start": phrases.starts - some.bounds[phrases.rows],
+                "windows": phrases.windows,
+                "anchor": phrases.anchors,
+                "content": _hash_stretches(some.data, phrases.starts, lengths, possible),
+            }
+
+    def list_anchors(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            phrases = cut_phrases(Texts.of(batch["text"]), width, choices)
+            yield {"anchor": phrases.anchors, "times": phrases.periodic + 1}
+
+    anchors = map_batches(texts.select("text"), "anchor long, times byte", list_anchors)
+    shared = store(anchors.groupBy("anchor").agg(F.sum("times").alias("size")).where("size > 1"))
+    # Parsing again is cheaper than storing every phrase of the corpus.
+    parsed = map_batches(texts, f"{_PLACES}, anchor long, content long", parse)
+    likely = possibly_among(parsed, shared, "anchor")
+    return join_counted(likely, shared, ["anchor"], "doc_id").drop("size")
 
 
 def _dictionary(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
@@ -205,77 +215,95 @@ def _search_shards(batches: Batches, width: int, choices: int, per_shard: int) -
         }
         survivors = texts.excerpts(starts[again], windows[again] + width - 1)
         shifts = (starts + shifts[rows])[again] - survivors.bounds[:-1]
-        for phrases in cut_phrases(survivors, width, choices):
-            yield {
-                "doc_id": ids[rows[again]][phrases.rows],
-                "start": phrases.starts + shifts[phrases.rows],
-                "windows": phrases.windows,
-                "anchor": phrases.anchors,
-                "text": survivors.excerpts(phrases.starts, phrases.windows + width - 1).to_arrow(),
-            }
-
-
-def cut_phrases(texts: Texts, width: int, choices: int) -> Iterator[Phrases]:
-    """Put every window of the texts into exactly one phrase, a small section at a time."""
-    anchor_bytes = width - choices + 1
-    limits = np.concatenate([texts.bounds, texts.bounds - width + 1])
-    for begin in range(0, len(texts.data) - width + 1, _SECTION_BYTES):
-        section = texts.data[begin : begin + _SECTION_BYTES + width - 1]
-        hashes = rolling_hashes(section, anchor_bytes)
-        chosen = _places_of_minima(hashes, choices)
-        anchors = hashes[chosen]
-        inner_limits = limits[(limits > begin) & (limits < begin + len(anchors))] - begin
-        runs = np.union1d(run_bounds(anchors), inner_limits)
-        parts = -(-np.diff(runs) // choices)
-        starts = np.repeat(runs[:-1], parts) + ranges(0, parts) * choices
-        windows = np.diff(starts, append=len(anchors))
-        rows = np.searchsorted(texts.bounds, begin + starts, "right") - 1
-        fits = begin + starts + width <= texts.bounds[rows + 1]
-        rows, starts, windows = rows[fits], starts[fits], windows[fits]
-
-        last_hashed = starts + windows + choices - 2
-        contents = hashes[last_hashed]
-        for offset in range(0, 2 * choices - 2, anchor_bytes):
-            contents = scramble(contents) + hashes[np.minimum(starts + offset, last_hashed)]
-        yield Phrases(
-            rows,
-            begin + starts,
-            windows,
-            anchors[starts].view(np.int64),
-            contents.view(np.int64),
-            periodic=chosen[starts] != chosen[starts + windows - 1],
-        )
+        phrases = cut_phrases(survivors, width, choices)
+        yield {
+            "doc_id": ids[rows[again]][phrases.rows],
+            "start": phrases.starts + shifts[phrases.rows],
+            "windows": phrases.windows,
+            "anchor": phrases.anchors,
+            "text": survivors.excerpts(phrases.starts, phrases.windows + width - 1).to_arrow(),
+        }
 
 
-def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` consecutive hashes, the first place with the lowest upper half."""
-    lower_half = np.uint64(2**32 - 1)
-    lowest = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64)
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        span += step
-    return (lowest & lower_half).view(np.int64)
+def cut_phrases(texts: Texts, width: int, choices: int) -> Phrases:
+    """Put every window of the texts into exactly one phrase."""
+    size, all_windows = width - choices + 1, max(len(texts.data) - width + 1, 0)
+    moves, chosen = _anchor_places(texts.data, size, choices)
+    anchors = _hash_stretches(texts.data, chosen, size, range(size, size + 1))
+    limits = np.concatenate([texts.bounds, texts.bounds - width + 1]).clip(0, all_windows)
+    runs = np.sort(np.concatenate([moves[run_bounds(anchors)[:-1]], limits]))
+    parts = -(-np.diff(runs) // choices)
+    starts = np.repeat(runs[:-1], parts) + ranges(0, parts) * choices
+    windows = np.diff(starts, append=all_windows)
+    rows = owners(np.searchsorted(starts, texts.bounds))
+    fits = starts + width <= texts.bounds[rows + 1]
+    rows, starts, windows = rows[fits], starts[fits], windows[fits]
+    first, last = (np.searchsorted(moves, ends) - 1 for ends in (starts + 1, starts + windows))
+    return Phrases(rows, starts, windows, anchors[first], periodic=first != last)
+
+
+def _anchor_places(data: np.ndarray, size: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose anchor is not that of the window before, and where their anchors start.
+
+    A substring competes with a hash of its two ends; the first of equal ones wins. The work goes in
+    sections that fit the processor's cache.
+    """
+    eights, last_eight = _eight_bytes_from(data, size), max(size - 8, 0)
+    places, lower_half = np.arange(_SECTION_BYTES + choices, dtype=np.uint64), np.uint64(2**32 - 1)
+    moves, chosen = [places[:0].view(np.int64)], [places[:0].view(np.int64)]
+    for begin in range(0, len(data) - size - choices + 2, _SECTION_BYTES):
+        end = min(begin + _SECTION_BYTES + choices - 1, len(data) - size + 1)
+        lowest = eights[begin:end] * MIX_A + eights[begin + last_eight : end + last_eight] * MIX_B
+        lowest, span = lowest & ~lower_half | places[: end - begin], 1
+        while span < choices:
+            step = min(span, choices - span)
+            lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
+        changes = run_bounds(lowest)[:-1]
+        moves.append(begin + changes)
+        chosen.append(begin + (lowest[changes] & lower_half).view(np.int64))
+    moves, chosen = np.concatenate(moves), np.concatenate(chosen)
+    firsts = run_bounds(chosen)[:-1]
+    return moves[firsts], chosen[firsts]
+
+
+def _hash_stretches(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, possible: range
+) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes; their `lengths` are among the `possible` ones."""
+    step = min(8, possible.start)
+    eights, last_starts = _eight_bytes_from(data, step), starts + lengths - step
+    hashes = scramble(last_starts - starts)
+    for offset in range(0, possible[-1], step):
+        hashes = (hashes ^ eights[np.minimum(starts + offset, last_starts)]) * MIX_A
+        hashes = (hashes ^ hashes >> 32) * MIX_B
+    return scramble(hashes).view(np.int64)
+
+
+def _eight_bytes_from(data: np.ndarray, most: int) -> np.ndarray:
+    """The next eight bytes at every place as one number, or only the first `most` of them."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    return eights if most >= 8 else eights & np.uint64(256**most - 1)
 
 
 def _cut(width: int, text: pa.Array, edges: pa.Array) -> Columns:
     texts, (edges, bounds) = Texts.of(text), from_lists(edges)
     rows, edges = owners(bounds // 2), edges.to_numpy().astype(np.int64)
-    starts, ends = edges[::2], edges[1::2] + width - 1
+    starts, ends = np.minimum([edges[::2], edges[1::2] + width - 1], texts.lengths[rows])
     is_apart = np.ones(len(rows) + 1, bool)
     is_apart[1:-1] = (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1])
     rows, starts, ends = rows[is_apart[:-1]], starts[is_apart[:-1]], ends[is_apart[1:]]
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+
+    def without(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        cuts = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), texts.bounds[-1:]])
+        between = Texts(texts.data, cuts).take(np.arange(0, len(cuts), 2))
+        return Texts(between.data, texts.bounds - bounds_of(ends - starts)[bounds]).to_arrow()
 
     starts, ends = starts + texts.bounds[rows], ends + texts.bounds[rows]
-    kept_bytes = texts.keep(~covered(starts, ends, len(texts.data)))
+    columns = {"removed_spans": to_lists(spans, bounds), "kept_bytes": without(starts, ends)}
     is_within_character = np.append(texts.continues_character(), False)
     for _ in range(3):
         starts = starts + (is_within_character[starts] & (starts < ends))
         ends = ends - (is_within_character[ends] & (starts < ends))
-    return {
-        "removed_spans": to_lists(spans, np.searchsorted(rows, np.arange(len(texts) + 1))),
-        "kept_bytes": kept_bytes.to_arrow(),
-        "kept_text": texts.keep(~covered(starts, ends, len(texts.data))).to_arrow(),
-    }
+    return columns | {"kept_text": without(starts, ends)}
