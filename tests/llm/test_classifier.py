@@ -45,6 +45,22 @@ def test_a_clean_corpus_loses_nothing(spark):
     assert classifier.classify(docs).where("kept").count() == 200
 
 
+def test_an_abusive_passage_is_toxic_but_stray_words_are_not(spark):
+    draw = random.Random(4)
+
+    # The abuse is made up for the test.
+    def around(insults: list[str], gap: int) -> str:
+        return " ".join(f"{corpora.prose(draw, gap)} {insult}" for insult in [*insults, ""])
+
+    abusive = [around(["idiot", "Scum!", "moron", "loser"], 30) for _ in range(30)]
+    abusive += [around(["stupid worthless pathetic disgusting idiot"], 1500) for _ in range(3)]
+    harmless = [corpora.prose(draw, 150) for _ in range(200)]
+    harmless += [around(["trash"], 40) for _ in range(10)]
+    harmless += [around(["trash", "clown"], 1000) for _ in range(5)]
+    docs = corpora.frame(spark, enumerate(abusive + harmless))
+    assert corpora.by_id(classifier.classify(docs).where("toxic")).keys() == {*range(len(abusive))}
+
+
 def test_odd_rows_score_alike_however_they_are_partitioned(spark):
     draw = random.Random(3)
     clean = [corpora.prose(draw, count) for count in (*range(50, 90), 170_000)]

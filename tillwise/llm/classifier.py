@@ -2,7 +2,8 @@
 
 Overlapping heuristics vote on every document. Expectation-maximisation over the counted votes
 estimates how accurate each heuristic is, and its posterior labels train a linear scorer on hashed
-features. The same is done for two faults: junk and abuse.
+features. The same is done for two faults: junk and abuse. The heuristics for abuse read a list of
+insults, which `lexicon.telling_words` can extend to further languages.
 """
 
 from collections.abc import Iterator, Sequence
@@ -30,6 +31,7 @@ from tillwise.llm.weak_labels import (
     ABUSE_LABELLERS,
     INSULTS,
     JUNK_LABELLERS,
+    Labeller,
     LabelModel,
     Profile,
     logistic,
@@ -46,6 +48,9 @@ LEVELS = (0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9, 1
 _SHARD_BYTES = 8 << 20
 _STEPS, _STEP_SIZE, _PENALTY = 120, 0.1, 1e-4
 
+# The row, slot and value of each feature that some texts have.
+Features = Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -58,10 +63,9 @@ class QualityModel:
     def score(self, text: pa.Array) -> Columns:
         """The columns that `classify` adds."""
         profile = Profile.of(text, self.insults)
-        rows, slots, values = _features(profile)
         junk, abuse = (
             logistic(np.bincount(rows, weights[slots] * values, len(text)))
-            for weights in self.weights
+            for weights, (rows, slots, values) in zip(self.weights, _features(profile))
         )
         has_words = profile.signals["words"] > 0
         junk, abuse = np.where(has_words, junk, 1.0), np.where(has_words, abuse, 0.0)
@@ -124,38 +128,44 @@ def _count_votes(texts: DataFrame, insults: Sequence[str]) -> tuple[np.ndarray,
     return votes, np.array([row["count"] for row in tally])
 
 
-def _features(profile: Profile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, slot and value of each word's share of its text, and of each level a signal reaches."""
-    names = [f"{signal} reaches {level}" for signal in profile.signals for level in LEVELS]
-    reached = np.hstack([values[:, None] >= LEVELS for values in profile.signals.values()])
-    rows, levels = np.nonzero(reached)
-    hashes = [
-        Texts.of(pa.array(names)).hashes()[levels],
-        profile.bare_words.hashes()[profile.word_entries],
-    ]
+def _features(profile: Profile) -> list[Features]:
+    """For each fault: every word's share of its text, and the levels that its own signals reach.
+
+    With the other fault's signals too, a scorer could learn that junk is never abusive.
+    """
     shares = profile.word_counts / profile.signals["words"][profile.word_rows]
-    return (
-        np.concatenate([rows, profile.word_rows]),
-        (np.concatenate(hashes) % SLOTS).astype(np.int64),
-        np.concatenate([np.ones(len(rows)), shares]),
-    )
+    words = profile.word_rows, _slots(profile.bare_words)[profile.word_entries], shares
+    return [_joined([_levels_reached(profile, labellers), words]) for labellers in FAULTS]
+
+
+def _levels_reached(profile: Profile, labellers: Sequence[Labeller]) -> Features:
+    signals = ["words", *(labeller.signal for labeller in labellers)]
+    names = [f"{signal} reaches {level}" for signal in signals for level in LEVELS]
+    reached = np.hstack([profile.signals[signal][:, None] >= LEVELS for signal in signals])
+    rows, levels = np.nonzero(reached)
+    return rows, _slots(Texts.of(pa.array(names)))[levels], np.ones(len(rows))
+
+
+def _slots(names: Texts) -> np.ndarray:
+    return (names.hashes() % SLOTS).astype(np.int64)
+
+
+def _joined(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(arrays) for arrays in zip(*parts)]
 
 
 def _train_shard(
     label_models: Sequence[LabelModel], insults: Sequence[str], batches: Batches
 ) -> Iterator[Columns]:
-    features, labels, seen = [], [], 0
+    examples, seen = [[] for _ in FAULTS], 0
     for batch in text_slices(batches):
         profile = Profile.of(batch["text"], insults)
-        rows, slots, values = _features(profile)
-        features.append((rows + seen, slots, values))
-        labels.append(
-            [model.posterior(votes_of(own, profile)) for model, own in zip(label_models, FAULTS)]
-        )
+        for fault, (rows, slots, values) in enumerate(_features(profile)):
+            chances = label_models[fault].posterior(votes_of(FAULTS[fault], profile))
+            examples[fault].append((rows + seen, slots, values, chances))
         seen += len(batch)
     if seen:
-        examples = [np.concatenate(part) for part in zip(*features)]
-        weights = np.concatenate([_regress(*examples, chances) for chances in np.hstack(labels)])
+        weights = np.concatenate([_regress(*_joined(own)) for own in examples])
         yield {"cell": np.flatnonzero(weights), "weight": weights[weights != 0]}
 
 

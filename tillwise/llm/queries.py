@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tillwise.llm import (
     chat,
     classifier,
     embeddings,
+    lexicon,
     licenses,
     minhash,
     packing,
@@ -18,6 +20,7 @@ from tillwise.llm import (
     suffixes,
 )
 from tillwise.llm.batches import text_column
+from tillwise.llm.weak_labels import INSULTS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +28,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def known_insults(docs: DataFrame, folder: str) -> list[str]:
+    """The built-in insults, and those that the folder's `labels`, if it has any, show in `docs`."""
+    try:
+        labels = read_table(docs.sparkSession, folder, "labels")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return INSULTS
+    return sorted({*INSULTS, *lexicon.telling_words(docs, labels)})
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, and whether it passes the rules of its language and source."""
     return rules.apply_rules(read_table(spark, sf_dir, "documents")).select(
@@ -41,8 +55,9 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and toxicity, learnt from the corpus without any labels."""
-    scored = classifier.classify(read_table(spark, sf_dir, "documents"))
+    """Every document's quality score and toxicity, learnt from the votes of heuristics."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = classifier.classify(docs, classifier.fit(docs, insults=known_insults(docs, sf_dir)))
     return scored.select("doc_id", "score", "toxicity", "low_quality", "toxic", "kept")
 
 

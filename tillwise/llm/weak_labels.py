@@ -22,6 +22,8 @@ INSULTS = """
     losers moron morons pathetic scum scumbag stupid trash worthless
 """.split()
 _PUNCTUATION = string.punctuation.encode()
+# Insults at most so many words apart belong to one passage.
+_PASSAGE_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ class Profile:
         """Measure texts. A word's bare form is in lower case and has no punctuation."""
         texts = Texts.of(text)
         words = Words.of(texts)
-        vocabulary, entries = words.spellings.distinct()
-        counts = count_signals(texts, words, entries)
-        pairs, times = np.unique(owners(words.bounds) << 32 | entries, return_counts=True)
+        vocabulary, in_order = words.spellings.distinct()
+        counts = count_signals(texts, words, in_order)
+        pairs, times = np.unique(owners(words.bounds) << 32 | in_order, return_counts=True)
         rows, entries = pairs >> 32, pairs & 0xFFFFFFFF
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         most_times = np.zeros(len(texts), np.int64)
@@ -52,7 +54,7 @@ class Profile:
         capitals = vocabulary.count(vocabulary.among(CAPITALS))
         is_odd = (marks > 1) | (capitals > 1) | (bare.lengths == 0)
         listed = pc.is_in(bare.to_arrow(), pa.array(insults, pa.large_binary()))
-        is_insult = listed.to_numpy(zero_copy_only=False)[entries]
+        is_insult = listed.to_numpy(zero_copy_only=False)
         n_words, n_chars = np.maximum(words.counts, 1), np.maximum(counts["word_chars"], 1)
         signals = {
             "words": words.counts,
@@ -65,13 +67,31 @@ class Profile:
             "monotony": 1 - np.log1p(np.diff(bounds)) / np.log1p(n_words),
             "repeated_words": counts["n_repeat_words"] / n_words,
             "duplicate_lines": counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
-            "insults": row_totals(is_insult * times, bounds),
-            "different_insults": row_totals(is_insult, bounds),
-            "insult_share": row_totals(is_insult * times, bounds) / n_words,
+            **_abuse_signals(words, is_insult[in_order], row_totals(is_insult[entries], bounds)),
         }
         return cls(signals, rows, entries, times, bare)
 
 
+def _abuse_signals(
+    words: Words, is_insult: np.ndarray, different: np.ndarray
+) -> dict[str, np.ndarray]:
+    """How many, how close, how dense and how varied each text's insults are.
+
+    Listed words have harmless uses too, and a long text gathers some by chance. So all signals but
+    the plain count ignore the first insult, and a few scattered ones leave them low.
+    """
+    places, n_words = np.flatnonzero(is_insult), np.maximum(words.counts, 1)
+    bounds = np.searchsorted(places, words.bounds)
+    counts, rows = np.diff(bounds), owners(bounds)
+    is_close = (np.diff(places) <= _PASSAGE_WORDS) & (np.diff(rows) == 0)
+    return {
+        "insults": counts,
+        "close_insults": np.bincount(rows[1:][is_close], minlength=len(counts)),
+        "insult_share": np.maximum(counts - 1, 0) / n_words,
+        "insult_variety": np.maximum(different - 1, 0) / np.sqrt(n_words),
+    }
+
+
 @dataclass(frozen=True)
 class Labeller:
     """Objects to texts whose signal lies outside a range, and abstains on too short ones."""
@@ -101,9 +121,9 @@ JUNK_LABELLERS = (
 )
 ABUSE_LABELLERS = (
     Labeller("insults", 0),
-    Labeller("insults", 1),
-    Labeller("different_insults", 1),
+    Labeller("close_insults", 0),
     Labeller("insult_share", 0.005),
+    Labeller("insult_variety", 0.05),
 )
 
 
