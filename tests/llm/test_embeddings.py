@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm import corpora
 from tests.llm.brute_force import lowest_reachable
 from tillwise.llm import embeddings, queries
-from tillwise.llm.quantiser import Quantiser, unit_length
+from tillwise.llm.quantiser import Probes, Quantiser, unit_length
 
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
@@ -41,7 +42,27 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     vectors *= random.uniform(0.1, 10, (len(vectors), 1))
     found, links = search(spark, vectors, sample_values=64 * 1000), true_links(vectors)
     assert (found.n_links <= links.sum(axis=1)).all()
-    assert found.n_links.sum() >= 0.98 * links.sum() > 2000
+    assert found.n_links.sum() == links.sum() > 2100
+
+
+def loose_group(random):
+    """A third of the rows at 0.96 to one centre: linked to each other, but too wide for a crowd."""
+    others = unit_length(random.standard_normal((13_334, 64))).astype(float)
+    return np.vstack([others, turned(random, others[[0] * 6666], np.full(6666, 0.96))])
+
+
+def anisotropic(random):
+    return random.standard_normal((6000, 64)) * 0.8 ** np.arange(64)
+
+
+@pytest.mark.parametrize("draw", [loose_group, anisotropic])
+def test_skewed_vectors_lose_no_link(spark, draw):
+    vectors = draw(np.random.default_rng(5))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.hstack([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.split(units, 20)])
+    found = search(spark, vectors).n_links
+    assert int(found.sum()) == int(links.sum())
+    assert found.tolist() == links.tolist()
 
 
 def test_crowds_and_copies_split_over_tiles_count_each_link_once(spark, as_on_a_cluster):
@@ -49,9 +70,9 @@ def test_crowds_and_copies_split_over_tiles_count_each_link_once(spark, as_on_a_
     others = unit_length(random.standard_normal((100, 10))).astype(float)
     crowd = turned(random, others[[0] * 200], random.uniform(0.85, 1, 200))
     vectors = random.permutation(np.vstack([others, crowd, crowd[[0] * 150], others[[5, 5]]]))
-    found, links = search(spark, vectors, recall=1, block_values=12 * 25), true_links(vectors)
+    found, links = search(spark, vectors, block_values=12 * 25), true_links(vectors)
     assert (found.n_links <= links.sum(axis=1)).all()
-    assert found.n_links.sum() >= 0.999 * links.sum()
+    assert found.n_links.sum() == links.sum()
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     assert list(found.component_id) == list(lowest.values())
     assert list(found.kept) == list(found.vec_id == found.component_id)
@@ -75,12 +96,29 @@ def test_a_crowd_of_a_third_of_all_rows_is_not_compared_with_itself(spark, monke
 
 def test_table_lookups_are_off_by_no_more_than_the_stored_error():
     vectors = unit_length(np.random.default_rng(3).standard_normal((600, 16)))
-    quantiser = Quantiser.fit(vectors, len(vectors), 0.9, 0.99)
-    probed, codes, errors = quantiser.encode(vectors)
-    members = probed[:, 0] == 0
+    quantiser = Quantiser.fit(vectors, len(vectors))
+    homes, codes, errors = quantiser.encode(vectors)
+    members = homes == 0
     off = quantiser.approximate_cosines(0, codes[members], vectors) - vectors[members] @ vectors.T
     assert (np.abs(off) <= errors[members, None] + 1e-5).all()
-    assert errors.mean() < 0.5 and 1 < quantiser.probes < len(quantiser.centres) / 2
+    assert errors.mean() < 0.5
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.9, 0.99])
+@pytest.mark.parametrize("width", [4, 16])
+def test_probes_reach_every_partner_and_skip_most_lists_of_clustered_vectors(threshold, width):
+    random = np.random.default_rng(6)
+    centres = unit_length(random.standard_normal((20, width))).astype(float)
+    around = centres[random.integers(20, size=2000)]
+    vectors = unit_length(turned(random, around, random.uniform(0.9, 1, 2000)))
+    quantiser = Quantiser.fit(vectors[:400], len(vectors))
+    homes, lists = quantiser.encode(vectors)[0], np.arange(len(quantiser.centres))
+    radii = np.full(len(lists), -1.0)
+    np.maximum.at(radii, homes, np.linalg.norm(vectors - quantiser.centres[homes], axis=1))
+    needed = Probes(quantiser.centres, radii, threshold).needed(vectors, homes, lists)
+    ones, others = np.nonzero((vectors @ vectors.T >= threshold) & (homes[:, None] <= homes))
+    assert needed[ones, homes[others]].all()
+    assert 1 < needed.sum(axis=1).mean() < len(lists) / 4
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):

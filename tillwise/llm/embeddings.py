@@ -9,18 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import from_lists, matrix_from_lists, matrix_to_lists
+from tillwise.llm.arrays import bounds_of, from_lists, matrix_from_lists, matrix_to_lists, to_lists
 from tillwise.llm.batches import Batches, Columns, add_columns, map_batches, whole_groups
 from tillwise.llm.crowds import NO_CROWD, Crowds
 from tillwise.llm.linking import components
-from tillwise.llm.quantiser import SUBSPACE_WIDTH, Quantiser, unit_length
+from tillwise.llm.quantiser import SUBSPACE_WIDTH, Probes, Quantiser, unit_length
 from tillwise.llm.steps import join_counted, store, store_compactly, stored_job, uniform_draw
 
 THRESHOLD = 0.9
-RECALL = 0.995
 SAMPLE_VALUES = 1 << 22
 BLOCK_VALUES = 1 << 19
 _QUERIES_AT_ONCE = 256
+_LISTS_AT_ONCE = 64
 # Allows for the rounding of the single-precision lookup tables.
 _SLACK = 1e-4
 
@@ -30,17 +30,17 @@ _VECTOR_KEY = ["hash", "check"]
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    recall: float = RECALL,
     sample_values: int = SAMPLE_VALUES,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Add `n_links`, `component_id` (the lowest `vec_id` reachable by links) and `kept`.
 
     Two rows are linked only if the cosine of their `embedding`s, in double precision, is
-    `threshold` or more. The share `recall` of the pairs right at the threshold is found, and more
-    of the closer ones. The index is fitted on a sample of at most `sample_values` components, and
-    holds every row. Tasks compare blocks of about `block_values` components. Equal vectors are
-    searched once, and the links within a tight crowd are counted without comparing its pairs.
+    `threshold` or more, and every such pair is found: a vector probes each list that can hold a
+    partner. Where the vectors form no clusters, that is nearly every list and the work is
+    quadratic. The index is fitted on a sample of at most `sample_values` components, and holds
+    every row. Tasks compare blocks of about `block_values` components. Equal vectors are searched
+    once, and the links within a tight crowd are counted without comparing its pairs.
 
     A vector that is null, zero or has a null or non-finite component links with nothing. A shorter
     one is filled up with zeros. Rows that share an id and vector count once. A row without an id
@@ -49,7 +49,7 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    found = _links(rows, threshold, recall, sample_values, block_values)
+    found = _links(rows, threshold, sample_values, block_values)
     return (
         vectors.drop("n_links", "component_id")
         .join(found, "vec_id", "left")
@@ -60,9 +60,7 @@ def near_duplicates(
 
 
 @stored_job
-def _links(
-    rows: DataFrame, threshold: float, recall: float, sample_values: int, block_values: int
-) -> DataFrame:
+def _links(rows: DataFrame, threshold: float, sample_values: int, block_values: int) -> DataFrame:
     """The result for usable vectors. Equal ones are searched once, as a class with a `size`."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
@@ -82,11 +80,15 @@ def _links(
     sample = _sample(classes, population, max(1, sample_values // width))
     sample = unit_length(_as_matrix(sample, width))
     crowds = Crowds.find(sample, threshold)
-    quantiser = Quantiser.fit(crowds.thin_out(sample), population, threshold, recall)
-    coded = "crowd int, probed array<int>, codes array<tinyint>, error float"
+    quantiser = Quantiser.fit(crowds.thin_out(sample), population)
+    coded = "crowd int, home int, distance float, codes array<tinyint>, error float"
     index = store(add_columns(classes, coded, partial(_encode, quantiser, crowds), "embedding"))
-    tiles = _tiles(index, max(1, block_values // width))
-    search = partial(_search_tiles, quantiser, threshold)
+    block_rows = max(1, block_values // width)
+    counts, radii = _measure_lists(index, len(quantiser.centres))
+    probes = Probes(quantiser.centres, radii, threshold)
+    route = partial(_route, probes, _shelves(counts, block_rows))
+    tiles = _tiles(add_columns(index, "probed array<int>", route, "embedding", "home"), block_rows)
+    search = partial(_search_tiles, quantiser, probes)
     found = store_compactly(map_batches(tiles, "id long, lowest long, partners long", search))
     found = found.unionByName(_links_within_crowds(index))
 
@@ -112,6 +114,28 @@ def _sample(classes: DataFrame, population: int, count: int) -> pa.Array:
     return likely.select("embedding").toArrow()["embedding"].combine_chunks()
 
 
+def _measure_lists(index: DataFrame, lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's number of members and its radius, over all rows. The sample bounds the lists."""
+    counts, radii = np.zeros(lists, np.int64), np.full(lists, -1.0)
+    for home, count, radius in index.groupBy("home").agg(F.count("*"), F.max("distance")).collect():
+        counts[home], radii[home] = count, radius
+    return counts, radii
+
+
+def _shelves(counts: np.ndarray, block_rows: int) -> np.ndarray:
+    """The first list of each shelf: a run of lists that fit one block together, or one long list.
+
+    A vector is sent to a shelf once, however many of its lists it probes.
+    """
+    firsts, filled = [0], 0
+    for number, count in enumerate(counts.tolist()):
+        if filled and filled + count > block_rows:
+            firsts.append(number)
+            filled = 0
+        filled += count
+    return np.array(firsts)
+
+
 def _links_within_crowds(index: DataFrame) -> DataFrame:
     crowded = index.where(F.col("crowd") != NO_CROWD)
     totals = crowded.groupBy("crowd").agg(F.min("id").alias("lowest"), F.sum("size").alias("total"))
@@ -120,36 +144,35 @@ def _links_within_crowds(index: DataFrame) -> DataFrame:
 
 
 def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
-    """Each block of a list's members together with each block of the vectors that probe it.
+    """Each block of a shelf's members together with each block of the vectors that probe it.
 
     A crowd has blocks of its own, which are not paired with each other.
     """
-    visits = index.select("*", F.posexplode("probed").alias("choice", "list"))
+    visits = index.select("*", F.posexplode("probed").alias("choice", "shelf"))
     is_member = F.col("choice") == 0
-    blocks = visits.groupBy("list", "crowd").agg(
+    blocks = visits.groupBy("shelf", "crowd").agg(
         F.ceil(F.count_if(is_member) / block_rows).cast("int").alias("rows"),
         F.ceil(F.count("*") / block_rows).cast("int").alias("columns"),
     )
-    # The sample bounds the lists and `MAX_CROWDS` the crowds, and so the size of this plan.
+    # The sample bounds the shelves and `MAX_CROWDS` the crowds, and so the size of this plan.
     plan = store_compactly(
-        blocks.selectExpr("list", "crowd AS member_crowd", "rows")
-        .join(blocks.selectExpr("list", "crowd AS query_crowd", "columns"), "list")
+        blocks.selectExpr("shelf", "crowd AS member_crowd", "rows")
+        .join(blocks.selectExpr("shelf", "crowd AS query_crowd", "columns"), "shelf")
         .where(f"rows > 0 AND (member_crowd != query_crowd OR member_crowd = {NO_CROWD})")
     )
 
     def place(side: DataFrame, across: str, row: Column, column: Column) -> DataFrame:
         planned = side.join(F.broadcast(plan), [key for key in plan.columns if key in side.columns])
         copies = planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-        tile = F.xxhash64("list", "member_crowd", "query_crowd", row, column).alias("tile")
-        return copies.select(tile, "list", "id", "size", "embedding", "probed", "codes", "error")
+        tile = F.xxhash64("shelf", "member_crowd", "query_crowd", row, column).alias("tile")
+        return copies.select(tile, "home", "id", "size", "embedding", "codes", "error")
 
     draw, copy = F.hash("id"), F.col("copy")
     members = visits.where(is_member).withColumnRenamed("crowd", "member_crowd")
     members = place(members, "columns", F.pmod(draw, "rows"), copy)
     queries = visits.withColumnRenamed("crowd", "query_crowd")
     queries = place(queries, "rows", copy, F.pmod(draw, "columns"))
-    queries = queries.drop("codes", "error").withColumn("probed", F.slice("probed", 1, 1))
-    both = members.unionByName(queries, allowMissingColumns=True)
+    both = members.unionByName(queries.drop("codes", "error"), allowMissingColumns=True)
     return both.repartition("tile").sortWithinPartitions("tile", "id")
 
 
@@ -163,22 +186,36 @@ def _as_matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _encode(quantiser: Quantiser, crowds: Crowds, embedding: pa.Array) -> Columns:
     vectors = unit_length(_as_matrix(embedding, quantiser.centres.shape[1]))
-    probed, codes, errors = quantiser.encode(vectors)
+    homes, codes, errors = quantiser.encode(vectors)
     return {
         "crowd": crowds.of(vectors),
-        "probed": matrix_to_lists(probed),
+        "home": homes,
+        "distance": np.linalg.norm(vectors - quantiser.centres[homes], axis=1),
         "codes": matrix_to_lists(codes),
         "error": errors,
     }
 
 
-def _search_tiles(quantiser: Quantiser, threshold: float, batches: Batches) -> Iterator[Columns]:
+def _route(probes: Probes, shelves: np.ndarray, embedding: pa.Array, home: pa.Array) -> Columns:
+    """The shelves that each vector probes, in rising order, which puts its own first."""
+    vectors, homes = _as_matrix(embedding, probes.centres.shape[1]), home.to_numpy()
+    lists, probed, counts = np.arange(len(probes.centres)), [], []
+    for start in range(0, len(vectors), _QUERIES_AT_ONCE):
+        rows = slice(start, start + _QUERIES_AT_ONCE)
+        needed = probes.needed(vectors[rows], homes[rows], lists)
+        visited = np.logical_or.reduceat(needed | (lists == homes[rows, None]), shelves, axis=1)
+        probed.append(np.nonzero(visited)[1])
+        counts.append(visited.sum(axis=1))
+    return {"probed": to_lists(np.concatenate(probed), bounds_of(np.concatenate(counts)))}
+
+
+def _search_tiles(quantiser: Quantiser, probes: Probes, batches: Batches) -> Iterator[Columns]:
     """Per tile and linked class: how many vectors it is linked to, and the lowest id it reaches."""
     for tile in whole_groups(batches, "tile"):
         ids, nodes = np.unique(tile["id"].to_numpy(), return_inverse=True)
         sizes = tile["size"].to_numpy()
         partners, lowest = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for ones, others in _linked_rows(quantiser, threshold, tile):
+        for ones, others in _linked_rows(quantiser, probes, tile):
             np.add.at(partners, nodes[ones], sizes[others])
             np.add.at(partners, nodes[others], sizes[ones])
             _unite(lowest, nodes[ones], nodes[others])
@@ -187,35 +224,40 @@ def _search_tiles(quantiser: Quantiser, threshold: float, batches: Batches) -> I
 
 
 def _linked_rows(
-    quantiser: Quantiser, threshold: float, tile: pa.RecordBatch
+    quantiser: Quantiser, probes: Probes, tile: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The links that this tile is responsible for, as pairs of its rows."""
     is_member = tile["codes"].is_valid().to_numpy(zero_copy_only=False)
-    members, all_queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    if not len(members):
-        return
-    ids, number = tile["id"].to_numpy(), tile["list"][0].as_py()
+    ids, homes = tile["id"].to_numpy(), tile["home"].to_numpy()
     vectors = _as_matrix(tile["embedding"], quantiser.centres.shape[1])
-    lengths = np.linalg.norm(vectors, axis=1)
-    codes = matrix_from_lists(tile["codes"].take(members))
-    errors = tile["error"].take(members).to_numpy()
-    probed, bounds = from_lists(tile["probed"])
-    homes = probed.to_numpy()[bounds[:-1]]
-    probes_list = np.zeros((len(members), len(quantiser.centres)), bool)
-    np.put_along_axis(probes_list, matrix_from_lists(tile["probed"].take(members)), True, axis=1)
-
-    for start in range(0, len(all_queries), _QUERIES_AT_ONCE):
-        queries = all_queries[start : start + _QUERIES_AT_ONCE]
-        cosines = quantiser.approximate_cosines(number, codes, unit_length(vectors[queries]))
+    lengths, units = np.linalg.norm(vectors, axis=1), unit_length(vectors)
+
+    for number, probing in _probing_rows(probes, vectors, homes, is_member):
+        members = np.flatnonzero(is_member & (homes == number))
+        codes = matrix_from_lists(tile["codes"].take(members))
         # A cosine is off by no more than the member's quantisation error, so no link is lost here.
-        close = cosines >= (threshold - _SLACK - errors)[:, None]
-        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        ones, others = members[rows], queries[columns]
-        exact = vectors[ones] @ vectors[others].T / np.outer(lengths[ones], lengths[others])
-        # Two vectors that probe each other's lists meet twice; the list of the higher id counts.
-        counts_here = (ids[ones, None] > ids[others]) | ~probes_list[np.ix_(rows, homes[others])]
-        rows, columns = np.nonzero(counts_here & (exact >= threshold))
-        yield ones[rows], others[columns]
+        bars = probes.threshold - _SLACK - tile["error"].take(members).to_numpy()[:, None]
+        for start in range(0, len(probing), _QUERIES_AT_ONCE):
+            queries = probing[start : start + _QUERIES_AT_ONCE]
+            close = quantiser.approximate_cosines(number, codes, units[queries]) >= bars
+            ones, others = members[close.any(axis=1)], queries[close.any(axis=0)]
+            exact = vectors[ones] @ vectors[others].T / np.outer(lengths[ones], lengths[others])
+            # Two vectors of one list meet twice; it counts where the higher id is the member.
+            is_higher, is_lower = ids[ones, None] > ids[others], ids[ones, None] < ids[others]
+            counts_here = is_higher | (is_lower & (homes[others] != number))
+            rows, columns = np.nonzero(counts_here & (exact >= probes.threshold))
+            yield ones[rows], others[columns]
+
+
+def _probing_rows(
+    probes: Probes, vectors: np.ndarray, homes: np.ndarray, is_member: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each list with members in a tile, and those of the tile's other rows that probe it."""
+    lists, queries = np.unique(homes[is_member]), np.flatnonzero(~is_member)
+    for start in range(0, len(lists), _LISTS_AT_ONCE):
+        some = lists[start : start + _LISTS_AT_ONCE]
+        needed = probes.needed(vectors[queries], homes[queries], some)
+        yield from ((number, queries[rows]) for number, rows in zip(some.tolist(), needed.T))
 
 
 def _unite(lowest: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:

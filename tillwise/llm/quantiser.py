@@ -12,47 +12,34 @@ import numpy as np
 SUBSPACE_WIDTH = 4
 CODEWORDS = 64
 MIN_SAMPLES_PER_LIST = 8
-_TRIAL_PAIRS = 4096
 _LLOYD_PASSES = 10
 _ROWS_AT_ONCE = 1024
+# Allows for single precision in squared distances.
+_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The centres of the lists, a codebook per subspace, and how many lists a vector must probe."""
+    """The centres of the lists, and a codebook per subspace."""
 
     centres: np.ndarray
     codebooks: np.ndarray
-    probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, population: int, threshold: float, recall: float) -> Self:
-        """Learn about the square root of `population` lists from a sample in random order.
-
-        The probes are the fewest that bring the share `recall` of trial pairs together. Those are
-        held-out vectors and random neighbours at exactly the threshold, the hardest pairs to find.
-        """
-        random = np.random.default_rng(0)
-        held_out, training = sample[: len(sample) // 8 + 1], sample[len(sample) // 8 :]
-        lists = max(1, min(isqrt(population), len(training) // MIN_SAMPLES_PER_LIST))
-        centres = _cluster(training, lists)
-        residuals = (training - centres[_nearest(training, centres)[:, 0]])[: 64 * CODEWORDS]
-        codebooks = np.stack([_cluster(part, CODEWORDS) for part in _subspaces(residuals)])
-
-        ones = held_out[np.arange(_TRIAL_PAIRS) % len(held_out)]
-        sideways = random.standard_normal(ones.shape, np.float32)
-        sideways -= ones * (ones * sideways).sum(axis=1, keepdims=True)
-        others = threshold * ones + sqrt(1 - threshold**2) * unit_length(sideways)
-        needed = np.minimum(_probes_to(ones, others, centres), _probes_to(others, ones, centres))
-        return cls(centres, codebooks, int(np.quantile(needed, recall, method="higher")))
+    def fit(cls, sample: np.ndarray, population: int) -> Self:
+        """Learn about the square root of `population` lists from a sample in random order."""
+        lists = max(1, min(isqrt(population), len(sample) // MIN_SAMPLES_PER_LIST))
+        centres = _cluster(sample, lists)
+        residuals = (sample - centres[_nearest(sample, centres)])[: 64 * CODEWORDS]
+        return cls(centres, np.stack([_cluster(part, CODEWORDS) for part in _subspaces(residuals)]))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's lists to probe (its own first), its codes and its quantisation error."""
-        probed = _nearest(vectors, self.centres, self.probes)
-        residuals = vectors - self.centres[probed[:, 0]]
-        codes = np.hstack([_nearest(*both) for both in zip(_subspaces(residuals), self.codebooks)])
+        """Each vector's own list, its codes and its quantisation error."""
+        homes = _nearest(vectors, self.centres)
+        residuals = vectors - self.centres[homes]
+        codes = np.column_stack(list(map(_nearest, _subspaces(residuals), self.codebooks)))
         restored = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(vectors.shape)
-        return probed, codes, np.linalg.norm(residuals - restored, axis=1)
+        return homes, codes, np.linalg.norm(residuals - restored, axis=1)
 
     def approximate_cosines(self, home: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Between the coded members of a list and unquantised queries, by table lookups alone."""
@@ -63,11 +50,52 @@ class Quantiser:
         return cosines
 
 
+@dataclass(frozen=True)
+class Probes:
+    """Which lists a vector must search so that no pair at the threshold or above is missed.
+
+    `radii` holds each list's greatest distance of a member from its centre; negative if empty.
+    """
+
+    centres: np.ndarray
+    radii: np.ndarray
+    threshold: float
+
+    def needed(self, vectors: np.ndarray, homes: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """For each vector and each of `lists`, whether it must look there for a partner.
+
+        A member lies within its list's radius, and no nearer to any other centre. A list is left
+        out only if no partner could do both, or if it comes before the vector's own: its members
+        then find the pair from their side.
+        """
+        vectors = vectors.astype(float)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        centres, own = self.centres[lists].astype(float), self.centres[homes].astype(float)
+        squares, own_squares = (centres**2).sum(axis=1), (own**2).sum(axis=1, keepdims=True)
+        along, lengths = vectors @ centres.T, np.sqrt(squares)
+
+        # The partner nearest to a centre is the vector turned towards it by the threshold's angle.
+        across = _root(squares - along**2)
+        turned = self.threshold * along + sqrt(1 - self.threshold**2) * across
+        nearest = np.where(along >= self.threshold * lengths, lengths, turned)
+        in_radius = _root(1 + squares - 2 * nearest - _SLACK) <= self.radii[lists]
+
+        # A partner must also lie beyond the plane halfway between the two centres.
+        further = squares - 2 * along - own_squares + 2 * (vectors * own).sum(axis=1, keepdims=True)
+        apart = _root(own_squares + squares - 2 * own @ centres.T)
+        beyond_plane = further <= 2 * sqrt(2 - 2 * self.threshold) * apart + _SLACK
+        return in_radius & beyond_plane & (lists >= homes[:, None])
+
+
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1, in single precision."""
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _root(squares: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(squares, 0))
+
+
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(len(vectors), -1, SUBSPACE_WIDTH).transpose(1, 0, 2)
 
@@ -77,26 +105,18 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    nearest = np.empty((len(points), count), np.int64)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = np.empty(len(points), np.int64)
     for start in range(0, len(points), _ROWS_AT_ONCE):
         rows = slice(start, start + _ROWS_AT_ONCE)
-        remoteness = _remoteness(points[rows], centres)
-        order = remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argsort(axis=1)
-        nearest[rows] = order[:, :count]
+        nearest[rows] = _remoteness(points[rows], centres).argmin(axis=1)
     return nearest
 
 
-def _probes_to(targets: np.ndarray, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How many lists each query must probe to reach the list of its target."""
-    remoteness = _remoteness(queries, centres)
-    return (remoteness <= np.take_along_axis(remoteness, _nearest(targets, centres), 1)).sum(axis=1)
-
-
 def _cluster(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[np.arange(count) % len(points)]
     for _ in range(_LLOYD_PASSES):
-        nearest = _nearest(points, centres)[:, 0]
+        nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=count)
         sums = np.column_stack([np.bincount(nearest, column, count) for column in points.T])
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
