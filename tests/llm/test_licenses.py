@@ -1,8 +1,10 @@
-"""Licence scans against comparing every line with every template."""
+"""Licence scans against comparing every line's block with every template."""
 
 import random
 import re
+import textwrap
 from fractions import Fraction
+from itertools import takewhile
 
 import pytest
 
@@ -15,13 +17,30 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+def rest_of_sentence(line, later_lines) -> list[str]:
+    paragraph = "\n".join([line, *takewhile(words_of, later_lines)])
+    words, own = [], len(words_of(line))
+    for sentence in re.split(r"[.!?](?![0-9A-Za-z]|[^\x00-\x7F])", paragraph):
+        words += words_of(sentence)
+        if len(words) >= own:
+            break
+    return words[own : own + licenses.WRAPPED_WORDS]
+
+
 def notices_in(text, templates, threshold) -> list[tuple]:
-    found, first_word = [], 0
-    for line in map(words_of, (text or "").split("\n")):
-        for label, wording in templates:
-            wanted = set(words_of(wording))
-            if (shared := len(wanted.intersection(line))) >= threshold * len(wanted):
-                found.append((first_word, label, shared / len(wanted)))
+    lines = (text or "").split("\n")
+    templates = [(label, set(words_of(wording))) for label, wording in templates]
+    found, first_word, reported = [], 0, {}
+    for place, line in enumerate(map(words_of, lines), 1):
+        later_lines = lines[place : place + licenses.WRAPPED_WORDS]
+        following = rest_of_sentence(lines[place - 1], later_lines)
+        for number, (label, wanted) in enumerate(templates):
+            needed, shared = threshold * len(wanted), len(wanted.intersection(line + following))
+            alone, rest = len(wanted.intersection(line)), len(wanted.intersection(following))
+            if alone >= needed or needed <= shared > rest:
+                if alone >= needed or shared > reported.get(number, 0):
+                    found.append((first_word, label, shared / len(wanted)))
+                reported[number] = 0 if alone >= needed else rest
         first_word += len(line)
     return sorted(found)
 
@@ -73,6 +92,50 @@ def test_the_query_lists_phrases_and_labels(spark, sample_corpus, tmp_path):
     assert found[10**6 + 3]["labels"] == "gpl,lgpl,mit"
 
 
+def test_a_notice_is_found_once_however_it_is_wrapped(spark):
+    # These notices are made up for the test; they license nothing.
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version."
+    )
+    notices = [("mit", "Released under the MIT License."), ("gpl-3.0", header), *licenses.TEMPLATES]
+    cases = [
+        (label, line_break.join(textwrap.wrap(notice, width, break_long_words=False)))
+        for label, notice in notices
+        for width in (1, 22, 72)
+        for line_break in ("\n", "\r\n * ")
+    ]
+    docs = corpora.frame(spark, enumerate(text for _, text in cases))
+    found = dict(licenses.scan_licenses(docs).select("doc_id", "notices").collect())
+    missed = [
+        text
+        for number, (label, text) in enumerate(cases)
+        if [notice.containment for notice in found[number] if notice.label == label] != [1]
+    ]
+    assert missed == []
+
+
+def test_scattered_words_are_no_notice_and_neighbours_do_not_repeat_one(spark):
+    # These texts and the sample terms are made up for the test.
+    texts = [
+        "under the MIT\n \nLicense",
+        "under the MIT\n" + "word " * licenses.WRAPPED_WORDS + "License",
+        "under the MIT\n",
+        "License",
+        "the end\nunder the MIT License\nunder the MIT\nLicense",
+        "Kaffee mit Milch.\nLicensed under the Apache\nLicense, Version 2.0. Tee mit Zucker.",
+        "Sample Terms, v.\n2.0",
+    ]
+    templates = [*licenses.TEMPLATES, ("sample", "Sample Terms, v. 2.0")]
+    found = licenses.scan_licenses(corpora.frame(spark, enumerate(texts), partitions=1), templates)
+    assert dict(found.where("size(notices) > 0").select("doc_id", "notices").collect()) == {
+        4: [(2, "mit", 1), (6, "mit", 1)],
+        5: [(3, "apache-2.0", 1)],
+        6: [(0, "sample", 1)],
+    }
+
+
 def test_rows_are_scanned_alone_whatever_their_ids(spark):
     rows = [(i, text) for i in (1, 1, None) for text in ("under the MIT license", "nothing here")]
     found = licenses.scan_licenses(corpora.with_clashing_columns(corpora.frame(spark, rows)))

@@ -12,17 +12,20 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import run_bounds, to_lists
+from tillwise.llm.arrays import ranges, run_bounds, to_lists
 from tillwise.llm.batches import Columns, add_columns, text_column
 from tillwise.llm.steps import store, stored_job
 from tillwise.llm.texts import Texts, Words
 
 THRESHOLD = Fraction(9, 10)
+# How far a notice may run on after its first line, if no template is longer.
+WRAPPED_WORDS = 40
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+STOPS = b".!?"
 
 # Phrases that give a licence away, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -54,7 +57,7 @@ TEMPLATES = (
 
 _SCANNED = """
     n_words long, phrases array<struct<word: long, label: string>>,
-    lines array<struct<word: long, tokens: array<int>>>
+    lines array<struct<word: long, tokens: array<int>, own: array<int>, following: array<int>>>
 """
 
 
@@ -68,9 +71,11 @@ def scan_licenses(
     """For each row only its `doc_id`, `n_words`, and the `phrases` and `notices` found in it.
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A phrase
-    is found wherever its words stand in a row. A line is a notice if it holds the share `threshold`
-    of a template's different words, in any order. Each find has a `label` and the number of the
-    `word` where it or its line starts, and a notice has its `containment`.
+    is found wherever its words stand in a row. A block is a notice if it holds the share
+    `threshold` of a template's different words, in any order. Every line starts a block, which runs
+    on over any line breaks to the end of the line's last sentence, for at most `WRAPPED_WORDS` more
+    words or as many as the longest template has. Each find has a `label` and the number of the
+    `word` where it or its first line starts, and a notice has its `containment`.
 
     A null or empty text has no words and no finds. Rows are scanned one by one, whatever their ids.
     """
@@ -83,13 +88,16 @@ def scan_licenses(
     tokens = [[numbers[word] for word in wording] for wording in wordings]
     wanted = [(label, set(own)) for (label, _), own in zip(templates, tokens[len(phrases) :])]
 
-    scan = partial(_scan, vocabulary, list(zip(phrases.values(), tokens)))
+    reach = max(WRAPPED_WORDS, *map(len, tokens[len(phrases) :]))
+    open_ended = [numbers[word] for _, text in templates for word in _before_inner_stops(text)]
+    scan = partial(_scan, vocabulary, list(zip(phrases.values(), tokens)), reach, open_ended)
     # Once they are stored, these numbers tell apart even rows with equal or missing ids.
     rows = docs.select("doc_id", text_column().alias("text"))
     scanned = add_columns(rows, _SCANNED, scan, "text").drop("text")
     scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()))
     lines = scanned.select("row", F.inline("lines"))
-    matches = _containing_lines(lines, wanted, _ranks_by_rarity(lines, len(vocabulary)), threshold)
+    ranks = _ranks_by_rarity(lines, len(vocabulary))
+    matches = _without_overlaps(_containing_lines(lines, wanted, ranks, threshold))
     finds = F.sort_array(F.collect_list(F.struct("word", "label", "containment")))
     return scanned.join(matches.groupBy("row").agg(finds.alias("notices")), "row", "left").select(
         "doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices")
@@ -98,7 +106,7 @@ def scan_licenses(
 
 def _ranks_by_rarity(lines: DataFrame, tokens: int) -> list[int]:
     """Each token's rank by the number of lines in the whole corpus that hold it, rarest first."""
-    uses = lines.select(F.explode("tokens").alias("token"))
+    uses = lines.select(F.explode("own").alias("token"))
     counts = dict(uses.groupBy("token").count().collect())
     order = np.argsort([counts.get(token, 0) for token in range(tokens)], kind="stable")
     return np.argsort(order).tolist()
@@ -107,12 +115,12 @@ def _ranks_by_rarity(lines: DataFrame, tokens: int) -> list[int]:
 def _containing_lines(
     lines: DataFrame, wanted: list[tuple[str, set[int]]], ranks: list[int], threshold: Fraction
 ) -> DataFrame:
-    """Every line and template where the line holds the `needed` number of the template's tokens."""
+    """Every line and template where the line's block holds the `needed` number of its tokens."""
     prefixes = []
-    for label, tokens in wanted:
+    for number, (label, tokens) in enumerate(wanted):
         ranked, needed = sorted(ranks[token] for token in tokens), ceil(threshold * len(tokens))
         prefixes += [
-            {"rank": rank, "label": label, "template": ranked, "needed": needed}
+            {"rank": rank, "number": number, "label": label, "template": ranked, "needed": needed}
             for rank in ranked[: len(ranked) - needed + 1]
         ]
     # The caller's own list of templates bounds this index.
@@ -120,8 +128,11 @@ def _containing_lines(
     fewest = min(prefix["needed"] for prefix in prefixes)
 
     size, rank_of = F.size("tokens"), F.lit(ranks)
-    ranked = F.sort_array(F.transform("tokens", lambda token: rank_of[token]))
-    long_enough = lines.where(size >= fewest).withColumn("tokens", ranked)
+
+    def as_ranks(part: str) -> Column:
+        return F.transform(part, lambda token: rank_of[token])
+
+    long_enough = lines.where(size >= fewest).withColumn("tokens", F.sort_array(as_ranks("tokens")))
     prefix = F.posexplode(F.slice("tokens", 1, size - fewest + 1)).alias("position", "rank")
     # A pair is judged at its rarest common token, so only the tokens from there on can be shared.
     enough_follow = size - F.col("position") >= F.col("needed")
@@ -132,6 +143,23 @@ def _containing_lines(
         .withColumn("shared", F.array_intersect("template", "tokens"))
         .where((F.array_min("shared") == F.col("rank")) & (F.size("shared") >= F.col("needed")))
         .withColumn("containment", F.size("shared") / F.size("template"))
+        .withColumns({part: as_ranks(part) for part in ("own", "following")})
+    )
+
+
+def _without_overlaps(matches: DataFrame) -> DataFrame:
+    """Of the blocks that hold one notice, the one it starts in, and any line that is one alone."""
+
+    def shared_in(part: str) -> Column:
+        return F.size(F.array_intersect("shared", part))
+
+    is_wrapped, size = shared_in("own") < F.col("needed"), F.size("shared")
+    in_order = Window.partitionBy("row", "number").orderBy("word")
+    rest_of_previous = F.lag(F.when(is_wrapped, shared_in("following"))).over(in_order)
+    return (
+        matches.where(~is_wrapped | (size > shared_in("following")))
+        .withColumn("is_new", size > F.coalesce(rest_of_previous, F.lit(0)))
+        .where(~is_wrapped | F.col("is_new"))
     )
 
 
@@ -139,18 +167,51 @@ def _words(wording: str) -> list[bytes]:
     return Words.of(Texts.of(pa.array([wording])).lower(), SEPARATORS).spellings.to_list()
 
 
-def _scan(vocabulary: list[bytes], phrases: list[tuple[str, list[int]]], text: pa.Array) -> Columns:
-    """Find the phrases, and reduce each line to its tokens: only they can add to a containment."""
+def _before_inner_stops(wording: str) -> list[bytes]:
+    """The words after which a wording has a stop and yet goes on, as in "v. 2.0"."""
+    texts, words = Texts.of(pa.array([wording])).lower(), _words(wording)
+    stops = _after_stops(texts, Words.of(texts, SEPARATORS))
+    return [words[stop - 1] for stop in stops if 0 < stop < len(words)]
+
+
+def _after_stops(texts: Texts, words: Words) -> np.ndarray:
+    """The number of the word after each stop, unless it follows at once, as in "2.0"."""
+    marks = np.flatnonzero(texts.among(STOPS))
+    after = np.searchsorted(words.starts, marks)
+    return after[after == np.searchsorted(words.starts, marks + 1, "right")]
+
+
+def _scan(
+    vocabulary: list[bytes],
+    phrases: list[tuple[str, list[int]]],
+    reach: int,
+    open_ended: list[int],
+    text: pa.Array,
+) -> Columns:
+    """Find the phrases, and reduce each block to its tokens: only they can add to a containment.
+
+    A block's `tokens` are its first line's `own` and those of up to `reach` words `following` it.
+    A stop after one of the `open_ended` tokens does not end the block.
+    """
     texts = Texts.of(text).lower()
     words = Words.of(texts, SEPARATORS)
     tokens = pc.index_in(words.spellings.to_arrow(), pa.array(vocabulary, pa.large_binary()))
     tokens = tokens.fill_null(-1).to_numpy()
     known = np.flatnonzero(tokens >= 0)
 
-    def per_text(places: np.ndarray, name: str, values: pa.Array) -> pa.Array:
+    def per_text(places: np.ndarray, fields: Mapping[str, pa.Array]) -> pa.Array:
         bounds = np.searchsorted(places, words.bounds)
         within = places - np.repeat(words.bounds[:-1], np.diff(bounds))
-        return to_lists(pa.StructArray.from_arrays([within, values], ["word", name]), bounds)
+        found = pa.StructArray.from_arrays([within, *fields.values()], ["word", *fields])
+        return to_lists(found, bounds)
+
+    def tokens_between(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        firsts, lasts = np.searchsorted(known, starts), np.searchsorted(known, ends)
+        spans = np.repeat(np.arange(len(starts)), lasts - firsts)
+        pairs = np.sort(spans << 32 | tokens[known[ranges(firsts, lasts - firsts)]])
+        pairs = pairs[run_bounds(pairs)[:-1]]
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(starts) + 1))
+        return to_lists(pairs.astype(np.int32), bounds)
 
     finds = []
     for label, phrase in phrases:
@@ -163,12 +224,15 @@ def _scan(vocabulary: list[bytes], phrases: list[tuple[str, list[int]]], text: p
 
     breaks = np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n")))
     line_starts = np.union1d(breaks, words.bounds)
-    in_line = line_starts[np.searchsorted(line_starts, known, "right") - 1]
-    pairs = np.sort(in_line << 32 | tokens[known])
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    runs = run_bounds(pairs >> 32)
+    lines = np.unique(np.searchsorted(line_starts, known, "right") - 1)
+    starts, line_ends = line_starts[lines], line_starts[lines + 1]
+    # A sentence ends at a stop or a line without words. Its neighbours must not complete a notice.
+    stops = np.setdiff1d(_after_stops(texts, words), known[np.isin(tokens[known], open_ended)] + 1)
+    sentences = np.unique(np.concatenate([stops, breaks[1:][np.diff(breaks) == 0], words.bounds]))
+    ends = np.minimum(line_ends + reach, sentences[np.searchsorted(sentences, line_ends)])
+    parts = {"tokens": (starts, ends), "own": (starts, line_ends), "following": (line_ends, ends)}
     return {
         "n_words": words.counts,
-        "phrases": per_text(np.array(places, np.int64), "label", pa.array(labels, pa.string())),
-        "lines": per_text(pairs[runs[:-1]] >> 32, "tokens", to_lists(pairs.astype(np.int32), runs)),
+        "phrases": per_text(np.array(places, np.int64), {"label": pa.array(labels, pa.string())}),
+        "lines": per_text(starts, {name: tokens_between(*span) for name, span in parts.items()}),
     }
