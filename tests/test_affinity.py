@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import dense, shops
@@ -61,6 +62,31 @@ def test_crowds_of_equal_and_nearly_equal_baskets(spark, tmp_path, as_on_a_clust
     assert recall_of_lookalikes(spark, shops.write_shop(tmp_path, tables)) == 1
 
 
+def test_a_bucket_of_thousands_of_baskets_is_shuffled_once(spark):
+    baskets = spark.range(5000).selectExpr("id AS customer_id", "array(0, 1, 2, id + 9) AS items")
+    entries = lookalikes._entries(baskets, 0.3)
+    assert lookalikes._tiles(entries).count() == entries.count() == 15_000
+
+
+def test_a_bucket_searched_in_many_blocks_gives_the_best_of_all_pairs(monkeypatch):
+    monkeypatch.setattr(lookalikes, "_CELLS_PER_BLOCK", 300)
+    monkeypatch.setattr(lookalikes, "BLOCK_VALUES", 2000)
+    draw = random.Random(3)
+    later = [draw.sample(range(14), draw.randint(0, 7)) for _ in range(300)]
+    later += [list(range(size)) for size in (254, 255, 256, 700)]
+    baskets = dict(zip(draw.sample(range(-900, 900), len(later)), ({-1, *own} for own in later)))
+    sizes = np.array([len(basket) for basket in baskets.values()])
+    columns = {"customer_id": list(baskets), "later": later, "size": sizes}
+    tile = pa.table(columns | {"reach": sizes * 10 // 3, "tile": sizes * 0, "side": sizes * 0})
+    (found,) = lookalikes._search_tiles(10, 0.3, tile.to_batches(50))
+
+    expected = []
+    for one, own in baskets.items():
+        alike = sorted((-len(own & b) / len(own | b), c) for c, b in baskets.items() if c != one)
+        expected += [(one, other, -value) for value, other in alike[:10] if -value >= 0.3]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+
+
 @pytest.mark.parametrize("broadcast_up_to", [sparse.MAX_MODEL_VALUES, 0])
 def test_centrality_solves_the_walk(spark, odd_dir, monkeypatch, broadcast_up_to):
     monkeypatch.setattr(sparse, "MAX_MODEL_VALUES", broadcast_up_to)
