@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests read the figures of stages; beyond this number Spark forgets even the newest ones.
+        "spark.ui.retainedStages": "100000",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -90,6 +92,22 @@ def rows_read(spark) -> Callable[[], int]:
     return since_last_call
 
 
+@pytest.fixture
+def stages_of(spark) -> Callable[[Callable[[], object]], list]:
+    """Run an action, and give Spark's figures for each stage that ran for it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def run(action: Callable[[], object]) -> list:
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        numbers = range(first, context.dagScheduler().nextStageId())
+        stages = map(context.statusStore().lastStageAttempt, numbers)
+        return [stage for stage in stages if stage.numCompleteTasks()]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return _sample("sf0.001")

@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 100
 _SALTS_PER_TASK = 4
 # A stream cannot be sketched beforehand, so all its keys get the same number of salts.
 STREAM_SALTS = 32
+# The 64-bit words of a key filter. It rules out fewer rows beyond some ten million keys.
+FILTER_WORDS = 2**20
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -50,6 +52,26 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def selective_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """`salted_join` for a lookup that matches a small share of the facts, such as a change feed.
+
+    The lookup's keys are broadcast as a Bloom filter of bounded size. Facts that pass it are joined
+    exactly; all others cannot have a match, and are not shuffled. Both sides are read twice.
+    """
+    if is_broadcast_size(lookup) or facts.schema[key].dataType != lookup.schema[key].dataType:
+        return salted_join(facts, lookup, key, how)
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (40, 48, 56))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = salted_join(probed.where(passes).select(facts.columns), lookup, key, how)
+    if how in ("inner", "semi", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~passes).select(facts.columns), allowMissingColumns=True)
+
+
 def salts_by_key(facts: DataFrame, key: str) -> Column:
     """The number of salts for a row's key, in proportion to the key's share of the facts.
 

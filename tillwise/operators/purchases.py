@@ -1,15 +1,16 @@
 """Purchase lines and their basic aggregates.
 
-Every aggregate here is combined within each task before the shuffle, so an account or product that
-holds much of the table costs no more than any other. Null ids form no group; unknown ids stay.
+Aggregates are combined within each task before the shuffle, or salted, so an account or product
+that holds much of the table does not fill one task. Null ids form no group; unknown ids stay.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts, zero_if_missing
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import salted_join, salts_by_key
 from tillwise.operators.ranking import rank_all, top_k_per_group
+from tillwise.session import is_broadcast_size
 from tillwise.sources.schemas import PRODUCT_DETAILS
 
 CELL = ["customer_id", "product_id"]
@@ -50,6 +51,23 @@ def product_frequency(purchases: DataFrame) -> DataFrame:
     return identified.groupBy(CELL).agg(F.count("*").alias("times_bought"))
 
 
+def cells_by_customer(purchases: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregates per customer and product, null ids too, with each customer's cells side by side.
+
+    What is then summed or ranked per customer shrinks before its shuffle, at any table size. A
+    sketch of the customer ids finds the busiest accounts, which are spread out by product.
+    """
+    salts = F.lit(1) if is_broadcast_size(purchases) else salts_by_key(purchases, "customer_id")
+    return (
+        purchases.withColumn("_salt", F.pmod(F.hash("product_id"), salts))
+        .repartition("customer_id", "_salt")
+        .groupBy(*CELL, "_salt")
+        .agg(*measures)
+        .drop("_salt")
+        .sortWithinPartitions("customer_id")
+    )
+
+
 def basket_cells(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per customer and catalogue product in their basket: all they have ever bought."""
     return product_frequency(in_catalogue(purchases.select(CELL), catalogue)).select(CELL)

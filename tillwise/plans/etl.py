@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts
 from tillwise.operators.matrix import matrix_shape
-from tillwise.operators.purchases import CELL, attach_product_details, enrich, favourite_products
+from tillwise.operators.purchases import (
+    CELL,
+    attach_product_details,
+    cells_by_customer,
+    enrich,
+    favourite_products,
+)
 from tillwise.operators.quality import table_sizes
 from tillwise.session import run_concurrently
 from tillwise.sources.formats import PARQUET, FileFormat
@@ -49,7 +55,8 @@ def derive_tables(
     """The named warehouse tables, which together read the purchases at most twice.
 
     One scan enriches the lines. The other stores their sums per customer and product, null ids
-    included, and the five aggregated tables follow from those.
+    included, and the five aggregated tables follow from those. Of a large table, the customer ids
+    alone are also sketched for busy accounts.
     """
     return _DerivedTables(sources, names)
 
@@ -97,7 +104,8 @@ class _DerivedTables(Mapping):
 
     @cached_property
     def _sums(self) -> DataFrame:
-        sums = self._sources.purchases.groupBy(CELL).agg(
+        sums = cells_by_customer(
+            self._sources.purchases,
             F.count("*").alias("times_bought"),
             F.avg("quantity").alias("mean_quantity"),
             F.sum(line_total()).alias("spend"),

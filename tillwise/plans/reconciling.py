@@ -37,7 +37,8 @@ def reconcile_warehouse(sources: Sources, warehouse_folder: str, findings_folder
     def tally(name: str) -> DataFrame:
         key = TABLE_KEYS[name]
         listed = F.when(F.col("finding") != "equal", F.to_json(F.struct(*key)))
-        compared = compare_by_key(stored[name].drop("rank"), current[name].drop("rank"), key)
+        sides = stored[name].drop("rank"), current[name].drop("rank")
+        compared = compare_by_key(*sides, key, by_digest=name == "enriched_purchases")
         table_name = F.lit(name).alias("table_name")
         return compared.groupBy(table_name, listed.alias("key"), "finding").count()
 
@@ -49,12 +50,17 @@ def reconcile_warehouse(sources: Sources, warehouse_folder: str, findings_folder
     return listed.groupBy("table_name").agg(*counts)
 
 
-def compare_by_key(stored: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
+def compare_by_key(
+    stored: DataFrame, current: DataFrame, key: Sequence[str], by_digest: bool = False
+) -> DataFrame:
     """The `finding` for each key of two tables with the same columns; nulls equal each other.
 
     A key is 'missing' if only `current` has it, 'surplus' if only `stored` has it, 'equal' if both
-    have the same rows for it equally often, and otherwise 'stale'. There is no join: copies of a
-    row are counted within their task, however many there are.
+    have the same rows for it equally often, and otherwise 'stale'. There is no join: the rows are
+    shuffled once, and copies are only counted, however many there are.
+
+    With `by_digest`, a row travels as its key and a 64-bit hash of its exact values. Only hashes of
+    the same key are compared, so a changed row passes for equal with a chance of 1 in 2^64.
     """
     is_stored, in_stored, in_current = F.col("is_stored"), F.col("in_stored"), F.col("in_current")
     finding = (
@@ -63,10 +69,17 @@ def compare_by_key(stored: DataFrame, current: DataFrame, key: Sequence[str]) ->
         .when(F.every(in_stored == in_current), "equal")
         .otherwise("stale")
     )
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        current.withColumn("is_stored", F.lit(False))
+    )
+    values = [name for name in stored.columns if name not in key]
+    if by_digest:
+        # The hash skips nulls, so it is told which values they are.
+        digest = F.xxhash64(*values, *map(F.isnull, values)).alias("digest")
+        both, values = both.select(*key, digest, is_stored), ["digest"]
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(current.withColumn("is_stored", F.lit(False)))
-        .groupBy(stored.columns)
+        both.repartition(*key)
+        .groupBy(*key, *values)
         .agg(F.count_if(is_stored).alias("in_stored"), F.count_if(~is_stored).alias("in_current"))
         .groupBy(*key)
         .agg(finding.alias("finding"))

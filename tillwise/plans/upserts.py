@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import unapplied_changes
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import selective_join
 from tillwise.sources.snapshots import require_same_snapshot
 from tillwise.sources.stored import KeyedTable
 
 
 class _StoredLines(KeyedTable):
-    """Any number of copies of a row may be stored, so joins on its key are salted."""
+    """A feed touches few of the stored lines, but any number of copies of each."""
 
     def match(self, stored: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
-        return salted_join(stored, others, on, how)
+        return selective_join(stored, others, *on, how)
 
 
 def upsert_purchases(purchases: DataFrame, feed: DataFrame, folder: str) -> DataFrame:

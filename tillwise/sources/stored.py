@@ -72,7 +72,9 @@ class StoredTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         def write(folder: str) -> None:
-            (rows.sortWithinPartitions(self.key) if self.key else rows).write.parquet(folder)
+            ordered = rows.sortWithinPartitions(self.key) if self.key else rows
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+            ordered.write.parquet(folder, compression=codec)
             self._written_schemas[folder] = rows.schema
 
         self.publish(write, version, kind)
