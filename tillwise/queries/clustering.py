@@ -206,7 +206,9 @@ def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     exports = f"{warehouse.folder}/exports"
     all_stages.refresh_all_stages(spark, data_dir, warehouse.folder, exports, EXAMPLE_RUN_TIME)
-    outcome = warehouse.segments.read().join(warehouse.suggestions.read(), "customer_id", "left")
+    # Suggestions repeat so much that millions of them look small enough on disk to broadcast.
+    suggestions = warehouse.suggestions.read().hint("merge")
+    outcome = warehouse.segments.read().join(suggestions, "customer_id", "left")
     return shaped(
         outcome.withColumn("rank", zero_if_missing("rank")),
         "customer_id bigint, rank int, segment int, product_id bigint, score bigint, method string",
