@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_total, sum_of_amounts
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import salted_join, selective_join
 from tillwise.operators.matrix import quantified
 from tillwise.operators.purchases import CELL
 from tillwise.operators.ranking import top_k_per_group
@@ -42,7 +42,7 @@ def added_lines(winners: DataFrame) -> DataFrame:
 def apply_changes(purchases: DataFrame, winners: DataFrame) -> DataFrame:
     """The resulting lines: a winning change displaces every copy of its line."""
     changed = winners.select("purchase_id")
-    untouched = salted_join(purchases, changed, "purchase_id", "left_anti")
+    untouched = selective_join(purchases, changed, "purchase_id", "left_anti")
     return untouched.select(*LINE_COLUMNS).unionByName(added_lines(winners))
 
 
