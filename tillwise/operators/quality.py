@@ -5,6 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 from tillwise.operators.dashboard import name_directory
 from tillwise.operators.joins import salted_join, salts_by_key
@@ -48,17 +49,48 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """The exact number of rows, nulls and distinct values of each column, from one scan."""
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    """The exact number of rows, nulls and distinct values of each column, from one scan.
+
+    A number is noted as one bit of a word that it shares with 63 neighbours, so a column of ids
+    need not be shuffled id by id. Any other value is a group of its own, with a single bit.
+    """
+    numbers = {field.name: _as_whole_number(field) for field in rows.schema}
+    others = [name for name, number in numbers.items() if number is None]
+    slots = {name: f"value_{place}" for place, name in enumerate(others)}
+
+    def noted(place: int, name: str) -> Column:
+        number = F.lit(0).cast("long") if name in slots else numbers[name]
+        return F.struct(
+            F.lit(place).alias("place"),
+            F.when(F.col(name).isNotNull(), number).alias("number"),
+            *[F.when(F.lit(own == name), F.col(own)).alias(slot) for own, slot in slots.items()],
         )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+
+    words = (
+        rows.select(F.inline(F.array(*[noted(*column) for column in enumerate(rows.columns)])))
+        .groupBy("place", F.shiftright("number", 6).alias("word"), *slots.values())
+        .agg(F.expr("count(*) AS held"), F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"))
+    )
+    every_column = rows.sparkSession.range(0, len(numbers), 1, 1).selectExpr("int(id) AS place")
+    return (
+        words.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.get(F.lit(rows.columns), "place").alias("column_name"))
+        .agg(
+            F.expr("coalesce(sum(held), 0) AS row_count"),
+            F.expr("coalesce(sum(held) FILTER (WHERE word IS NULL), 0) AS null_count"),
+            F.expr("coalesce(sum(bit_count(bits)), 0) AS distinct_count"),
+        )
+    )
+
+
+def _as_whole_number(field: StructField) -> Column | None:
+    """A bigint that differs exactly where the column does, if its type has one."""
+    value, kind = F.col(field.name), field.dataType
+    if isinstance(kind, DateType):
+        return F.unix_date(value).cast("long")
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return (value * 10**kind.scale).cast("long")
+    return value.cast("long") if isinstance(kind, IntegralType) else None
 
 
 def failing_rows(customers: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:

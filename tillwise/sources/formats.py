@@ -32,6 +32,8 @@ _CSV_OPTIONS = {
 }
 _JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST"}
 _DEFAULT_OPTIONS = {"csv": _CSV_OPTIONS, "json": _JSON_OPTIONS}
+# Plain text takes many times the space of Parquet. The fastest level of gzip removes most of that.
+_TEXT_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Text formats would otherwise cut times to milliseconds, and so reorder close changes.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -47,6 +49,13 @@ class FileFormat:
     name: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def compressed(self) -> "FileFormat":
+        """The same format, in which CSV and JSON are gzipped unless the options name a codec."""
+        has_codec = {"compression", "codec"} & {option.lower() for option in self.options}
+        if self.name not in _DEFAULT_OPTIONS or has_codec:
+            return self
+        return FileFormat(self.name, {**_TEXT_COMPRESSION, **self.options})
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a folder that does not exist yet."""
         rows.write.options(**self._options(timestampNTZFormat=_MICROSECONDS)).save(path, self.name)

@@ -52,13 +52,14 @@ class Shop:
     ) -> "Shop":
         """Replace the named tables in a folder, and open it. Nothing is cleaned or renamed.
 
+        CSV and JSON are gzipped, unless the format's `compression` option says otherwise.
         With `drop_superseded`, the older copies that this run itself wrote are removed.
         """
         conformed = {name: conform(rows, name) for name, rows in tables.items()}
 
         def replace(name: str) -> None:
             target = VersionedFolder(spark, f"{folder}/{name}")
-            target.publish(lambda path: file_format.write(conformed[name], path))
+            target.publish(lambda path: file_format.compressed().write(conformed[name], path))
             if drop_superseded:
                 target.drop_own_superseded(keep=1)
 
