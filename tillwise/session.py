@@ -1,8 +1,10 @@
-"""Starting a Spark session, and running independent jobs in it side by side."""
+"""Starting a Spark session, sizing its tasks, and running independent jobs in it side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,19 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Spark sizes tasks by compressed bytes. A purchase line takes about 8 of them in Parquet and some
+# 200 while it is sorted or grouped, so Spark's usual 128 MB would be gigabytes in memory.
+MAX_TASK_BYTES = 2**24
+# The session setting that overrides `MAX_TASK_BYTES`, for machines with more or less memory.
+TASK_BYTES_SETTING = "spark.tillwise.maxTaskBytes"
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+# Rows take about this many times as much space in a shuffle as in Parquet.
+_SHUFFLE_GROWTH = 3
+_sizing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,7 +63,34 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether the optimizer's bound on the rows' size is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def fit_tasks_to(table: DataFrame) -> DataFrame:
+    """Make the session meet a table read from files with more tasks, rather than larger ones.
+
+    What a task reads from files or from a shuffle is lowered to `TASK_BYTES_SETTING`, and the
+    number of shuffle partitions is raised in proportion to the table. Finer settings are left as
+    they are. The change lasts, since plans run only after they are handed out. Returns the table.
+    """
+    spark = table.sparkSession
+    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(MAX_TASK_BYTES)))
+    tasks = ceil(_SHUFFLE_GROWTH * _estimated_bytes(table) / limit)
+    if tasks <= 1:
+        return table
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _sizing:
+        for setting in _TASK_SIZE_SETTINGS:
+            size = spark.conf.get(setting, None)
+            if size is None or as_bytes(size) > limit:
+                spark.conf.set(setting, limit)
+        if tasks > shuffle_tasks(spark):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    return table
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def run_concurrently(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.session import run_concurrently
+from tillwise.session import fit_tasks_to, run_concurrently
 from tillwise.sources import files
 from tillwise.sources.formats import PARQUET, FileFormat, require_columns
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_SCHEMAS
@@ -78,7 +78,8 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """Open a source table by name."""
-        return self.file_format.read(self.spark, self.locate(name), SOURCE_SCHEMAS[name])
+        rows = self.file_format.read(self.spark, self.locate(name), SOURCE_SCHEMAS[name])
+        return fit_tasks_to(rows)
 
     def find(self, name: str) -> DataFrame | None:
         """Open an optional table: None if it is missing, while any other error still surfaces."""
