@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.session import fit_tasks_to
 from tillwise.sources.key_ranges import near_keys
 from tillwise.sources.versions import FULL, PATCH, Version, VersionedFolder
 
@@ -68,7 +69,7 @@ class StoredTable(VersionedFolder):
         """The rows that the given versions wrote."""
         schema = self._written_schemas.get(versions[-1].path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*[version.path for version in versions])
+        return fit_tasks_to(reader.parquet(*[version.path for version in versions]))
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         def write(folder: str) -> None:
