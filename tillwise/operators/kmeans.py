@@ -8,7 +8,7 @@ scaling enters as one weight per product.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.features import Features, Scaler
 from tillwise.operators.sparse import (
+    STEP_VALUES,
     SparseRows,
     broadcast_model,
     check_model_size,
@@ -31,6 +32,8 @@ LARGEST_ELBOW_K = 10
 
 # Distances within this relative error of each other, or of 0, differ by arithmetic alone.
 _NOISE = 1e-12
+_SINGLE_ERROR = float(np.finfo(np.float32).eps)
+_CENTRE_VALUES_PER_STEP = 80_000
 
 
 @dataclass(frozen=True)
@@ -172,20 +175,85 @@ def _member_sums(
     buyers: SparseRows, weights: np.ndarray, centres: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
     """Per centre: its members, their summed distance and their summed vector."""
-    width = len(weights)
-    sums = np.zeros((len(centres), width + 2))
-    for _, rows in buyers.parts(len(centres)):
-        distances = squared_distances(rows, weights, centres)
-        for first, last in pairwise(bounds):
-            own, k = sums[first:last], last - first
-            chosen = nearest(distances[first:last])
-            own[:, 0] += np.bincount(chosen, minlength=k)
-            own[:, 1] += np.bincount(chosen, distances[first:last].min(axis=0), k)
-            places = rows.spread(chosen * width) + rows.slots
-            own[:, 2:] += np.bincount(places, rows.values, k * width).reshape(k, width)
+    sums = np.zeros((len(centres), len(weights) + 2))
+    ks = np.diff(bounds)
+    # The centres of one group of fits stay in the processor's cache while all buyers meet them.
+    groups = [
+        (centres[bounds[fits.start] : bounds[fits.stop]], ks[fits])
+        for fits in spans(ks * len(weights), _CENTRE_VALUES_PER_STEP)
+    ]
+    for _, rows in buyers.parts(max(len(own) for own, _ in groups)):
+        norms = rows.row_sums(np.square(rows.values) * weights[rows.slots])
+        chosen = np.vstack([_choices(rows, norms, weights, *group) for group in groups])
+        sums += _sums_by_choice(rows, norms, chosen, ks, len(weights))
+    members, norms, totals, weighted = sums[:, :1], sums[:, 1], sums[:, 2:], centres * weights
+    inertia = norms + (weighted * (members * centres - 2 * totals)).sum(axis=1)
+    sums[:, 1] = np.where(inertia > _NOISE * norms, inertia, 0)
     return sums.ravel()
 
 
+def _choices(
+    rows: SparseRows, norms: np.ndarray, weights: np.ndarray, centres: np.ndarray, ks: np.ndarray
+) -> np.ndarray:
+    """What `nearest` gives, with one row per fit. `norms` are the buyers' squared lengths.
+
+    Single precision settles a buyer if no other centre comes within its largest possible rounding
+    error. The few other buyers are measured again in double precision.
+    """
+    weighted = centres * weights
+    centre_norms = (weighted * centres).sum(axis=1)
+    scores = rows.rough_dot(-2 * weighted.T)
+    scores += centre_norms.astype(np.float32)[:, None]
+    error = (rows.lengths + 8) * _SINGLE_ERROR + 4 * _NOISE
+    terms = np.stack([error, 2 * error * np.sqrt(norms), 4 * _NOISE * norms], dtype=np.float32)
+
+    choices, unsure, first = [], np.zeros(rows.height, bool), 0
+    for k, alike in groupby(ks):
+        own, small = slice(first, first + k * len(list(alike))), np.min_scalar_type(k)
+        by_fit, first = scores[own].reshape(-1, k, rows.height), own.stop
+        longest = centre_norms[own].reshape(-1, k).max(axis=1, keepdims=True)
+        limit = by_fit.min(axis=1) + (longest ** [1, 0.5, 0]).astype(np.float32) @ terms
+        near = (by_fit <= limit[:, None]).view(np.uint8)
+        choices.append((near * np.arange(k, dtype=small)[:, None]).max(axis=1))
+        unsure |= ((near.sum(axis=1, dtype=small) != 1) | ~np.isfinite(limit)).any(axis=0)
+    chosen = np.concatenate(choices)
+    again = np.flatnonzero(unsure)
+    for span, doubtful in rows.take(again).parts(len(weights)):
+        own_norms = norms[again[span]]
+        distances = -2 * weighted @ doubtful.dense(len(weights)).T + centre_norms[:, None]
+        distances += own_norms
+        distances[distances <= _NOISE * own_norms] = 0
+        chosen[:, again[span]] = [nearest(fit) for fit in np.split(distances, ks.cumsum()[:-1])]
+    return chosen
+
+
+def _sums_by_choice(
+    rows: SparseRows, norms: np.ndarray, chosen: np.ndarray, ks: np.ndarray, width: int
+) -> np.ndarray:
+    """Per centre of each fit: its members, their summed `norms` and their summed vector.
+
+    Several fits share one sweep over the entries, which sums each combination of their choices.
+    """
+    sums, first = [], 0
+    while first < len(ks):
+        last = first + 1
+        while last < len(ks) and ks[first : last + 1].prod() * width <= STEP_VALUES:
+            last += 1
+        joint = np.zeros(rows.height, np.intp)
+        for fit in range(first, last):
+            joint = joint * ks[fit] + chosen[fit]
+        places = rows.spread(joint * width)
+        places += rows.slots
+        totals = np.bincount(places, rows.values, ks[first:last].prod() * width)
+        for k, choice in zip(ks[first:last], chosen[first:last]):
+            totals = totals.reshape(k, -1, width)
+            counts = np.bincount(choice, minlength=k), np.bincount(choice, norms, k)
+            sums.append(np.column_stack([*counts, totals.sum(axis=1)]))
+            totals = totals.sum(axis=0)
+        first = last
+    return np.concatenate(sums)
+
+
 def _rows_of(gathered: pa.Table, scaler: Scaler) -> SparseRows:
     return SparseRows.of(gathered["entries"].combine_chunks(), scaler.products)
 

@@ -6,6 +6,7 @@ size depends on the number of products, never on the customers, are broadcast or
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -120,7 +121,9 @@ class SparseRows(NamedTuple):
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         """Add up one value per entry within each row."""
-        return np.bincount(self.owners(), per_entry, self.height)
+        sums, filled = np.zeros(self.height), self.lengths > 0
+        sums[filled] = np.add.reduceat(per_entry, self.offsets[:-1][filled], dtype=float)
+        return sums
 
     def keep(self, wanted: np.ndarray) -> "SparseRows":
         """The same rows with only the wanted entries."""
@@ -170,6 +173,23 @@ class SparseRows(NamedTuple):
                 product[rows] = (self.values[entries][:, None] @ matrix[self.slots[entries]])[:, 0]
         return product
 
+    def rough_dot(self, matrix: np.ndarray) -> np.ndarray:
+        """`dot` in single precision and transposed. It is fast for rows in order of length."""
+        matrix, values = np.ascontiguousarray(matrix, np.float32), self.values.astype(np.float32)
+        width, lengths = matrix.shape[1], self.lengths
+        product = np.zeros((width, self.height), np.float32)
+        starts = np.flatnonzero(np.diff(lengths, prepend=-1)).tolist()
+        for start, stop in pairwise([*starts, self.height]):
+            length = int(lengths[start])
+            step = max(1, STEP_VALUES // max(1, length * width))
+            for first in range(start, stop, step):
+                count = min(step, stop - first)
+                entries = slice(self.offsets[first], self.offsets[first + count])
+                met = matrix.take(self.slots[entries], axis=0).reshape(count, length, width)
+                sums = values[entries].reshape(count, 1, length) @ met
+                product[:, first : first + count] = sums[:, 0].T
+        return product
+
     def add_products(self, tile: np.ndarray, partners: "SparseRows | None" = None) -> None:
         """Add the product of these rows, transposed, and the same customers' `partners` to `tile`.
 
@@ -237,7 +257,8 @@ def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = SparseRows.of(batch["entries"], *model.value)._asdict()
+            rows = SparseRows.of(batch["entries"], *model.value)
+            arrays = rows.take(np.argsort(rows.lengths, kind="stable"))._asdict()
             yield pa.record_batch({f: [arrays[f].astype(t).tobytes()] for f, t in types.items()})
 
     def unpack(block: dict[str, bytes]) -> SparseRows:
