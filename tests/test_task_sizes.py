@@ -12,6 +12,7 @@ LINES = 20_000
 JOBS = [
     "build_warehouse",
     "run_warehouse_reports",
+    "warehouse_sql",
 ]
 
 
