@@ -5,13 +5,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.orc import ORCFile
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.purchases import CELL
 from tillwise.operators.sparse import SparseRows, gather_entries
 
 MAX_WIDE_COLUMNS = 50_000
+# A task that reads the wide form holds a file compressed, and one of its stripes decoded.
+CELLS_PER_FILE = 2**24
+CELLS_PER_STRIPE = 2**22
 
 
 def quantified(lines: DataFrame) -> DataFrame:
@@ -49,16 +53,36 @@ def widen(cells: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
                 columns = np.ascontiguousarray(rows.dense(len(products)).T)
                 yield pa.record_batch([batch["customer_id"][span], *columns], names)
 
-    schema = ", ".join(["customer_id bigint", *(f"`{name}` double" for name in names[1:])])
+    schema = ", ".join(["customer_id bigint", *(f"`{name}` double NOT NULL" for name in names[1:])])
     return gather_entries(cells, "mean_quantity").mapInArrow(fill, schema)
 
 
-def summarize_wide_rows(wide: DataFrame) -> DataFrame:
-    """A fixed-shape digest of each row of a wide matrix: its width, fill and largest cell."""
-    products = np.array(wide.columns[1:], dtype=np.int64)
+def write_wide(wide: DataFrame, folder: str) -> None:
+    """Write a wide matrix to a new folder as ORC, whose writer costs far less per cell."""
+    width = len(wide.columns)
+    sizes = {
+        "maxRecordsPerFile": max(1, CELLS_PER_FILE // width),
+        "orc.stripe.row.count": max(1, CELLS_PER_STRIPE // width),
+    }
+    wide.write.options(**sizes).orc(folder)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def summarize_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A fixed-shape digest of each row that `write_wide` stored: its width, fill and largest cell.
+
+    Spark's scan would turn so wide a table into rows, and those into columns again, cell by cell.
+    Instead it deals out the files, and each task decodes its own straight into columns.
+    """
+    products = np.array(spark.read.orc(folder).columns[1:], dtype=np.int64)
+
+    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            for content in batch["content"]:
+                file = ORCFile(pa.BufferReader(content.as_buffer()))
+                yield from map(file.read_stripe, range(file.nstripes))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stripes(batches):
             cells = np.stack([column.to_numpy() for column in batch.columns[1:]])
             yield pa.record_batch(
                 {
@@ -71,7 +95,8 @@ def summarize_wide_rows(wide: DataFrame) -> DataFrame:
                 }
             )
 
-    return wide.mapInArrow(
+    contents = spark.read.format("binaryFile").load(folder).select("content")
+    return contents.mapInArrow(
         digest,
         "customer_id bigint, product_columns int, nonzero_cells int, absolute_sum double, "
         "largest_cell double, largest_product_id bigint",

@@ -14,7 +14,7 @@ from tillwise.queries.sources import LINE
 from tillwise.sources.schemas import CUSTOMER_COLUMNS, LINE_COLUMNS
 from tillwise.sources.scratch import materialize, new_folder
 from tillwise.sources.shop import Shop, Sources
-from tillwise.sources.stored import StoredTable
+from tillwise.sources.versions import VersionedFolder
 from tillwise.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 ENRICHED_LINE = f"{LINE}, line_total double, product_name string, category string, price double"
@@ -45,9 +45,10 @@ INTERACTION_MATRIX_SQL = f"WITH {CELLS} FROM cells"
 
 def interaction_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix with one column per product, and return a digest of each stored row."""
-    table = StoredTable(spark, new_folder(spark, "wide-matrix"))
-    table.replace(matrix.widen(interaction_matrix(spark, data_dir)))
-    return matrix.summarize_wide_rows(table.read())
+    table = VersionedFolder(spark, new_folder(spark, "wide-matrix"))
+    wide = matrix.widen(interaction_matrix(spark, data_dir))
+    table.publish(lambda folder: matrix.write_wide(wide, folder))
+    return matrix.summarize_wide_rows(spark, table.required_chain()[0].path)
 
 
 INTERACTION_MATRIX_WIDE_SQL = f"""
