@@ -78,15 +78,18 @@ def assign(
     centres: np.ndarray,
     segments: Sequence[int] | None = None,
     measured_to: np.ndarray | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Each buyer's nearest `segment` and squared `distance`; both are null without centres.
 
     `segments` numbers the centres, by default from 0. With `measured_to`, the distance is taken to
-    the same segment's centre there.
+    the same segment's centre there. The `kept` columns of `vectors` are carried along.
     """
     schema = "customer_id bigint, segment int, distance double"
+    schema += "".join(f", {name} {kind}" for name, kind in vectors.select(*kept).dtypes)
     if not len(centres):
-        return vectors.selectExpr("customer_id", "int(NULL) segment", "double(NULL) distance")
+        nulls = "int(NULL) segment", "double(NULL) distance"
+        return vectors.selectExpr("customer_id", *nulls, *kept)
     numbers = np.array(range(len(centres)) if segments is None else segments, np.int32)
     model = broadcast_model(vectors, scaler.products, scaler.factors**2, centres, measured_to)
 
@@ -103,6 +106,7 @@ def assign(
                         "customer_id": batch["customer_id"][span],
                         "segment": numbers[chosen],
                         "distance": distances[chosen, np.arange(rows.height)],
+                        **{name: batch[name][span] for name in kept},
                     }
                 )
 

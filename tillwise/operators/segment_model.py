@@ -87,9 +87,12 @@ class SegmentModel:
 
         VersionedFolder(spark, folder).publish(write, version)
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Each buyer's `segment` and squared `distance`. Products the model lacks are ignored."""
-        return assign(vectors, self.scaler, self.centres, self.segments)
+    def assign(self, vectors: DataFrame, *kept: str) -> DataFrame:
+        """Each buyer's `segment`, squared `distance` and `kept` columns.
+
+        Products the model lacks are ignored.
+        """
+        return assign(vectors, self.scaler, self.centres, self.segments, kept=kept)
 
     def label(self, cells: DataFrame) -> DataFrame:
         """As `assign`, from matrix cells. Only the model's own products are gathered per buyer."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import as_movements, mean_quantities, quantity_increments
-from tillwise.operators.features import Scaler, customer_features
+from tillwise.operators.features import Scaler, buyer_vectors, customer_features, vector_cells
 from tillwise.operators.kmeans import SEGMENT_COUNT, Search
 from tillwise.operators.purchases import CELL
 from tillwise.operators.segment_model import SegmentModel
@@ -46,16 +46,20 @@ class LearningSegments(BatchwiseJob):
         model = SegmentModel.load(self.spark, self.model_folder, before) if before else None
         starting = model is None or len(model.segments) < self.k
         buyers = None if starting else materialize(batch.select("customer_id").distinct())
-        cells = materialize(mean_quantities(self.cells.find(version, among=buyers)))
+        cells = mean_quantities(self.cells.find(version, among=buyers))
+        vectors = buyer_vectors(cells)
         if starting:
-            model = SegmentModel.fit(customer_features(cells), self.k, self.search)
-        labels = materialize(model.label(cells))
-        self.members.upsert(labels.drop("distance"), version)
+            features = customer_features(cells)
+            model, vectors = SegmentModel.fit(features, self.k, self.search), features.vectors
+        # Each label keeps its buyer's cells, so that counting them takes no join.
+        labels = materialize(model.assign(vectors, "entries").drop("distance"))
+        self.members.upsert(labels.drop("entries"), version)
 
-        counts = _histogram(cells, labels, 1)
+        counts = _histogram(vector_cells(labels, "segment"), labels, 1)
         if not starting:
+            old_labels = materialize(self.members.find(before, among=buyers))
             old_cells = mean_quantities(self.cells.find(before, among=buyers))
-            withdrawn = _histogram(old_cells, self.members.find(before, among=buyers), -1)
+            withdrawn = _histogram(old_cells.join(old_labels, "customer_id"), old_labels, -1)
             counts = counts.unionByName(withdrawn).unionByName(self.histogram.read(before))
         self.histogram.replace(sum_by_key(counts, _BIN).where("holders > 0"), version)
         self._model_of(self.histogram.read(version)).save(self.spark, self.model_folder, version)
@@ -90,9 +94,9 @@ class LearningSegments(BatchwiseJob):
         return SegmentModel.from_table(Scaler.from_table(scaler), centres, self.k)
 
 
-def _histogram(cells: DataFrame, labels: DataFrame, sign: int) -> DataFrame:
+def _histogram(labelled_cells: DataFrame, labels: DataFrame, sign: int) -> DataFrame:
     """Signed `holders` for each labelled cell, and, under a null product, for each buyer."""
-    held = cells.join(labels, "customer_id").select(_BIN)
+    held = labelled_cells.select(_BIN)
     members = labels.select("segment")
     counted = held.unionByName(members, allowMissingColumns=True)
     return counted.withColumn("holders", F.lit(sign).cast("long"))
