@@ -14,6 +14,7 @@ JOBS = [
     "run_warehouse_reports",
     "warehouse_sql",
     "assign_saved_segments",
+    "upsert_purchases",
 ]
 
 
