@@ -15,6 +15,7 @@ JOBS = [
     "warehouse_sql",
     "assign_saved_segments",
     "upsert_purchases",
+    "stream_purchase_history",
 ]
 
 

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.session import is_one_machine
+from tillwise.session import fit_tasks_to, is_one_machine
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize, scratch_scope
 
@@ -105,6 +105,7 @@ class BatchwiseJob(StreamJob):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self.apply(materialize(self.condense(batch), self.spark), batch_id + 1)
+                stored = materialize(self.condense(batch), self.spark)
+                self.apply(fit_tasks_to(stored), batch_id + 1)
 
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
