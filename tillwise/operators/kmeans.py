@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.features import Features, Scaler
 from tillwise.operators.sparse import (
+    BLOCK_VALUES,
     STEP_VALUES,
     SparseRows,
     broadcast_model,
@@ -314,10 +315,10 @@ def _try_candidates(
         products, weights, *points = model.value
         for batch in batches:
             rows, ids = SparseRows.of(batch["entries"], products), batch["customer_id"].to_numpy()
-            for (start, count), own_points in zip(settled.items(), points):
+            measured = _distances_to_each(rows, weights, points)
+            for (start, count), distances in zip(settled.items(), measured):
                 gaps = np.ones((1, rows.height))
-                if len(own_points):
-                    distances = squared_distances(rows, weights, own_points)
+                if len(distances):
                     gaps = np.minimum(distances[count:], distances[:count].min(0, initial=np.inf))
                 salts = np.random.default_rng([*seed, start]).integers(2**63, size=(trials, 1))
                 lots = pd.util.hash_array((ids ^ salts).ravel()).reshape(trials, -1) >> 12
@@ -355,6 +356,16 @@ def _try_candidates(
     return outcomes
 
 
+def _distances_to_each(
+    rows: SparseRows, weights: np.ndarray, points: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """`squared_distances` to each set of points, taking as many sets at once as fit a block."""
+    sizes = np.array([len(own) for own in points])
+    for together in spans(sizes * rows.height, BLOCK_VALUES):
+        distances = squared_distances(rows, weights, np.vstack(points[together]))
+        yield from np.split(distances, sizes[together].cumsum()[:-1])
+
+
 def _refilled(features: Features, centres: np.ndarray, empty: np.ndarray) -> np.ndarray:
     distances = assign(features.vectors, features.scaler, centres[~empty])
     farthest = distances.orderBy(F.desc("distance"), "customer_id").first()

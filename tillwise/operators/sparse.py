@@ -249,20 +249,30 @@ def sum_over_batches(
 def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable[..., np.ndarray]]:
     """Hold `vectors` in memory as ready-made arrays, and give a function that makes one pass.
 
-    It is called like `sum_over_batches` without the rows, and its summand receives `SparseRows`.
-    A lost executor's share is packed again from `vectors`.
+    It is called like `sum_over_batches` without the rows, and its summand receives `SparseRows`
+    in order of length. A lost executor's share is packed again from `vectors`.
     """
-    types = {"offsets": np.int64, "slots": np.int32, "values": np.float64}
-    model = broadcast_model(vectors, products)
+    model, slot_type = broadcast_model(vectors, products), np.min_scalar_type(len(products))
 
+    # Every pass ships all blocks to Python, so slots and values travel as the narrowest codes.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = SparseRows.of(batch["entries"], *model.value)
-            arrays = rows.take(np.argsort(rows.lengths, kind="stable"))._asdict()
-            yield pa.record_batch({f: [arrays[f].astype(t).tobytes()] for f, t in types.items()})
+            rows = rows.take(np.argsort(rows.lengths, kind="stable"))
+            codes, values = pd.factorize(rows.values.astype(float), use_na_sentinel=False)
+            arrays = {
+                "offsets": rows.offsets.astype(np.int64),
+                "slots": rows.slots.astype(slot_type),
+                "codes": codes.astype(np.min_scalar_type(len(values))),
+                "values": values,
+            }
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
     def unpack(block: dict[str, bytes]) -> SparseRows:
-        return SparseRows(*(np.frombuffer(block[field], kind) for field, kind in types.items()))
+        values = np.frombuffer(block["values"])
+        codes = np.frombuffer(block["codes"], np.min_scalar_type(len(values)))
+        slots = np.frombuffer(block["slots"], slot_type).astype(np.intp)
+        return SparseRows(np.frombuffer(block["offsets"], np.int64), slots, values.take(codes))
 
     def one_pass(summand: Callable[..., np.ndarray], size: int, *arrays) -> np.ndarray:
         def over_blocks(batch: pa.RecordBatch, *arrays) -> np.ndarray:
@@ -270,7 +280,8 @@ def repeated_passes(vectors: DataFrame, products: pd.Index) -> Iterator[Callable
 
         return sum_over_batches(blocks, over_blocks, size, *arrays)
 
-    blocks = vectors.mapInArrow(pack, "offsets binary, slots binary, values binary").persist()
+    schema = "offsets binary, slots binary, codes binary, values binary"
+    blocks = vectors.mapInArrow(pack, schema).persist()
     try:
         yield one_pass
     finally:
