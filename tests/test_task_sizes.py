@@ -1,12 +1,18 @@
 """A larger table is met with more tasks, not with larger ones."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shops
+from tests.compare import assert_same_rows, duck
+from tests.test_queries import STATEMENTS
 from tillwise.queries import all_queries
+from tillwise.sources.formats import FileFormat
+from tillwise.sources.shop import Shop
 
 LINES = 20_000
 JOBS = [
@@ -17,6 +23,9 @@ JOBS = [
     "upsert_purchases",
     "stream_purchase_history",
 ]
+JOBS_THAT_SPLIT = [
+    "warehouse_sql",
+]
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +43,31 @@ def busy_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def one_row_group_dir(tmp_path_factory) -> str:
+    draw = random.Random(2)
+    lines = shops.lines_of([(draw.randrange(3000), draw.randrange(40)) for _ in range(LINES)])
+    tables = {
+        "purchases": [*lines, *lines[:200], (LINES, *[None] * 5)],
+        "products": shops.products_of(range(40)),
+        "segment_labels": [(customer, customer % 3) for customer in range(3000)],
+        "purchase_feed": [
+            (n, datetime(2025, 7, 1), n % 2 == 0, line[0], 3000 + n, *line[2:])
+            for n, line in enumerate(lines[::100])
+        ],
+    }
+    return shops.write_shop(tmp_path_factory.mktemp("one_row_group"), tables)
+
+
+@pytest.fixture
+def small_tasks(configure) -> None:
+    configure("spark.sql.shuffle.partitions", "8")
+    configure("spark.sql.files.maxPartitionBytes", "128m")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    configure("spark.tillwise.maxTaskBytes", "50000")
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_stage_holds_most_lines_in_one_task(spark, busy_dir, configure, stages_of, name):
     configure("spark.sql.shuffle.partitions", "1")
@@ -44,3 +78,33 @@ def test_no_stage_holds_most_lines_in_one_task(spark, busy_dir, configure, stage
     stages = stages_of(lambda: all_queries()[name](spark, busy_dir).toArrow())
     loads = [(s.inputRecords() + s.shuffleReadRecords()) / s.numCompleteTasks() for s in stages]
     assert max(loads) < LINES / 2
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_SPLIT)
+def test_no_task_holds_a_whole_row_group(spark, one_row_group_dir, small_tasks, stages_of, name):
+    query, results = all_queries()[name], []
+    stages = stages_of(lambda: results.append(query(spark, one_row_group_dir).toArrow()))
+    assert_same_rows(results[0], duck(one_row_group_dir, STATEMENTS[name]))
+
+    store, held = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in stages:
+        # A stage that only counts or copies the lines does not hold them.
+        passed_on = stage.outputRecords() + stage.shuffleWriteRecords()
+        if stage.peakExecutionMemory() and passed_on > LINES / 2:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            figures = [tasks.apply(place).taskMetrics().get() for place in range(tasks.size())]
+            held += [task.inputMetrics().recordsRead() for task in figures]
+    assert 0 < max(held) < LINES / 2
+
+
+def test_a_gzipped_table_is_split_with_every_row(spark, one_row_group_dir, small_tasks, tmp_path):
+    lines = Shop(spark, one_row_group_dir).purchases.coalesce(1)
+    split = Shop.write(spark, str(tmp_path), FileFormat("csv"), purchases=lines).split_purchases
+    assert_same_rows(split.toArrow(), lines.toArrow())
+    shares = split.groupBy(F.spark_partition_id()).count().collect()
+    assert max(share["count"] for share in shares) < LINES / 2
+
+
+def test_a_table_in_small_row_groups_is_not_copied(spark, busy_dir, small_tasks):
+    shop = Shop(spark, busy_dir)
+    assert shop.split_purchases is shop.purchases

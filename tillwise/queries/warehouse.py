@@ -154,8 +154,8 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse before and after the feed; total each load as a SQL user sees it."""
     shop, folder = Shop(spark, data_dir), new_folder(spark, "warehouse")
     database, reader, loads = f"warehouse_{uuid4().hex}", spark.newSession(), []
-    fed = apply_changes(shop.purchases, latest_changes(shop.purchase_feed))
-    for number, lines in enumerate([shop.purchases, fed], 1):
+    fed = apply_changes(shop.split_purchases, latest_changes(shop.purchase_feed))
+    for number, lines in enumerate([shop.split_purchases, fed], 1):
         sources = shop.sources._replace(purchases=lines)
         publishing.publish_warehouse(sources, folder, database, drop_superseded=True)
         by_name = {name: reader.sql(f"TABLE {database}.{name}") for name in WAREHOUSE_TABLES}

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +38,8 @@ _TASK_SIZE_SETTINGS = (
 )
 # Rows take about this many times as much space in a shuffle as in Parquet.
 _SHUFFLE_GROWTH = 3
+# Half the usual size of a line in Parquet, so that an ordinary split stays within `max_task_rows`.
+_MIN_LINE_BYTES = 4
 _sizing = Lock()
 
 
@@ -74,8 +77,7 @@ def fit_tasks_to(table: DataFrame) -> DataFrame:
     they are. The change lasts, since plans run only after they are handed out. Returns the table.
     """
     spark = table.sparkSession
-    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(MAX_TASK_BYTES)))
-    tasks = ceil(_SHUFFLE_GROWTH * _estimated_bytes(table) / limit)
+    limit, tasks = _max_task_bytes(spark), _tasks_for(table)
     if tasks <= 1:
         return table
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
@@ -89,6 +91,30 @@ def fit_tasks_to(table: DataFrame) -> DataFrame:
     return table
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """The most lines that one task should sort or group, in proportion to `TASK_BYTES_SETTING`."""
+    return ceil(_max_task_bytes(spark) / _MIN_LINE_BYTES)
+
+
+def overloads_a_task(table: DataFrame) -> bool:
+    """Whether a task would read more than `max_task_rows` of a large table.
+
+    The rows of each file split are counted, for which no column of a Parquet file is read.
+    """
+    if _tasks_for(table) <= 1:
+        return False
+    shares = table.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return not shares.where(F.col("count") > max_task_rows(table.sparkSession)).isEmpty()
+
+
+def _max_task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(MAX_TASK_BYTES)))
+
+
+def _tasks_for(table: DataFrame) -> int:
+    return ceil(_SHUFFLE_GROWTH * _estimated_bytes(table) / _max_task_bytes(table.sparkSession))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

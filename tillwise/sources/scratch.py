@@ -6,13 +6,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import is_one_machine
+from tillwise.session import fit_tasks_to, is_one_machine, max_task_rows, overloads_a_task
 from tillwise.sources import files
 
+# Spark packs several small files into one task, so each holds only a part of a task's share.
+_FILES_PER_TASK = 16
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,6 +56,20 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def split_if_oversized(table: DataFrame) -> DataFrame:
+    """A table read from files, or its copy in small files if it would overload a task.
+
+    Spark cannot split a Parquet row group or a gzip file, so the task that reads one would also
+    sort or group all of it in memory. Copying only streams the rows, and keeps neighbours together.
+    """
+    if not overloads_a_task(table):
+        return table
+    spark = table.sparkSession
+    folder, file_rows = new_folder(spark, "split"), ceil(max_task_rows(spark) / _FILES_PER_TASK)
+    table.write.option("maxRecordsPerFile", file_rows).parquet(folder, compression="zstd")
+    return fit_tasks_to(spark.read.schema(table.schema).parquet(folder))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their order and whatever columns Parquet could not hold."""
     context = rows.sparkSession.sparkContext

@@ -11,6 +11,7 @@ from tillwise.session import fit_tasks_to, run_concurrently
 from tillwise.sources import files
 from tillwise.sources.formats import PARQUET, FileFormat, require_columns
 from tillwise.sources.schemas import OPERATIONAL_TABLES, SOURCE_SCHEMAS
+from tillwise.sources.scratch import split_if_oversized
 from tillwise.sources.versions import VersionedFolder
 
 
@@ -95,7 +96,7 @@ class Shop:
     @property
     def sources(self) -> Sources:
         """Customers, catalogue and purchases; fails if one is missing or lacks a column."""
-        return Sources(self.customers, self.catalogue, self.purchases)
+        return Sources(self.customers, self.catalogue, self.split_purchases)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -117,6 +118,11 @@ class Shop:
         """One row per product line bought; a repeated row is another line."""
         return self.table("purchases")
 
+    @cached_property
+    def split_purchases(self) -> DataFrame:
+        """The same lines in shares that a task can sort or group, however they were delivered."""
+        return split_if_oversized(self.purchases)
+
     @cached_property
     def segment_labels(self) -> DataFrame:
         """The marketing segment on file for each account."""
