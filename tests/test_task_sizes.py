@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.compare import assert_same_rows, duck
 from tests.test_queries import STATEMENTS
+from tillwise.operators.features import customer_features
+from tillwise.operators.matrix import interactions
+from tillwise.operators.segment_model import SegmentModel
 from tillwise.queries import all_queries
 from tillwise.sources.formats import FileFormat
 from tillwise.sources.shop import Shop
@@ -25,6 +28,7 @@ JOBS = [
 ]
 JOBS_THAT_SPLIT = [
     "warehouse_sql",
+    "assign_saved_segments",
 ]
 
 
@@ -108,3 +112,11 @@ def test_a_gzipped_table_is_split_with_every_row(spark, one_row_group_dir, small
 def test_a_table_in_small_row_groups_is_not_copied(spark, busy_dir, small_tasks):
     shop = Shop(spark, busy_dir)
     assert shop.split_purchases is shop.purchases
+
+
+def test_the_labels_are_never_gathered_to_find_the_centres(spark, busy_dir, stages_of):
+    shop = Shop(spark, busy_dir)
+    features, labels = customer_features(interactions(shop.purchases)), shop.segment_labels
+    stages = stages_of(lambda: SegmentModel.from_labels(features, labels))
+    label_scans = [stage for stage in stages if stage.inputRecords() == 3000]
+    assert label_scans and all(stage.shuffleWriteRecords() for stage in label_scans)

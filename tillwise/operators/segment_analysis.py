@@ -16,8 +16,8 @@ from tillwise.operators.ranking import (
     rank_all,
     top_k_per_group,
 )
-from tillwise.operators.segment_model import SegmentModel
-from tillwise.operators.segments import attach_segments, labelled
+from tillwise.operators.segment_model import SegmentModel, labelled_vectors
+from tillwise.operators.segments import attach_segments
 from tillwise.operators.sparse import SparseRows, sum_over_batches
 from tillwise.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def silhouettes(features: Features, labels: DataFrame) -> DataFrame:
     """
     model = SegmentModel.from_labels(features, labels)
     count = len(model.segments)
-    members = materialize(features.vectors.join(labelled(labels), "customer_id"))
+    members = materialize(labelled_vectors(features, labels))
     geometry = model.scaler.products, model.scaler.factors**2, model.segments, model.centres
     sizes, inertia = sum_over_batches(members, _spreads, 2 * count, *geometry).reshape(2, count)
     totals = sum_over_batches(members, _silhouette_sums, count, sizes, inertia, *geometry)

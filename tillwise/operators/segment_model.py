@@ -19,6 +19,12 @@ from tillwise.sources.versions import VersionedFolder
 UNTIL_NONE_MOVES = Search(tolerance=1e-24)
 
 
+def labelled_vectors(features: Features, labels: DataFrame) -> DataFrame:
+    """The vectors of the labelled buyers, each with its `segment`."""
+    # Labels compress so well that Spark would otherwise broadcast millions of them to every task.
+    return features.vectors.join(labelled(labels).hint("merge"), "customer_id")
+
+
 @dataclass(frozen=True)
 class SegmentModel:
     """`centres` holds mean quantities, one row for each of the ascending `segments`."""
@@ -46,7 +52,7 @@ class SegmentModel:
     @classmethod
     def from_labels(cls, features: Features, labels: DataFrame) -> "SegmentModel":
         """Take each labelled segment that has buyers, with their mean vector as its centre."""
-        members = features.vectors.join(labelled(labels), "customer_id")
+        members = labelled_vectors(features, labels)
         sizes = members.groupBy("segment").count()
         totals = vector_cells(members, "segment").groupBy("segment", "product_id").agg(
             F.sum("mean_quantity").alias("total")

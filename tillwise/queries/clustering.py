@@ -45,12 +45,12 @@ _Z_SCORES = f"""
 
 
 def _features(shop: Shop) -> Features:
-    return customer_features(interactions(shop.purchases))
+    return customer_features(interactions(shop.split_purchases))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix as z-scores, the features for segmentation; the scaler is stored."""
-    cells = interactions(Shop(spark, data_dir).purchases)
+    cells = interactions(Shop(spark, data_dir).split_purchases)
     return segmentation.standardize_and_save(cells, new_folder(spark, "scaler"))
 
 
@@ -112,7 +112,7 @@ def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
     model = SegmentModel.from_labels(_features(shop), shop.segment_labels)
     model.save(spark, warehouse.model_folder)
-    lines = apply_changes(shop.purchases, latest_changes(shop.purchase_feed))
+    lines = apply_changes(shop.split_purchases, latest_changes(shop.purchase_feed))
     return segmentation.assign_saved_segments(spark, warehouse.folder, lines)
 
 
@@ -178,7 +178,7 @@ SEGMENT_SILHOUETTE_SQL = f"""
 def segment_signature_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that most set each segment's buyers apart from the average buyer."""
     shop = Shop(spark, data_dir)
-    signatures = signature_products(interactions(shop.purchases), shop.segment_labels)
+    signatures = signature_products(interactions(shop.split_purchases), shop.segment_labels)
     return shaped(
         attach_product_details(signatures, shop.catalogue),
         "segment int, rank int, product_id bigint, product_name string, mean_z double",
@@ -198,7 +198,7 @@ SEGMENT_SIGNATURE_PRODUCTS_SQL = f"""
 
 def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the segments for each month, and count the buyers who stay, move, arrive and lapse."""
-    return drift.segment_drift(Shop(spark, data_dir).purchases)
+    return drift.segment_drift(Shop(spark, data_dir).split_purchases)
 
 
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ ENRICHED_PURCHASES_SQL = """
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean quantity of each customer and product, one row per filled cell."""
-    return matrix.interactions(Shop(spark, data_dir).purchases)
+    return matrix.interactions(Shop(spark, data_dir).split_purchases)
 
 
 INTERACTION_MATRIX_SQL = f"WITH {CELLS} FROM cells"
