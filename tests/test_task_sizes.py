@@ -29,6 +29,7 @@ JOBS = [
 JOBS_THAT_SPLIT = [
     "warehouse_sql",
     "assign_saved_segments",
+    "upsert_purchases",
 ]
 
 

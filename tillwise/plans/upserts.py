@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.changes import unapplied_changes
 from tillwise.operators.joins import selective_join
+from tillwise.sources.scratch import split_if_oversized
 from tillwise.sources.snapshots import require_same_snapshot
 from tillwise.sources.stored import KeyedTable
 
@@ -38,8 +39,9 @@ def upsert_customers(customers: DataFrame, updates: DataFrame, folder: str) -> D
 
 def _merge(table: KeyedTable, initial: DataFrame, feed: DataFrame, sequence: str) -> DataFrame:
     require_same_snapshot(initial, table.path)
-    never_changed = initial.unionByName(feed.limit(0), allowMissingColumns=True)
-    table.replace(never_changed, version=0)
+    if not table.exists():
+        never_changed = split_if_oversized(initial)
+        table.replace(never_changed.unionByName(feed.limit(0), allowMissingColumns=True), version=0)
     applied = table.find(among=feed.select(table.key).distinct())
     table.upsert(unapplied_changes(feed, applied, table.key[0], sequence))
     return table.read()

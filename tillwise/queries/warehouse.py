@@ -176,9 +176,9 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored table has fallen behind once both feeds have changed the sources."""
     shop, folder = Shop(spark, data_dir), new_folder(spark, "reconciliation")
     Warehouse(spark, f"{folder}/warehouse").replace(etl.derive_tables(shop.sources))
-    updates = shop.table("customer_updates")
+    updates, feed = shop.table("customer_updates"), shop.purchase_feed
     customers = upserts.upsert_customers(shop.customers, updates, f"{folder}/customers")
-    lines = upserts.upsert_purchases(shop.purchases, shop.purchase_feed, f"{folder}/purchases")
+    lines = upserts.upsert_purchases(shop.split_purchases, feed, f"{folder}/purchases")
     now = Sources(customers.select(*CUSTOMER_COLUMNS), shop.catalogue, lines.select(*LINE_COLUMNS))
     return reconciling.reconcile_warehouse(now, f"{folder}/warehouse", f"{folder}/findings")
 
